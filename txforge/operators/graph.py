@@ -1,0 +1,159 @@
+"""Connected components and personalised PageRank as repeated joins."""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txforge.operators.joins import lookup
+from txforge.operators.rows import repeat_in_place, spread
+from txforge.sources.workspace import cached, materialize
+
+EDGES_PER_SHARD = 100_000
+_STEPS_PER_CHECKPOINT = 5
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component and the component's size.
+
+    In every step each node merges into the neighbour, itself included, that has the lowest
+    random priority. The graph shrinks by a constant factor whatever its shape, so long chains
+    take a logarithmic number of steps (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
+
+    Args:
+        nodes: Distinct values of any orderable type in column `node`.
+        edges: Undirected edges (`a`, `b`) between these nodes; repeats and loops are allowed.
+
+    Returns:
+        (node, component, component_size).
+    """
+    merges = []
+    for step in itertools.count():
+        proper = edges.where(F.col("a") != F.col("b"))
+        ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = materialize(proper.select(*ends).distinct())
+        if edges.isEmpty():
+            break
+        priority = {end: F.xxhash64(F.lit(step), end) for end in "ab"}
+        offers = edges.select(
+            F.explode(F.array("a", "b")).alias("_from"),
+            F.when(priority["a"] < priority["b"], F.col("a")).otherwise(F.col("b")).alias("_to"),
+            F.least(*priority.values()).alias("_priority"),
+        )
+        merge = materialize(offers.groupBy("_from").agg(F.min_by("_to", "_priority").alias("_to")))
+        merges.append(merge)
+        edges = _follow(_follow(edges, "a", merge), "b", merge)
+
+    rooted = nodes.select("node", F.col("node").alias("_root"))
+    if merges:
+        # Composed from the last and smallest step backwards, the work stays linear.
+        roots = merges.pop()
+        for merge in reversed(merges):
+            roots = materialize(_follow(merge, "_to", roots))
+        rooted = _follow(rooted, "_root", roots)
+    rooted = materialize(rooted)
+    components = rooted.groupBy("_root").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return lookup(rooted, components, ["_root"], "inner").drop("_root")
+
+
+def bipartite_pagerank(
+    edges: DataFrame,
+    left: str,
+    right: str,
+    seeds: DataFrame,
+    steps: int,
+    damping: float,
+    edges_per_shard: int = EDGES_PER_SHARD,
+) -> tuple[DataFrame, DataFrame]:
+    """Personalised PageRank on a weighted bipartite graph, after exactly `steps` updates.
+
+    Rank starts evenly on the seeds. In each update a node hands `damping` of its rank to its
+    neighbours in proportion to the edge weights, and the seeds share the remainder.
+
+    One side's rank depends only on the other side's rank one update earlier. So each pass crosses
+    the edges in one direction only and carries the ranks of two successive updates, `now` and
+    `next`, which halves the work. The edges are partitioned once; after that only ranks move.
+
+    Args:
+        edges: One row per pair, with columns `left`, `right` and `weight`.
+        seeds: Ids in column `left`; those without an edge are ignored.
+
+    Returns:
+        The frames (`left`, rank) and (`right`, rank).
+    """
+    if steps < 1:
+        raise ValueError("at least one update is needed")
+    edges = materialize(edges)
+    lefts, rights = (_weigh_nodes(edges, side, edges_per_shard) for side in (left, right))
+    is_seed = seeds.select(left).distinct().withColumn("_is_seed", F.lit(True))
+    lefts = materialize(lefts.join(is_seed, left, "left"))
+    seed_share = F.when(F.col("_is_seed"), 1 / max(lefts.where("_is_seed").count(), 1))
+    lefts = lefts.withColumn("_seed", seed_share.otherwise(0.0)).drop("_is_seed")
+    links = materialize(lookup(lookup(edges, lefts, [left]), materialize(rights), [right]))
+
+    # The right side starts without rank, so the first update leaves only the restart on the left.
+    seed, restart = F.col("_seed"), F.col("_seed") * (1 - damping)
+    ranks = lefts.select(left, f"_{left}_shards", seed.alias("now"), restart.alias("next"))
+    with (
+        cached(_direct(links.withColumn("_restart", F.lit(0.0)), left, right)) as outward,
+        cached(_direct(links.withColumn("_restart", restart), right, left)) as inward,
+    ):
+        passes = itertools.cycle([(outward, left, right), (inward, right, left)])
+        for step, (directed, source, target) in zip(range(1, steps + 1), passes):
+            earlier, ranks = ranks, _hand_over(ranks, directed, source, target, damping)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step >= steps - 1:
+                ranks = materialize(ranks)
+    final = {
+        source: earlier.select(source, F.col("next").alias("rank")),
+        target: ranks.select(target, F.col("now").alias("rank")),
+    }
+    return final[left], final[right]
+
+
+def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by those they merged into; other nodes stay."""
+    moved = lookup(rows, merge.toDF(column, "_merged"), [column])
+    return moved.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+
+
+def _weigh_nodes(edges: DataFrame, side: str, edges_per_shard: int) -> DataFrame:
+    """Each node's total edge weight, and the number of shards that its edges are dealt into."""
+    return edges.groupBy(side).agg(
+        F.sum("weight").alias(f"_{side}_weight"),
+        F.ceil(F.count("*") / edges_per_shard).alias(f"_{side}_shards"),
+    )
+
+
+def _direct(links: DataFrame, source: str, target: str) -> DataFrame:
+    """The edges as seen from `source`, partitioned so that a hub's shards go to many tasks."""
+    directed = links.select(
+        source,
+        (F.pmod(F.xxhash64(target), f"_{source}_shards") + 1).alias("_shard"),
+        (F.col("weight") / F.col(f"_{source}_weight")).alias("_share"),
+        target,
+        f"_{target}_shards",
+        "_restart",
+    )
+    return spread(directed, source, "_shard")
+
+
+def _hand_over(
+    ranks: DataFrame, directed: DataFrame, source: str, target: str, damping: float
+) -> DataFrame:
+    """One pass over the edges: the ranks of `target`, one update later than those of `source`."""
+    per_shard = repeat_in_place(ranks, F.col(f"_{source}_shards"), "_shard")
+    received = (
+        (F.col("_restart") + damping * F.sum(F.col(name) * F.col("_share"))).alias(name)
+        for name in ("now", "next")
+    )
+    return (
+        directed.join(per_shard.hint("shuffle_hash"), [source, "_shard"])
+        .groupBy(target, f"_{target}_shards", "_restart")
+        .agg(*received)
+        .drop("_restart")
+    )
