@@ -9,7 +9,7 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,12 +132,19 @@ class KeyedTable:
         if len(pending) >= self._snapshot_every:
             self._snapshots.append(self._flagged(self.read()), pending[-1])
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current row of every key.
+
+        Args:
+            narrow: Filters the stored versions before they are shuffled. Where it keeps any
+                version of a key, it must keep the newest.
+        """
         snapshot, pending = self._current_commits()
         rows = self._changes.read_folders(map(self._changes.folder, pending))
         if snapshot:
             rows = rows.union(self._snapshots.read_folders(map(self._snapshots.folder, snapshot)))
+        if narrow is not None:
+            rows = narrow(rows)
         if len(snapshot + pending) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
