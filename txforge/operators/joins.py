@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from txforge.functions.common import all_of, clamp, total
+from txforge.operators.rows import stack
 from txforge.session import broadcast_limit, shuffle_width
 from txforge.sources.workspace import materialize
 
@@ -16,20 +18,21 @@ _WORD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure `table`, which runs a job, and compare it with the session's broadcast limit.
+def fit_broadcast(*tables: DataFrame) -> list[bool]:
+    """Measure the tables, all in one job, and tell for each whether it may be broadcast.
 
     Spark's own estimate goes by compressed file sizes and ignores `explode`, so it can be low by
     orders of magnitude.
     """
-    limit = broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(tables[0].sparkSession)
     if limit < 0:
-        return False
-    row_bytes = sum(
-        (_value_bytes(F.col(field.name), field.dataType) for field in table.schema),
-        F.lit(_WORD_BYTES),
+        return [False] * len(tables)
+    rows = stack(
+        table.select(F.lit(number).alias("table"), _row_bytes(table.schema).alias("bytes"))
+        for number, table in enumerate(tables)
     )
-    return table.agg(total(row_bytes)).first()[0] <= limit
+    sizes = dict(rows.groupBy("table").sum("bytes").collect())
+    return [sizes.get(number, 0) <= limit for number in range(len(tables))]
 
 
 def lookup(
@@ -48,20 +51,34 @@ def lookup(
         how: "left", "inner", "left_semi" or "left_anti".
         where: A further join condition on the other columns of both sides.
     """
-    if fits_broadcast(table):
-        return _join(facts, F.broadcast(table), keys, how, where)
+    return lookup_each(facts, [(table, keys)], how, where)
+
+
+def lookup_each(
+    facts: DataFrame,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """`lookup` in several (table, keys), sharing one measuring job and one search for hot keys."""
+    fits = fit_broadcast(*(table for table, _ in tables))
+    joined = facts
+    for table, keys in itertools.compress(tables, fits):
+        joined = _join(joined, F.broadcast(table), keys, how, where)
+
+    large = [entry for entry, is_small in zip(tables, fits) if not is_small]
     if facts.isStreaming:
         # A stream cannot be sampled ahead, but the size of a micro-batch bounds its hot keys.
-        return _join(facts, table.hint("merge"), keys, how, where)
-
-    # The sample only decides where rows travel, never which rows come out.
-    sampled = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    hot = materialize(_hot_keys(sampled, F.col("count")).select(*keys, "_ways"))
-    # The input partition tells even identical rows apart, and is the same in a retried task.
-    salt = F.pmod(F.spark_partition_id(), "_ways")
-    dealt = _with_ways(facts, hot, keys).withColumn("_salt", salt).drop("_ways")
-    copied = _with_ways(table, hot, keys).withColumn("_salt", _each_of("_ways")).drop("_ways")
-    return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+        for table, keys in large:
+            joined = _join(joined, table.hint("merge"), keys, how, where)
+    elif large:
+        # The sample only decides where rows travel, never which rows come out.
+        all_keys = dict.fromkeys(key for _, keys in large for key in keys)
+        sample = materialize(facts.select(*all_keys).sample(_HOT_KEY_SAMPLE, seed=0))
+        for table, keys in large:
+            hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count")).select(*keys, "_ways")
+            joined = _salted_join(joined, table, materialize(hot), keys, how, where)
+    return joined
 
 
 def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,7 +88,7 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     a left row goes to one row of the grid and a right row to one column, so every pair meets in
     exactly one task.
     """
-    if fits_broadcast(right):
+    if all(fit_broadcast(right)):
         return left.join(F.broadcast(right), list(keys))
 
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
@@ -118,17 +135,33 @@ def split_by_group_size(
     )
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    """Bytes that a value takes in a row. Array elements are taken to be one word each."""
-    extra = F.lit(0)
-    if isinstance(data_type, (StringType, BinaryType)):
-        extra = F.octet_length(value) + _WORD_BYTES
-    elif isinstance(data_type, ArrayType):
-        extra = (F.array_size(value).cast("bigint") + 2) * _WORD_BYTES
-    elif isinstance(data_type, StructType):
-        fields = (_value_bytes(value[field.name], field.dataType) for field in data_type)
-        extra = sum(fields, F.lit(_WORD_BYTES))
-    return F.coalesce(extra, F.lit(0)) + _WORD_BYTES
+def _row_bytes(schema: StructType, prefix: str = "") -> Column:
+    """Bytes that a row takes in memory. Array elements are taken to be one word each."""
+    size = F.lit((len(schema) + 1) * _WORD_BYTES)
+    for field in schema:
+        name = prefix + field.name
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(name) + _WORD_BYTES)
+        elif isinstance(field.dataType, ArrayType):
+            size += F.zeroifnull((F.array_size(name).cast("bigint") + 2) * _WORD_BYTES)
+        elif isinstance(field.dataType, StructType):
+            size += _row_bytes(field.dataType, f"{name}.")
+    return size
+
+
+def _salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    hot: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None,
+) -> DataFrame:
+    # The input partition tells even identical rows apart, and is the same in a retried task.
+    salt = F.pmod(F.spark_partition_id(), "_ways")
+    dealt = _with_ways(facts, hot, keys).withColumn("_salt", salt).drop("_ways")
+    copied = _with_ways(table, hot, keys).withColumn("_salt", _each_of("_ways")).drop("_ways")
+    return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
 def _join(

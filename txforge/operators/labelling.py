@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, KINDS, FraudRules, Kind
 from txforge.functions.scenarios import fraud_flag, fraud_scenario, labelled_amount
-from txforge.operators.joins import lookup
-from txforge.operators.marks import expand_days, flag_covered
+from txforge.operators.joins import lookup_each
+from txforge.operators.marks import Coverage, expand_days, flag_covered
 from txforge.operators.rows import COPIES_PER_CHUNK, repeat_in_place, replicate_rows
 from txforge.sources.reports import Reports
+from txforge.sources.workspace import materialize
 
 HITS = ("customer_hit", "terminal_hit", "amount_hit")
 
 
 def flag_compromised(
-    payments: DataFrame, reports: Reports, kind: Kind, rules: FraudRules = DEFAULT_RULES
+    payments: DataFrame,
+    reports: Reports,
+    kinds: Sequence[Kind] = KINDS,
+    rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Add `customer_hit` or `terminal_hit`: whether that party was compromised on the day."""
-    window = {f"{kind.name}_hit": range(rules.days(kind))}
-    return flag_covered(payments, reports.marks(kind), kind.id, window)
+    """Add `<kind>_hit` for each of `kinds`: whether that party was compromised on the day."""
+    coverages = (
+        Coverage(reports.marks(kind), kind.id, {f"{kind.name}_hit": range(rules.days(kind))})
+        for kind in kinds
+    )
+    return flag_covered(payments, *coverages)
 
 
 def flag_rule_hits(
     payments: DataFrame, reports: Reports, rules: FraudRules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the three `HITS`, never null, which tell the rules that a payment sets off."""
-    for kind in KINDS:
-        payments = flag_compromised(payments, reports, kind, rules)
-    return _flag_amount(payments, rules)
+    return _flag_amount(flag_compromised(payments, reports, KINDS, rules), rules)
 
 
 def label_payments(
@@ -50,19 +58,19 @@ def label_payments_per_match(
     This is what plain left joins with day-by-day lists produce, and serves to reconcile with data
     that was labelled that way.
     """
-    copies, most_copies = F.lit(1), 1
-    for kind in KINDS:
-        count = f"_{kind.name}_marks"
+    counts = {kind: f"_{kind.name}_marks" for kind in KINDS}
+    tables, most_copies = [], 1
+    for kind, count in counts.items():
         days = expand_days(reports.marks(kind), kind.id, rules.days(kind))
-        days = days.toDF(kind.id, "tx_time_days", count)
-        payments = lookup(payments, days, [kind.id, "tx_time_days"])
-        payments = payments.withColumn(f"{kind.name}_hit", F.col(count).isNotNull())
-        copies *= F.coalesce(count, F.lit(1))
+        days = materialize(days.toDF(kind.id, "tx_time_days", count))
+        tables.append((days, [kind.id, "tx_time_days"]))
         most_copies *= days.agg(F.max(count)).first()[0] or 1
 
+    hits = {f"{kind.name}_hit": F.col(count).isNotNull() for kind, count in counts.items()}
+    flagged = _flag_amount(lookup_each(payments, tables).withColumns(hits), rules)
+    copies = math.prod(F.coalesce(count, F.lit(1)) for count in counts.values())
     repeat = repeat_in_place if most_copies <= COPIES_PER_CHUNK else replicate_rows
-    labelled = _label_hits(_flag_amount(payments, rules), rules)
-    return repeat(labelled, copies, "_copy").drop("_copy", "_customer_marks", "_terminal_marks")
+    return repeat(_label_hits(flagged, rules), copies, "_copy").drop("_copy", *counts.values())
 
 
 def _flag_amount(payments: DataFrame, rules: FraudRules) -> DataFrame:

@@ -6,45 +6,42 @@ A mark is a row (id, start_day); `key` names the id column, which payments carry
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txforge.operators.joins import lookup
+from txforge.operators.joins import lookup, lookup_each
 
 # The calendar is cut into blocks of 64 days, so that one bigint holds a bit for each day.
 _BLOCK_BITS = 6
 _BLOCK_DAYS = 2**_BLOCK_BITS
 
 
-def flag_covered(
-    payments: DataFrame, marks: DataFrame, key: str, windows: Mapping[str, range]
-) -> DataFrame:
+class Coverage(NamedTuple):
+    """Marks with the windows of days that each of them covers.
+
+    `windows` maps the name of a flag to its days, counted from `start_day`: `range(28)` is the
+    start day and the 27 after it, `range(-14, 0)` the 14 before.
+    """
+
+    marks: DataFrame
+    key: str
+    windows: Mapping[str, range]
+
+
+def flag_covered(payments: DataFrame, *coverages: Coverage) -> DataFrame:
     """Add one boolean per window: whether a mark of the payment's id covers its day.
 
     Marks are folded into one bit mask per id and block of days. That table is about as long as
     the list itself and has a unique key, so overlapping marks never multiply a payment.
-
-    Args:
-        windows: Maps each flag's name to the days it covers, counted from `start_day`;
-            `range(28)` is the start day and the 27 after it, `range(-14, 0)` the 14 before.
     """
-    start, day = F.col("start_day"), F.col("tx_time_days")
-    first = start + min(window[0] for window in windows.values())
-    last = start + max(window[-1] for window in windows.values())
-    masks = (
-        marks.withColumn("_block", _each_block(first, last))
-        .groupBy(key, "_block")
-        .agg(
-            *(
-                F.bit_or(_day_bits(start + window[0], start + window[-1])).alias(name)
-                for name, window in windows.items()
-            )
-        )
-    )
+    day = F.col("tx_time_days")
+    masks = [(_day_masks(*coverage), [coverage.key, "_block"]) for coverage in coverages]
+    masked = lookup_each(payments.withColumn("_block", _block(day)), masks)
     bit = day.bitwiseAND(_BLOCK_DAYS - 1)
-    masked = lookup(payments.withColumn("_block", _block(day)), masks, [key, "_block"])
-    flags = {name: F.bit_get(name, bit).eqNullSafe(1) for name in windows}
+    names = [name for coverage in coverages for name in coverage.windows]
+    flags = {name: F.bit_get(name, bit).eqNullSafe(1) for name in names}
     return masked.withColumns(flags).drop("_block")
 
 
@@ -101,6 +98,17 @@ def _count_marks(marks: DataFrame, key: str, *further: Column) -> DataFrame:
     return marks.groupBy(key, "start_day").agg(F.count("*").alias("n_marks"), *further)
 
 
+def _day_masks(marks: DataFrame, key: str, windows: Mapping[str, range]) -> DataFrame:
+    start = F.col("start_day")
+    first = start + min(window[0] for window in windows.values())
+    last = start + max(window[-1] for window in windows.values())
+    masks = (
+        F.bit_or(_day_bits(start + window[0], start + window[-1])).alias(name)
+        for name, window in windows.items()
+    )
+    return marks.withColumn("_block", _each_block(first, last)).groupBy(key, "_block").agg(*masks)
+
+
 def _block(day: Column) -> Column:
     return F.shiftright(day, _BLOCK_BITS)
 

@@ -19,14 +19,18 @@ from txforge.sources.workspace import materialize
 FALSE_ALERT_COST = 10.0
 
 
-def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranking_quality(scored: DataFrame, keys: Sequence[str], count: str | None = None) -> DataFrame:
     """Exact (n_tx, n_fraud, roc_auc, average_precision) per group; the last two need both classes.
 
     Rows are counted per distinct score, and running totals down the scores give how many frauds
     and rows rank at least as high. Ties count half for the ROC area.
+
+    Args:
+        count: A column that tells how many payments a row stands for, if not one.
     """
+    payments = F.col(count) if count else F.lit(1)
     levels = scored.groupBy(*keys, "score").agg(
-        F.count("*").alias("rows"), F.sum("tx_fraud").alias("frauds")
+        F.sum(payments).alias("rows"), F.sum(payments * F.col("tx_fraud")).alias("frauds")
     )
     running = {"rows_so_far": "rows", "frauds_so_far": "frauds"}
     levels = materialize(running_totals(levels, [*keys, F.desc("score")], running))

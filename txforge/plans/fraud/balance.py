@@ -12,7 +12,7 @@ from txforge.functions.calendar import week_number
 from txforge.functions.common import all_present, total
 from txforge.functions.scenarios import fraud_scenario
 from txforge.operators.labelling import HITS, flag_rule_hits, label_payments
-from txforge.operators.marks import flag_covered
+from txforge.operators.marks import Coverage, flag_covered
 from txforge.operators.ordering import top_per_group
 from txforge.sources.tables import Tables
 
@@ -70,12 +70,13 @@ def rule_sensitivity(
         "terminal_days": terminal_days,
         "customer_days": customer_days,
     }
-    flagged = tables.payments.withColumns(
-        {f"threshold_{value}": F.col("tx_amount") > value for value in thresholds}
-    )
+    coverages = []
     for kind, lengths in ((CUSTOMER, customer_days), (TERMINAL, terminal_days)):
         windows = {f"{kind.name}_days_{length}": range(length) for length in lengths}
-        flagged = flag_covered(flagged, tables.reports.marks(kind), kind.id, windows)
+        coverages.append(Coverage(tables.reports.marks(kind), kind.id, windows))
+    flagged = flag_covered(tables.payments, *coverages).withColumns(
+        {f"threshold_{value}": F.col("tx_amount") > value for value in thresholds}
+    )
     flags = [f"{name}_{value}" for name, values in settings.items() for value in values]
 
     # Gathered into one row, the counts yield every combination even if there are no payments.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txforge.domain import CUSTOMER, DEFAULT_RULES, TERMINAL, FraudRules, Kind
 from txforge.functions.common import all_present, total
 from txforge.operators.labelling import flag_compromised
-from txforge.operators.marks import flag_covered, join_periods, merge_periods
+from txforge.operators.marks import Coverage, flag_covered, join_periods, merge_periods
 from txforge.operators.rows import stack_kinds
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
@@ -49,7 +49,7 @@ def exposed_customers(
     tables = Tables(spark, data_dir)
     payments = tables.payments.where(all_present("customer_id"))
     exposed = (
-        flag_compromised(payments, tables.reports, TERMINAL, rules)
+        flag_compromised(payments, tables.reports, [TERMINAL], rules)
         .where("terminal_hit")
         .groupBy("customer_id")
         .agg(
@@ -73,10 +73,11 @@ def common_points_of_purchase(
     """Find likely sources of a leak: terminals where many cards paid just before a compromise."""
     tables = Tables(spark, data_dir)
     payments = tables.payments.where(all_present("customer_id", "terminal_id", "tx_time_days"))
-    lead_up = {"is_victim": range(-lead_days, 0)}
+    window = {"is_victim": range(-lead_days, 0)}
+    lead_up = Coverage(tables.reports.marks(CUSTOMER), CUSTOMER.id, window)
     listed = tables.reports.listed(TERMINAL).distinct().withColumn("is_listed", F.lit(True))
     return (
-        flag_covered(payments, tables.reports.marks(CUSTOMER), "customer_id", lead_up)
+        flag_covered(payments, lead_up)
         .groupBy("terminal_id", "customer_id")
         .agg(F.bool_or("is_victim").alias("is_victim"))
         .groupBy("terminal_id")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from txforge.domain import CUSTOMER, DEFAULT_RULES, KINDS, TERMINAL, FraudRules, Kind
 from txforge.functions.common import all_present
 from txforge.operators.graph import bipartite_pagerank, connected_components
-from txforge.operators.joins import lookup
-from txforge.operators.marks import flag_covered
+from txforge.operators.joins import lookup_each
+from txforge.operators.marks import Coverage, flag_covered
 from txforge.operators.rows import stack, stack_kinds
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
@@ -37,14 +37,14 @@ def fraud_rings(
 
     # Fewer than 1 / hub_share terminals can be hubs.
     marks[TERMINAL] = marks[TERMINAL].join(F.broadcast(hubs), TERMINAL.id, "left_anti")
-    links = tables.payments
-    for kind in KINDS:
-        window = {f"{kind.name}_hit": range(rules.days(kind))}
-        links = flag_covered(links, marks[kind], kind.id, window)
-    links = links.where("customer_hit OR terminal_hit").select(CUSTOMER.id, TERMINAL.id).distinct()
-    links = materialize(links)
-    for kind in KINDS:
-        links = lookup(links, marks[kind].select(kind.id).distinct(), [kind.id], "left_semi")
+    coverages = (
+        Coverage(marks[kind], kind.id, {f"{kind.name}_hit": range(rules.days(kind))})
+        for kind in KINDS
+    )
+    hits = flag_covered(tables.payments, *coverages).where("customer_hit OR terminal_hit")
+    pairs = materialize(hits.select(CUSTOMER.id, TERMINAL.id).distinct())
+    reported = [(marks[kind].select(kind.id).distinct(), [kind.id]) for kind in KINDS]
+    links = lookup_each(pairs, reported, "left_semi")
 
     edges = links.select(_node(CUSTOMER).alias("a"), _node(TERMINAL).alias("b"))
     kind_names = F.lit([kind.name for kind in KINDS])

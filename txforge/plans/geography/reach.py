@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txforge.domain import CUSTOMER, DEFAULT_RULES, KINDS, REACH_RADIUS, TERMINAL, FraudRules
 from txforge.functions.common import all_present, ratio_or_zero, total
 from txforge.functions.geometry import squared_distance_from_home
-from txforge.operators.joins import lookup
+from txforge.operators.joins import lookup_each
 from txforge.operators.marks import merge_periods
 from txforge.operators.neighbours import nearest_points, sum_in_reach
 from txforge.operators.spatial import pairs_in_reach, positions
@@ -44,11 +44,13 @@ def out_of_reach_payments(
         .groupBy(CUSTOMER.id, TERMINAL.id)
         .agg(F.count("*").alias("n_tx"), total("tx_amount").alias("total_amount"))
     )
-    for kind in KINDS:
-        located = positions(tables.profiles(kind), kind).toDF(kind.id, kind.x, kind.y)
-        pairs = lookup(pairs, located, [kind.id], "inner")
+    places = [
+        (positions(tables.profiles(kind), kind).toDF(kind.id, kind.x, kind.y), [kind.id])
+        for kind in KINDS
+    ]
     squared = squared_distance_from_home()
-    return pairs.where(squared >= radius * radius).select(
+    located = lookup_each(pairs, places, "inner")
+    return located.where(squared >= radius * radius).select(
         CUSTOMER.id, TERMINAL.id, F.sqrt(squared).alias("distance"), "n_tx", "total_amount"
     )
 

@@ -20,7 +20,7 @@ from txforge.domain import (
 from txforge.functions.calendar import event_time, is_within_day
 from txforge.functions.common import all_present, names_that_apply, total
 from txforge.functions.geometry import has_position
-from txforge.operators.joins import lookup
+from txforge.operators.joins import lookup_each
 from txforge.operators.neighbours import any_in_reach
 from txforge.operators.rows import stack_kinds
 from txforge.operators.spatial import positions
@@ -44,8 +44,7 @@ def with_payment_faults(
         "unknown_customer": F.col("is_unknown_customer_id"),
         "unknown_terminal": F.col("is_unknown_terminal_id"),
     }
-    checked = _flag_unknown(payments, CUSTOMER.id, customers.select(CUSTOMER.id))
-    checked = _flag_unknown(checked, TERMINAL.id, terminals.select(TERMINAL.id))
+    checked = _flag_unknown(payments, customers.select(CUSTOMER.id), terminals.select(TERMINAL.id))
     return checked.select(*payments.columns, names_that_apply(faults).alias("faults"))
 
 
@@ -106,8 +105,8 @@ def validate_compromise_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     def checked(kind: Kind) -> DataFrame:
         rows = tables.reports.of(kind).select(*kind.report_ids, "start_day").toDF(*entry)
         entries = rows.groupBy(*entry).agg(F.count("*").alias("n_copies"))
-        for column in ("id_1", "id_2"):
-            entries = _flag_unknown(entries, column, tables.profiles(kind).select(kind.id))
+        known = tables.profiles(kind).select(kind.id)
+        entries = _flag_unknown(entries, known.toDF("id_1"), known.toDF("id_2"))
         return entries.select(*entry, "n_copies", names_that_apply(faults).alias("faults"))
 
     return stack_kinds(checked).where(F.size("faults") > 0)
@@ -135,11 +134,16 @@ def narrow_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_kinds(collisions).where(F.col("n_ids") > 1)
 
 
-def _flag_unknown(rows: DataFrame, column: str, known_ids: DataFrame) -> DataFrame:
-    """Add `is_unknown_<column>`: the id is present but not among the unique `known_ids`."""
-    flag = f"is_unknown_{column}"
-    known = known_ids.toDF(column).withColumn(flag, F.lit(False))
-    return lookup(rows, known, [column]).withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
+def _flag_unknown(rows: DataFrame, *known_ids: DataFrame) -> DataFrame:
+    """For each one-column frame of unique ids, add `is_unknown_<column>`; a null id is not."""
+    flags = {known.columns[0]: f"is_unknown_{known.columns[0]}" for known in known_ids}
+    tables = [
+        (known.withColumn(flag, F.lit(False)), known.columns)
+        for known, flag in zip(known_ids, flags.values())
+    ]
+    return lookup_each(rows, tables).withColumns(
+        {flag: F.coalesce(flag, F.isnotnull(column)) for column, flag in flags.items()}
+    )
 
 
 def _is_missing_or_outside(name: str, low: float, high: float) -> Column:

@@ -6,11 +6,17 @@ Results never depend on the settings chosen here; every job also runs in a sessi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -22,6 +28,9 @@ RECOMMENDED_SETTINGS = {
 
 _SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+_USUAL_COMPRESSION = 6
+_LARGEST_BROADCAST = 512 * 1024**2
+_PARALLEL_ACTIONS = 6
 
 
 def build_session(
@@ -40,10 +49,21 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """Bytes that the session allows a broadcast table; negative if broadcasting is off."""
+    """Bytes in memory that a broadcast table may take; negative if broadcasting is off.
+
+    Spark applies its threshold to compressed files, so a measured size may be a multiple of it.
+    """
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = _SIZE.fullmatch(setting.strip().lower()).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    threshold = int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    return min(threshold * _USUAL_COMPRESSION, _LARGEST_BROADCAST)
+
+
+def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """`work` for each item, a few at a time, so that their short Spark jobs fill the cluster."""
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
 
 
 @contextmanager
