@@ -18,6 +18,7 @@ TIME_OF_DAY_STD = 20_000
 
 DEFAULT_SEED = 42
 DEFAULT_DAYS = 182
+LAST_TRAINING_DAY = 140
 
 # Days that pass before a payment is known to be fraudulent or genuine.
 LABEL_DELAY_DAYS = 7

@@ -37,6 +37,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as finished that took several writes to fill."""
+    file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
+    file_system.createNewFile(marker)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Full paths below `folder` that match a glob pattern; none if the folder is absent."""
     file_system, glob = _locate(spark, f"{folder}/{pattern}")
