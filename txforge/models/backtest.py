@@ -12,17 +12,11 @@ from txforge.domain import DEFAULT_RULES, DEFAULT_SEED, LABEL_DELAY_DAYS, FraudR
 from txforge.functions.common import total
 from txforge.functions.draws import Draws
 from txforge.models.classifiers import condense, fit_patterns, forest, scorecard, with_predictions
-from txforge.models.detector import (
-    ALERT_SCORE,
-    DETECTOR_BALANCE,
-    JUDGED_COLUMNS,
-    described_payments,
-    detector_features,
-)
+from txforge.models.detector import ALERT_SCORE, DETECTOR_BALANCE, JUDGED_COLUMNS
+from txforge.models.features import describe_payments, detector_features
 from txforge.operators.rows import stack
 from txforge.operators.scoring import FALSE_ALERT_COST, ranking_quality
 from txforge.session import in_parallel
-from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
 
 # Each treatment of the class imbalance: the count of rows to learn from, and their balance.
@@ -65,7 +59,7 @@ def backtest_fraud_detector(
     }
     is_sampled = Draws(seed, *JUDGED_COLUMNS).uniform("undersampling") < _SAMPLED_GENUINE_SHARE
     patterns = condense(
-        described_payments(Tables(spark, data_dir), rules).withColumns(phases),
+        describe_payments(spark, data_dir, rules=rules).withColumns(phases),
         features,
         ["tx_fraud", *phases],
         F.count_if(is_fraud | is_sampled).alias("n_sampled"),

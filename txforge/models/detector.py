@@ -17,17 +17,10 @@ from txforge.domain import (
     LAST_TRAINING_DAY,
     FraudRules,
 )
-from txforge.models.classifiers import Features, fit_forest, with_predictions
+from txforge.models.classifiers import fit_forest, with_predictions
 from txforge.models.explanations import with_contributions
-from txforge.models.features import (
-    history_features,
-    payment_features,
-    with_amount_ratio,
-    with_history,
-)
-from txforge.operators.labelling import label_payments
+from txforge.models.features import describe_payments, detector_features
 from txforge.sources.models import save_model
-from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize, output_folder
 
 JUDGED_COLUMNS = ("tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_time_days")
@@ -40,17 +33,6 @@ DETECTOR_BALANCE = 0.5
 _NEGLIGIBLE_CONTRIBUTION = 1e-9
 
 
-def detector_features(rules: FraudRules = DEFAULT_RULES) -> Features:
-    """All features of `described_payments`."""
-    return {**payment_features(rules), **history_features(rules)}
-
-
-def described_payments(tables: Tables, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
-    """Every payment with its labels and its `detector_features`."""
-    labelled = label_payments(tables.payments, tables.reports, rules).drop("tx_time_seconds")
-    return with_history(with_amount_ratio(labelled, tables.customers), rules)
-
-
 def train_fraud_detector(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +43,7 @@ def train_fraud_detector(
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Train and save a fraud detector, then score the later days with it as loaded back."""
-    earlier, later = _split(Tables(spark, data_dir), last_training_day, rules)
+    earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
     folder = f"{output_folder(spark, output_dir, 'detector')}/model"
     model = save_model(spark, _fit_detector(earlier, seed, rules), folder)
     return with_predictions(later, model).select(*JUDGED_COLUMNS, "tx_fraud", "score")
@@ -76,7 +58,7 @@ def classify_fraud_scenario(
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict the scenario of later payments, so that an alert points to the card or terminal."""
-    earlier, later = _split(Tables(spark, data_dir), last_training_day, rules)
+    earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
     model = fit_forest(earlier, detector_features(rules), "tx_fraud_scenario", seed=seed)
     predicted = F.col("predicted").alias("predicted_scenario")
     return with_predictions(later, model).select(*JUDGED_COLUMNS, "tx_fraud_scenario", predicted)
@@ -97,7 +79,7 @@ def explain_fraud_alerts(
     There is a row per alert and reason, ranked by `contribution`: the feature's share in lifting
     the score above that of an average genuine payment without warning signs.
     """
-    earlier, later = _split(Tables(spark, data_dir), last_training_day, rules)
+    earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
     model, features = _fit_detector(earlier, seed, rules), detector_features(rules)
     alerts = materialize(with_predictions(later, model).where(F.col("score") > alert_score))
 
@@ -128,9 +110,9 @@ def explain_fraud_alerts(
     )
 
 
-def _split(tables: Tables, last_day: int, rules: FraudRules) -> tuple[DataFrame, DataFrame]:
-    """The described payments to learn from, and those to judge."""
-    payments, day = described_payments(tables, rules), F.col("tx_time_days")
+def _split(payments: DataFrame, last_day: int) -> tuple[DataFrame, DataFrame]:
+    """The payments to learn from, and those to judge."""
+    day = F.col("tx_time_days")
     return payments.where(day <= last_day), payments.where(day > last_day + LABEL_DELAY_DAYS)
 
 

@@ -9,13 +9,15 @@ per calendar day. Only the few days with a warning sign are joined back to the p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txforge.domain import CUSTOMER, DEFAULT_RULES, LABEL_DELAY_DAYS, TERMINAL, FraudRules
 from txforge.functions.common import all_present
 from txforge.models.classifiers import Features
 from txforge.operators.joins import lookup, lookup_each
+from txforge.operators.labelling import label_payments
+from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
 
 # A payment is high above this multiple of the card's mean, three standard deviations out.
@@ -34,9 +36,10 @@ def payment_features(rules: FraudRules = DEFAULT_RULES) -> Features:
     }
 
 
-def history_features(rules: FraudRules = DEFAULT_RULES) -> Features:
-    """The features that `with_history` adds. Their edges follow the lengths of a compromise."""
+def detector_features(rules: FraudRules = DEFAULT_RULES) -> Features:
+    """All features of `describe_payments`. Edges in days follow the length of a compromise."""
     return {
+        **payment_features(rules),
         "card_high_share_today": (0, 0.34, 0.67),
         "card_high_share_recently": (0, 0.34, 0.67),
         "card_days_since_first_high": _times(rules.customer_days - 1, 0, 0.5, 0.75, 1),
@@ -45,6 +48,15 @@ def history_features(rules: FraudRules = DEFAULT_RULES) -> Features:
     }
 
 
+def describe_payments(
+    spark: SparkSession, data_dir: str, *, rules: FraudRules = DEFAULT_RULES
+) -> DataFrame:
+    """Give every labelled payment the features that were known on its day, to train models on."""
+    tables = Tables(spark, data_dir)
+    labelled = label_payments(tables.payments, tables.reports, rules).drop("tx_time_seconds")
+    return with_history(with_amount_ratio(labelled, tables.customers), rules)
+
+
 def with_amount_ratio(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `amount_ratio`, the amount over the card's mean amount; null without a usable profile."""
     usual = customers.where(F.col("mean_amount") > 0).select(CUSTOMER.id, "mean_amount")
@@ -58,7 +70,7 @@ def with_amount_ratio(payments: DataFrame, customers: DataFrame) -> DataFrame:
 def with_history(
     payments: DataFrame, rules: FraudRules = DEFAULT_RULES, delay_days: int = LABEL_DELAY_DAYS
 ) -> DataFrame:
-    """Add the `history_features` to payments that have `tx_fraud` and `amount_ratio`.
+    """Add the `card_` and `terminal_` features to payments with `tx_fraud` and `amount_ratio`.
 
     They are null where the card, or the terminal, shows no warning sign.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.operators.graph import connected_components
+from txforge.operators.components import connected_components
 from txforge.operators.joins import lookup
 from txforge.operators.neighbours import LEAF_SIZE, any_in_reach, sum_in_reach
 from txforge.operators.spatial import CELL, in_cell

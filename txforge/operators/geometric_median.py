@@ -48,7 +48,7 @@ def geometric_medians(
     small, large = split_by_group_size(materialize(points), [key], points_per_group)
     solved = [_solve_groups(small, key, tolerance / 2).drop("lower_bound")]
     if large is not None:
-        solved.extend(_solve_large_groups(materialize(large), key, tolerance))
+        solved.extend(_solve_large_groups(large, key, tolerance))
     return stack(solved)
 
 

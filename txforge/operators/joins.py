@@ -16,6 +16,9 @@ from txforge.sources.workspace import materialize
 
 _WORD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
+# Slices of a hot key are hashed to tasks, where they can collide, so each is kept well below a
+# task's share of the work.
+_SLICES_PER_TASK = 8
 
 
 def fit_broadcast(*tables: DataFrame) -> list[bool]:
@@ -78,7 +81,9 @@ def lookup_each(
         for table, keys in large:
             hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count")).select(*keys, "_ways")
             joined = _salted_join(joined, table, materialize(hot), keys, how, where)
-    return joined
+
+    in_order = [*facts.columns, *(name for table, _ in tables for name in table.columns)]
+    return joined.select(*sorted(joined.columns, key=in_order.index))
 
 
 def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,7 +91,7 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Unless `right` can be broadcast, the matches of each hot key are cut into a grid of tiles:
     a left row goes to one row of the grid and a right row to one column, so every pair meets in
-    exactly one task.
+    exactly one task. Rows are dealt by their hash, so materialize a side with sums of doubles.
     """
     if all(fit_broadcast(right)):
         return left.join(F.broadcast(right), list(keys))
@@ -131,7 +136,7 @@ def split_by_group_size(
     flagged = lookup(rows, large.withColumn("_is_large", F.lit(True)), keys)
     return (
         flagged.where(F.col("_is_large").isNull()).drop("_is_large"),
-        flagged.where("_is_large").drop("_is_large"),
+        materialize(flagged.where("_is_large").drop("_is_large")),
     )
 
 
@@ -157,8 +162,11 @@ def _salted_join(
     how: str,
     where: Column | None,
 ) -> DataFrame:
-    # The input partition tells even identical rows apart, and is the same in a retried task.
-    salt = F.pmod(F.spark_partition_id(), "_ways")
+    # The input partition tells even identical rows apart. A retried task must deal its rows as
+    # before, so doubles, whose last bits can depend on the order of a sum, are left out.
+    exact = [name for name, type_ in facts.dtypes if type_ in ("int", "bigint", "timestamp")]
+    scattered = F.hash(F.lit(0), *exact).cast("bigint") + F.spark_partition_id()
+    salt = F.when(F.col("_ways") > 1, F.pmod(scattered, "_ways")).otherwise(0)
     dealt = _with_ways(facts, hot, keys).withColumn("_salt", salt).drop("_ways")
     copied = _with_ways(table, hot, keys).withColumn("_salt", _each_of("_ways")).drop("_ways")
     return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
@@ -177,12 +185,12 @@ def _join(
 
 
 def _hot_keys(per_key: DataFrame, work: Column) -> DataFrame:
-    """The keys with more than one task's share of the work, and the `_ways` to split each.
+    """The keys with more than one slice of the work, and the `_ways` to split each.
 
-    Shares add up to one, so there are fewer such keys than tasks in a shuffle.
+    Shares add up to one, so there are fewer such keys than slices, and they may be broadcast.
     """
     share = work / per_key.agg(F.sum(work)).scalar()
-    ways = F.ceil(share * shuffle_width(per_key.sparkSession))
+    ways = F.ceil(share * (shuffle_width(per_key.sparkSession) * _SLICES_PER_TASK))
     return per_key.withColumn("_ways", ways).where(F.col("_ways") > 1)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,19 +58,39 @@ def label_payments_per_match(
     This is what plain left joins with day-by-day lists produce, and serves to reconcile with data
     that was labelled that way.
     """
-    counts = {kind: f"_{kind.name}_marks" for kind in KINDS}
-    tables, most_copies = [], 1
-    for kind, count in counts.items():
-        days = expand_days(reports.marks(kind), kind.id, rules.days(kind))
-        days = materialize(days.toDF(kind.id, "tx_time_days", count))
-        tables.append((days, [kind.id, "tx_time_days"]))
-        most_copies *= days.agg(F.max(count)).first()[0] or 1
+    days = _marked_days(reports, rules)
+    most_copies = math.prod(rows.agg(F.max("n_marks")).first()[0] or 1 for rows in days.values())
+    repeat = repeat_in_place if most_copies <= COPIES_PER_CHUNK else replicate_rows
+    counted = _label_and_count_matches(payments, days, rules)
+    return repeat(counted, F.col("n_matches"), "_copy").drop("_copy", "n_matches")
+
+
+def label_and_count_matches(
+    payments: DataFrame, reports: Reports, rules: FraudRules = DEFAULT_RULES
+) -> DataFrame:
+    """Label each payment once, and add `n_matches`: how often it would come per match."""
+    return _label_and_count_matches(payments, _marked_days(reports, rules), rules)
+
 
+def _marked_days(reports: Reports, rules: FraudRules) -> dict[Kind, DataFrame]:
+    return {
+        kind: materialize(expand_days(reports.marks(kind), kind.id, rules.days(kind)))
+        for kind in KINDS
+    }
+
+
+def _label_and_count_matches(
+    payments: DataFrame, days: Mapping[Kind, DataFrame], rules: FraudRules
+) -> DataFrame:
+    counts = {kind: f"_{kind.name}_marks" for kind in KINDS}
+    tables = [
+        (days[kind].toDF(kind.id, "tx_time_days", count), [kind.id, "tx_time_days"])
+        for kind, count in counts.items()
+    ]
     hits = {f"{kind.name}_hit": F.col(count).isNotNull() for kind, count in counts.items()}
+    n_matches = math.prod(F.coalesce(count, F.lit(1)) for count in counts.values())
     flagged = _flag_amount(lookup_each(payments, tables).withColumns(hits), rules)
-    copies = math.prod(F.coalesce(count, F.lit(1)) for count in counts.values())
-    repeat = repeat_in_place if most_copies <= COPIES_PER_CHUNK else replicate_rows
-    return repeat(_label_hits(flagged, rules), copies, "_copy").drop("_copy", *counts.values())
+    return _label_hits(flagged, rules).withColumn("n_matches", n_matches).drop(*counts.values())
 
 
 def _flag_amount(payments: DataFrame, rules: FraudRules) -> DataFrame:

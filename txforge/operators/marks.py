@@ -46,13 +46,16 @@ def flag_covered(payments: DataFrame, *coverages: Coverage) -> DataFrame:
 
 
 def expand_days(marks: DataFrame, key: str, length: int) -> DataFrame:
-    """One row (id, day_no, n_marks) for every day that marks of `length` days cover."""
+    """One row (id, day_no, n_marks) for every day that marks of `length` days cover.
+
+    Every further column of `marks` comes along as its smallest value among the day's marks.
+    """
     days = F.sequence("start_day", F.col("start_day") + (length - 1))
     return (
         _count_marks(marks, key)
         .withColumn("day_no", F.explode(days))
         .groupBy(key, "day_no")
-        .agg(F.sum("n_marks").alias("n_marks"))
+        .agg(F.sum("n_marks").alias("n_marks"), *_smallest_of_the_rest(marks, key))
     )
 
 
@@ -62,12 +65,10 @@ def merge_periods(marks: DataFrame, key: str, length: int) -> DataFrame:
     Returns (id, start_day, end_day, n_marks) and, for every further column of `marks`, its
     smallest value in the period. An id's window holds at most one row per calendar day.
     """
-    further = [name for name in marks.columns if name not in (key, "start_day")]
-    smallest = [F.min(name).alias(name) for name in further]
     by_day = Window.partitionBy(key).orderBy("start_day")
     leaves_gap = F.col("start_day") - F.lag("start_day").over(by_day) > length
     return (
-        _count_marks(marks, key, *smallest)
+        _count_marks(marks, key)
         .withColumn("_leaves_gap", leaves_gap)
         .withColumn("_period", F.count_if("_leaves_gap").over(by_day))
         .groupBy(key, "_period")
@@ -75,7 +76,7 @@ def merge_periods(marks: DataFrame, key: str, length: int) -> DataFrame:
             F.min("start_day").alias("start_day"),
             (F.max("start_day") + (length - 1)).alias("end_day"),
             F.sum("n_marks").alias("n_marks"),
-            *smallest,
+            *_smallest_of_the_rest(marks, key),
         )
         .drop("_period")
     )
@@ -94,8 +95,13 @@ def join_periods(payments: DataFrame, periods: DataFrame, key: str) -> DataFrame
     ).drop("_block")
 
 
-def _count_marks(marks: DataFrame, key: str, *further: Column) -> DataFrame:
-    return marks.groupBy(key, "start_day").agg(F.count("*").alias("n_marks"), *further)
+def _count_marks(marks: DataFrame, key: str) -> DataFrame:
+    n_marks = F.count("*").alias("n_marks")
+    return marks.groupBy(key, "start_day").agg(n_marks, *_smallest_of_the_rest(marks, key))
+
+
+def _smallest_of_the_rest(marks: DataFrame, key: str) -> list[Column]:
+    return [F.min(name).alias(name) for name in marks.columns if name not in (key, "start_day")]
 
 
 def _day_masks(marks: DataFrame, key: str, windows: Mapping[str, range]) -> DataFrame:

@@ -152,7 +152,7 @@ class _BoxTree:
             leaves = placed.where(F.col("_size").isNull()).select(*members.columns)
             split = placed.where(F.col("_size").isNotNull())
             split = materialize(split.select(*members.columns, _child_path().alias("_child")))
-            boxes = split.groupBy(*self._address, "_child").agg(*extent, *sums)
+            boxes = materialize(split.groupBy(*self._address, "_child").agg(*extent, *sums))
             self._levels.append(_as_nodes(leaves).unionByName(boxes, allowMissingColumns=True))
             members = split.withColumn("_path", F.col("_child")).drop("_child")
         self._levels.append(_as_nodes(members))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txforge.functions.common import total
+from txforge.session import shuffle_width
 from txforge.sources.workspace import materialize
 
 # `monotonically_increasing_id` keeps a row's offset within its partition in this many low bits.
@@ -75,7 +76,11 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The input partition breaks ties, so that a mass of equal rows can span slices. Slice borders
     come from a random sample and are therefore fixed by a checkpoint.
     """
-    ordered = rows.withColumn("_source", F.spark_partition_id()).sort(*order, "_source")
+    ordered = (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(shuffle_width(rows.sparkSession), *order, "_source")
+        .sortWithinPartitions(*order)
+    )
     offset = F.monotonically_increasing_id().bitwiseAND(2**_OFFSET_BITS - 1)
     return materialize(
         ordered.select(

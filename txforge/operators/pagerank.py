@@ -1,4 +1,4 @@
-"""Connected components and personalised PageRank as repeated joins."""
+"""Personalised PageRank as repeated joins."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.operators.joins import lookup
+from txforge.operators.joins import lookup_each
 from txforge.operators.rows import repeat_in_place, spread
 from txforge.sources.workspace import cached, materialize
 
@@ -15,52 +15,6 @@ EDGES_PER_SHARD = 100_000
 _STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each node with the smallest node of its component and the component's size.
-
-    In every step each node merges into the neighbour, itself included, that has the lowest
-    random priority. The graph shrinks by a constant factor whatever its shape, so long chains
-    take a logarithmic number of steps (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
-
-    Args:
-        nodes: Distinct values of any orderable type in column `node`.
-        edges: Undirected edges (`a`, `b`) between these nodes; repeats and loops are allowed.
-
-    Returns:
-        (node, component, component_size).
-    """
-    merges = []
-    for step in itertools.count():
-        proper = edges.where(F.col("a") != F.col("b"))
-        ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(proper.select(*ends).distinct())
-        if edges.isEmpty():
-            break
-        priority = {end: F.xxhash64(F.lit(step), end) for end in "ab"}
-        offers = edges.select(
-            F.explode(F.array("a", "b")).alias("_from"),
-            F.when(priority["a"] < priority["b"], F.col("a")).otherwise(F.col("b")).alias("_to"),
-            F.least(*priority.values()).alias("_priority"),
-        )
-        merge = materialize(offers.groupBy("_from").agg(F.min_by("_to", "_priority").alias("_to")))
-        merges.append(merge)
-        edges = _follow(_follow(edges, "a", merge), "b", merge)
-
-    rooted = nodes.select("node", F.col("node").alias("_root"))
-    if merges:
-        # Composed from the last and smallest step backwards, the work stays linear.
-        roots = merges.pop()
-        for merge in reversed(merges):
-            roots = materialize(_follow(merge, "_to", roots))
-        rooted = _follow(rooted, "_root", roots)
-    rooted = materialize(rooted)
-    components = rooted.groupBy("_root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(rooted, components, ["_root"], "inner").drop("_root")
-
-
 def bipartite_pagerank(
     edges: DataFrame,
     left: str,
@@ -94,7 +48,7 @@ def bipartite_pagerank(
     lefts = materialize(lefts.join(is_seed, left, "left"))
     seed_share = F.when(F.col("_is_seed"), 1 / max(lefts.where("_is_seed").count(), 1))
     lefts = lefts.withColumn("_seed", seed_share.otherwise(0.0)).drop("_is_seed")
-    links = materialize(lookup(lookup(edges, lefts, [left]), materialize(rights), [right]))
+    links = materialize(lookup_each(edges, [(lefts, [left]), (materialize(rights), [right])]))
 
     # The right side starts without rank, so the first update leaves only the restart on the left.
     seed, restart = F.col("_seed"), F.col("_seed") * (1 - damping)
@@ -115,12 +69,6 @@ def bipartite_pagerank(
     return final[left], final[right]
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by those they merged into; other nodes stay."""
-    moved = lookup(rows, merge.toDF(column, "_merged"), [column])
-    return moved.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
-
-
 def _weigh_nodes(edges: DataFrame, side: str, edges_per_shard: int) -> DataFrame:
     """Each node's total edge weight, and the number of shards that its edges are dealt into."""
     return edges.groupBy(side).agg(

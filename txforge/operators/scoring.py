@@ -86,8 +86,9 @@ def alert_costs(
     # Added in a fixed order, equal losses give exactly equal costs, so that ties are real ties.
     losses = F.sort_array(F.collect_list(F.when(~is_alerted, F.col("loss"))))
     missed_loss = F.aggregate(losses, F.lit(0.0), lambda so_far, loss: so_far + loss)
+    numbers = F.sequence(F.lit(0), F.lit(len(thresholds) - 1))
     return (
-        bands.withColumn("threshold_no", F.explode(F.sequence(F.lit(0), F.lit(len(thresholds) - 1))))
+        bands.withColumn("threshold_no", F.explode(numbers))
         .groupBy(*keys, "threshold_no")
         .agg(
             total(F.when(is_alerted, F.col("frauds"))).alias("n_caught"),

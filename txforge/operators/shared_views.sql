@@ -60,8 +60,8 @@ reach AS (
 current_terminals AS (
     SELECT terminal_id, x_terminal_id, y_terminal_id, update_id AS last_update_id
     FROM terminal_updates
-    QUALIFY NOT is_closed
-        AND row_number() OVER (PARTITION BY terminal_id ORDER BY changed_at DESC, update_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY terminal_id ORDER BY changed_at DESC, update_id DESC)
+    QUALIFY NOT is_closed AND row_number() OVER newest_first = 1
     UNION ALL
     SELECT terminal_id, x_terminal_id, y_terminal_id, NULL
     FROM terminal_profiles ANTI JOIN terminal_updates USING (terminal_id)

@@ -82,15 +82,16 @@ def draw_payments(
 
     draws = Draws(seed, CUSTOMER.id, "lot", "ordinal")
     day, second = F.col("tx_time_days"), F.col("tx_time_seconds")
-    drawn = {
-        "tx_time_days": (F.col("first_day") + draws.index("day", _DAYS_PER_LOT)).cast("int"),
-        "tx_time_seconds": draw_time_of_day(draws),
-        "tx_amount": draw_amount(draws, mean, std),
-        "terminal_id": draws.element("terminal", terminals),
-    }
+    drawn = F.struct(
+        (F.col("first_day") + draws.index("day", _DAYS_PER_LOT)).cast("int").alias("tx_time_days"),
+        draw_time_of_day(draws).alias("tx_time_seconds"),
+        draw_amount(draws, mean, std).alias("tx_amount"),
+        draws.element("terminal", terminals).alias("terminal_id"),
+    )
+    # Behind `inline`, the draws are made once instead of again for each condition of the filter.
     return (
         repeat_in_place(lots, F.col("lot_size"), "ordinal")
-        .withColumns(drawn)
+        .select(CUSTOMER.id, F.inline(F.array(drawn)))
         .where((day <= n_days) & is_within_day(second))
         .withColumn("tx_datetime", event_time(day, second, origin))
         .select(*schemas.PAYMENT.names)

@@ -6,8 +6,6 @@ stretches of time, and only one summary per stretch is ever ordered per key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,61 +22,6 @@ _LOOK_BACKS_PER_STRETCH = 6
 _END_OF_TIME = 2**62
 
 
-def trailing_sums(
-    moments: DataFrame, key: str, time: str, values: Sequence[str], spans: Sequence[int]
-) -> DataFrame:
-    """For every row, the sums of `values` over its key's last few days up to that second.
-
-    A window of n days ends with the row and starts just after the same second n days earlier. It
-    is added up from three parts: the rest of that earlier day, the whole days between, and the
-    row's own day so far. Nothing is subtracted, so a huge value cannot blur later windows, and
-    the work is linear however many rows a window holds.
-
-    Args:
-        moments: At most one row per key and whole second, with no nulls.
-        spans: Window lengths in days.
-
-    Returns:
-        `key`, `time` and a column `<value>_<span>d` for each value and span.
-    """
-    dated = moments.withColumn("_day", time_slot(F.col(time), SECONDS_PER_DAY))
-    days = dated.groupBy(key, "_day").agg(*(F.sum(value).alias(value) for value in values))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    between = {
-        f"_{value}_{span}": F.sum(value).over(by_day.rangeBetween(1 - span, -1))
-        for span in spans
-        for value in values
-        if span > 1
-    }
-
-    # Each row also appears, `_age` days later, on the days on which it leaves a window.
-    echoes = dated.withColumn("_age", F.explode(F.lit([0, *spans]))).withColumns(
-        {
-            "_day": F.col("_day") + F.col("_age"),
-            "_second": F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY)),
-        }
-    )
-    in_day = Window.partitionBy(key, "_day").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = in_day.orderBy("_second", F.desc("_age"))
-    from_here = in_day.orderBy(F.desc("_second"), "_age")
-
-    def window_sum(value: str, span: int) -> Column:
-        parts = [
-            F.sum(F.when(F.col("_age") == span, F.col(value))).over(from_here),
-            F.col(f"_{value}_{span}") if span > 1 else F.lit(0),
-            F.sum(F.when(F.col("_age") == 0, F.col(value))).over(so_far),
-        ]
-        return sum(F.coalesce(part, F.lit(0)) for part in parts).alias(f"{value}_{span}d")
-
-    # The inner join drops the echoes that fall on days without a row of their key.
-    return (
-        echoes.join(days.withColumns(between).drop(*values).hint("merge"), [key, "_day"])
-        .select(key, time, "_age", *(window_sum(value, span) for span in spans for value in values))
-        .where(F.col("_age") == 0)
-        .drop("_age")
-    )
-
-
 def with_previous(
     rows: DataFrame, key: str, time: str, tie_break: str, look_back_seconds: int
 ) -> DataFrame:
@@ -139,7 +82,9 @@ def join_as_of(
 
         def bucket(micros: Column) -> Column:
             progress = (micros - F.col("_first")) / (F.col("_last") - F.col("_first"))
-            return F.coalesce(F.floor(clamp(progress, 0.0, 1.0) * F.col("_buckets")), F.lit(0))
+            # Times before the first version and from the last one on get buckets of their own.
+            place = clamp(progress * F.col("_buckets"), -1.0, F.col("_buckets"))
+            return F.zeroifnull(F.floor(place))
 
         covered = F.explode(F.sequence(bucket(F.col("_from")), bucket(F.col("_until"))))
         facts = lookup(facts, long_histories, [key]).select(

@@ -3,7 +3,8 @@ WITH visits AS (
     FROM card_transactions JOIN terminal_profiles USING (terminal_id)
 ),
 moves AS (
-    SELECT customer_id, tx_datetime, terminal_id, lag(terminal_id) OVER card AS previous_terminal_id,
+    SELECT customer_id, tx_datetime, terminal_id,
+        lag(terminal_id) OVER card AS previous_terminal_id,
         floor(epoch(tx_datetime) - lag(epoch(tx_datetime)) OVER card)::BIGINT AS gap_seconds,
         x - lag(x) OVER card AS dx, y - lag(y) OVER card AS dy
     FROM visits

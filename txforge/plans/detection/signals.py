@@ -15,7 +15,8 @@ from txforge.operators.joins import lookup
 from txforge.operators.labelling import label_payments
 from txforge.operators.medians import with_median_and_mad
 from txforge.operators.spatial import positions
-from txforge.operators.timelines import trailing_sums, with_previous
+from txforge.operators.timelines import with_previous
+from txforge.operators.trailing import trailing_sums
 from txforge.sources.tables import Tables
 
 WINDOW_DAYS = (1, 7, 30)
@@ -28,17 +29,13 @@ def customer_spending_windows(
     spark: SparkSession, data_dir: str, *, spans: Sequence[int] = WINDOW_DAYS
 ) -> DataFrame:
     """Give each moment at which a card pays its payment count and mean amount over recent days."""
-    moments = (
+    payments = (
         Tables(spark, data_dir)
         .transactions.where(all_present("customer_id", "tx_datetime"))
-        .groupBy("customer_id", "tx_datetime")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("tx_amount").alias("n_amounts"),
-            total("tx_amount").alias("amount"),
-        )
+        .select("customer_id", "tx_datetime", "tx_amount")
     )
-    sums = trailing_sums(moments, "customer_id", "tx_datetime", ["n", "n_amounts", "amount"], spans)
+    totals = {"n": F.count("*"), "n_amounts": F.count("tx_amount"), "amount": total("tx_amount")}
+    sums = trailing_sums(payments, "customer_id", "tx_datetime", totals, spans)
     columns = []
     for span in spans:
         mean = F.try_divide(f"amount_{span}d", f"n_amounts_{span}d")

@@ -86,7 +86,7 @@ def rule_sensitivity(
         cases = cases.withColumn(name, F.explode(F.lit(list(values))))
 
     def hit(name: str) -> Column:
-        chosen = (F.when(F.col(name) == value, F.col(f"{name}_{value}")) for value in settings[name])
+        chosen = (F.when(F.col(name) == n, F.col(f"{name}_{n}")) for n in settings[name])
         return F.coalesce(*chosen)
 
     scenario = fraud_scenario(hit("customer_days"), hit("terminal_days"), hit("threshold"))

@@ -14,5 +14,6 @@ SELECT r.kind, entity_id, start_day, end_day, count(id) AS n_tx,
     count(DISTINCT partner) AS n_partners, coalesce(sum(tx_amount), 0) AS total_amount,
     count(*) FILTER (tx_time_days < report_day) AS n_before_report
 FROM reported r
-LEFT JOIN sides s ON s.kind = r.kind AND id = entity_id AND tx_time_days BETWEEN start_day AND end_day
+LEFT JOIN sides s
+    ON s.kind = r.kind AND id = entity_id AND tx_time_days BETWEEN start_day AND end_day
 GROUP BY ALL

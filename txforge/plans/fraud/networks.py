@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from txforge.domain import CUSTOMER, DEFAULT_RULES, KINDS, TERMINAL, FraudRules, Kind
 from txforge.functions.common import all_present
-from txforge.operators.graph import bipartite_pagerank, connected_components
+from txforge.operators.components import connected_components
 from txforge.operators.joins import lookup_each
 from txforge.operators.marks import Coverage, flag_covered
+from txforge.operators.pagerank import bipartite_pagerank
 from txforge.operators.rows import stack, stack_kinds
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize

@@ -1,5 +1,6 @@
 WITH RECURSIVE pairs AS (
-    SELECT {'kind': 'customer', 'id': customer_id} AS a, {'kind': 'terminal', 'id': terminal_id} AS b,
+    SELECT {'kind': 'customer', 'id': customer_id} AS a,
+        {'kind': 'terminal', 'id': terminal_id} AS b,
         count(*) AS weight
     FROM card_transactions WHERE customer_id IS NOT NULL AND terminal_id IS NOT NULL GROUP BY ALL
 ),

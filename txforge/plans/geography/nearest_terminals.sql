@@ -1,5 +1,6 @@
 SELECT customer_id,
-    (row_number() OVER (PARTITION BY customer_id ORDER BY squared, terminal_id))::INTEGER AS rank_no,
+    (row_number() OVER (PARTITION BY customer_id ORDER BY squared, terminal_id))::INTEGER
+        AS rank_no,
     terminal_id, sqrt(squared) AS distance
 FROM distances
 WHERE squared IS NOT NULL

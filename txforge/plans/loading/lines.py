@@ -29,7 +29,7 @@ from txforge.sources.schemas import (
     schema_of,
 )
 from txforge.sources.tables import Tables
-from txforge.sources.workspace import cached, materialize, output_folder
+from txforge.sources.workspace import materialize, output_folder
 
 _PAYMENT_LINE = schema_of(schema_of(line_id=BIGINT), PAYMENT)
 _REPORT_LINE = schema_of(line_id=BIGINT, id_1=BIGINT, id_2=BIGINT, start_day=INT)
@@ -44,9 +44,9 @@ def ingest_transaction_lines(
     """
     root = output_folder(spark, output_dir, "ingest")
     typed = AppendTable(spark, f"{root}/payments", _PAYMENT_LINE)
-    with cached(parse_payment_lines(Tables(spark, data_dir).transaction_lines)) as parsed:
-        _append_new_lines(typed, good_payments(parsed))
-        quarantined = _quarantine(parsed, f"{root}/quarantined_payments")
+    parsed = materialize(parse_payment_lines(Tables(spark, data_dir).transaction_lines))
+    _append_new_lines(typed, good_payments(parsed))
+    quarantined = _quarantine(parsed, f"{root}/quarantined_payments")
     good = typed.read().select("line_id", F.lit(OK).alias("status"), *PAYMENT.names)
     return good.unionByName(quarantined.select("line_id", "status"), allowMissingColumns=True)
 
@@ -60,16 +60,16 @@ def ingest_compromise_lines(
     entries of both kinds.
     """
     root = output_folder(spark, output_dir, "ingest")
-    with cached(parse_report_lines(Tables(spark, data_dir).compromise_lines)) as parsed:
+    parsed = materialize(parse_report_lines(Tables(spark, data_dir).compromise_lines))
 
-        def load(kind: Kind) -> DataFrame:
-            table = AppendTable(spark, f"{root}/{kind.name}_reports", _REPORT_LINE)
-            is_entry = (F.col("status") == OK) & (F.col("kind") == kind.name)
-            _append_new_lines(table, parsed.where(is_entry))
-            return table.read()
+    def load(kind: Kind) -> DataFrame:
+        table = AppendTable(spark, f"{root}/{kind.name}_reports", _REPORT_LINE)
+        is_entry = (F.col("status") == OK) & (F.col("kind") == kind.name)
+        _append_new_lines(table, parsed.where(is_entry))
+        return table.read()
 
-        _quarantine(parsed, f"{root}/quarantined_reports")
-        return stack_kinds(load).select("line_id", "kind", "id_1", "id_2", "start_day")
+    _quarantine(parsed, f"{root}/quarantined_reports")
+    return stack_kinds(load).select("line_id", "kind", "id_1", "id_2", "start_day")
 
 
 def merge_payments(table: AppendTable, lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from txforge.domain import CUSTOMER, TERMINAL, Kind
 from txforge.functions.calendar import week_number
 from txforge.functions.common import all_present, clamp, total
 from txforge.sources.tables import Tables
+from txforge.sources.workspace import materialize
 
 _DRIFT_BINS = 12
 _DRIFT_BIN_WIDTH = 20
@@ -69,7 +70,7 @@ def weekly_amount_drift(
 ) -> DataFrame:
     """Compare each week's amounts with the first weeks' by the population stability index."""
     amount_bin = clamp(F.floor(F.col("tx_amount") / _DRIFT_BIN_WIDTH), 0, _DRIFT_BINS - 1)
-    bins = (
+    bins = materialize(
         Tables(spark, data_dir)
         .transactions.where(all_present("tx_amount", "tx_time_days"))
         .groupBy(week_number(F.col("tx_time_days")).alias("week_no"), amount_bin.alias("bin"))

@@ -9,7 +9,7 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,9 +51,10 @@ class AppendTable:
             writer = files.writer(rows.select(*self.schema.names), "overwrite")
             writer.partitionBy(*partition_by).parquet(self.folder(commit))
 
-    def read(self) -> DataFrame:
-        """The rows of the commits that are finished now; later commits do not change the frame."""
-        return self.read_folders(map(self.folder, self.commits())).drop("commit")
+    def read(self, only: Container[int] | None = None) -> DataFrame:
+        """The rows of all, or `only` some, finished commits; later ones do not change the frame."""
+        wanted = (commit for commit in self.commits() if only is None or commit in only)
+        return self.read_folders(map(self.folder, wanted)).drop("commit")
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some folders of this table, with the number of their `commit`."""

@@ -21,4 +21,9 @@ def statement_path(job: Callable) -> Path:
 
 def statement_of(job: Callable) -> str:
     """The complete statement of what `job` returns with its default parameters."""
-    return f"{_SHARED_VIEWS.read_text()}SELECT * FROM (\n{statement_path(job).read_text()})"
+    return with_shared_views(statement_path(job).read_text())
+
+
+def with_shared_views(query: str) -> str:
+    """A complete statement from a query that may use the shared views."""
+    return f"{_SHARED_VIEWS.read_text()}SELECT * FROM (\n{query})"

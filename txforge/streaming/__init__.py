@@ -4,5 +4,5 @@ A call works through the files that have arrived and then returns its result. Ca
 the same `output_dir` it resumes from its checkpoint there, losing and repeating nothing.
 
 Deliveries can be months late and no row may be dropped for that, so the jobs set no watermark.
-Their state grows with the data, and is therefore kept in RocksDB rather than on the heap.
+Their state grows with the data, and is therefore kept in RocksDB or in tables, not on the heap.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, FraudRules
@@ -11,6 +11,8 @@ from txforge.sources.tables import ArrivingTables
 from txforge.sources.workspace import output_folder
 from txforge.streaming.sinks import upsert_into_table
 
+_WINDOWS_PER_BLOCK = 12
+
 
 def stream_terminal_hourly_totals(
     spark: SparkSession,
@@ -43,14 +45,34 @@ def stream_velocity_alerts(
     window_minutes: int = 60,
     slide_minutes: int = 15,
 ) -> DataFrame:
-    """Keep an alert for each card and sliding window with at least `min_payments` payments."""
-    window = F.window("tx_datetime", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    """Keep an alert for each card and sliding window with at least `min_payments` payments.
+
+    One state row holds a block of consecutive windows, so a payment usually updates one row and
+    not one for each window that it lies in.
+    """
+    length, slide = window_minutes * 60, slide_minutes * 60
+    block_length = slide * _WINDOWS_PER_BLOCK
+    second = F.unix_seconds("tx_datetime")
+    first_start = (F.floor((second - length) / slide) + 1) * slide
+    blocks = F.sequence(F.floor(first_start / block_length), F.floor(second / block_length))
+
+    def window(place: int) -> Column:
+        start = F.col("block") * block_length + place * slide
+        is_inside = second.between(start, start + (length - 1))
+        return F.struct(
+            F.timestamp_seconds(start).alias("window_start"),
+            F.count_if(is_inside).alias("n_tx"),
+            F.max(F.when(is_inside, F.col("tx_amount"))).alias("max_amount"),
+        )
+
     alerts = (
         ArrivingTables(spark, data_dir)
         .payments.where(all_present("customer_id", "tx_datetime"))
-        .groupBy("customer_id", window.start.alias("window_start"))
-        .agg(F.count("*").alias("n_tx"), F.max("tx_amount").alias("max_amount"))
-        .where(F.col("n_tx") >= min_payments)
+        .withColumn("block", F.explode(blocks))
+        .groupBy("customer_id", "block")
+        .agg(F.array(*map(window, range(_WINDOWS_PER_BLOCK))).alias("windows"))
+        .select("customer_id", F.inline("windows"))
+        .where(F.col("n_tx") >= max(min_payments, 1))
     )
     root = output_folder(spark, output_dir, "velocity-alerts")
     return upsert_into_table(alerts, ["customer_id", "window_start"], root)

@@ -1,4 +1,4 @@
-"""Streams that pass payments on one by one: labelled, without repeats, or matched to reports."""
+"""Streams that pass payments on one by one: labelled, or without repeats."""
 
 from __future__ import annotations
 
@@ -8,10 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txforge.domain import DEFAULT_RULES, TERMINAL, FraudRules
-from txforge.functions.calendar import period_number
+from txforge.domain import DEFAULT_RULES, FraudRules
 from txforge.operators.labelling import label_payments
-from txforge.sources import schemas
 from txforge.sources.tables import ArrivingTables, Tables
 from txforge.sources.workspace import output_folder
 from txforge.streaming.sinks import append_to_folder
@@ -45,40 +43,3 @@ def stream_drop_resent(
     # A stream's `dropDuplicates` shuffles every row, so masses of copies are thinned out first.
     first_copies = payments.mapInArrow(drop_nearby_copies, payments.schema).dropDuplicates()
     return append_to_folder(first_copies, output_folder(spark, output_dir, "first-copies"))
-
-
-def stream_report_matches(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    shards: int = 32,
-    rules: FraudRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Match payments with the reports about their terminal, whichever of the two arrives first.
-
-    The payments of a terminal are dealt over `shards` state keys per period, and each report goes
-    to all of them, so a very busy terminal does not end up in one task. `shards` and the window
-    length must stay the same for the life of an `output_dir`.
-    """
-    tables = ArrivingTables(spark, data_dir)
-    length = rules.terminal_days
-    day, first_day = F.col("tx_time_days"), F.col("start_day")
-    last_day = first_day + (length - 1)
-
-    # The input partition tells even identical payments apart.
-    shard = F.pmod(F.hash(F.spark_partition_id(), *schemas.PAYMENT.names), F.lit(shards))
-    payments = tables.payments.withColumns({"period": period_number(day, length), "shard": shard})
-    periods = F.sequence(period_number(first_day, length), period_number(last_day, length))
-    reports = (
-        tables.reports.marks(TERMINAL)
-        .dropDuplicates()
-        .withColumn("period", F.explode(periods))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
-    matches = (
-        payments.join(reports, ["terminal_id", "period", "shard"])
-        .where(day.between(first_day, last_day))
-        .select(*schemas.PAYMENT.names, "start_day")
-    )
-    return append_to_folder(matches, output_folder(spark, output_dir, "report-matches"))

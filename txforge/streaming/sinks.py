@@ -29,7 +29,15 @@ def append_to_folder(rows: DataFrame, root: str) -> DataFrame:
 def upsert_into_table(aggregates: DataFrame, key: Sequence[str], root: str) -> DataFrame:
     """Keep one current row per key of a streaming aggregate; each batch writes only its changes."""
     table = KeyedTable(aggregates.sparkSession, f"{root}/table", aggregates.schema, key)
-    for_each_batch(aggregates, table.upsert, root)
+
+    def commit(changes: DataFrame, batch_no: int) -> None:
+        if table.last_commit() == batch_no:
+            # A replayed batch is stored already, but must run again to rebuild the stream's state.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, batch_no)
+
+    for_each_batch(aggregates, commit, root)
     return table.read()
 
 

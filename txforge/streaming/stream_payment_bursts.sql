@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM card_transactions WHERE customer_id IS NOT NULL AND tx_datetime IS NOT NULL
 ),
 runs AS (
-    SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY customer_id ORDER BY tx_datetime) AS run
+    SELECT *,
+        count(*) FILTER (gap > 600) OVER (PARTITION BY customer_id ORDER BY tx_datetime) AS run
     FROM gaps
 )
 SELECT customer_id, min(tx_datetime) AS first_at, max(tx_datetime) AS last_at, count(*) AS n_tx,
