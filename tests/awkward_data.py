@@ -90,7 +90,8 @@ class _Maker(random.Random):
 
     def payment_lines(self, transactions: list[tuple]) -> list[tuple]:
         # Deliberately corrupted text, made up for the tests.
-        junk = ["", " ", "NaN", "Infinity", "1e999", "4.5", "１２", "9" * 20, "1d", "0x1", "+", "\t1"]
+        junk = ["", " ", "NaN", "Infinity", "1e999", "4.5"]
+        junk += ["１２", "9" * 20, "1d", "0x1", "+", "\t1"]
         texts = [None, "", "   ", ",,,,,", "a,b,c,d,e,f", "2022-02-30T00:00:00.000Z,1,1,1,1,1"]
         for row in transactions[:150] + [self.transaction() for _ in range(150)]:
             time = row[0] and row[0].strftime("%Y-%m-%dT%H:%M:%S.000")

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import deliver_awkward_data
+from tests.support import deliver
 from txforge.session import build_session, overriding
 
 
@@ -13,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -27,6 +31,37 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """A realistic dataset of about 50,000 payments."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A small dataset full of hot keys, nulls and borderline values."""
+    return deliver_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A dataset whose tables have no rows."""
+    return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Run a test on each of the three datasets."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def fixed_tasks(spark):
+    """Keep Spark from merging or splitting tasks, so that a test sees how rows are dealt."""
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Make every table count as too large to broadcast, as it would on big data."""

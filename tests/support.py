@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from txforge.domain import CUSTOMER, TERMINAL
 from txforge.sources import schemas
+from txforge.sources.files import FINISHED_MARKER
 from txforge.statements import statement_of
 
 TABLE_SCHEMAS = {
@@ -98,8 +104,39 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> Non
 
 
 def assert_as_stated(job, spark, data_dir: str | Path, **options) -> None:
-    """Run a job and hold its result to the job's own SQL statement."""
-    assert_matches_sql(job(spark, str(data_dir), **options), data_dir, statement_of(job))
+    """Run a job, hold its result to the job's own SQL statement and check its last plan."""
+    result = job(spark, str(data_dir), **options)
+    assert_matches_sql(result, data_dir, statement_of(job))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def busiest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage holds."""
+    tasks = result.select(F.spark_partition_id()).toArrow().column(0).to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
+
+
+def columns_of(result: DataFrame) -> dict[str, np.ndarray]:
+    """Every column as an array, in which nulls among numbers become NaN."""
+    table = result.toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+def assert_mean(values: np.ndarray, expected: float) -> None:
+    """Assert that independent values average within five standard errors of `expected`."""
+    assert abs(values.mean() - expected) < 5 * values.std() / math.sqrt(len(values))
+
+
+def interrupt(folder: Path) -> None:
+    """Leave a folder that the test had written as a stop just before its end would."""
+    (folder / FINISHED_MARKER).unlink()
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

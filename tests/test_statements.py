@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.awkward_data import deliver_awkward_data
-from tests.support import assert_as_stated, deliver
+from tests.support import assert_as_stated
 from txforge.catalog import table_jobs
 from txforge.session import overriding
 from txforge.statements import statement_path
@@ -17,13 +16,8 @@ pytestmark = pytest.mark.parametrize(
 )
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return deliver_awkward_data(tmp_path_factory.mktemp("awkward"))
-
-
-def test_on_sample_data(spark, data_root, job):
-    assert_as_stated(job, spark, data_root / "sf0.01")
+def test_on_sample_data(spark, sample_dir, job):
+    assert_as_stated(job, spark, sample_dir)
 
 
 def test_on_awkward_data_with_shuffle_joins_in_another_time_zone(
@@ -33,5 +27,5 @@ def test_on_awkward_data_with_shuffle_joins_in_another_time_zone(
         assert_as_stated(job, spark, awkward_dir)
 
 
-def test_on_empty_tables(spark, tmp_path, job):
-    assert_as_stated(job, spark, deliver(tmp_path))
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_as_stated(job, spark, empty_dir)
