@@ -32,7 +32,7 @@ def test_a_piece_of_edges_is_solved_exactly(edges):
 
 
 @pytest.mark.parametrize("edges_per_piece", [3, 10_000])
-def test_components_of_a_chain_a_star_and_loners(spark, edges_per_piece):
+def test_components_of_a_chain_a_star_and_loners(spark, either_join, edges_per_piece):
     nodes = (np.random.default_rng(4).permutation(400) * 2**33 - 2**40).tolist()
     chain, star = itertools.pairwise(nodes[:150]), itertools.product([nodes[150]], nodes[150:390])
     edges = [*chain, *star, (nodes[1], nodes[0]), (nodes[395], nodes[395])]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txforge.operators.joins import lookup, lookup_each
 from txforge.sources.schemas import BIGINT, schema_of
-from txforge.sources.workspace import materialize
+from txforge.sources.workspace import materialize, materialize_as_table
 
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +44,7 @@ def connected_components(
     for step in itertools.count():
         proper = edges.where(F.col("a") != F.col("b"))
         ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(proper.select(*ends).distinct())
+        edges = materialize_as_table(proper.select(*ends).distinct())
         if edges.isEmpty():
             break
         merges.append(materialize(_choose_merges(edges, step, batches_per_piece)))

@@ -79,8 +79,8 @@ def lookup_each(
         all_keys = dict.fromkeys(key for _, keys in large for key in keys)
         sample = materialize(facts.select(*all_keys).sample(_HOT_KEY_SAMPLE, seed=0))
         for table, keys in large:
-            hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count")).select(*keys, "_ways")
-            joined = _salted_join(joined, table, materialize(hot), keys, how, where)
+            hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count")).drop("count")
+            joined = _salted_join(joined, table, hot, keys, how, where)
 
     in_order = [*facts.columns, *(name for table, _ in tables for name in table.columns)]
     return joined.select(*sorted(joined.columns, key=in_order.index))
@@ -105,10 +105,8 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     tiles = F.col("_ways")
     rows = clamp(F.ceil(F.sqrt(tiles * F.col("_left") / F.col("_right"))), 1, tiles)
-    hot = materialize(
-        _hot_keys(sizes, F.col("_left") * F.col("_right")).select(
-            *keys, rows.alias("_row"), F.ceil(tiles / rows).alias("_column")
-        )
+    hot = _hot_keys(sizes, F.col("_left") * F.col("_right")).select(
+        *keys, rows.alias("_row"), F.ceil(tiles / rows).alias("_column")
     )
     tile = [*keys, "_row", "_column"]
 
@@ -187,11 +185,13 @@ def _join(
 def _hot_keys(per_key: DataFrame, work: Column) -> DataFrame:
     """The keys with more than one slice of the work, and the `_ways` to split each.
 
-    Shares add up to one, so there are fewer such keys than slices, and they may be broadcast.
+    Shares add up to one, so there are fewer such keys than slices. That makes it safe to hold them
+    in a local table, from which both sides of a join then take the very same decisions.
     """
+    spark = per_key.sparkSession
     share = work / per_key.agg(F.sum(work)).scalar()
-    ways = F.ceil(share * (shuffle_width(per_key.sparkSession) * _SLICES_PER_TASK))
-    return per_key.withColumn("_ways", ways).where(F.col("_ways") > 1)
+    ways = F.ceil(share * (shuffle_width(spark) * _SLICES_PER_TASK))
+    return spark.createDataFrame(per_key.withColumn("_ways", ways).where("_ways > 1").toArrow())
 
 
 def _with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

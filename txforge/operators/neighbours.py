@@ -22,7 +22,7 @@ from txforge.operators.joins import lookup, match
 from txforge.operators.ordering import top_per_group
 from txforge.operators.rows import spread, stack
 from txforge.operators.spatial import CELL, in_cell, in_cells_around
-from txforge.sources.workspace import materialize
+from txforge.sources.workspace import materialize, materialize_as_table
 
 # A cell or box with more distinct positions than this is split into _SPLIT x _SPLIT boxes.
 LEAF_SIZE = 512
@@ -151,7 +151,8 @@ class _BoxTree:
             placed = lookup(members, crowded, self._address)
             leaves = placed.where(F.col("_size").isNull()).select(*members.columns)
             split = placed.where(F.col("_size").isNotNull())
-            split = materialize(split.select(*members.columns, _child_path().alias("_child")))
+            child = _child_path().alias("_child")
+            split = materialize_as_table(split.select(*members.columns, child))
             boxes = materialize(split.groupBy(*self._address, "_child").agg(*extent, *sums))
             self._levels.append(_as_nodes(leaves).unionByName(boxes, allowMissingColumns=True))
             members = split.withColumn("_path", F.col("_child")).drop("_child")

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txforge.sources.files import write_parquet
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join a frame to something derived from it.
+
+    A checkpoint keeps Spark's size estimate, which each such join squares, until planning spends
+    minutes on numbers with millions of digits. A written table starts again from its real size.
+    """
+    return write_parquet(rows, output_folder(rows.sparkSession, None, "step"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a `with` block. Lost blocks are recomputed."""
