@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_rows, frame, interrupt
 from txforge.sources.commits import AppendTable, KeyedTable, PartitionedTable
+from txforge.sources.files import write_parquet
 from txforge.sources.schemas import INT, STRING, schema_of
 from txforge.sources.workspace import materialize, output_folder, shared_folder
 
@@ -56,6 +57,15 @@ def test_keyed_rows_are_replaced_and_deleted_across_snapshots(spark, tmp_path):
     assert superseded and not superseded & in_use
 
 
+def test_a_table_is_replaced_but_not_a_folder_of_tables(spark, tmp_path, rows):
+    table = str(tmp_path / "table")
+    write_parquet(rows((1, "old")), table, partition_by=["value"])
+    replaced = write_parquet(rows((2, "new")), table, "overwrite", ["value"])
+    with pytest.raises(FileExistsError, match="holds other folders"):
+        write_parquet(rows(), str(tmp_path), "overwrite")
+    assert_rows(replaced, [(2, "new")])
+
+
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from txforge.functions.common import all_of, clamp, total
-from txforge.operators.rows import stack
+from txforge.operators.rows import spread, stack
 from txforge.session import broadcast_limit, shuffle_width
 from txforge.sources.workspace import materialize
 
 _WORD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
+_SAMPLED_ROWS_OF_A_HOT_KEY = 5
 # Slices of a hot key are hashed to tasks, where they can collide, so each is kept well below a
 # task's share of the work.
 _SLICES_PER_TASK = 8
@@ -69,18 +70,12 @@ def lookup_each(
     for table, keys in itertools.compress(tables, fits):
         joined = _join(joined, F.broadcast(table), keys, how, where)
 
-    large = [entry for entry, is_small in zip(tables, fits) if not is_small]
-    if facts.isStreaming:
-        # A stream cannot be sampled ahead, but the size of a micro-batch bounds its hot keys.
-        for table, keys in large:
-            joined = _join(joined, table.hint("merge"), keys, how, where)
-    elif large:
+    if large := [entry for entry, is_small in zip(tables, fits) if not is_small]:
         # The sample only decides where rows travel, never which rows come out.
         all_keys = dict.fromkeys(key for _, keys in large for key in keys)
         sample = materialize(facts.select(*all_keys).sample(_HOT_KEY_SAMPLE, seed=0))
         for table, keys in large:
-            hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count")).drop("count")
-            joined = _salted_join(joined, table, hot, keys, how, where)
+            joined = _shuffle_join(joined, table, sample, keys, how, where)
 
     in_order = [*facts.columns, *(name for table, _ in tables for name in table.columns)]
     return joined.select(*sorted(joined.columns, key=in_order.index))
@@ -117,7 +112,7 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
             .withColumn(copied, _each_of(copied))
         )
         # A fixed width keeps Spark from merging partitions that are small only before the join.
-        return placed.repartition(shuffle_width(side.sparkSession), *tile)
+        return spread(placed, *tile)
 
     pairs = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row").hint("merge"), tile)
     return pairs.drop("_row", "_column")
@@ -152,14 +147,20 @@ def _row_bytes(schema: StructType, prefix: str = "") -> Column:
     return size
 
 
-def _salted_join(
+def _shuffle_join(
     facts: DataFrame,
     table: DataFrame,
-    hot: DataFrame,
+    sample: DataFrame,
     keys: Sequence[str],
     how: str,
     where: Column | None,
 ) -> DataFrame:
+    """Join by shuffle, salting the keys that are hot in a `sample` of the facts."""
+    hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count"))
+    hot = hot.where(F.col("count") >= _SAMPLED_ROWS_OF_A_HOT_KEY).drop("count")
+    if hot.isEmpty():
+        return _join(facts, table.hint("merge"), keys, how, where)
+
     # The input partition tells even identical rows apart. A retried task must deal its rows as
     # before, so doubles, whose last bits can depend on the order of a sum, are left out.
     exact = [name for name, type_ in facts.dtypes if type_ in ("int", "bigint", "timestamp")]
@@ -167,7 +168,11 @@ def _salted_join(
     salt = F.when(F.col("_ways") > 1, F.pmod(scattered, "_ways")).otherwise(0)
     dealt = _with_ways(facts, hot, keys).withColumn("_salt", salt).drop("_ways")
     copied = _with_ways(table, hot, keys).withColumn("_salt", _each_of("_ways")).drop("_ways")
-    return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+
+    # Slices of one key compress so well that, without a fixed width, Spark would merge them again.
+    salted = [*keys, "_salt"]
+    sides = spread(dealt, *salted), spread(copied, *salted).hint("merge")
+    return _join(*sides, salted, how, where).drop("_salt")
 
 
 def _join(

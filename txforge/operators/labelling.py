@@ -45,7 +45,7 @@ def label_payments(
 ) -> DataFrame:
     """Add `tx_fraud_scenario` and `tx_fraud`, then raise the amounts of compromised cards.
 
-    Every input row gives exactly one output row. `payments` may be a stream.
+    Every input row gives exactly one output row.
     """
     return _label_hits(flag_rule_hits(payments, reports, rules), rules)
 

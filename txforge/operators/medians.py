@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txforge.operators.joins import lookup, split_by_group_size
-from txforge.operators.ordering import number_rows
+from txforge.operators.ordering import running_totals
 from txforge.sources.workspace import materialize
 
 ROWS_PER_GROUP = 500_000
@@ -21,9 +21,9 @@ def with_median_and_mad(
 ) -> DataFrame:
     """Add each group's `median` of `value` and `mad`, the median absolute deviation from it.
 
-    Groups of up to `rows_per_group` rows take one shuffle for both. Larger groups are sorted
-    across the cluster instead, and their middle rows picked by position. Keys and values must
-    not be null.
+    Groups of up to `rows_per_group` rows take one shuffle for both. In larger groups the distinct
+    values are counted and sorted across the cluster, and the middle ones picked by position. Keys
+    and values must not be null.
     """
 
     def with_both(part: DataFrame, with_median: _WithMedian) -> DataFrame:
@@ -40,8 +40,11 @@ def _with_window_median(rows: DataFrame, key: str, value: Column, name: str) ->
 
 
 def _with_sorted_median(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    numbered = number_rows(rows.select(key, value.alias(name)), [key, name], "_position")
-    ends = numbered.groupBy(key).agg((F.min("_position") + F.max("_position")).alias("_ends"))
-    is_middle = F.abs(2 * F.col("_position") - F.col("_ends")) <= 1
-    middles = lookup(numbered, materialize(ends), [key], "inner", where=is_middle)
+    counts = materialize(rows.groupBy(key, value.alias(name)).count())
+    first, last = F.col("_last") - F.col("count") + 1, F.col("_last")
+    spans = materialize(running_totals(counts, [key, name], {"_last": "count"}))
+    # Twice the middle position is the sum of the group's first and last, and always whole.
+    ends = spans.groupBy(key).agg((F.min(first) + F.max(last)).alias("_ends"))
+    holds_middle = F.col("_ends").between(2 * first - 1, 2 * last + 1)
+    middles = lookup(spans, materialize(ends), [key], "inner", where=holds_middle)
     return lookup(rows, materialize(middles.groupBy(key).agg(F.median(name).alias(name))), [key])

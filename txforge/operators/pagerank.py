@@ -12,7 +12,8 @@ from txforge.operators.rows import repeat_in_place, spread
 from txforge.sources.workspace import cached, materialize
 
 EDGES_PER_SHARD = 100_000
-_STEPS_PER_CHECKPOINT = 5
+# Out and back is the same plan every time, so Spark compiles it only once.
+_STEPS_PER_CHECKPOINT = 2
 
 
 def bipartite_pagerank(

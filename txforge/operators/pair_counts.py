@@ -51,7 +51,9 @@ def _pair_count_bounds(
 
     def summarise(points: DataFrame, prefix: str) -> DataFrame:
         per_radius = points.withColumn("radius", F.explode(F.lit(radii)))
-        boxes = in_cell(per_radius, "x", "y", box_side).groupBy("radius", *CELL)
+        # Cells are numbered with doubles, which a very fine grid cannot exhaust like integers.
+        cell = (F.rint(F.col(axis) / box_side).alias(name) for axis, name in zip("xy", CELL))
+        boxes = per_radius.groupBy("radius", *cell)
         size = F.count("*").cast("double").alias(f"{prefix}size")
         return materialize(boxes.agg(size, *Box.enclosing("x", "y").columns(prefix)).drop(*CELL))
 

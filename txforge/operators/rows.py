@@ -15,7 +15,7 @@ COPIES_PER_CHUNK = 10_000
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over the full shuffle width, ahead of work that is large compared with them."""
+    """Hash rows over the full shuffle width, for work that their size in bytes understates."""
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 

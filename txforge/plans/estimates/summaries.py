@@ -64,7 +64,7 @@ def approx_terminal_customers(
         )
     )
     path = f"{output_folder(spark, output_dir, 'sketches')}/terminal_customers"
-    periods = write_parquet(sketches, path, "overwrite")
+    periods = write_parquet(sketches, path)
     overall = periods.groupBy("terminal_id").agg(
         F.sum("n_tx").alias("n_tx"), F.hll_union_agg("customers").alias("customers")
     )
@@ -97,7 +97,7 @@ def approx_blocklist_screen(
     tables = Tables(spark, data_dir)
     blocked = expand_days(tables.reports.marks(TERMINAL), TERMINAL.id, rules.terminal_days)
     path = f"{output_folder(spark, output_dir, 'sketches')}/blocked_terminal_days"
-    bloom_filter = write_parquet(build_bloom_filter(blocked.drop("n_marks")), path, "overwrite")
+    bloom_filter = write_parquet(build_bloom_filter(blocked.drop("n_marks")), path)
 
     keys = ["terminal_id", "tx_time_days"]
     days = tables.transactions.where(all_present(*keys)).groupBy(*keys)

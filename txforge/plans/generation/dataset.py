@@ -76,6 +76,6 @@ def _pin_parameters(spark: SparkSession, folder: str, parameters: dict[str, obje
     """Record the first run's parameters, and hold every later run to them."""
     if not files.is_finished(spark, folder):
         record = spark.range(1, numPartitions=1).select(F.lit(json.dumps(parameters)))
-        files.writer(record, "overwrite").text(folder)
+        files.writer(record, folder, "overwrite").format("text").save()
     elif (recorded := json.loads(spark.read.text(folder).first()[0])) != parameters:
         raise ValueError(f"this dataset was started with {recorded}; use another output folder")

@@ -18,10 +18,9 @@ def compact_payment_files(
     """
     payments = csv.read_payments(spark, transactions_path)
     weekly = payments.withColumn("week_no", week_number(F.col("tx_time_days")))
-    writer = files.writer(weekly.hint("rebalance", "week_no"), "overwrite")
-    writer.partitionBy("week_no").parquet(table_path)
+    rebalanced = weekly.hint("rebalance", "week_no")
+    table = files.write_parquet(rebalanced, table_path, "overwrite", ["week_no"])
 
-    table = spark.read.schema(weekly.schema).parquet(table_path)
     n_read, n_written = payments.count(), table.count()
     if n_read != n_written:
         raise RuntimeError(f"read {n_read} payments, but {table_path} holds {n_written}")

@@ -24,7 +24,8 @@ from txforge.operators.joins import lookup_each
 from txforge.operators.neighbours import any_in_reach
 from txforge.operators.rows import stack_kinds
 from txforge.operators.spatial import positions
-from txforge.sources import files, schemas
+from txforge.sources import schemas
+from txforge.sources.files import write_parquet
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import output_folder
 
@@ -60,9 +61,7 @@ def validate_transactions(
     path = f"{output_folder(spark, output_dir, 'validation')}/checked_transactions"
     checked = with_payment_faults(tables.transactions, tables.customers, tables.terminals, origin)
     verdict = F.when(F.size("faults") == 0, "clean").otherwise("quarantine")
-    checked = checked.withColumn("verdict", verdict)
-    files.writer(checked, "overwrite").partitionBy("verdict").parquet(path)
-    stored = spark.read.schema(checked.schema).parquet(path)
+    stored = write_parquet(checked.withColumn("verdict", verdict), path, partition_by=["verdict"])
     return stored.where(F.col("verdict") == "quarantine").select(*schemas.PAYMENT.names, "faults")
 
 

@@ -48,8 +48,8 @@ class AppendTable:
         if commit is None:
             commit = max(finished, default=-1) + 1
         if commit not in finished:
-            writer = files.writer(rows.select(*self.schema.names), "overwrite")
-            writer.partitionBy(*partition_by).parquet(self.folder(commit))
+            writer = files.writer(rows.select(*self.schema.names), self.folder(commit), "overwrite")
+            writer.partitionBy(*partition_by).format("parquet").save()
 
     def read(self, only: Container[int] | None = None) -> DataFrame:
         """The rows of all, or `only` some, finished commits; later ones do not change the frame."""

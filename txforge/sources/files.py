@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
 
-def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that marks its folder as finished, and whose overwrite replaces the whole folder.
+def writer(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrameWriter:
+    """A writer that marks `path` as finished, and whose overwrite replaces the whole folder.
 
-    Both are Spark's defaults, but clusters often change them and restarts depend on them.
+    Both are Spark's defaults, but clusters often change them and restarts depend on them. A folder
+    that holds other tables is never replaced, so a mistyped path cannot wipe out a dataset.
     """
+    if mode == "overwrite" and _holds_other_folders(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds other folders, so it is not a table to be replaced")
     return (
         rows.write.mode(mode)
+        .option("path", path)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .option("partitionOverwriteMode", "static")
     )
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` as Parquet in one of Spark's save modes and return the folder as read back."""
-    writer(rows, mode).parquet(path)
+    writer(rows, path, mode).partitionBy(*partition_by).format("parquet").save()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,6 +57,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
+def _holds_other_folders(spark: SparkSession, path: str) -> bool:
+    """Whether `path` has subfolders besides Spark's partitions and hidden work folders."""
+    file_system, visible = _locate(spark, f"{path}/[!_.]*")
+    entries = file_system.globStatus(visible) or []
+    return any(entry.isDirectory() and "=" not in entry.getPath().getName() for entry in entries)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path object; PySpark has no file API of its own."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -21,7 +23,7 @@ BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
 BOOLEAN, STRING, TIMESTAMP = BooleanType(), StringType(), TimestampType()
 
 
-def schema_of(*bases: StructType, **columns: DataType) -> StructType:
+def schema_of(*bases: Iterable[StructField], **columns: DataType) -> StructType:
     """The columns of `bases`, followed by `columns`."""
     inherited = [field for base in bases for field in base]
     return StructType(inherited + [StructField(name, type_) for name, type_ in columns.items()])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, FraudRules
 from txforge.operators.labelling import label_payments
+from txforge.sources.schemas import LABELLED_PAYMENT
 from txforge.sources.tables import ArrivingTables, Tables
 from txforge.sources.workspace import output_folder
-from txforge.streaming.sinks import append_to_folder
+from txforge.streaming.sinks import append_each_batch, append_to_folder
 
 
 def stream_mark_frauds(
@@ -22,10 +23,14 @@ def stream_mark_frauds(
     output_dir: str | None = None,
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Label arriving transactions against the compromise lists as they stand at the call."""
+    """Label each batch of arriving transactions against the compromise lists as they stand."""
+
+    def label(batch: DataFrame) -> DataFrame:
+        return label_payments(batch, Tables(batch.sparkSession, data_dir).reports, rules)
+
+    root = output_folder(spark, output_dir, "labelled-stream")
     payments = ArrivingTables(spark, data_dir).payments
-    labelled = label_payments(payments, Tables(spark, data_dir).reports, rules)
-    return append_to_folder(labelled, output_folder(spark, output_dir, "labelled-stream"))
+    return append_each_batch(payments, label, LABELLED_PAYMENT, root)
 
 
 def stream_drop_resent(

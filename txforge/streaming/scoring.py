@@ -11,9 +11,12 @@ from txforge.models.detector import DETECTOR_BALANCE, JUDGED_COLUMNS
 from txforge.models.features import payment_features, with_amount_ratio
 from txforge.operators.labelling import label_payments
 from txforge.sources.models import load_model, save_model
+from txforge.sources.schemas import DOUBLE, INT, PAYMENT, schema_of
 from txforge.sources.tables import ArrivingTables, Tables
 from txforge.sources.workspace import output_folder
-from txforge.streaming.sinks import append_to_folder
+from txforge.streaming.sinks import append_each_batch
+
+_SCORED_PAYMENT = schema_of([PAYMENT[name] for name in JUDGED_COLUMNS], tx_fraud=INT, score=DOUBLE)
 
 
 def stream_score_payments(
@@ -44,6 +47,8 @@ def stream_score_payments(
         fitted = fit_forest(earlier, payment_features(rules), "tx_fraud", DETECTOR_BALANCE, seed)
         model = save_model(spark, fitted, f"{root}/model")
 
-    arriving = describe(ArrivingTables(spark, data_dir).transactions.where(~is_earlier))
-    scored = with_predictions(arriving, model).select(*JUDGED_COLUMNS, "tx_fraud", "score")
-    return append_to_folder(scored, root)
+    def score(batch: DataFrame) -> DataFrame:
+        return with_predictions(describe(batch), model)
+
+    arriving = ArrivingTables(spark, data_dir).transactions.where(~is_earlier)
+    return append_each_batch(arriving, score, _SCORED_PAYMENT, root)

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from txforge.session import overriding
-from txforge.sources.commits import KeyedTable
+from txforge.sources.commits import AppendTable, KeyedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +27,18 @@ def append_to_folder(rows: DataFrame, root: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_each_batch(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], schema: StructType, root: str
+) -> DataFrame:
+    """Append what `transform` makes of each micro-batch to `<root>/rows`, and return all of it.
+
+    Unlike a stream, a batch can be searched for hot keys before it is joined to a large table.
+    """
+    table = AppendTable(rows.sparkSession, f"{root}/rows", schema)
+    for_each_batch(rows, lambda batch, batch_no: table.append(transform(batch), batch_no), root)
+    return table.read()
+
+
 def upsert_into_table(aggregates: DataFrame, key: Sequence[str], root: str) -> DataFrame:
     """Keep one current row per key of a streaming aggregate; each batch writes only its changes."""
     table = KeyedTable(aggregates.sparkSession, f"{root}/table", aggregates.schema, key)
