@@ -55,7 +55,9 @@ def deliver(folder: Path, **tables: Sequence[tuple]) -> str:
             table_folder.mkdir(parents=True, exist_ok=True)
             records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
             table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-            pq.write_table(table, table_folder / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must never see a half-written file.
+            pq.write_table(table, table_folder / ".arriving")
+            (table_folder / ".arriving").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -144,7 +144,7 @@ def test_features_see_no_later_payment_and_no_fresh_label(spark, tmp_path):
 
 
 def test_patterns_count_every_row(toy_rows):
-    patterns = classifiers.condense(toy_rows, {"a": (0, 1)}, [])
+    patterns = classifiers.condense(toy_rows, {"a": (0, 1)}, [], F.count("*").alias("n_rows"))
     assert_rows(patterns, [(None, 24), (0.5, 48), (2.0, 24)])
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import assert_as_stated, assert_rows, deliver, instant, interrupt, transaction
+from txforge.session import overriding
 from txforge.streaming import aggregates, bursts, matches, payments
+from txforge.streaming.sinks import TRIGGER_SETTING
 
 
 def forget_last_batch(output: Path) -> None:
@@ -44,6 +48,24 @@ def test_shuffled_deliveries_with_a_replayed_batch(spark, tmp_path, job):
     assert_as_stated(job, spark, data, output_dir=str(output))
 
 
+def test_with_an_interval_a_stream_keeps_picking_up_files(spark, tmp_path):
+    data_dir = deliver(tmp_path / "data", card_transactions=[transaction(amount=10.0)])
+    with overriding(spark, {TRIGGER_SETTING: "200 milliseconds"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(payments.stream_mark_frauds, spark, data_dir)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path / "data", card_transactions=[transaction(amount=300.0)])
+            # The first call may end with a look for files that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(running.result().select("tx_amount", "tx_fraud"), [(10.0, 0), (300.0, 1)])
+
+
 def test_late_payments_join_and_extend_bursts(spark, tmp_path):
     def after(*seconds):
         rows = [transaction(second=second) for second in seconds]

@@ -23,10 +23,10 @@ _MOST_TRUST = 0.75
 
 
 def with_anomaly_scores(payments: DataFrame) -> DataFrame:
-    """Add `anomaly_score`: the logarithm of the amount over what its card would usually pay.
+    """Add `anomaly_score`: the logarithm of the amount over a high but usual one for its card.
 
-    The usual amount is the card's median, drawn towards the median of all payments. Medians are
-    not moved by the frauds among the payments, and come from histograms of bounded size. Missing
+    That is the card's upper quartile, drawn towards the one of all payments. Quartiles are hardly
+    moved by the frauds among the payments, and come from histograms of bounded size. Missing
     amounts, refunds and amounts below a cent are scored as one cent.
     """
     log_amount = F.log(F.greatest("tx_amount", F.lit(_SMALLEST_AMOUNT)))
@@ -35,12 +35,11 @@ def with_anomaly_scores(payments: DataFrame) -> DataFrame:
     histograms = materialize(positive.groupBy(CUSTOMER.id, level.alias("level")).count())
 
     everyone = histograms.groupBy("level").agg(F.sum("count").alias("count"))
-    common_level = everyone.agg(F.percentile("level", 0.5, F.col("count"))).first()[0] or 0.0
+    quartile = F.percentile("level", 0.75, F.col("count")).alias("level")
+    common_level = everyone.agg(quartile).first()[0] or 0.0
     trust = _MOST_TRUST * F.col("n") / (F.col("n") + _PAYMENTS_FOR_HALF_TRUST)
     offset = (trust * (F.col("level") - common_level)).alias("_offset")
-    cards = histograms.groupBy(CUSTOMER.id).agg(
-        F.percentile("level", 0.5, F.col("count")).alias("level"), F.sum("count").alias("n")
-    )
+    cards = histograms.groupBy(CUSTOMER.id).agg(quartile, F.sum("count").alias("n"))
     score = log_amount - common_level - F.coalesce("_offset", F.lit(0.0))
     return (
         lookup(payments, materialize(cards.select(CUSTOMER.id, offset)), [CUSTOMER.id])

@@ -13,17 +13,17 @@ from txforge.functions.common import total
 from txforge.functions.draws import Draws
 from txforge.models.classifiers import condense, fit_patterns, forest, scorecard, with_predictions
 from txforge.models.detector import ALERT_SCORE, DETECTOR_BALANCE, JUDGED_COLUMNS
-from txforge.models.features import describe_payments, detector_features
+from txforge.models.features import count_card_days, describe_payments, detector_features
 from txforge.operators.rows import stack
 from txforge.operators.scoring import FALSE_ALERT_COST, ranking_quality
 from txforge.session import in_parallel
 from txforge.sources.workspace import materialize
 
-# Each treatment of the class imbalance: the count of rows to learn from, and their balance.
+# Each treatment of the class imbalance: the column that weighs a pattern, and the class balance.
 _TREATMENTS = {
-    "none": ("n_rows", 0.0),
-    "class_weights": ("n_rows", DETECTOR_BALANCE),
-    "undersampling": ("n_sampled", 0.0),
+    "none": ("evidence", 0.0),
+    "class_weights": ("evidence", DETECTOR_BALANCE),
+    "undersampling": ("sampled_evidence", 0.0),
 }
 _SAMPLED_GENUINE_SHARE = 0.05
 
@@ -62,15 +62,17 @@ def backtest_fraud_detector(
         describe_payments(spark, data_dir, rules=rules).withColumns(phases),
         features,
         ["tx_fraud", *phases],
-        F.count_if(is_fraud | is_sampled).alias("n_sampled"),
+        F.count("*").alias("n_rows"),
+        count_card_days().alias("evidence"),
+        count_card_days(is_fraud | is_sampled).alias("sampled_evidence"),
         total(F.when(is_fraud & (F.col("tx_amount") > 0), F.col("tx_amount"))).alias("loss"),
     )
 
     def run(trial: tuple[str, str, int]) -> DataFrame:
         learner, treatment, cutoff = trial
-        count, balance = _TREATMENTS[treatment]
-        known = patterns.where((F.col("first_trained") <= cutoff) & (F.col(count) > 0))
-        known = known.withColumn("n_rows", F.col(count))
+        weight, balance = _TREATMENTS[treatment]
+        known = patterns.where((F.col("first_trained") <= cutoff) & (F.col(weight) > 0))
+        known = known.withColumnRenamed(weight, "weight")
         model = fit_patterns(known, features, "tx_fraud", learners[learner](), balance)
         scored = with_predictions(patterns.where(F.col("judged_by") == cutoff), model)
         names = (F.lit(value).alias(name) for name, value in zip(_TRIAL, trial))

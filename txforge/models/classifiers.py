@@ -60,14 +60,14 @@ def binning(features: Features) -> SQLTransformer:
 
 
 def condense(rows: DataFrame, features: Features, keys: Sequence[str], *sums: Column) -> DataFrame:
-    """Count `rows` into patterns: (`keys`, a value from each feature's bin, n_rows, `sums`)."""
+    """Group `rows` into patterns: `keys`, a value from each feature's bin, and the `sums`."""
     pattern = [*keys, *bin_columns(features)]
     examples = (F.min(name).alias(name) for name in features)
     return materialize(
         binning(features)
         .transform(rows)
         .groupBy(*pattern)
-        .agg(*examples, F.count("*").alias("n_rows"), *sums)
+        .agg(*examples, *sums)
         .repartition(_PATTERN_PARTITIONS, *pattern)
         .sortWithinPartitions(*pattern)
         .drop(*bin_columns(features))
@@ -77,29 +77,41 @@ def condense(rows: DataFrame, features: Features, keys: Sequence[str], *sums: Co
 def fit_patterns(
     patterns: DataFrame, features: Features, label: str, learner: Estimator, balance: float = 0.0
 ) -> PipelineModel:
-    """Fit `learner` to patterns whose `label` numbers the classes from 0, the ordinary one.
+    """Fit `learner` to patterns with a `weight` and a `label`, of which 0 is the ordinary class.
 
     Args:
         balance: How far rare classes are weighted up: 0 leaves them as they are, and 1 gives
             all classes the same total weight.
     """
-    examples = patterns.select(*features, F.col(label).cast("int").alias("label"), "n_rows")
-    sizes = dict(examples.groupBy("label").sum("n_rows").collect())
+    examples = patterns.select(*features, F.col(label).cast("int").alias("label"), "weight")
+    sizes = dict(examples.groupBy("label").sum("weight").collect())
     if not sizes:
         # With nothing to learn from, one blank example gives a model that always answers 0.
-        blank = {**dict.fromkeys([*features, "label"], F.lit(0)), "n_rows": F.lit(1)}
+        blank = {**dict.fromkeys([*features, "label"], F.lit(0)), "weight": F.lit(1)}
         examples, sizes = patterns.sparkSession.range(1).withColumns(blank), {0: 1}
     boosts = [(max(sizes.values()) / sizes.get(n, 1)) ** balance for n in range(max(sizes) + 1)]
-    weighted = examples.withColumn("weight", F.col("n_rows") * F.get(F.lit(boosts), "label"))
+    weighted = examples.withColumn("weight", F.col("weight") * F.get(F.lit(boosts), "label"))
     assembler = VectorAssembler(inputCols=bin_columns(features), outputCol="features")
     return Pipeline(stages=[binning(features), assembler, learner]).fit(weighted)
 
 
 def fit_forest(
-    rows: DataFrame, features: Features, label: str, balance: float = 0.0, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    features: Features,
+    label: str,
+    *,
+    evidence: Column | None = None,
+    balance: float = 0.0,
+    seed: int = DEFAULT_SEED,
 ) -> PipelineModel:
-    """Condense `rows` and fit a `forest` to them."""
-    return fit_patterns(condense(rows, features, [label]), features, label, forest(seed), balance)
+    """Condense `rows` and fit a `forest` to them.
+
+    Args:
+        evidence: An aggregate that tells how much a pattern weighs, if not its number of rows.
+    """
+    weight = F.count("*") if evidence is None else evidence
+    patterns = condense(rows, features, [label], weight.alias("weight"))
+    return fit_patterns(patterns, features, label, forest(seed), balance)
 
 
 def with_predictions(rows: DataFrame, model: PipelineModel) -> DataFrame:

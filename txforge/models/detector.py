@@ -17,9 +17,9 @@ from txforge.domain import (
     LAST_TRAINING_DAY,
     FraudRules,
 )
-from txforge.models.classifiers import fit_forest, with_predictions
+from txforge.models.classifiers import Features, fit_forest, with_predictions
 from txforge.models.explanations import with_contributions
-from txforge.models.features import describe_payments, detector_features
+from txforge.models.features import count_card_days, describe_payments, detector_features
 from txforge.sources.models import save_model
 from txforge.sources.workspace import materialize, output_folder
 
@@ -33,6 +33,14 @@ DETECTOR_BALANCE = 0.5
 _NEGLIGIBLE_CONTRIBUTION = 1e-9
 
 
+def fit_detector(payments: DataFrame, features: Features, seed: int) -> PipelineModel:
+    """Fit a model whose score tells how likely a payment's `tx_fraud` is 1."""
+    evidence = count_card_days()
+    return fit_forest(
+        payments, features, "tx_fraud", evidence=evidence, balance=DETECTOR_BALANCE, seed=seed
+    )
+
+
 def train_fraud_detector(
     spark: SparkSession,
     data_dir: str,
@@ -45,7 +53,7 @@ def train_fraud_detector(
     """Train and save a fraud detector, then score the later days with it as loaded back."""
     earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
     folder = f"{output_folder(spark, output_dir, 'detector')}/model"
-    model = save_model(spark, _fit_detector(earlier, seed, rules), folder)
+    model = save_model(spark, fit_detector(earlier, detector_features(rules), seed), folder)
     return with_predictions(later, model).select(*JUDGED_COLUMNS, "tx_fraud", "score")
 
 
@@ -59,7 +67,8 @@ def classify_fraud_scenario(
 ) -> DataFrame:
     """Predict the scenario of later payments, so that an alert points to the card or terminal."""
     earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
-    model = fit_forest(earlier, detector_features(rules), "tx_fraud_scenario", seed=seed)
+    features, evidence = detector_features(rules), count_card_days()
+    model = fit_forest(earlier, features, "tx_fraud_scenario", evidence=evidence, seed=seed)
     predicted = F.col("predicted").alias("predicted_scenario")
     return with_predictions(later, model).select(*JUDGED_COLUMNS, "tx_fraud_scenario", predicted)
 
@@ -80,7 +89,8 @@ def explain_fraud_alerts(
     the score above that of an average genuine payment without warning signs.
     """
     earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
-    model, features = _fit_detector(earlier, seed, rules), detector_features(rules)
+    features = detector_features(rules)
+    model = fit_detector(earlier, features, seed)
     alerts = materialize(with_predictions(later, model).where(F.col("score") > alert_score))
 
     genuine = earlier.where((F.col("tx_fraud") == 0) & (F.col("tx_amount") > 0))
@@ -114,7 +124,3 @@ def _split(payments: DataFrame, last_day: int) -> tuple[DataFrame, DataFrame]:
     """The payments to learn from, and those to judge."""
     day = F.col("tx_time_days")
     return payments.where(day <= last_day), payments.where(day > last_day + LABEL_DELAY_DAYS)
-
-
-def _fit_detector(payments: DataFrame, seed: int, rules: FraudRules) -> PipelineModel:
-    return fit_forest(payments, detector_features(rules), "tx_fraud", DETECTOR_BALANCE, seed)

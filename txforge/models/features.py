@@ -45,9 +45,18 @@ def detector_features(rules: FraudRules = DEFAULT_RULES) -> Features:
         "card_days_since_first_high": _times(rules.customer_days - 1, 0, 0.5, 0.75, 1),
         "terminal_fraud_streak": (0, 1, 2, 4),
         "terminal_days_since_first_fraud": _times(rules.terminal_days - 1, 0, 0.5, 0.75, 0.9, 1),
+        "terminal_days_since_genuine": _times(rules.terminal_days, 0, 1, 1.25, 1.5),
     }
 
 
+def count_card_days(where: Column | bool = True) -> Column:
+    """Aggregate: the evidence in a pattern's payments, as their distinct cards and days (±10%).
+
+    Counted this way, neither resent copies nor one very busy card can outweigh everyone else.
+    """
+    return F.approx_count_distinct(F.when(F.lit(where), F.xxhash64(CUSTOMER.id, _DAY)), 0.1)
+
+
 def describe_payments(
     spark: SparkSession, data_dir: str, *, rules: FraudRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -109,29 +118,30 @@ def _card_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
 def _terminal_history(payments: DataFrame, rules: FraudRules, delay_days: int) -> DataFrame:
     """The days on which the latest known payments of a terminal were all fraud.
 
-    The streak counts the frauds since the last day with a genuine payment, leaving out those that
-    their amount explains, which say nothing about the terminal.
+    The streak counts the victims since the last day with a genuine payment: one for a day with one
+    defrauded card, two for a day with several. Frauds that their amount explains are left out, as
+    they say nothing about the terminal.
     """
-    is_fraud = F.col("tx_fraud") == 1
+    is_fraud, is_cleared, day = F.col("tx_fraud") == 1, F.col("is_cleared"), F.col(_DAY)
     is_explained = (_is_high() | (F.col("tx_amount") > rules.threshold)).eqNullSafe(True)
+    victim = F.when(is_fraud & ~is_explained, F.col(CUSTOMER.id))
+    n_victims = F.zeroifnull(1 + (F.min(victim) < F.max(victim)).cast("int"))
     days = (
         payments.where(all_present(TERMINAL.id, _DAY))
         .groupBy(TERMINAL.id, _DAY)
-        .agg(
-            F.bool_or(~is_fraud).alias("is_cleared"),
-            F.count_if(is_fraud & ~is_explained).alias("n_frauds"),
-        )
+        .agg(F.bool_or(~is_fraud).alias("is_cleared"), n_victims.alias("n_victims"))
     )
     by_day = Window.partitionBy(TERMINAL.id).orderBy(_DAY)
     known = by_day.rangeBetween(Window.unboundedPreceding, -delay_days)
     remembered = by_day.rangeBetween(-2 * rules.terminal_days - delay_days, -delay_days)
-    when_cleared = F.max(F.when(F.col("is_cleared"), F.col("n_so_far")).otherwise(0)).over(known)
-    fraud_day = F.when(~F.col("is_cleared") & (F.col("n_frauds") > 0), F.col(_DAY))
-    history = days.withColumn("n_so_far", F.sum("n_frauds").over(by_day)).select(
+    when_cleared = F.max(F.when(is_cleared, F.col("n_so_far")).otherwise(0)).over(known)
+    fraud_day = F.when(~is_cleared & (F.col("n_victims") > 0), day)
+    history = days.withColumn("n_so_far", F.sum("n_victims").over(by_day)).select(
         TERMINAL.id,
         _DAY,
         (F.max("n_so_far").over(known) - when_cleared).alias("terminal_fraud_streak"),
-        (F.col(_DAY) - F.min(fraud_day).over(remembered)).alias("terminal_days_since_first_fraud"),
+        (day - F.min(fraud_day).over(remembered)).alias("terminal_days_since_first_fraud"),
+        (day - F.max(F.when(is_cleared, day)).over(known)).alias("terminal_days_since_genuine"),
     )
     return history.where(F.col("terminal_fraud_streak") > 0)
 

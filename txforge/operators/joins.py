@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from txforge.operators.rows import spread, stack
 from txforge.session import broadcast_limit, shuffle_width
 from txforge.sources.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 _WORD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
 _SAMPLED_ROWS_OF_A_HOT_KEY = 5
@@ -156,6 +159,7 @@ def _shuffle_join(
     where: Column | None,
 ) -> DataFrame:
     """Join by shuffle, salting the keys that are hot in a `sample` of the facts."""
+    _log.info("shuffling on %s, as the table is over the broadcast limit", ", ".join(keys))
     hot = _hot_keys(sample.groupBy(*keys).count(), F.col("count"))
     hot = hot.where(F.col("count") >= _SAMPLED_ROWS_OF_A_HOT_KEY).drop("count")
     if hot.isEmpty():

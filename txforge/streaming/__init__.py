@@ -1,8 +1,11 @@
 """Structured Streaming jobs over tables whose files keep arriving.
 
 A call works through the files that have arrived and then returns its result. Called again with
-the same `output_dir` it resumes from its checkpoint there, losing and repeating nothing.
+the same `output_dir` it resumes from its checkpoint there, losing and repeating nothing. If the
+session sets `spark.txforge.triggerInterval`, say to "1 minute", a job instead looks for new files
+at that interval until its query is stopped.
 
 Deliveries can be months late and no row may be dropped for that, so the jobs set no watermark.
 Their state grows with the data, and is therefore kept in RocksDB or in tables, not on the heap.
+State keys start with the time, so that a delivery touches one small stretch of the store.
 """

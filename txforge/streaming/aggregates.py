@@ -25,12 +25,13 @@ def stream_terminal_hourly_totals(
     hours = (
         ArrivingTables(spark, data_dir)
         .payments.where(all_present("terminal_id", "tx_datetime"))
-        .groupBy("terminal_id", F.window("tx_datetime", "1 hour").start.alias("hour_start"))
+        .groupBy(F.window("tx_datetime", "1 hour").start.alias("hour_start"), "terminal_id")
         .agg(
             F.count("*").alias("n_tx"),
             F.count_if(F.col("tx_amount") > rules.threshold).alias("n_high"),
             total("tx_amount").alias("total_amount"),
         )
+        .select("terminal_id", "hour_start", "n_tx", "n_high", "total_amount")
     )
     root = output_folder(spark, output_dir, "hourly-totals")
     return upsert_into_table(hours, ["terminal_id", "hour_start"], root)
@@ -69,7 +70,7 @@ def stream_velocity_alerts(
         ArrivingTables(spark, data_dir)
         .payments.where(all_present("customer_id", "tx_datetime"))
         .withColumn("block", F.explode(blocks))
-        .groupBy("customer_id", "block")
+        .groupBy("block", "customer_id")
         .agg(F.array(*map(window, range(_WINDOWS_PER_BLOCK))).alias("windows"))
         .select("customer_id", F.inline("windows"))
         .where(F.col("n_tx") >= max(min_payments, 1))

@@ -46,5 +46,7 @@ def stream_drop_resent(
     payments = ArrivingTables(spark, data_dir).payments
     payments = payments.withColumn("tx_amount", F.col("tx_amount") + 0.0)
     # A stream's `dropDuplicates` shuffles every row, so masses of copies are thinned out first.
-    first_copies = payments.mapInArrow(drop_nearby_copies, payments.schema).dropDuplicates()
+    thinned = payments.mapInArrow(drop_nearby_copies, payments.schema)
+    key = F.struct("tx_time_days", *payments.drop("tx_time_days").columns).alias("key")
+    first_copies = thinned.select(key).dropDuplicates().select("key.*").select(*payments.columns)
     return append_to_folder(first_copies, output_folder(spark, output_dir, "first-copies"))

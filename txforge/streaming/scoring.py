@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txforge.domain import DEFAULT_RULES, DEFAULT_SEED, LAST_TRAINING_DAY, FraudRules
 from txforge.functions.calendar import is_delivered
-from txforge.models.classifiers import fit_forest, with_predictions
-from txforge.models.detector import DETECTOR_BALANCE, JUDGED_COLUMNS
+from txforge.models.classifiers import with_predictions
+from txforge.models.detector import JUDGED_COLUMNS, fit_detector
 from txforge.models.features import payment_features, with_amount_ratio
 from txforge.operators.labelling import label_payments
 from txforge.sources.models import load_model, save_model
@@ -44,7 +44,7 @@ def stream_score_payments(
     model = load_model(spark, f"{root}/model")
     if model is None:
         earlier = describe(tables.transactions.where(is_earlier))
-        fitted = fit_forest(earlier, payment_features(rules), "tx_fraud", DETECTOR_BALANCE, seed)
+        fitted = fit_detector(earlier, payment_features(rules), seed)
         model = save_model(spark, fitted, f"{root}/model")
 
     def score(batch: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Run a stream into an output folder, exactly once, until it has caught up."""
+"""Run a stream into an output folder, exactly once, until it has caught up or is stopped."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from txforge.session import overriding
 from txforge.sources.commits import AppendTable, KeyedTable
 
+TRIGGER_SETTING = "spark.txforge.triggerInterval"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +25,7 @@ _STATE_SETTINGS = {
 def append_to_folder(rows: DataFrame, root: str) -> DataFrame:
     """Append a stream to the Parquet folder `<root>/rows` and return that folder as read back."""
     path = f"{root}/rows"
-    _catch_up(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), root)
+    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), root)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,11 +58,13 @@ def upsert_into_table(aggregates: DataFrame, key: Sequence[str], root: str) -> D
 
 def for_each_batch(rows: DataFrame, commit: Callable[[DataFrame, int], None], root: str) -> None:
     """Hand each micro-batch to `commit`, which must ignore a batch number that it has finished."""
-    _catch_up(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(commit), root)
+    _run(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(commit), root)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, root: str) -> None:
-    writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+def _run(spark: SparkSession, writer: DataStreamWriter, root: str) -> None:
+    interval = spark.conf.get(TRIGGER_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with overriding(spark, unset):
         query = writer.start()
