@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import math
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -114,9 +112,8 @@ def assert_as_stated(job, spark, data_dir: str | Path, **options) -> None:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def busiest_task_share(result: DataFrame) -> float:

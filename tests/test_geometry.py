@@ -107,7 +107,7 @@ def test_pair_counts_keep_to_a_tight_error(probes, points):
 def test_districts_through_nested_boxes(spark, tmp_path):
     rng = np.random.default_rng(3)
     street = np.column_stack([rng.uniform(0, 60, 400), rng.normal(20, 0.3, 400)])
-    places = np.vstack([POINTS, street])
+    places = np.vstack([POINTS, street, rng.uniform(1e19, 1e20, (12, 2))])
     profiles = list(zip(rng.permutation(len(places)), *places.T))
     data_dir = deliver(tmp_path, terminal_profiles=profiles)
     sites = positions(Tables(spark, data_dir).terminals, TERMINAL)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_as_stated
@@ -9,23 +11,39 @@ from txforge.catalog import table_jobs
 from txforge.session import overriding
 from txforge.statements import statement_path
 
-pytestmark = pytest.mark.parametrize(
-    "job",
-    [job for job in table_jobs().values() if statement_path(job).exists()],
-    ids=lambda job: job.__name__,
-)
-
-
-def test_on_sample_data(spark, sample_dir, job):
-    assert_as_stated(job, spark, sample_dir)
-
-
-def test_on_awkward_data_with_shuffle_joins_in_another_time_zone(
-    spark, awkward_dir, without_broadcast, job
-):
-    with overriding(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_as_stated(job, spark, awkward_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_as_stated(job, spark, empty_dir)
+STATED_JOBS = [job for job in table_jobs().values() if statement_path(job).exists()]
+
+# The awkward data also gets the joins of big data, and a time zone with an odd offset.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+    "empty_dir": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons side by side, since one small job leaves most cores idle."""
+
+    def compare(job, data_dir, settings):
+        session = spark.newSession()
+        with overriding(session, settings):
+            assert_as_stated(job, session, data_dir)
+
+    started, pool = {}, ThreadPoolExecutor(4)
+    for item in request.session.items:
+        if item.module is request.module:
+            job, dataset = item.callspec.params["job"], item.callspec.params["dataset"]
+            data_dir = request.getfixturevalue(dataset)
+            started[job, dataset] = pool.submit(compare, job, data_dir, SETTINGS[dataset])
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", SETTINGS)
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_the_job_returns_what_its_statement_says(comparisons, job, dataset):
+    comparisons[job, dataset].result()

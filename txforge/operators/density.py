@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txforge.operators.components import connected_components
 from txforge.operators.joins import lookup
 from txforge.operators.neighbours import LEAF_SIZE, any_in_reach, sum_in_reach
-from txforge.operators.spatial import CELL, in_cell
+from txforge.operators.spatial import CELL
 from txforge.sources.workspace import materialize
 
 # Just under 1 / sqrt(2): any two points in a cell of this many radii are neighbours.
 _CLIQUE_SIDE = 0.7
+# Beyond this many cells from the origin, rounding could make a cell too wide for that.
+_EXACT_CELLS = 2.0**40
 
 
 def density_clusters(
@@ -31,7 +33,7 @@ def density_clusters(
     Returns:
         (id, point_kind, cluster_id); the cluster of noise is null.
     """
-    placed = in_cell(points, "x", "y", radius * _CLIQUE_SIDE)
+    placed = points.withColumns({cell: _clique(axis, radius) for cell, axis in zip(CELL, "xy")})
     full_cells = placed.groupBy(*CELL).count().where(F.col("count") >= min_points)
     placed = materialize(lookup(placed, full_cells, CELL))
 
@@ -63,3 +65,9 @@ def density_clusters(
     return cores.select(point_id, F.lit("core").alias("point_kind"), "cluster_id").union(
         others.join(borders, point_id, "left").select(point_id, other_kind, "cluster_id")
     )
+
+
+def _clique(axis: str, radius: float) -> Column:
+    """Where a point's cell starts on one axis. Very far out, each coordinate is its own cell."""
+    value, side = F.col(axis), radius * _CLIQUE_SIDE
+    return F.when(F.abs(value) < side * _EXACT_CELLS, F.floor(value / side) * side).otherwise(value)

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from txforge.functions.common import all_of, clamp, total
+from txforge.functions.common import all_of, clamp
 from txforge.operators.rows import spread, stack
 from txforge.session import broadcast_limit, shuffle_width
 from txforge.sources.workspace import materialize

@@ -1,7 +1,8 @@
 """Keep a labelled table while transactions and reports keep arriving.
 
 Each run is committed under the last delivery day that it covers. That number is the record of
-which deliveries are done, and it makes a repeated or restarted run harmless.
+which deliveries are done, and it makes a repeated or restarted run harmless. So a day's delivery
+must be complete before a run covers it.
 """
 
 from __future__ import annotations

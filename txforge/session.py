@@ -1,6 +1,7 @@
 """A Spark session tuned for the library, and the session settings that operators consult.
 
 Results never depend on the settings chosen here; every job also runs in a session of your own.
+It must be a classic session, because Spark Connect gives no access to the file system.
 """
 
 from __future__ import annotations

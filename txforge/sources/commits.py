@@ -9,7 +9,7 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Container, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,10 @@ class AppendTable:
         """Number of the newest finished commit; None while the table does not exist."""
         return max(self.commits(), default=None)
 
+    def has_commit(self, commit: int) -> bool:
+        """Whether a commit is finished. This needs no listing, however long the history is."""
+        return files.is_finished(self.spark, self.folder(commit))
+
     def folder(self, commit: int) -> str:
         """Where a commit's files lie."""
         return f"{self.path}/commit={commit}"
@@ -44,16 +48,15 @@ class AppendTable:
         self, rows: DataFrame, commit: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Add `rows` as the given commit, unless that is finished already, or as the next one."""
-        finished = self.commits()
         if commit is None:
-            commit = max(finished, default=-1) + 1
-        if commit not in finished:
+            commit = max(self.commits(), default=-1) + 1
+        if not self.has_commit(commit):
             writer = files.writer(rows.select(*self.schema.names), self.folder(commit), "overwrite")
             writer.partitionBy(*partition_by).format("parquet").save()
 
-    def read(self, only: Container[int] | None = None) -> DataFrame:
+    def read(self, only: Iterable[int] | None = None) -> DataFrame:
         """The rows of all, or `only` some, finished commits; later ones do not change the frame."""
-        wanted = (commit for commit in self.commits() if only is None or commit in only)
+        wanted = self.commits() if only is None else filter(self.has_commit, only)
         return self.read_folders(map(self.folder, wanted)).drop("commit")
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:

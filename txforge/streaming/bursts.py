@@ -64,10 +64,14 @@ class PaymentRuns:
             (F.min("first_at") - gap).alias("earliest"), (F.max("last_at") + gap).alias("latest")
         )
         is_near = (F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest"))
+        # This condition reaches the scan, which then skips the files of the distant past.
+        is_recent = F.col("last_at") >= extents.agg(F.min("earliest")).scalar()
+
+        def near(versions: DataFrame) -> DataFrame:
+            return lookup(versions.where(is_recent), extents, ["customer_id"], "left_semi", is_near)
+
         # A run's end only ever grows, so if one of its versions is near, the newest is too.
-        return self._table.read(
-            lambda versions: lookup(versions, extents, ["customer_id"], "left_semi", is_near)
-        )
+        return self._table.read(near)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The runs that have a new piece, and deletions for the stored runs that they absorb."""

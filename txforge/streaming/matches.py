@@ -47,10 +47,9 @@ class ReportMatcher:
         self._reports.append(reports.subtract(self._reports.read()), batch_no)
 
         matches = self._match(self._payments.read([batch_no]), self._reports.read())
-        if batch_no > 0:
-            new_reports = self._reports.read([batch_no])
-            is_reopened = F.col("period").isin(self._periods_of(new_reports))
-            earlier = self._payments.read(range(batch_no)).where(is_reopened)
+        new_reports = self._reports.read([batch_no])
+        if batch_no > 0 and (reopened := self._periods_of(new_reports)):
+            earlier = self._payments.read(range(batch_no)).where(F.col("period").isin(reopened))
             matches = matches.union(self._match(earlier, new_reports))
         self._matches.append(matches, batch_no)
 
