@@ -66,8 +66,15 @@ def toy_model(toy_rows):
     return classifiers.fit_forest(toy_rows, TOY_FEATURES, "label")
 
 
-def test_the_detector_clearly_beats_ranking_by_amount(spark, sample_dir):
-    scored = detector.train_fraud_detector(spark, sample_dir)
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, tmp_path_factory):
+    """The folder of a detector for the sample data, and the payments that it scored."""
+    folder = str(tmp_path_factory.mktemp("detector"))
+    return folder, detector.train_fraud_detector(spark, sample_dir, output_dir=folder)
+
+
+def test_the_detector_clearly_beats_ranking_by_amount(sample_dir, trained):
+    _, scored = trained
     assert_judges_every_row(scored, sample_dir, "tx_time_days > 147")
     found = columns_of(scored)
     by_amount = average_precision(found["tx_amount"], found["tx_fraud"] == 1)
@@ -179,8 +186,17 @@ def test_contributions_average_the_gains_over_all_orders_of_the_features(toy_row
     assert_rows(explained, [(*row, *shapley_values(row)) for row in scores])
 
 
-def test_alerts_are_explained_by_their_true_cause(spark, sample_dir):
-    reasons = detector.explain_fraud_alerts(spark, sample_dir).where("rank_no = 1")
+def test_explaining_refuses_a_folder_without_a_detector(spark, sample_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no trained detector"):
+        detector.explain_fraud_alerts(spark, sample_dir, detector_dir=str(tmp_path))
+
+
+def test_every_alert_is_explained_and_mostly_by_its_true_cause(spark, sample_dir, trained):
+    folder, scored = trained
+    explained = detector.explain_fraud_alerts(spark, sample_dir, detector_dir=folder)
+    reasons = explained.where("rank_no = 1")
+    assert_rows(reasons.select(*scored.columns), scored.where(scored.score > detector.ALERT_SCORE))
+
     causes = reasons.join(label_transactions(spark, sample_dir), list(detector.JUDGED_COLUMNS))
     found = columns_of(causes.select("tx_fraud_scenario", "feature", "score"))
     blames_terminal = np.array([name.startswith("terminal_") for name in found["feature"]])
@@ -205,6 +221,12 @@ def test_the_backtest_covers_each_period_and_selects_the_cheapest(spark, sample_
     assert selected == [min(costs, key=costs.get)] * 2
 
 
+@pytest.mark.parametrize(("dataset", "n_trials"), [("awkward_dir", 6), ("empty_dir", 0)])
+def test_the_backtest_copes_with_odd_data(spark, request, dataset, n_trials):
+    trials = backtest_fraud_detector(spark, request.getfixturevalue(dataset), training_days=[140])
+    assert len(rows_of(trials)) == n_trials
+
+
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 def test_logistic_coefficients_are_those_of_newtons_method(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -20,7 +20,7 @@ from txforge.domain import (
 from txforge.models.classifiers import Features, fit_forest, with_predictions
 from txforge.models.explanations import with_contributions
 from txforge.models.features import count_card_days, describe_payments, detector_features
-from txforge.sources.models import save_model
+from txforge.sources.models import load_model, save_model
 from txforge.sources.workspace import materialize, output_folder
 
 JUDGED_COLUMNS = ("tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_time_days")
@@ -77,6 +77,7 @@ def explain_fraud_alerts(
     spark: SparkSession,
     data_dir: str,
     *,
+    detector_dir: str | None = None,
     n_reasons: int = 3,
     alert_score: float = ALERT_SCORE,
     last_training_day: int = LAST_TRAINING_DAY,
@@ -87,10 +88,17 @@ def explain_fraud_alerts(
 
     There is a row per alert and reason, ranked by `contribution`: the feature's share in lifting
     the score above that of an average genuine payment without warning signs.
+
+    Args:
+        detector_dir: The `output_dir` of `train_fraud_detector`. Without it, the same detector
+            is trained anew.
     """
+    model = load_model(spark, f"{detector_dir}/model") if detector_dir else None
+    if detector_dir and model is None:
+        raise FileNotFoundError(f"{detector_dir} holds no trained detector")
     earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
     features = detector_features(rules)
-    model = fit_detector(earlier, features, seed)
+    model = model or fit_detector(earlier, features, seed)
     alerts = materialize(with_predictions(later, model).where(F.col("score") > alert_score))
 
     genuine = earlier.where((F.col("tx_fraud") == 0) & (F.col("tx_amount") > 0))
