@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from txforge.catalog import jobs
 from txforge.cli import build_parser, main
 from txforge.sources import csv, layout
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     options = parse(["generate_transactions", "data", "--origin", "2020-02-29", "--radius", "2"])

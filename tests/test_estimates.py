@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import rows_of, run_sql
-from txforge.operators.sketches import add_to_counters
+from txforge.operators.frequent import add_to_counters
 from txforge.plans.estimates import summaries
 from txforge.plans.marking.frauds import label_transactions
 from txforge.plans.marking.windows import expand_compromise_days

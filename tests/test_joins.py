@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, busiest_task_share, plan_of
+from txforge.operators.bloom import lookup_rare
 from txforge.operators.joins import fit_broadcast, lookup, lookup_each, match, split_by_group_size
 from txforge.session import broadcast_limit, overriding
 
@@ -44,6 +45,19 @@ def test_each_table_is_joined_by_its_own_size(spark, facts, table):
         assert_rows(joined, plain.select("key", "value", "wanted", "name"))
 
 
+@pytest.mark.parametrize(
+    ("threshold", "is_screened"), [("10m", False), ("500b", True), ("50b", False), ("-1", False)]
+)
+def test_rare_matches_are_screened_if_only_filters_fit(spark, facts, table, threshold, is_screened):
+    facts = facts.withColumn("narrow", (F.col("key") * 3).cast("int"))
+    other = spark.range(1_000, 1_400).select(F.col("id").alias("narrow"), F.lit("x").alias("name"))
+    plain = facts.join(table, "key", "left").join(other, "narrow", "left")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup_rare(facts, [(table, ["key"]), (other, ["narrow"])])
+        assert ("Union" in plan_of(joined)) == is_screened
+        assert_rows(joined, plain.select(*facts.columns, "wanted", "name"))
+
+
 def test_sizes_count_exploded_rows_long_texts_and_arrays(spark):
     one = spark.range(1)
     many = F.sequence(F.lit(1), F.lit(5_000))

@@ -11,6 +11,7 @@ from txforge.domain import CUSTOMER, TERMINAL, FraudRules
 from txforge.operators.marks import Coverage, flag_covered
 from txforge.plans.fraud.balance import daily_class_balance
 from txforge.plans.marking.frauds import label_transactions, mark_fraud_files, mark_frauds_per_match
+from txforge.session import overriding
 from txforge.sources import csv
 from txforge.sources.tables import Tables
 from txforge.statements import statement_of
@@ -126,6 +127,16 @@ def test_swapped_lists_are_refused(spark, marking_files):
         mark_fraud_files(spark, payments, customers, terminals, labelled)
 
 
+@pytest.mark.parametrize(
+    ("job", "threshold"), [(label_transactions, "200b"), (mark_frauds_per_match, "2k")]
+)
+def test_larger_lists_are_screened_to_the_same_labels(spark, sample_dir, caplog, job, threshold):
+    caplog.set_level("INFO", "txforge")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_matches_sql(job(spark, sample_dir), sample_dir, statement_of(job))
+    assert "Bloom filters" in caplog.text
+
+
 def test_small_lists_are_broadcast_and_only_needed_columns_are_read(spark, sample_dir):
     plan = plan_of(daily_class_balance(spark, sample_dir))
     assert "SortMergeJoin" not in plan and "tx_datetime" not in plan

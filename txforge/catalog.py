@@ -36,4 +36,5 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
-    return "spark" in signature.parameters and signature.return_annotation == "DataFrame"
+    returns_rows = signature.return_annotation in (DataFrame, "DataFrame")
+    return returns_rows and "spark" in signature.parameters

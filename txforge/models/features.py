@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from txforge.domain import CUSTOMER, DEFAULT_RULES, LABEL_DELAY_DAYS, TERMINAL, FraudRules
 from txforge.functions.common import all_present
 from txforge.models.classifiers import Features
-from txforge.operators.joins import lookup, lookup_each
+from txforge.operators.bloom import lookup_rare
+from txforge.operators.joins import lookup
 from txforge.operators.labelling import label_payments
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
@@ -88,7 +89,7 @@ def with_history(
         (_card_history(payments, rules), [CUSTOMER.id, _DAY]),
         (_terminal_history(payments, rules, delay_days), [TERMINAL.id, _DAY]),
     ]
-    return lookup_each(payments, [(materialize(days), keys) for days, keys in histories])
+    return lookup_rare(payments, [(materialize(days), keys) for days, keys in histories])
 
 
 def _card_history(payments: DataFrame, rules: FraudRules) -> DataFrame:

@@ -1,30 +1,22 @@
-"""Compact summaries with a stated error: frequent values and set membership."""
+"""The frequent values of a column, from one small summary per task."""
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.operators.joins import lookup
 from txforge.sources.workspace import materialize
 
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A Bloom block is eight 64-bit words, and a key sets one bit in each. At 12 bits per key about
-# 0.4% of other keys are false hits.
-BLOOM_BITS_PER_KEY = 12
-_WORDS_PER_BLOCK = 8
-_BITS_PER_WORD = 64
-_BLOCKS_PER_FILE = 1_000_000
-
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The values of a bigint column that make up at least `share` of its non-null rows.
@@ -69,53 +61,3 @@ def add_to_counters(
     if len(counts) > capacity:
         counts -= np.partition(counts, -capacity - 1)[-capacity - 1]
     return values[counts > 0], counts[counts > 0]
-
-
-def build_bloom_filter(keys: DataFrame, bits_per_key: int = BLOOM_BITS_PER_KEY) -> DataFrame:
-    """A blocked Bloom filter of distinct `keys` rows, as a table (block, words).
-
-    All bits of a key lie in one block, so the filter is probed by an equi-join and never has to
-    fit on one machine. Every block has a row, so the table's length tells how keys were hashed.
-    """
-    bits_per_block = _WORDS_PER_BLOCK * _BITS_PER_WORD
-    n_blocks = max(1, math.ceil(keys.count() * bits_per_key / bits_per_block))
-    words = [f"word_{number}" for number in range(_WORDS_PER_BLOCK)]
-    one = F.lit(1).cast("bigint")
-    set_bits = keys.select(
-        _bloom_block(keys.columns, n_blocks),
-        *(F.call_function("shiftleft", one, bit) for bit in _bloom_bits(keys.columns)),
-    )
-    blank = keys.sparkSession.range(n_blocks).withColumns(dict.fromkeys(words, F.lit(0)))
-    return (
-        blank.union(set_bits)
-        .groupBy(F.col("id").alias("block"))
-        .agg(F.array(*map(F.bit_or, words)).alias("words"))
-        .repartition(math.ceil(n_blocks / _BLOCKS_PER_FILE), "block")
-    )
-
-
-def probe_bloom_filter(
-    rows: DataFrame, bloom_filter: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add the boolean `name`: true for every key that is in the filter, and for few others.
-
-    `keys` must have the types and the order of the columns that the filter was built from.
-    """
-    addressed = rows.withColumn("block", _bloom_block(keys, bloom_filter.count()))
-    bits = (F.bit_get(F.col("words")[word], bit) for word, bit in enumerate(_bloom_bits(keys)))
-    return lookup(addressed, bloom_filter, ["block"], "inner").select(
-        *rows.columns, (F.least(*bits) == 1).alias(name)
-    )
-
-
-def _bloom_block(keys: Sequence[str], n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(n_blocks))
-
-
-def _bloom_bits(keys: Sequence[str]) -> list[Column]:
-    """The key's bit in each word: one byte each of a second hash."""
-    hashed = F.xxhash64(F.xxhash64(*keys))
-    return [
-        F.shiftrightunsigned(hashed, 8 * word).bitwiseAND(_BITS_PER_WORD - 1).cast("int")
-        for word in range(_WORDS_PER_BLOCK)
-    ]

@@ -66,9 +66,14 @@ def lookup_each(
     tables: Sequence[tuple[DataFrame, Sequence[str]]],
     how: str = "left",
     where: Column | None = None,
+    fits: Sequence[bool] = (),
 ) -> DataFrame:
-    """`lookup` in several (table, keys), sharing one measuring job and one search for hot keys."""
-    fits = fit_broadcast(*(table for table, _ in tables))
+    """`lookup` in several (table, keys), sharing one measuring job and one search for hot keys.
+
+    Args:
+        fits: What `fit_broadcast` says of these tables, if the caller has asked it already.
+    """
+    fits = fits or fit_broadcast(*(table for table, _ in tables))
     joined = facts
     for table, keys in itertools.compress(tables, fits):
         joined = _join(joined, F.broadcast(table), keys, how, where)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, KINDS, FraudRules, Kind
 from txforge.functions.scenarios import fraud_flag, fraud_scenario, labelled_amount
-from txforge.operators.joins import lookup_each
+from txforge.operators.bloom import lookup_rare
 from txforge.operators.marks import Coverage, expand_days, flag_covered
 from txforge.operators.rows import COPIES_PER_CHUNK, repeat_in_place, replicate_rows
 from txforge.sources.reports import Reports
@@ -89,7 +89,7 @@ def _label_and_count_matches(
     ]
     hits = {f"{kind.name}_hit": F.col(count).isNotNull() for kind, count in counts.items()}
     n_matches = math.prod(F.coalesce(count, F.lit(1)) for count in counts.values())
-    flagged = _flag_amount(lookup_each(payments, tables).withColumns(hits), rules)
+    flagged = _flag_amount(lookup_rare(payments, tables).withColumns(hits), rules)
     return _label_hits(flagged, rules).withColumn("n_matches", n_matches).drop(*counts.values())
 
 

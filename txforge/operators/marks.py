@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txforge.operators.joins import lookup, lookup_each
+from txforge.operators.bloom import lookup_rare
+from txforge.operators.joins import lookup
 
 # The calendar is cut into blocks of 64 days, so that one bigint holds a bit for each day.
 _BLOCK_BITS = 6
@@ -38,7 +39,7 @@ def flag_covered(payments: DataFrame, *coverages: Coverage) -> DataFrame:
     """
     day = F.col("tx_time_days")
     masks = [(_day_masks(*coverage), [coverage.key, "_block"]) for coverage in coverages]
-    masked = lookup_each(payments.withColumn("_block", _block(day)), masks)
+    masked = lookup_rare(payments.withColumn("_block", _block(day)), masks)
     bit = day.bitwiseAND(_BLOCK_DAYS - 1)
     names = [name for coverage in coverages for name in coverage.windows]
     flags = {name: F.bit_get(name, bit).eqNullSafe(1) for name in names}

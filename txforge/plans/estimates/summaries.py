@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from txforge.domain import CUSTOMER, DEFAULT_RULES, TERMINAL, FraudRules
 from txforge.functions.calendar import period_number
 from txforge.functions.common import all_present
+from txforge.operators.bloom import build_bloom_filter, probe_bloom_filter
+from txforge.operators.frequent import frequent_values
 from txforge.operators.labelling import label_payments
 from txforge.operators.marks import expand_days
 from txforge.operators.pair_counts import estimate_pair_counts
-from txforge.operators.sketches import build_bloom_filter, frequent_values, probe_bloom_filter
 from txforge.operators.spatial import positions
 from txforge.sources.files import write_parquet
 from txforge.sources.tables import Tables

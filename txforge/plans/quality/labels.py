@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, KINDS, FraudRules
-from txforge.operators.joins import lookup_each
+from txforge.operators.bloom import lookup_rare
 from txforge.operators.labelling import label_and_count_matches
 from txforge.operators.marks import expand_days
 from txforge.operators.ordering import running_totals
@@ -31,7 +31,7 @@ def label_maturity(
 
     wait = F.least(*reported) - F.col("tx_time_days")
     delays = materialize(
-        lookup_each(tables.payments, lists)
+        lookup_rare(tables.payments, lists)
         .where(wait.isNotNull())
         .groupBy(F.greatest(wait, F.lit(0)).alias("delay_days"))
         .agg(F.count("*").alias("n_tx"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txforge.sources.files import write_parquet
 
+_log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """`requested`, or a fresh folder for `job` in the shared folder if the caller named none."""
-    return requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = requested or _fresh_folder(spark, job)
+    _log.info("the output folder is %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's size estimate, which each such join squares, until planning spends
     minutes on numbers with millions of digits. A written table starts again from its real size.
     """
-    return write_parquet(rows, output_folder(rows.sparkSession, None, "step"))
+    return write_parquet(rows, _fresh_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
@@ -58,3 +63,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
