@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI with its scheme, for libraries that lack Spark's defaults."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
