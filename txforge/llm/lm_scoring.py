@@ -11,7 +11,6 @@ of which there is a bounded number; the counts of rare words are joined.
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -199,7 +198,7 @@ def _train(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt) -> MaxEnt:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         known, start = shared.value
-        trained = copy.deepcopy(start)
+        trained = start.copy()
         for batch in batches:
             trained.train(known.slots(tokens_of(batch["text"])))
         uses = trained.uses - start.uses

@@ -47,6 +47,10 @@ class MaxEnt:
         weights = np.zeros((1 << hash_bits, len(priors)), np.float32)
         return MaxEnt(log_priors, weights, np.zeros(len(weights), np.float32))
 
+    def copy(self) -> MaxEnt:
+        """A copy to train. Its arrays are made anew: `np.add.at` is slow on unpickled ones."""
+        return MaxEnt(*(part.astype(np.float32) for part in vars(self).values()))
+
     def gains(self, slots: Ragged) -> np.ndarray:
         """For each token, log10 of how much likelier its slot is in context than by its prior."""
         gains = np.zeros(len(slots.values))
