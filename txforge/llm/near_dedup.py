@@ -144,7 +144,8 @@ def _meet_at_anchors(
     own = seated.select("doc_id", "tile", F.lit(True).alias("is_host"))
     anchors = seated.select("venue", "tile", F.lit(False))
     seats = own.union(anchors).groupBy("doc_id", "tile").agg(F.max("is_host").alias("is_host"))
-    met = materialize_as_table(seats).join(texts, "doc_id")
+    # Tables with a row per candidate grow with the corpus, so they are never broadcast.
+    met = seats.hint("merge").join(texts, "doc_id")
     start = {"label": F.col("doc_id"), "is_settled": F.lit(False)}
     return _verify(met.withColumns(start), banding).where("is_host").drop("is_host", "is_settled")
 
@@ -168,7 +169,7 @@ def _choose_guests(placed: DataFrame, members: DataFrame) -> DataFrame:
     """(doc_id, weight, venue): another tile where a commoner label shares a bucket with it."""
     sizes = materialize_as_table(placed.groupBy("label").count())
     ranked = lookup(placed, sizes, ["label"], "inner")
-    members = materialize_as_table(members.join(ranked, "doc_id"))
+    members = materialize_as_table(members.join(ranked.hint("merge"), "doc_id"))
     rank = F.struct("count", "label")
     best_by_tile = members.groupBy("bucket", F.col("tile").alias("venue")).agg(
         F.max(rank).alias("best")
