@@ -18,6 +18,8 @@ from txforge.llm.arrays import GOLDEN, Ragged, mix
 from txforge.llm.set_filters import Jaccard
 from txforge.llm.words import Words
 
+_HASHES_AT_A_TIME = 1 << 17
+
 
 @dataclass(frozen=True)
 class TensoredBanding:
@@ -58,15 +60,19 @@ class TensoredBanding:
 
     def half_keys(self, sets: Ragged) -> np.ndarray:
         """One row of `n_halves` keys per set. Keys of different columns never agree."""
-        shape = self.n_halves, self.half_hashes
+        shape = self.half_hashes, self.n_halves
         multipliers = np.random.default_rng(self.seed).integers(0, 2**32, shape, np.uint32) | 1
-        shingles = sets.values.astype(np.uint32)
-        keys = np.empty((len(sets), len(multipliers)), np.uint64)
-        for half, collection in enumerate(multipliers):
-            key = np.full(len(sets), half + 1, np.uint64)
-            for multiplier in collection:
-                key = mix(key * GOLDEN + sets.holding(shingles * multiplier).reduce(np.minimum))
-            keys[:, half] = key
+        shingles, is_filled = sets.values.astype(np.uint32), sets.sizes > 0
+        n_parts = min(1 + multipliers.size * len(shingles) // _HASHES_AT_A_TIME, multipliers.size)
+        minima = [
+            np.minimum.reduceat(part * shingles, sets.bounds[:-1][is_filled], axis=1)
+            for part in np.array_split(multipliers.reshape(-1, 1), n_parts)
+        ]
+        halves = np.arange(1, shape[1] + 1, dtype=np.uint64)[:, None]
+        for minhashes in np.split(np.vstack(minima), self.half_hashes):
+            halves = mix(halves * GOLDEN + minhashes)
+        keys = np.zeros((len(sets), shape[1]), np.uint64)
+        keys[is_filled] = halves.T
         return keys.view(np.int64)
 
     def merge_similar(
