@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, deliver, frame, plan_of, transaction
 from txforge.domain import CUSTOMER, TERMINAL, FraudRules
+from txforge.operators import bloom
 from txforge.operators.marks import Coverage, flag_covered
 from txforge.plans.fraud.balance import daily_class_balance
-from txforge.plans.marking.frauds import label_transactions, mark_fraud_files, mark_frauds_per_match
+from txforge.plans.marking.frauds import (
+    label_transactions,
+    mark_fraud_files,
+    mark_frauds_per_match,
+    mark_unchecked_files,
+)
 from txforge.session import overriding
 from txforge.sources import csv
 from txforge.sources.tables import Tables
@@ -121,6 +129,35 @@ def test_marking_appends_under_a_header_and_returns_its_own_rows(spark, marking_
     assert csv.read_labelled(spark, marking_files[3]).count() == 3
 
 
+def test_dirty_folders_are_labelled_and_bad_lines_traced(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    good = f"2021-12-17T12:00:00.000Z,{CARD},{SHOP},50.5,43200,10"
+    texts = {
+        "payments/a b+c.csv": f"{good}\r\n\r\nbroken\r\n" * 40,
+        "payments/more/b.csv": good.replace("50.5", "NaN") + "\n" + good.replace(str(CARD), "1"),
+        "reports/cards.csv": f"day,cust_2,cust_1\n10,,{CARD}\n1;2;3\n",
+        "reports/shops.csv": f"ter_1,ter_2,day\n{SHOP},,9\n",
+        "reports/unknown.csv": "1,1,10\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    paths = (str(tmp_path / name) for name in ("payments", "reports", "out"))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        marked = mark_unchecked_files(spark, *paths)
+
+    name = F.substring_index("file_name", "/", -1)
+    cycle = [("ok", 252.5, 3, 1), ("blank", *[None] * 3), ("field_count", *[None] * 3)] * 40
+    expected = [("a b+c.csv", number, *line) for number, line in enumerate(cycle, 1)]
+    expected += [("b.csv", 1, "bad_value", *[None] * 3), ("b.csv", 2, "ok", 50.5, 2, 1)]
+    assert_rows(marked.select(name, "line_no", "status", *LABELS), expected)
+    assert csv.read_labelled(spark, f"{tmp_path}/out/transactions_list_with_marks").count() == 41
+    assert spark.read.parquet(f"{tmp_path}/out/quarantined_payments").count() == 81
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantined_reports")
+    reasons = [(3, "cards.csv", "1;2;3", "field_count"), (1, "unknown.csv", "1,1,10", "bad_file")]
+    assert_rows(rejected.withColumn("file_name", name), reasons)
+
+
 def test_swapped_lists_are_refused(spark, marking_files):
     payments, terminals, customers, labelled = marking_files
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -137,6 +174,18 @@ def test_larger_lists_are_screened_to_the_same_labels(spark, sample_dir, caplog,
     assert "Bloom filters" in caplog.text
 
 
+def test_very_large_lists_build_no_filter_and_parse_the_payments_once(spark, marking_files):
+    with (
+        overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1b"}),
+        mock.patch.object(bloom, "_build") as build,
+        mock.patch.object(bloom, "lookup_each", wraps=bloom.lookup_each) as join,
+    ):
+        assert_rows(mark_fraud_files(spark, *marking_files).select(*LABELS), [(252.5, 3, 1)])
+    payments, masks = join.call_args.args
+    assert not build.called
+    assert not any("Scan csv" in plan_of(rows) for rows in (payments, *dict(masks)))
+
+
 def test_small_lists_are_broadcast_and_only_needed_columns_are_read(spark, sample_dir):
     plan = plan_of(daily_class_balance(spark, sample_dir))
     assert "SortMergeJoin" not in plan and "tx_datetime" not in plan

@@ -22,6 +22,8 @@ BLOOM_BITS_PER_KEY = 12
 _WORDS_PER_BLOCK = 8
 _BITS_PER_WORD = 64
 _BLOCKS_PER_FILE = 1_000_000
+# In memory, a block is a row with five words of overhead.
+_BLOCK_BYTES = (_WORDS_PER_BLOCK + 5) * 8
 
 
 def build_bloom_filter(keys: DataFrame, bits_per_key: int = BLOOM_BITS_PER_KEY) -> DataFrame:
@@ -30,21 +32,7 @@ def build_bloom_filter(keys: DataFrame, bits_per_key: int = BLOOM_BITS_PER_KEY)
     All bits of a key lie in one block, so the filter is probed by an equi-join and never has to
     fit on one machine. Every block has a row, so the table's length tells how keys were hashed.
     """
-    bits_per_block = _WORDS_PER_BLOCK * _BITS_PER_WORD
-    n_blocks = max(1, math.ceil(keys.count() * bits_per_key / bits_per_block))
-    words = [f"word_{number}" for number in range(_WORDS_PER_BLOCK)]
-    one = F.lit(1).cast("bigint")
-    set_bits = keys.select(
-        _bloom_block(keys.columns, n_blocks),
-        *(F.call_function("shiftleft", one, bit) for bit in _bloom_bits(keys.columns)),
-    )
-    blank = keys.sparkSession.range(n_blocks).withColumns(dict.fromkeys(words, F.lit(0)))
-    return (
-        blank.union(set_bits)
-        .groupBy(F.col("id").alias("block"))
-        .agg(F.array(*map(F.bit_or, words)).alias("words"))
-        .repartition(math.ceil(n_blocks / _BLOCKS_PER_FILE), "block")
-    )
+    return _build(keys, _count_blocks(keys, bits_per_key))
 
 
 def probe_bloom_filter(
@@ -55,10 +43,8 @@ def probe_bloom_filter(
     `keys` must be in the order of the columns that the filter was built from.
     """
     addressed = rows.withColumn("block", _bloom_block(keys, bloom_filter.count()))
-    bits = (F.bit_get(F.col("words")[word], bit) for word, bit in enumerate(_bloom_bits(keys)))
-    return lookup(addressed, bloom_filter, ["block"], "inner").select(
-        *rows.columns, (F.least(*bits) == 1).alias(name)
-    )
+    probed = lookup(addressed, bloom_filter, ["block"], "inner")
+    return probed.select(*rows.columns, _has_all_bits(keys).alias(name))
 
 
 def lookup_rare(facts: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -71,19 +57,47 @@ def lookup_rare(facts: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str
     fits = fit_broadcast(*(table for table, _ in tables))
     if all(fits) or broadcast_limit(facts.sparkSession) < 0:
         return lookup_each(facts, tables, fits=fits)
-    filters = [materialize(build_bloom_filter(table.select(*keys))) for table, keys in tables]
-    if not all(fit_broadcast(*filters)):
+    sizes = [_count_blocks(table) for table, _ in tables]
+    if max(sizes) * _BLOCK_BYTES > broadcast_limit(facts.sparkSession):
         return lookup_each(facts, tables, fits=fits)
 
     _log.info("screening with Bloom filters, as the tables are over the broadcast limit")
     screened, verdicts = facts, [f"_passes_{number}" for number in range(len(tables))]
-    for bloom_filter, (_, keys), verdict in zip(filters, tables, verdicts):
-        screened = probe_bloom_filter(screened, bloom_filter, keys, verdict)
+    for (table, keys), n_blocks, verdict in zip(tables, sizes, verdicts):
+        bloom_filter = materialize(_build(table.select(*keys), n_blocks))
+        addressed = screened.withColumn("block", _bloom_block(keys, n_blocks))
+        probed = addressed.join(F.broadcast(bloom_filter), "block")
+        screened = probed.select(*screened.columns, _has_all_bits(keys).alias(verdict))
     is_clear = all_of(~F.col(verdict) for verdict in verdicts)
     joined = lookup_each(materialize(screened.where(~is_clear)), tables, fits=fits)
     return joined.unionByName(screened.where(is_clear), allowMissingColumns=True).drop(*verdicts)
 
 
+def _count_blocks(keys: DataFrame, bits_per_key: int = BLOOM_BITS_PER_KEY) -> int:
+    return max(1, math.ceil(keys.count() * bits_per_key / (_WORDS_PER_BLOCK * _BITS_PER_WORD)))
+
+
+def _build(keys: DataFrame, n_blocks: int) -> DataFrame:
+    words = [f"word_{number}" for number in range(_WORDS_PER_BLOCK)]
+    one = F.lit(1).cast("bigint")
+    set_bits = keys.select(
+        _bloom_block(keys.columns, n_blocks),
+        *(F.call_function("shiftleft", one, bit) for bit in _bloom_bits(keys.columns)),
+    )
+    blank = keys.sparkSession.range(n_blocks).withColumns(dict.fromkeys(words, F.lit(0)))
+    return (
+        blank.union(set_bits)
+        .groupBy(F.col("id").alias("block"))
+        .agg(F.array(*map(F.bit_or, words)).alias("words"))
+        .repartition(math.ceil(n_blocks / _BLOCKS_PER_FILE), "block")
+    )
+
+
+def _has_all_bits(keys: Sequence[str]) -> Column:
+    bits = (F.bit_get(F.col("words")[word], bit) for word, bit in enumerate(_bloom_bits(keys)))
+    return F.least(*bits) == 1
+
+
 def _bloom_hash(keys: Sequence[str]) -> Column:
     """Equal numbers must hash alike, whatever the width of their columns."""
     return F.xxhash64(*(F.col(key).cast("bigint") for key in keys))

@@ -14,7 +14,7 @@ from txforge.operators.bloom import lookup_rare
 from txforge.operators.marks import Coverage, expand_days, flag_covered
 from txforge.operators.rows import COPIES_PER_CHUNK, repeat_in_place, replicate_rows
 from txforge.sources.reports import Reports
-from txforge.sources.workspace import materialize
+from txforge.sources.workspace import materialize, materialize_if_large
 
 HITS = ("customer_hit", "terminal_hit", "amount_hit")
 
@@ -72,6 +72,23 @@ def label_and_count_matches(
     return _label_and_count_matches(payments, _marked_days(reports, rules), rules)
 
 
+def with_earliest_marks(
+    payments: DataFrame, marks: Mapping[Kind, DataFrame], column: str, rules: FraudRules
+) -> DataFrame:
+    """Add `<kind>_<column>`: the smallest `column` of the marks that cover a payment, if any."""
+    tables = []
+    for kind, own in marks.items():
+        days = expand_days(own.select(kind.id, "start_day", column), kind.id, rules.days(kind))
+        days = days.drop("n_marks").toDF(kind.id, "tx_time_days", f"{kind.name}_{column}")
+        tables.append((materialize_if_large(days), [kind.id, "tx_time_days"]))
+    return lookup_rare(payments, tables)
+
+
+def label_compromised(flagged: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Label payments that have their `customer_hit` and `terminal_hit` already."""
+    return _label_hits(_flag_amount(flagged, rules), rules)
+
+
 def _marked_days(reports: Reports, rules: FraudRules) -> dict[Kind, DataFrame]:
     return {
         kind: materialize(expand_days(reports.marks(kind), kind.id, rules.days(kind)))
@@ -89,8 +106,8 @@ def _label_and_count_matches(
     ]
     hits = {f"{kind.name}_hit": F.col(count).isNotNull() for kind, count in counts.items()}
     n_matches = math.prod(F.coalesce(count, F.lit(1)) for count in counts.values())
-    flagged = _flag_amount(lookup_rare(payments, tables).withColumns(hits), rules)
-    return _label_hits(flagged, rules).withColumn("n_matches", n_matches).drop(*counts.values())
+    labelled = label_compromised(lookup_rare(payments, tables).withColumns(hits), rules)
+    return labelled.withColumn("n_matches", n_matches).drop(*counts.values())
 
 
 def _flag_amount(payments: DataFrame, rules: FraudRules) -> DataFrame:

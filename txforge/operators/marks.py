@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txforge.operators.bloom import lookup_rare
 from txforge.operators.joins import lookup
+from txforge.sources.workspace import materialize_if_large
 
 # The calendar is cut into blocks of 64 days, so that one bigint holds a bit for each day.
 _BLOCK_BITS = 6
@@ -38,7 +39,10 @@ def flag_covered(payments: DataFrame, *coverages: Coverage) -> DataFrame:
     the list itself and has a unique key, so overlapping marks never multiply a payment.
     """
     day = F.col("tx_time_days")
-    masks = [(_day_masks(*coverage), [coverage.key, "_block"]) for coverage in coverages]
+    masks = [
+        (materialize_if_large(_day_masks(*coverage)), [coverage.key, "_block"])
+        for coverage in coverages
+    ]
     masked = lookup_rare(payments.withColumn("_block", _block(day)), masks)
     bit = day.bitwiseAND(_BLOCK_DAYS - 1)
     names = [name for coverage in coverages for name in coverage.windows]

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, KINDS, FraudRules
-from txforge.operators.bloom import lookup_rare
-from txforge.operators.labelling import label_and_count_matches
-from txforge.operators.marks import expand_days
+from txforge.operators.labelling import label_and_count_matches, with_earliest_marks
 from txforge.operators.ordering import running_totals
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
@@ -23,15 +21,10 @@ def label_maturity(
     payments that the lists ever mark, `known_share` are marked after that delay.
     """
     tables = Tables(spark, data_dir)
-    reported, lists = [f"{kind.name}_reported" for kind in KINDS], []
-    for kind, name in zip(KINDS, reported):
-        days = expand_days(tables.reports.marks(kind, "load_day"), kind.id, rules.days(kind))
-        keys = [kind.id, "tx_time_days"]
-        lists.append((materialize(days.drop("n_marks").toDF(*keys, name)), keys))
-
-    wait = F.least(*reported) - F.col("tx_time_days")
+    marks = {kind: tables.reports.marks(kind, "load_day") for kind in KINDS}
+    wait = F.least(*(f"{kind.name}_load_day" for kind in KINDS)) - F.col("tx_time_days")
     delays = materialize(
-        lookup_rare(tables.payments, lists)
+        with_earliest_marks(tables.payments, marks, "load_day", rules)
         .where(wait.isNotNull())
         .groupBy(F.greatest(wait, F.lit(0)).alias("delay_days"))
         .agg(F.count("*").alias("n_tx"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -63,6 +63,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
+def find_added(
+    spark: SparkSession, folder: str, pattern: str, write: Callable[[], None]
+) -> list[str]:
+    """Run `write` and `find` only what it added. The earlier names never leave the JVM."""
+    file_system, glob = _locate(spark, f"{folder}/{pattern}")
+    no_entries = spark.sparkContext._gateway.new_array(spark._jvm.Object, 0)
+
+    def entries() -> JavaObject:
+        return spark._jvm.scala.Predef.genericWrapArray(file_system.globStatus(glob) or no_entries)
+
+    earlier = entries()
+    write()
+    added = entries().diff(earlier)
+    return [added.apply(number).getPath().toString() for number in range(added.size())]
+
+
 def _holds_other_folders(spark: SparkSession, path: str) -> bool:
     """Whether `path` has subfolders besides Spark's partitions and hidden work folders."""
     file_system, visible = _locate(spark, f"{path}/[!_.]*")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txforge.session import broadcast_limit
 from txforge.sources.files import write_parquet
 
 _log = logging.getLogger(__name__)
@@ -55,6 +56,17 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, _fresh_folder(rows.sparkSession, "step"))
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """`materialize` rows that are read several times, unless they are cheap to compute again."""
+    return materialize(rows) if looks_large(rows) else rows
+
+
+def looks_large(rows: DataFrame, growth: float = 1.0) -> bool:
+    """Whether Spark's size estimate, times `growth`, is over the broadcast limit. Runs no job."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate > broadcast_limit(rows.sparkSession) / growth
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a `with` block. Lost blocks are recomputed."""
