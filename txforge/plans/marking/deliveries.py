@@ -1,27 +1,31 @@
 """Keep a labelled table while transactions and reports keep arriving.
 
-Each run is committed under the last delivery day that it covers. That number is the record of
-which deliveries are done, and it makes a repeated or restarted run harmless. So a day's delivery
-must be complete before a run covers it.
+Each run is committed under the last delivery day that it found, never under a day still to come.
+That number is the record of which deliveries are done, and it makes a repeated or restarted run
+harmless. A day's delivery must be complete before a run sees it; payments that turn up under a day
+that is done stop the job instead of being skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, KINDS, FraudRules
 from txforge.functions.calendar import is_delivered, week_number
+from txforge.operators.bloom import lookup_rare
 from txforge.operators.labelling import label_payments
 from txforge.operators.rows import stack
-from txforge.sources.commits import AppendTable, PartitionedTable
+from txforge.sources.commits import AppendTable, KeyedTable
 from txforge.sources.reports import Reports
-from txforge.sources.schemas import DOUBLE, INT, LABELLED_PAYMENT, schema_of
+from txforge.sources.schemas import BIGINT, DOUBLE, INT, LABELLED_PAYMENT, schema_of
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import output_folder
 
+_END_OF_TIME = 2**31 - 1
+
 
 class LabelledLog:
     """Payments labelled with the reports known when they were delivered, and never revised."""
@@ -30,71 +34,110 @@ class LabelledLog:
         self._table = AppendTable(spark, path, schema_of(LABELLED_PAYMENT, run_no=INT))
         self._rules = rules
 
-    def catch_up(self, transactions: DataFrame, reports: Reports, through_day: int) -> None:
+    def catch_up(
+        self, transactions: DataFrame, reports: Reports, through_day: int, run_no: int
+    ) -> None:
         """Label and append the transactions delivered since the last run, up to `through_day`."""
-        runs = self._table.commits()
-        done = max(runs, default=None)
-        if done is not None and through_day <= done:
-            return
-        arrived = transactions.where(is_delivered(after=done, through=through_day))
-        labelled = label_payments(arrived, reports.delivered(through=through_day), self._rules)
-        self._table.append(labelled.withColumn("run_no", F.lit(len(runs) + 1)), through_day)
+        arrived, last_day = _new_deliveries(self._table, transactions, through_day)
+        if last_day is not None:
+            labelled = label_payments(arrived, reports.delivered(through=through_day), self._rules)
+            self._table.append(labelled.withColumn("run_no", F.lit(run_no)), last_day)
 
     def read(self) -> DataFrame:
-        """All labelled payments with the `run_no` that added them, counted from 1."""
+        """All labelled payments with the `run_no` that added them."""
         return self._table.read()
 
 
 class RevisedLabels:
     """Payments whose labels are corrected when a report about them arrives late.
 
-    The table is divided by week, and a run rewrites only the weeks that its new payments and
-    reports touch. It keeps the original amounts, so that none is ever multiplied twice.
+    Payments are only ever appended, divided by week. New reports reopen the weeks that they cover,
+    and just the rows whose label changes are stored again, as corrections that reading applies.
+    The original amounts are kept, so that none is ever multiplied twice.
     """
 
+    _KEY = ("load_day", "row_no")
+    _LABELS = ("tx_amount", "tx_fraud_scenario", "tx_fraud", "old_scenario")
     _SCHEMA = schema_of(
-        LABELLED_PAYMENT, load_day=INT, original_amount=DOUBLE, first_scenario=INT, week_no=INT
+        LABELLED_PAYMENT,
+        old_scenario=INT,
+        original_amount=DOUBLE,
+        load_day=INT,
+        row_no=BIGINT,
+        week_no=INT,
     )
 
-    def __init__(self, spark: SparkSession, path: str, rules: FraudRules = DEFAULT_RULES) -> None:
-        self._table = PartitionedTable(spark, path, self._SCHEMA, "week_no")
+    def __init__(
+        self, spark: SparkSession, path: str, as_of_day: int, rules: FraudRules = DEFAULT_RULES
+    ) -> None:
+        """`old_scenario` tells the label by what was delivered up to `as_of_day`."""
+        self._payments = AppendTable(spark, f"{path}/payments", self._SCHEMA)
+        correction = schema_of(self._SCHEMA[name] for name in self._KEY + self._LABELS)
+        self._corrections = KeyedTable(spark, f"{path}/corrections", correction, self._KEY)
+        self._as_of_day = as_of_day
         self._rules = rules
 
-    def catch_up(self, transactions: DataFrame, reports: Reports, through_day: int) -> None:
-        """Merge in the transactions and reports delivered since the last run."""
-        done = self._table.last_commit()
-        if done is not None and through_day <= done:
+    def catch_up(self, transactions: DataFrame, reports: Reports) -> None:
+        """Merge in the reports and transactions delivered since the last run."""
+        for through_day in (self._as_of_day, _END_OF_TIME):
+            self._correct(reports, through_day)
+            self._append(transactions, reports, through_day)
+
+    def read(self) -> DataFrame:
+        """The current labels, with `old_scenario`, `original_amount`, `load_day` and `week_no`."""
+        return self._corrected(self._payments.read())
+
+    def _correct(self, reports: Reports, through_day: int) -> None:
+        news = reports.delivered(after=self._corrections.last_commit(), through=through_day)
+        last_day = _last_day(stack(news.of(kind).select("load_day") for kind in KINDS))
+        if last_day is None:
+            return
+        covered = self._payments.read().where(F.col("week_no").isin(self._weeks_of(news)))
+        stored = self._corrected(covered).withColumn("stored", F.col("tx_fraud_scenario"))
+        changed = self._label(stored, reports, last_day).where("tx_fraud_scenario != stored")
+        self._corrections.upsert(changed, last_day)
+
+    def _append(self, transactions: DataFrame, reports: Reports, through_day: int) -> None:
+        arrived, last_day = _new_deliveries(self._payments, transactions, through_day)
+        if last_day is None:
             return
-        payments = transactions.where(is_delivered(after=done, through=through_day)).withColumns(
+        payments = arrived.withColumns(
             {
+                "old_scenario": F.lit(None).cast("int"),
                 "original_amount": F.col("tx_amount"),
-                "first_scenario": F.lit(None).cast("int"),
                 "week_no": week_number(F.col("tx_time_days")),
             }
         )
-        if done is not None:
-            new_reports = reports.delivered(after=done, through=through_day)
-            reopened = self.read().where(self._is_touched(payments, new_reports))
-            restored = reopened.withColumn("tx_amount", F.col("original_amount"))
-            payments = payments.unionByName(restored.select(*payments.columns))
-        labelled = label_payments(payments, reports.delivered(through=through_day), self._rules)
-        first = F.coalesce("first_scenario", "tx_fraud_scenario")
-        self._table.replace_partitions(labelled.withColumn("first_scenario", first), through_day)
-
-    def read(self) -> DataFrame:
-        """The current labels, with `load_day`, `original_amount`, `first_scenario`, `week_no`."""
-        return self._table.read()
-
-    def _is_touched(self, payments: DataFrame, reports: Reports) -> Column:
-        """A partition filter for the weeks that hold new payments or that new reports cover."""
-        touched = [payments.select("week_no")]
+        # New rows must reflect the same reports as the stored ones, even if those are ahead.
+        applied = max(self._corrections.last_commit() or 0, self._as_of_day)
+        for day in sorted({min(through_day, applied), applied}):
+            payments = self._label(payments, reports, day)
+        row_no = F.monotonically_increasing_id()
+        numbered = payments.hint("rebalance", "week_no").withColumn("row_no", row_no)
+        self._payments.append(numbered, last_day, ["week_no"])
+
+    def _label(self, payments: DataFrame, reports: Reports, day: int) -> DataFrame:
+        """Label by the reports delivered up to `day`."""
+        restored = payments.withColumn("tx_amount", F.col("original_amount"))
+        labelled = label_payments(restored, reports.delivered(through=day), self._rules)
+        if day > self._as_of_day:
+            return labelled
+        was_there = is_delivered(through=self._as_of_day)
+        return labelled.withColumn("old_scenario", F.when(was_there, F.col("tx_fraud_scenario")))
+
+    def _corrected(self, payments: DataFrame) -> DataFrame:
+        labels = F.struct(*self._LABELS)
+        corrections = self._corrections.read().select(*self._KEY, labels.alias("correction"))
+        current = {name: F.coalesce("correction", labels)[name] for name in self._LABELS}
+        corrected = lookup_rare(payments, [(corrections, self._KEY)])
+        return corrected.withColumns(current).drop("correction")
+
+    def _weeks_of(self, reports: Reports) -> list[int]:
+        covered, start = [], F.col("start_day")
         for kind in KINDS:
-            start = F.col("start_day")
             weeks = F.sequence(week_number(start), week_number(start + self._rules.days(kind) - 1))
-            touched.append(reports.marks(kind).select(F.explode(weeks).alias("week_no")))
-        numbers = [row.week_no for row in stack(touched).distinct().collect()]
-        is_listed = F.col("week_no").isin([number for number in numbers if number is not None])
-        return is_listed | F.col("week_no").isNull() if None in numbers else is_listed
+            covered.append(reports.marks(kind).select(F.explode(weeks).alias("week_no")))
+        return [row.week_no for row in stack(covered).distinct().collect()]
 
 
 def append_labelled_deliveries(
@@ -107,12 +150,14 @@ def append_labelled_deliveries(
 ) -> DataFrame:
     """Label new deliveries run by run with the reports known at the time, appending them once.
 
-    There is a run for each of `run_days` and a last one for everything delivered after them.
+    There is a run for each of `run_days` and a last one for everything delivered after them,
+    numbered from 1. A run whose days have not all been delivered goes on in the next call.
     """
     tables = Tables(spark, data_dir)
     log = LabelledLog(spark, output_folder(spark, output_dir, "deliveries"), rules)
-    for day in (*run_days, _last_delivery(tables)):
-        log.catch_up(tables.transactions, tables.reports, day)
+    transactions, reports = tables.transactions, tables.reports
+    for run_no, day in enumerate((*sorted(run_days), _END_OF_TIME), 1):
+        log.catch_up(transactions, reports, day, run_no)
     return log.read()
 
 
@@ -126,17 +171,28 @@ def relabel_after_late_reports(
 ) -> DataFrame:
     """Label what was delivered by `first_run_day`, then merge in all later rows and reports.
 
-    `old_scenario` is a payment's scenario after the first run, null if it arrived later.
+    `old_scenario` is a payment's scenario as of that day, null if it arrived later.
     """
     tables = Tables(spark, data_dir)
-    labels = RevisedLabels(spark, output_folder(spark, output_dir, "relabelling"), rules)
-    for day in (first_run_day, _last_delivery(tables)):
-        labels.catch_up(tables.transactions, tables.reports, day)
-    old_scenario = F.when(is_delivered(through=first_run_day), F.col("first_scenario"))
-    return labels.read().select(*LABELLED_PAYMENT.names, old_scenario.alias("old_scenario"))
-
-
-def _last_delivery(tables: Tables) -> int:
-    delivered = [tables.transactions, *map(tables.reports.of, KINDS)]
-    days = stack(rows.select("load_day") for rows in delivered)
-    return days.agg(F.max("load_day")).first()[0] or 0
+    root = output_folder(spark, output_dir, "relabelling")
+    labels = RevisedLabels(spark, root, first_run_day, rules)
+    labels.catch_up(tables.transactions, tables.reports)
+    return labels.read().select(*LABELLED_PAYMENT.names, "old_scenario")
+
+
+def _new_deliveries(
+    table: AppendTable, transactions: DataFrame, through_day: int
+) -> tuple[DataFrame, int | None]:
+    """The transactions up to `through_day` that `table` lacks, and their last day if any."""
+    done = table.last_commit()
+    is_new = is_delivered(after=done, through=through_day)
+    last_day, n_done = transactions.agg(
+        F.max(F.when(is_new, F.col("load_day"))), F.count_if(F.col("load_day") <= F.lit(done))
+    ).first()
+    if n_done and n_done > table.read().count():
+        raise ValueError(f"payments were added to the deliveries up to day {done}, which are done")
+    return transactions.where(is_new), last_day
+
+
+def _last_day(delivered: DataFrame) -> int | None:
+    return delivered.agg(F.max("load_day")).first()[0]

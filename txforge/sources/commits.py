@@ -68,39 +68,6 @@ class AppendTable:
         return reader.parquet(*folders).select(*schema.names)
 
 
-class PartitionedTable:
-    """A table in which a commit replaces the partitions it has rows for and leaves the others."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str) -> None:
-        self.column = column
-        self._log = AppendTable(spark, path, schema)
-
-    def last_commit(self) -> int | None:
-        """Number of the newest finished commit; None while the table does not exist."""
-        return self._log.last_commit()
-
-    def replace_partitions(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Make `rows` the whole content of their partitions, all at once or not at all."""
-        self._log.append(rows.hint("rebalance", self.column), commit, [self.column])
-
-    def read(self) -> DataFrame:
-        """The newest version of every partition."""
-        current = [versions[-1] for versions in self._versions()]
-        return self._log.read_folders(current).drop("commit")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention policy to clear."""
-        return [folder for versions in self._versions() for folder in versions[:-1]]
-
-    def _versions(self) -> Iterable[list[str]]:
-        """The folders of each partition, oldest first."""
-        versions: dict[str, list[str]] = {}
-        for commit in self._log.commits():
-            for folder in files.find(self._log.spark, self._log.folder(commit), f"{self.column}=*"):
-                versions.setdefault(posixpath.basename(folder), []).append(folder)
-        return versions.values()
-
-
 class KeyedTable:
     """A table with one current row per key, in which a commit holds only the changed rows.
 
