@@ -4,25 +4,16 @@ from __future__ import annotations
 
 import itertools
 import math
-from statistics import NormalDist
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_mean, assert_rows, columns_of, deliver, frame, rows_of
-from txforge.functions.draws import Draws, poisson_from_normal, poisson_from_uniform
+from tests.support import assert_mean, assert_rows, columns_of, deliver, rows_of
+from txforge.functions.draws import Draws
 from txforge.plans.generation.transactions import seeded_random_columns
 
 
-def poisson_quantile(probability: float, mean: float) -> int:
-    reached = 0.0
-    for count in itertools.count():
-        reached += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
-        if reached > probability:
-            return count
-
-
 def test_streams_and_seeds_are_uniform_and_independent(spark):
     # These ids agree in their lowest 32 bits.
     ids = spark.range(50_000).select((F.col("id") * 2**32 + 7).alias("id"))
@@ -52,19 +43,14 @@ def test_poisson_has_its_mean_as_mean_and_variance(spark, mean):
     assert_mean((counts - mean) ** 2, mean)
 
 
-@pytest.mark.parametrize(
-    ("invert", "deviate", "means"),
-    [
-        (poisson_from_uniform, float, [1e-9, 0.5, 4.0, 77.0, 500.0]),
-        (poisson_from_normal, NormalDist().inv_cdf, [501.0, 20_000.0]),
-    ],
-)
-def test_poisson_inversion_gives_the_exact_quantile(spark, invert, deviate, means):
-    cases = list(itertools.product([1e-6, 0.01, 0.3, 0.5, 0.9, 0.999_999], means))
-    ddl = "p double, mean double, deviate double"
-    rows = frame(spark, [(p, mean, deviate(p)) for p, mean in cases], ddl)
-    found = rows.select("p", "mean", invert(F.col("deviate"), F.col("mean")))
-    assert_rows(found, [(p, mean, poisson_quantile(p, mean)) for p, mean in cases])
+@pytest.mark.parametrize("mean", [1e-9, 0.05, 0.5, 1.0, 4.0, 63.5, 500.0, 501.0, 20_000.0])
+def test_poisson_follows_the_exact_distribution_at_every_mean(spark, mean):
+    drawn = spark.range(200_000).select(Draws(6, "id").poisson("n", F.lit(mean)).alias("n"))
+    found = np.bincount(columns_of(drawn)["n"])
+    logs = [count * math.log(mean) - mean - math.lgamma(count + 1) for count in range(len(found))]
+    expected = found.sum() * np.exp(logs)
+    assert (abs(found - expected) <= 5 * np.sqrt(expected) + 2).all()
+    assert abs((found - expected).cumsum()).max() < 2 * math.sqrt(found.sum())
 
 
 def test_element_picks_evenly_and_gives_null_without_elements(spark):

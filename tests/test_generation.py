@@ -26,7 +26,8 @@ from tests.support import (
     transaction,
 )
 from txforge.operators.labelling import label_payments
-from txforge.operators.synthesis import draw_payments
+from txforge.operators.reach import in_pages, with_available_terminals, with_terminal_pages
+from txforge.operators.synthesis import draw_from_pages, draw_payments
 from txforge.plans.generation.compromises import pick_compromised_ids
 from txforge.plans.generation.dataset import build_labelled_dataset
 from txforge.plans.generation.profiles import associate_terminals, generate_profiles
@@ -134,6 +135,20 @@ def test_payments_follow_the_laws_of_counts_times_amounts_and_terminals(spark):
         assert_mean(drawn["terminal_id"] == terminal, 1 / 3)
 
 
+def test_long_lists_are_drawn_from_in_pages_whether_stored_or_not(spark):
+    customers = frame(spark, [(1, 0.0, 0.0, 40.0, 20.0, 50.0)], schemas.CUSTOMER_PROFILE.toDDL())
+    sites = frame(spark, [(key, 1.0, 1.0) for key in range(7)], schemas.TERMINAL_PROFILE.toDDL())
+    pages = with_terminal_pages(customers, sites, page_size=3)
+    assert_rows(pages.select("page", "terminals"), enumerate([[0, 1, 2], [3, 4, 5], [6]]))
+    stored = in_pages(with_available_terminals(customers, sites), page_size=3)
+    assert_rows(draw_from_pages(stored, n_days=100), draw_from_pages(pages, n_days=100))
+
+    visited = columns_of(draw_from_pages(pages, n_days=100))["terminal_id"]
+    assert abs(len(visited) - 5_000 * KEPT_SHARE) < 5 * math.sqrt(5_000)
+    for terminal in range(7):
+        assert_mean(visited == terminal, 1 / 7)
+
+
 def test_unusable_customers_make_no_payments(spark):
     usable = (0.0, 0.0, 40.0, 0.0, 2.0, [7])
     faults = [(2, 0.0), (2, None), (3, -1.0), (3, None), (4, 0.0), (4, -1.0), (4, None), (5, [])]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, deliver, frame, rows_of, run_sql
-from txforge.domain import TERMINAL
+from txforge.domain import CUSTOMER, TERMINAL
+from txforge.operators import neighbours, pair_counts
 from txforge.operators.density import density_clusters
 from txforge.operators.geometric_median import geometric_medians
-from txforge.operators.neighbours import any_in_reach, nearest_points, sum_in_reach
+from txforge.operators.joins import match
+from txforge.operators.neighbours import any_in_reach, nearest_points, pairs_within, sum_in_reach
 from txforge.operators.pair_counts import estimate_pair_counts
 from txforge.operators.spatial import positions
 from txforge.plans.geography.places import estimate_customer_homes, terminal_districts
@@ -76,6 +80,23 @@ def test_a_distance_of_exactly_the_radius_is_out_of_reach(spark, tmp_path):
         radius_pairs(spark, data_dir, radius=0)
 
 
+def test_pairs_through_nested_boxes(probes, points, either_join):
+    pairs = pairs_within(probes, "probe", points, "point", 5.0, LEAF_SIZE)
+    near = map(tuple, np.argwhere(SQUARED < 25).tolist())
+    assert_rows(pairs, [(*pair, float(np.sqrt(SQUARED[pair]))) for pair in near])
+
+
+@pytest.mark.parametrize("jitter", [0.0, 0.4])
+def test_crowds_just_out_of_reach_are_not_compared_pair_by_pair(spark, jitter):
+    def crowd(name, x):
+        place = (F.rand(1) * jitter + x).alias("x"), (F.rand(2) * jitter + 1).alias("y")
+        return spark.range(20_000).select(F.col("id").alias(name), *place)
+
+    with mock.patch.object(neighbours, "match", wraps=match) as joins:
+        assert pairs_within(crowd("probe", 1), "probe", crowd("point", 7), "point", 5.0).isEmpty()
+    assert sum(match(*call.args).count() for call in joins.call_args_list) <= 64 * 20_000
+
+
 def test_sums_in_reach(probes, points, either_join):
     sums = sum_in_reach(probes, "probe", points, ["point"], 5.0, leaf_size=LEAF_SIZE)
     reached = enumerate(map(np.flatnonzero, SQUARED < 25))
@@ -104,6 +125,16 @@ def test_pair_counts_keep_to_a_tight_error(probes, points):
     assert estimates == pytest.approx(exact, rel=0.01)
 
 
+def test_pair_counts_of_a_usual_map_need_no_join(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    homes, sites = positions(tables.customers, CUSTOMER), positions(tables.terminals, TERMINAL)
+    with mock.patch.object(pair_counts, "match") as joins:
+        estimates = estimate_pair_counts(homes, sites, [5, 20], error=0.045)
+    assert not joins.called
+    exact = {radius: radius_pairs(spark, sample_dir, radius=radius).count() for radius in (5, 20)}
+    assert estimates == pytest.approx(exact, rel=0.01)
+
+
 def test_districts_through_nested_boxes(spark, tmp_path):
     rng = np.random.default_rng(3)
     street = np.column_stack([rng.uniform(0, 60, 400), rng.normal(20, 0.3, 400)])

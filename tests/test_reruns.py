@@ -17,7 +17,7 @@ from tests.support import (
     rows_of,
     transaction,
 )
-from txforge.operators.spatial import with_available_terminals
+from txforge.operators.reach import with_available_terminals
 from txforge.plans.loading import lines, terminals
 from txforge.plans.loading.compaction import compact_payment_files
 from txforge.plans.marking import deliveries
@@ -92,7 +92,26 @@ def test_merging_a_backlog_again_inserts_nothing(spark, awkward_dir, tmp_path):
     assert stored.where(stored.load_day == next_day).count() == first["inserted"]
 
 
-def test_a_late_report_rewrites_only_its_weeks_and_multiplies_once(spark, tmp_path):
+@pytest.mark.parametrize("reports_come_first", [False, True])
+def test_growing_deliveries_are_all_labelled_exactly_once(spark, tmp_path, reports_come_first):
+    payments = [transaction(day=day) for day in range(1, 151)]
+    reports = [(1, None, 5, 25), (1, None, 20, 100), (1, None, 40, 125), (1, None, 110, 160)]
+    data, logged, revised = tmp_path / "data", str(tmp_path / "log"), str(tmp_path / "revised")
+    deliver(data, compromised_customers=reports if reports_come_first else [])
+    for after, through in ((0, 0), (0, 30), (30, 130), (130, 200)):
+        due = [row for row in reports if after < row[-1] <= through and not reports_come_first]
+        deliver(data, card_transactions=payments[after:through], compromised_customers=due)
+        assert_as_stated(deliveries.relabel_after_late_reports, spark, data, output_dir=revised)
+        log = deliveries.append_labelled_deliveries(spark, str(data), output_dir=logged)
+        runs = [(day, 1 + (day > 60) + (day > 120)) for *_, day in payments[:through]]
+        assert_rows(log.select("tx_time_days", "run_no"), runs)
+
+    deliver(data, card_transactions=[transaction(day=3)])
+    with pytest.raises(ValueError, match="up to day 150, which are done"):
+        deliveries.append_labelled_deliveries(spark, str(data), output_dir=logged)
+
+
+def test_late_rows_are_appended_and_only_changed_labels_are_stored_again(spark, tmp_path):
     data_dir = deliver(
         tmp_path / "data",
         card_transactions=[transaction(day=day) for day in (1, 50, 60)],
@@ -101,7 +120,11 @@ def test_a_late_report_rewrites_only_its_weeks_and_multiplies_once(spark, tmp_pa
     labelled = deliveries.relabel_after_late_reports(spark, data_dir, output_dir=str(tmp_path))
     found = labelled.select("tx_time_days", "tx_amount", "tx_fraud_scenario", "old_scenario")
     assert_rows(found, [(1, 10.0, 0, 0), (50, 50.0, 3, 3), (60, 50.0, 3, 0)])
-    assert {path.name for path in tmp_path.glob("commit=130/week*")} == {"week_no=8", "week_no=9"}
+
+    deliver(tmp_path / "data", card_transactions=[transaction(day=50, load_day=140)])
+    deliveries.relabel_after_late_reports(spark, data_dir, output_dir=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "payments")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "corrections" / "changes")).count() == 1
 
 
 def test_terminal_updates_may_come_in_any_batches(spark, awkward_dir, tmp_path):
@@ -126,6 +149,19 @@ def test_refreshed_lists_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     assert_rows(terminals.CustomerList(spark, str(tmp_path / "customers")).read(), rebuilt)
 
 
+def test_a_terminal_that_moves_twice_leaves_each_former_neighbour(spark, tmp_path):
+    homes = [(number, 100.0 * number, 0.0, 9.0, 4.5, 1.0) for number in range(3)]
+
+    def terminal_at(x):
+        return frame(spark, [(7, x, 0.0)], schemas.TERMINAL_PROFILE.toDDL())
+
+    lists = terminals.CustomerList(spark, str(tmp_path))
+    lists.initialise(frame(spark, homes, schemas.CUSTOMER_PROFILE.toDDL()), terminal_at(0.0))
+    for number in (1, 2):
+        moved = terminal_at(100.0 * number)
+        assert_rows(lists.refresh(moved, moved), [(number - 1, [], [7], 0), (number, [7], [], 1)])
+
+
 def test_clean_and_quarantined_transactions_add_up(spark, awkward_dir, tmp_path):
     faulty = validate_transactions(spark, awkward_dir, output_dir=str(tmp_path))
     clean = spark.read.parquet(str(tmp_path / "checked_transactions" / "verdict=clean"))

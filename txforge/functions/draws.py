@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this mean the Poisson distribution is summed term by term; exp(mean) must stay finite.
-EXACT_POISSON_MEAN = 500.0
-
 _UNIFORM_BITS = 52
+# A Poisson attempt succeeds more than 23% of the time, so 13 rounds of 13 all but never fail.
+_ROUNDS = 13
+# From here on, Stirling's series gives the logarithm of a factorial to double precision.
+_STIRLING_FROM = 64
 
 
 class Draws:
@@ -43,12 +45,18 @@ class Draws:
         return length * F.cos(angle) * std + mean
 
     def poisson(self, stream: str, mean: Column) -> Column:
-        """Poisson count as a bigint: 0 for a mean of 0, null for a null or negative mean."""
-        return (
-            F.when(mean > EXACT_POISSON_MEAN, poisson_from_normal(self.normal(stream), mean))
-            .when(mean > 0, poisson_from_uniform(self.uniform(stream), mean))
-            .when(mean == 0, 0)
-        )
+        """Poisson count as a bigint: 0 for a mean of 0, null for a null or negative mean.
+
+        It follows the exact law at every mean, and its cost does not grow with the mean.
+        """
+
+        def attempt(*number: Column) -> Column:
+            draws = Draws(self._seed, *self._key, *number)
+            side = draws.uniform(f"{stream}/side", low=-1.0)
+            return _poisson_attempt(draws.uniform(f"{stream}/height"), side, mean)
+
+        count = _first_success(lambda major: _first_success(lambda minor: attempt(major, minor)))
+        return F.when(mean > 0, count).when(mean == 0, 0)
 
     def index(self, stream: str, size: Column | int) -> Column:
         """Uniform bigint in 0..size-1."""
@@ -59,40 +67,39 @@ class Draws:
         return F.get(array, self.index(stream, F.size(array)).cast("int"))
 
 
-def poisson_from_uniform(uniform: Column, mean: Column) -> Column:
-    """Invert the Poisson distribution by subtracting its terms from `uniform` one by one.
+def poisson_probability(count: int, mean: Column) -> Column:
+    """Probability of exactly `count` events for a non-negative `mean`."""
+    log_probability = count * F.log(mean) - mean - math.lgamma(count + 1)
+    return F.when(mean > 0, F.exp(log_probability)).otherwise(float(count == 0))
+
+
+def _poisson_attempt(height: Column, side: Column, mean: Column) -> Column:
+    """A count by the ratio of two uniforms, or null if it is rejected.
 
-    The fold keeps what is left of `uniform` in units of the current term. Once less than one
-    term is left it holds the count found, negated, so the state is a single number. Bernstein's
-    tail bound tells how many terms can be needed.
+    The bounding shape is that of Ahrens and Dieter, "A convenient sampling method with bounded
+    computation times for Poisson distributions" (1991).
     """
+    width = F.sqrt((mean + 0.5) * (2 / math.e)) + (1.5 - math.sqrt(3 / math.e))
 
-    def subtract_term(left: Column, count: Column) -> Column:
-        return F.when(left < 0, left).when(left < 1, -count).otherwise((left - 1) * count / mean)
+    def judge(count: Column) -> Column:
+        odds = _log_probability(count, mean) - _log_probability(F.floor(mean), mean)
+        return F.when((count >= 0) & (2 * F.log(height) <= odds), count)
 
-    tail = -F.log1p(-uniform)
-    terms = F.ceil(mean + F.sqrt(2 * mean * tail) + tail / 3) + 1
-    return F.aggregate(
-        F.sequence(F.lit(1), terms),
-        uniform * F.exp(mean),
-        subtract_term,
-        lambda left: F.when(left < 0, -left - 1).otherwise(terms),
-    ).cast("bigint")
+    # As the argument of a function, the proposed count is worked out only once.
+    return F.transform(F.array(F.floor(mean + 0.5 + width * side / height)), judge)[0]
 
 
-def poisson_from_normal(normal: Column, mean: Column) -> Column:
-    """Poisson quantile of a large `mean` at a standard normal deviate.
-
-    This is the asymptotic expansion in Giles, "Approximation of the inverse Poisson cumulative
-    distribution function" (2016). Above `EXACT_POISSON_MEAN` it is off by one in fewer than one
-    of 10,000 draws.
-    """
-    spread = F.sqrt(mean)
-    skew = (normal**2 + 2) / 6 - (normal**3 + 2 * normal) / (72 * spread)
-    return F.floor(mean + spread * normal + skew)
+def _log_probability(count: Column, mean: Column) -> Column:
+    """The logarithm of a Poisson probability, arranged so that no large terms cancel."""
+    k = count.cast("double")
+    known = [math.lgamma(n + 1) - n * math.log(n) + n for n in range(1, _STIRLING_FROM)]
+    series = F.log(math.tau * k) / 2 + (1 / 12 - (1 / 360 - 1 / (1260 * k * k)) / (k * k)) / k
+    listed = F.get(F.expr(f"array({'D, '.join(map(repr, known))}D)"), (count - 1).cast("int"))
+    rest = F.when(count < _STIRLING_FROM, listed).otherwise(series)
+    return F.when(count == 0, -mean).otherwise(k - mean - k * F.log1p((k - mean) / mean) - rest)
 
 
-def poisson_probability(count: int, mean: Column) -> Column:
-    """Probability of exactly `count` events for a non-negative `mean`."""
-    log_probability = count * F.log(mean) - mean - math.lgamma(count + 1)
-    return F.when(mean > 0, F.exp(log_probability)).otherwise(float(count == 0))
+def _first_success(attempt: Callable[[Column], Column]) -> Column:
+    """The first of `_ROUNDS` numbered attempts that is not null; later ones are not made."""
+    numbers, nothing = F.sequence(F.lit(1), F.lit(_ROUNDS)), F.lit(None).cast("bigint")
+    return F.aggregate(numbers, nothing, lambda found, number: F.coalesce(found, attempt(number)))

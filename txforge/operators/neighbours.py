@@ -1,4 +1,4 @@
-"""Questions about the points near each probe, answered without listing all close pairs.
+"""Questions about the points near each probe, answered without comparing all close pairs.
 
 Where thousands of terminals and customers share a town, the pairs between them are far more
 numerous than the answers. So crowded grid cells are split into nested bounding boxes, and a probe
@@ -32,6 +32,39 @@ _SPLIT = 8
 Visitor = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
+def pairs_within(
+    probes: DataFrame,
+    probe_id: str,
+    points: DataFrame,
+    point_id: str,
+    radius: float,
+    leaf_size: int = LEAF_SIZE,
+) -> DataFrame:
+    """Every (probe_id, point_id, distance) with a distance strictly below `radius`.
+
+    A probe meets the points of nine cells as wide as the radius. If any cell is crowded, equal
+    positions are searched as one, only boxes within reach are opened, and ids are attached last.
+    So crowds that are near but out of reach cost next to nothing.
+    """
+    probes, is_inside = spread(probes, probe_id), F.col("_nearest") < radius * radius
+    filed = in_cell(points, "x", "y", radius)
+    if filed.groupBy(*CELL).count().where(F.col("count") > leaf_size).isEmpty():
+        probe, point = Box.at("x", "y"), Box.at("_x", "_y")
+        filed = filed.withColumnsRenamed({"x": "_x", "y": "_y"})
+        pairs = match(in_cells_around(probes, probe, radius, radius), filed, CELL)
+        pairs = pairs.withColumn("_nearest", probe.nearest(point)).where(is_inside)
+    else:
+
+        def visit(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+            spots = nodes.where(is_inside & F.col("_child").isNull())
+            return spots.select(probe_id, "x_min", "y_min", "_nearest"), nodes.where(is_inside)
+
+        tree = _BoxTree(points.select("x", "y").distinct(), radius, leaf_size)
+        reached = materialize(tree.search(probes, radius, visit))
+        pairs = match(reached.toDF(probe_id, "x", "y", "_nearest"), points, ["x", "y"])
+    return pairs.select(probe_id, point_id, F.sqrt("_nearest").alias("distance"))
+
+
 def sum_in_reach(
     probes: DataFrame,
     probe_id: str,

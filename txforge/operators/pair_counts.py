@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.functions.common import total
-from txforge.functions.geometry import Box
+from txforge.functions.common import clamp, total
+from txforge.functions.geometry import Box, grid_cell
 from txforge.operators.joins import match
 from txforge.operators.rows import spread
 from txforge.operators.spatial import CELL, in_cell, in_cells_around
 from txforge.sources.workspace import materialize
 
-# The first grid has about this many cells per radius, times 1 / error.
-_FIRST_FINENESS = 1.2
+# Tasks receive this module's functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The grid has about this many cells per radius, times 1 / error, and a tile this many per side.
+_FINENESS = 3.0
+_TILE_CELLS = 512
+# Further out, doubles no longer tell reliably in which cell a point lies.
+_LAST_SURE_CELL = 2**40
+_ROUNDING_CELLS = 0.01
 _REFINEMENT = 4
 
 
@@ -24,26 +36,77 @@ def estimate_pair_counts(
 ) -> dict[float, float]:
     """For each radius, the number of (left, right) pairs strictly closer, within `error` of it.
 
-    Both sides (frames with `x` and `y`) are summarised as the bounding boxes of a grid that is
-    fine compared with the radius, so the work does not grow with their density. Pairs of boxes
-    wholly within the radius give a lower bound, those partly within it an upper bound. The
-    estimate is the midpoint, and the grid is refined until the bounds prove it close enough.
+    Both sides (frames with `x` and `y`) are counted on a grid that is fine compared with the
+    radius. Running totals along its rows tell how many points lie in the cells that are wholly, or
+    partly, within reach of a cell, so no pairs are formed at all. The estimate is the midpoint of
+    these bounds. Only where a mass of pairs lies so near the radius that the bounds prove too
+    little, ever smaller bounding boxes are compared until they do.
     """
     if not (error > 0 and min(radii) > 0):
         raise ValueError("the error and all radii must be positive")
     estimates: dict[float, float] = {}
-    fineness = _FIRST_FINENESS / error
+    fineness, find_bounds = min(_FINENESS / error, _TILE_CELLS / 2), _bounds_from_running_totals
     while open_radii := [float(radius) for radius in set(radii) if radius not in estimates]:
-        bounds = _pair_count_bounds(left, right, open_radii, fineness)
+        bounds = find_bounds(left, right, open_radii, fineness)
         for radius in open_radii:
             at_least, at_most = bounds.get(radius, (0.0, 0.0))
             if at_most - at_least <= 2 * error * at_least:
                 estimates[radius] = (at_least + at_most) / 2
-        fineness *= _REFINEMENT
+        fineness, find_bounds = fineness * _REFINEMENT, _bounds_from_boxes
     return estimates
 
 
-def _pair_count_bounds(
+def _bounds_from_running_totals(
+    left: DataFrame, right: DataFrame, radii: list[float], fineness: float
+) -> dict[float, tuple[float, float]]:
+    margin = math.ceil(fineness) + 1
+
+    def count_in_tile(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+        radius, *tile = (part.as_py() for part in key)
+        is_left, sizes = cells["is_left"].to_numpy(), cells["count"].to_numpy()
+        corner = np.array(tile) * _TILE_CELLS - margin - 1
+        x, y = cells["x"].to_numpy() - corner[0], cells["y"].to_numpy() - corner[1]
+        totals = np.zeros((_TILE_CELLS + 2 * margin + 2,) * 2)
+        totals[y[~is_left], x[~is_left]] = sizes[~is_left]
+        np.cumsum(totals, axis=1, out=totals)
+
+        x, y, sizes, bounds = x[is_left], y[is_left], sizes[is_left], []
+        for slack in (-1, 1):
+            reached = np.zeros(len(sizes))
+            for step, half in _rows_in_reach(fineness, slack):
+                reached += totals[y + step, x + half] - totals[y + step, x - half - 1]
+            bounds.append(reached @ sizes)
+        if bounds[1] and abs(corner).max() > _LAST_SURE_CELL:
+            bounds = [0.0, math.inf]
+        return pa.table({"radius": [radius], "at_least": bounds[:1], "at_most": bounds[1:]})
+
+    points = left.select("x", "y", F.lit(True).alias("is_left"))
+    points = points.union(right.select("x", "y", F.lit(False)))
+    side, limit = F.col("radius") / fineness, 2 * _LAST_SURE_CELL
+    cell = (clamp(grid_cell(F.col(axis), side), -limit, limit).alias(axis) for axis in "xy")
+    cells = points.withColumn("radius", F.explode(F.lit(radii))).groupBy("radius", "is_left", *cell)
+    overlap = F.when(F.col("is_left"), 0).otherwise(margin)
+    tiles = in_cells_around(cells.count(), Box.at("x", "y"), overlap, _TILE_CELLS)
+    bounds = (
+        spread(tiles, "radius", *CELL)
+        .groupBy("radius", *CELL)
+        .applyInArrow(count_in_tile, "radius double, at_least double, at_most double")
+        .groupBy("radius")
+        .sum("at_least", "at_most")
+    )
+    return {radius: (at_least, at_most) for radius, at_least, at_most in bounds.collect()}
+
+
+def _rows_in_reach(radius: float, slack: int) -> list[tuple[int, int]]:
+    """(rows away, cells to either side) that are surely (-1) or possibly (1) in a cell's reach."""
+    radius += slack * _ROUNDING_CELLS
+    steps = range(-math.ceil(radius), math.ceil(radius) + 1)
+    rooms = ((step, radius**2 - max(abs(step) - slack, 0) ** 2) for step in steps)
+    rows = ((step, int(math.sqrt(room)) + slack) for step, room in rooms if room > 0)
+    return [(step, half) for step, half in rows if half >= 0]
+
+
+def _bounds_from_boxes(
     left: DataFrame, right: DataFrame, radii: list[float], fineness: float
 ) -> dict[float, tuple[float, float]]:
     radius = F.col("radius")

@@ -1,20 +1,12 @@
-"""The radius join between customers and terminals."""
+"""Positions of customers and terminals, and the grid cells in which they meet."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txforge.domain import CUSTOMER, REACH_RADIUS, TERMINAL, Kind
-from txforge.functions.geometry import (
-    Box,
-    grid_cell,
-    grid_cells,
-    has_position,
-    squared_distance_from_home,
-)
-from txforge.operators.joins import match
-from txforge.operators.rows import spread
+from txforge.domain import Kind
+from txforge.functions.geometry import Box, grid_cell, grid_cells, has_position
 
 CELL = ("cell_x", "cell_y")
 
@@ -40,41 +32,3 @@ def in_cells_around(
     columns = grid_cells(box.x_min - margin, box.x_max + margin, side)
     lines = grid_cells(box.y_min - margin, box.y_max + margin, side)
     return rows.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(lines))
-
-
-def pairs_in_reach(
-    customers: DataFrame, terminals: DataFrame, radius: float = REACH_RADIUS
-) -> DataFrame:
-    """Every (customer_id, terminal_id, distance) with a distance strictly below `radius`.
-
-    The plane is cut into cells as wide as the radius, so a customer is compared with the
-    terminals of nine cells only.
-    """
-    if not radius > 0:
-        raise ValueError(f"the radius must be positive, not {radius}")
-    homes = positions(customers, CUSTOMER).toDF(CUSTOMER.id, CUSTOMER.x, CUSTOMER.y)
-    sites = positions(terminals, TERMINAL).toDF(TERMINAL.id, TERMINAL.x, TERMINAL.y)
-    home = Box.at(CUSTOMER.x, CUSTOMER.y)
-    candidates = match(
-        in_cells_around(spread(homes, CUSTOMER.id), home, radius, radius),
-        in_cell(sites, TERMINAL.x, TERMINAL.y, radius),
-        CELL,
-    )
-    squared = squared_distance_from_home()
-    return candidates.where(squared < radius * radius).select(
-        CUSTOMER.id, TERMINAL.id, F.sqrt(squared).alias("distance")
-    )
-
-
-def with_available_terminals(
-    customers: DataFrame, terminals: DataFrame, radius: float = REACH_RADIUS
-) -> DataFrame:
-    """Add `available_terminals`: the ascending ids in each customer's reach, empty if none."""
-    lists = (
-        pairs_in_reach(customers, terminals, radius)
-        .groupBy(CUSTOMER.id)
-        .agg(F.sort_array(F.collect_list(TERMINAL.id)).alias("available_terminals"))
-    )
-    return customers.join(lists.hint("merge"), CUSTOMER.id, "left").withColumn(
-        "available_terminals", F.coalesce("available_terminals", F.array())
-    )

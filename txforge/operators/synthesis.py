@@ -22,14 +22,16 @@ from txforge.domain import (
     Kind,
 )
 from txforge.functions.calendar import event_time, is_within_day
-from txforge.functions.draws import EXACT_POISSON_MEAN, Draws
+from txforge.functions.draws import Draws
 from txforge.operators.joins import lookup
 from txforge.operators.ordering import number_rows
+from txforge.operators.reach import in_pages
 from txforge.operators.rows import repeat_in_place, replicate_rows
 from txforge.sources import schemas
 
 # Payments are drawn in lots: one customer, one block of days, at most a few hundred payments.
 _DAYS_PER_LOT = 32
+_PAYMENTS_PER_LOT = 500
 _LOTS_PER_CHUNK = 256
 
 
@@ -58,7 +60,19 @@ def draw_customer_profiles(
 def draw_payments(
     customer_list: DataFrame, n_days: int, origin: date = ORIGIN, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw the payments of days 1 to `n_days` from profiles with `available_terminals`.
+    """Draw the payments of days 1 to `n_days` from profiles with `available_terminals`."""
+    return draw_from_pages(in_pages(customer_list.where(is_usable())), n_days, origin, seed)
+
+
+def is_usable() -> Column:
+    """Whether a customer's profile allows any payment."""
+    return F.expr("mean_nb_tx_per_day > 0 AND mean_amount > 0 AND std_amount >= 0")
+
+
+def draw_from_pages(
+    pages: DataFrame, n_days: int, origin: date = ORIGIN, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw payments from usable profiles with pages of terminals, which share the daily rate.
 
     A customer makes a Poisson number of payments each day. They are drawn as one count per lot
     and then scattered evenly over the lot's days, which gives the same law (Poisson counts split
@@ -66,21 +80,21 @@ def draw_payments(
     card gets many lots side by side, which go to different tasks. Raising `n_days` leaves the
     earlier days as they were.
 
-    Customers without a terminal in reach, or with an unusable profile, make no payments.
     Payments whose time falls outside the day are dropped, not drawn again.
     """
-    rate, terminals = F.col("mean_nb_tx_per_day"), F.col("available_terminals")
-    mean, std = F.col("mean_amount"), F.col("std_amount")
-    usable = customer_list.where((F.size(terminals) > 0) & (rate > 0) & (mean > 0) & (std >= 0))
+    terminals, mean, std = F.col("terminals"), F.col("mean_amount"), F.col("std_amount")
+    rate = F.col("mean_nb_tx_per_day") * (F.size(terminals) / F.col("n_available"))
 
-    per_block = F.ceil(rate * _DAYS_PER_LOT / EXACT_POISSON_MEAN)
+    lot = (CUSTOMER.id, "page", "lot")
+    per_block = F.ceil(rate * _DAYS_PER_LOT / _PAYMENTS_PER_LOT)
     n_lots = per_block * math.ceil(n_days / _DAYS_PER_LOT)
-    lots = replicate_rows(usable, n_lots, "lot", _LOTS_PER_CHUNK)
-    lot_size = Draws(seed, CUSTOMER.id, "lot").poisson("lot size", rate * _DAYS_PER_LOT / per_block)
+    lots = replicate_rows(pages, n_lots, "lot", _LOTS_PER_CHUNK)
+    lots = lots.withColumn("lot_mean", rate * _DAYS_PER_LOT / per_block)
+    lot_size = Draws(seed, *lot).poisson("lot size", F.col("lot_mean"))
     first_day = F.floor((F.col("lot") - 1) / per_block) * _DAYS_PER_LOT + 1
     lots = lots.withColumns({"lot_size": lot_size, "first_day": first_day})
 
-    draws = Draws(seed, CUSTOMER.id, "lot", "ordinal")
+    draws = Draws(seed, *lot, "ordinal")
     day, second = F.col("tx_time_days"), F.col("tx_time_seconds")
     drawn = F.struct(
         (F.col("first_day") + draws.index("day", _DAYS_PER_LOT)).cast("int").alias("tx_time_days"),

@@ -19,7 +19,7 @@ from txforge.domain import (
     FraudRules,
 )
 from txforge.operators.labelling import label_payments
-from txforge.operators.spatial import with_available_terminals
+from txforge.operators.reach import with_available_terminals
 from txforge.plans.generation.transactions import write_transactions
 from txforge.sources import csv, files, layout
 from txforge.sources.tables import Tables

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.domain import CUSTOMER, DEFAULT_SEED, PLANE_SIDE, REACH_RADIUS, TERMINAL, Kind
-from txforge.operators.spatial import with_available_terminals
+from txforge.operators.reach import with_available_terminals
 from txforge.operators.synthesis import draw_customer_profiles, draw_terminal_profiles
 from txforge.sources import files, layout
 from txforge.sources.tables import Tables

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_DAYS, DEFAULT_SEED, ORIGIN, REACH_RADIUS
 from txforge.functions.draws import Draws
+from txforge.operators.reach import with_terminal_pages
 from txforge.operators.rows import replicate_rows
-from txforge.operators.spatial import with_available_terminals
-from txforge.operators.synthesis import draw_payments
+from txforge.operators.synthesis import draw_from_pages, draw_payments, is_usable
 from txforge.sources import csv, layout, schemas
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import output_folder
@@ -46,9 +46,9 @@ def generate_transactions(
     The folder is replaced in a single write, so a restart leaves no payment twice.
     """
     tables = Tables(spark, data_dir)
-    customer_list = with_available_terminals(tables.customers, tables.terminals, radius)
+    pages = with_terminal_pages(tables.customers.where(is_usable()), tables.terminals, radius)
     path = f"{output_folder(spark, output_dir, 'transactions')}/{layout.TRANSACTIONS}"
-    return csv.write_payments(draw_payments(customer_list, n_days, origin, seed), path)
+    return csv.write_payments(draw_from_pages(pages, n_days, origin, seed), path)
 
 
 def seeded_random_columns(

@@ -11,7 +11,8 @@ from txforge.functions.geometry import squared_distance_from_home
 from txforge.operators.joins import lookup_each
 from txforge.operators.marks import merge_periods
 from txforge.operators.neighbours import nearest_points, sum_in_reach
-from txforge.operators.spatial import pairs_in_reach, positions
+from txforge.operators.reach import pairs_in_reach
+from txforge.operators.spatial import positions
 from txforge.plans.quality.monitoring import count_days
 from txforge.sources.tables import Tables
 

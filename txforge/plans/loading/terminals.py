@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.domain import REACH_RADIUS
-from txforge.operators.joins import lookup
 from txforge.operators.ordering import top_per_group
-from txforge.operators.spatial import pairs_in_reach, with_available_terminals
+from txforge.operators.reach import pairs_in_reach, with_available_terminals
 from txforge.sources import schemas
-from txforge.sources.commits import KeyedTable
+from txforge.sources.commits import AppendTable, KeyedTable
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize, output_folder
 
@@ -56,15 +55,21 @@ class TerminalRegister:
 
 
 class CustomerList:
-    """The stored customer profiles with their `available_terminals`."""
+    """The stored customer profiles with their `available_terminals`.
+
+    Every position of a terminal is recorded before any list relies on it. So the customers that a
+    change can concern are found from positions, and the other lists are never opened.
+    """
 
     def __init__(self, spark: SparkSession, path: str, radius: float = REACH_RADIUS) -> None:
         self._table = KeyedTable(spark, path, schemas.CUSTOMER_LIST, ["customer_id"])
+        self._sites = AppendTable(spark, f"{path}/sites", schemas.TERMINAL_PROFILE)
         self._radius = radius
 
     def initialise(self, customers: DataFrame, terminals: DataFrame) -> None:
         """Store the full association, unless the list exists."""
         if self._table.last_commit() is None:
+            self._sites.append(terminals)
             self._table.upsert(with_available_terminals(customers, terminals, self._radius))
 
     def refresh(self, terminals: DataFrame, changed: DataFrame) -> DataFrame:
@@ -75,31 +80,30 @@ class CustomerList:
         """
         customers = self.read()
         changed = materialize(changed.select("terminal_id").distinct())
-        listed = customers.select(
-            "customer_id", F.explode("available_terminals").alias("terminal_id")
+        current = materialize(
+            terminals.join(changed, "terminal_id", "left_semi").select(*self._sites.schema.names)
         )
-        before = lookup(listed, changed, ["terminal_id"], "left_semi")
-        relocated = terminals.join(changed, "terminal_id", "left_semi")
-        after = pairs_in_reach(customers, materialize(relocated), self._radius).drop("distance")
-
-        def ids_with(change: int) -> Column:
-            ids = F.when(F.col("change") == change, F.col("terminal_id"))
-            return F.sort_array(F.collect_list(ids))
-
-        differences = (
-            before.withColumn("change", F.lit(-1))
-            .unionByName(after.withColumn("change", F.lit(1)))
-            .groupBy("customer_id", "terminal_id")
-            .agg(F.sum("change").alias("change"))
-            .where(F.col("change") != 0)
-            .groupBy("customer_id")
-            .agg(ids_with(1).alias("gained"), ids_with(-1).alias("lost"))
-        )
-        current = F.sort_array(F.concat(F.array_except("available_terminals", "lost"), "gained"))
+        recorded = self._sites.read().join(changed, "terminal_id", "left_semi")
+        former = materialize(recorded.distinct())
+        if not (unrecorded := current.subtract(former)).isEmpty():
+            self._sites.append(unrecorded)
+
+        def reached(sites: DataFrame, name: str) -> DataFrame:
+            pairs = pairs_in_reach(customers, sites, self._radius)
+            return pairs.groupBy("customer_id").agg(F.collect_set("terminal_id").alias(name))
+
+        concerned = reached(former, "once").join(reached(current, "now"), "customer_id", "full")
+        once, now = (F.coalesce(name, F.array()) for name in ("once", "now"))
+        differences = {
+            "gained": F.sort_array(F.array_except(now, "available_terminals")),
+            "lost": F.array_intersect("available_terminals", F.array_except(once, now)),
+        }
+        renewed = F.sort_array(F.concat(F.array_except("available_terminals", "lost"), "gained"))
         updated = materialize(
-            customers.join(differences.hint("merge"), "customer_id").withColumn(
-                "available_terminals", current
-            )
+            customers.join(concerned.hint("merge"), "customer_id")
+            .withColumns(differences)
+            .where("size(gained) + size(lost) > 0")
+            .withColumn("available_terminals", renewed)
         )
         if not updated.isEmpty():
             self._table.upsert(updated)
