@@ -5,12 +5,23 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_as_stated, assert_rows, deliver, instant, interrupt, transaction
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    deliver,
+    frame,
+    instant,
+    interrupt,
+    transaction,
+)
 from txforge.session import overriding
+from txforge.sources import files
+from txforge.sources.schemas import PAYMENT
 from txforge.streaming import aggregates, bursts, matches, payments
 from txforge.streaming.sinks import TRIGGER_SETTING
 
@@ -96,6 +107,18 @@ def test_a_late_report_finds_its_payments_despite_a_stop_in_between(spark, tmp_p
     assert_rows(after(compromised_terminals=[(None, 1, 20, 901)]), [(20, 20), (47, 20)])
 
 
+def test_matching_asks_the_file_system_no_more_as_batches_pile_up(spark, tmp_path):
+    matcher, calls = matches.ReportMatcher(spark, str(tmp_path), 28), []
+    for batch_no in range(4):
+        payment, report = transaction(day=10)[:6], (None, None, 1, None, None, None)
+        rows = [(*payment, None), (*report, 2 + batch_no)]
+        with mock.patch.object(files, "_locate", wraps=files._locate) as locate:
+            matcher.add(frame(spark, rows, f"{PAYMENT.toDDL()}, start_day int"), batch_no)
+        calls.append(locate.call_count)
+    assert len(set(calls)) == 1
+    assert matcher.read().count() == 4 * 4
+
+
 def test_alert_windows_need_not_be_a_multiple_of_their_slide(spark, tmp_path):
     data_dir = deliver(tmp_path, card_transactions=[transaction(second=s) for s in (7_200, 7_499)])
     alerts = aggregates.stream_velocity_alerts(

@@ -1,19 +1,24 @@
 """Match a stream of payments with a stream of reports about compromised terminals.
 
 A report may come however late, so every payment has to be remembered. A stream-stream join would
-hold them all row by row on the executors' disks. Here they rest in a Parquet table divided by
-period, of which a new report reopens only the periods that it covers.
+hold them all row by row on the executors' disks. Here payments and reports rest in Parquet tables
+divided by period, and a batch opens only the periods that its own rows fall in, however long the
+stream has been running.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txforge.domain import DEFAULT_RULES, TERMINAL, FraudRules
 from txforge.functions.calendar import period_number
 from txforge.functions.common import all_present
 from txforge.operators.marks import join_periods
+from txforge.sources import files
 from txforge.sources.commits import AppendTable
 from txforge.sources.schemas import BIGINT, INT, PAYMENT, schema_of
 from txforge.sources.tables import ArrivingTables
@@ -21,36 +26,61 @@ from txforge.sources.workspace import output_folder
 from txforge.streaming.sinks import for_each_batch
 
 _PERIOD_DAYS = 28
+_REPORT = schema_of(terminal_id=BIGINT, start_day=INT)
+
+
+class _PeriodArchive:
+    """Rows under `period=<p>/batch=<n>`. A batch that is repeated replaces its own folders."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark, self._path = spark, path
+        self._schema = schema_of(schema, period=INT, batch=BIGINT)
+
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        stamped = rows.withColumn("batch", F.lit(batch_no)).hint("rebalance", "period")
+        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("period", "batch").parquet(self._path)
+
+    def before(self, batch_no: int, periods: Iterable[int]) -> DataFrame:
+        """What earlier batches, which are all complete, added to these periods."""
+        wanted = (f"{self._path}/period={period}" for period in periods)
+        reader = self._spark.read.schema(self._schema)
+        if folders := [folder for folder in wanted if files.exists(self._spark, folder)]:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*folders).where(F.col("batch") < batch_no).drop("batch")
 
 
 class ReportMatcher:
     """The payments and distinct reports that have arrived so far, and the matches between them."""
 
     def __init__(self, spark: SparkSession, path: str, window_days: int) -> None:
-        self._payments = AppendTable(spark, f"{path}/payments", schema_of(PAYMENT, period=INT))
-        report = schema_of(terminal_id=BIGINT, start_day=INT)
-        self._reports = AppendTable(spark, f"{path}/reports", report)
+        self._payments = _PeriodArchive(spark, f"{path}/payments", PAYMENT)
+        self._reports = _PeriodArchive(spark, f"{path}/reports", _REPORT)
         self._matches = AppendTable(spark, f"{path}/matches", schema_of(PAYMENT, start_day=INT))
         self._end_day = F.col("start_day") + (window_days - 1)
 
     def add(self, arrivals: DataFrame, batch_no: int) -> None:
         """Store a batch, whose reports are the rows with a `start_day`, and append its matches.
 
-        Each step is committed under the batch's number, so a repeated batch does only the rest.
+        The matches are committed last, under the batch's number, so a repeated batch counts once.
         """
-        is_report = F.col("start_day").isNotNull()
-        period = period_number(F.col("tx_time_days"), _PERIOD_DAYS)
-        self._payments.append(
-            arrivals.where(~is_report).withColumn("period", period), batch_no, ["period"]
-        )
-        reports = arrivals.where(is_report).select(*self._reports.schema.names)
-        self._reports.append(reports.subtract(self._reports.read()), batch_no)
-
-        matches = self._match(self._payments.read([batch_no]), self._reports.read())
-        new_reports = self._reports.read([batch_no])
-        if batch_no > 0 and (reopened := self._periods_of(new_reports)):
-            earlier = self._payments.read(range(batch_no)).where(F.col("period").isin(reopened))
-            matches = matches.union(self._match(earlier, new_reports))
+        if self._matches.has_commit(batch_no):
+            return
+        is_report, day = F.col("start_day").isNotNull(), F.col("tx_time_days")
+        days = F.coalesce("start_day", day), F.coalesce(self._end_day, day)
+        periods = F.sequence(*(period_number(end, _PERIOD_DAYS) for end in days))
+        arrivals = arrivals.withColumn("period", F.explode(periods))
+        has_reports = dict(arrivals.groupBy("period").agg(F.bool_or(is_report)).collect())
+
+        payments = arrivals.where(~is_report).select(*PAYMENT.names, "period")
+        known = self._reports.before(batch_no, has_reports)
+        self._payments.add(payments, batch_no)
+        matches = self._match(payments, known)
+        if reopened := [period for period in has_reports if has_reports[period]]:
+            news = arrivals.where(is_report).select(*known.columns).subtract(known)
+            self._reports.add(news, batch_no)
+            covered = self._payments.before(batch_no + 1, reopened)
+            matches = matches.unionByName(self._match(covered, news))
         self._matches.append(matches, batch_no)
 
     def read(self) -> DataFrame:
@@ -58,11 +88,9 @@ class ReportMatcher:
         return self._matches.read()
 
     def _match(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
-        return join_periods(payments, reports.withColumn("end_day", self._end_day), TERMINAL.id)
-
-    def _periods_of(self, reports: DataFrame) -> list[int]:
-        ends = (period_number(day, _PERIOD_DAYS) for day in (F.col("start_day"), self._end_day))
-        return [row[0] for row in reports.select(F.explode(F.sequence(*ends))).distinct().collect()]
+        """A report is filed under each period that it covers, but matches only once."""
+        distinct = reports.drop("period").distinct()
+        return join_periods(payments, distinct.withColumn("end_day", self._end_day), TERMINAL.id)
 
 
 def stream_report_matches(

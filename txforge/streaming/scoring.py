@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txforge.domain import DEFAULT_RULES, DEFAULT_SEED, LAST_TRAINING_DAY, FraudRules
 from txforge.functions.calendar import is_delivered
@@ -30,8 +32,9 @@ def stream_score_payments(
 ) -> DataFrame:
     """Score the payments delivered after `last_training_day` by their amount and card profile.
 
-    The stream uses the newest model in `<output_dir>/model`. If there is none, one is first
-    fitted to the deliveries up to that day and saved there, so a restart scores the same way.
+    The stream uses the newest model in `<output_dir>/model`. If there is none when the first
+    payment is due, one is fitted to the deliveries up to that day and saved there, so a restart
+    scores the same way. While there are no such deliveries, nothing is saved and payments score 0.
     """
     tables = Tables(spark, data_dir)
     root = output_folder(spark, output_dir, "scored-stream")
@@ -41,13 +44,19 @@ def stream_score_payments(
         labelled = label_payments(transactions, tables.reports, rules)
         return with_amount_ratio(labelled, tables.customers)
 
-    model = load_model(spark, f"{root}/model")
-    if model is None:
-        earlier = describe(tables.transactions.where(is_earlier))
-        fitted = fit_detector(earlier, payment_features(rules), seed)
-        model = save_model(spark, fitted, f"{root}/model")
+    saved = load_model(spark, f"{root}/model")
+
+    def current_model() -> PipelineModel | None:
+        nonlocal saved
+        if saved is None and not (earlier := tables.transactions.where(is_earlier)).isEmpty():
+            fitted = fit_detector(describe(earlier), payment_features(rules), seed)
+            saved = save_model(spark, fitted, f"{root}/model")
+        return saved
 
     def score(batch: DataFrame) -> DataFrame:
+        model = saved or (None if batch.isEmpty() else current_model())
+        if model is None:
+            return describe(batch).withColumn("score", F.lit(0.0))
         return with_predictions(describe(batch), model)
 
     arriving = ArrivingTables(spark, data_dir).transactions.where(~is_earlier)
