@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     columns_of,
     deliver,
@@ -24,14 +25,16 @@ from txforge.models.anomalies import unsupervised_anomaly_scores
 from txforge.models.backtest import backtest_fraud_detector
 from txforge.models.cards import infer_compromised_cards
 from txforge.models.explanations import with_contributions
-from txforge.models.features import describe_payments, with_amount_ratio
+from txforge.models.features import describe_with_label_delay, with_amount_ratio
+from txforge.models.generated import train_on_generated_data
 from txforge.models.logistic import weighted_logistic_model
+from txforge.models.point_in_time import describe_payments
 from txforge.models.segments import customer_segments, with_segments
 from txforge.plans.detection.baselines import rated_payments
 from txforge.plans.marking.frauds import label_transactions
 from txforge.sources.models import load_model, save_model
 from txforge.sources.tables import Tables
-from txforge.statements import with_shared_views
+from txforge.statements import statement_of, with_shared_views
 from txforge.streaming.scoring import stream_score_payments
 
 TOY_FEATURES = {"a": (0, 1), "b": (0, 1), "c": (0,)}
@@ -106,6 +109,7 @@ def test_anomaly_scores_beat_ranking_by_amount(spark, sample_dir):
     [
         (detector.train_fraud_detector, "tx_time_days > 147"),
         (detector.classify_fraud_scenario, "tx_time_days > 147"),
+        (train_on_generated_data, "tx_time_days > 147"),
         (unsupervised_anomaly_scores, "true"),
         (stream_score_payments, "load_day > 140"),
     ],
@@ -150,6 +154,40 @@ def test_features_see_no_later_payment_and_no_fresh_label(spark, tmp_path):
     assert_rows(describe_payments(spark, data_dir).agg(*first_days), [(17, 20)])
 
 
+def test_later_deliveries_change_no_history_feature(spark, tmp_path):
+    def histories(**tables):
+        described = describe_payments(spark, deliver(tmp_path, **tables))
+        rows = rows_of(described.select("tx_time_days", *described.columns[-6:]))
+        return {day: signs for day, *signs in rows}
+
+    before = histories(
+        card_transactions=[transaction(day=day) for day in range(1, 45)],
+        customer_profiles=[(1, 0.0, 0.0, 10.0, 5.0, 1.0)],
+        compromised_terminals=[(1, None, 15, 15)],
+    )
+    after = histories(
+        card_transactions=[transaction(amount=90.0, day=20, load_day=31)],
+        compromised_terminals=[(1, None, 10, 31)],
+        compromised_customers=[(1, None, 28, 31)],
+    )
+    assert min(day for day in before if before[day] != after[day]) == 31
+    assert before[31] == [None, None, None, 10, 16, 17]
+    assert after[31] == [1.0, 0.6, 11, 15, 21, 22]
+
+
+def test_features_with_a_label_delay_are_as_stated(spark, any_dir):
+    described = describe_with_label_delay(Tables(spark, any_dir))
+    assert_matches_sql(described, any_dir, statement_of(describe_with_label_delay))
+
+
+def test_a_detector_trained_on_generated_folders_judges_observed_payments(spark, sample_dir):
+    scored = train_on_generated_data(spark, sample_dir)
+    assert_judges_every_row(scored, sample_dir, "tx_time_days > 147")
+    found = columns_of(scored)
+    by_amount = average_precision(found["tx_amount"], found["tx_fraud"] == 1)
+    assert average_precision(found["score"], found["tx_fraud"] == 1) > 0.3 + 0.7 * by_amount
+
+
 def test_patterns_count_every_row(toy_rows):
     patterns = classifiers.condense(toy_rows, {"a": (0, 1)}, [], F.count("*").alias("n_rows"))
     assert_rows(patterns, [(None, 24), (0.5, 48), (2.0, 24)])
@@ -221,6 +259,15 @@ def test_the_backtest_covers_each_period_and_selects_the_cheapest(spark, sample_
     assert selected == [min(costs, key=costs.get)] * 2
 
 
+def test_dearer_false_alerts_make_every_candidate_alert_less(spark, sample_dir):
+    def alerts(cost):
+        options = {"training_days": [140], "false_alert_cost": cost}
+        trials = backtest_fraud_detector(spark, sample_dir, **options).sort("model", "treatment")
+        return np.array([trial.n_caught + trial.n_false for trial in trials.collect()])
+
+    assert (alerts(1_000.0) < alerts(2.0)).all()
+
+
 @pytest.mark.parametrize(("dataset", "n_trials"), [("awkward_dir", 6), ("empty_dir", 0)])
 def test_the_backtest_copes_with_odd_data(spark, request, dataset, n_trials):
     trials = backtest_fraud_detector(spark, request.getfixturevalue(dataset), training_days=[140])
@@ -294,7 +341,7 @@ def test_few_distinct_points_each_get_a_segment(spark):
     assert_rows(segments.distinct().select("segment_no"), zip(range(5)))
 
 
-def test_a_resumed_stream_scores_like_its_saved_model(spark, sample_dir, tmp_path):
+def test_a_stream_that_started_empty_scores_like_its_saved_model(spark, sample_dir, tmp_path):
     tables, data = Tables(spark, sample_dir), tmp_path / "data"
     deliver(
         data,
@@ -303,7 +350,7 @@ def test_a_resumed_stream_scores_like_its_saved_model(spark, sample_dir, tmp_pat
         compromised_customers=rows_of(tables.reports.customers),
     )
     arriving = rows_of(tables.transactions)
-    for part in (arriving[::2], arriving[1::2]):
+    for part in ([], arriving[::2], arriving[1::2]):
         data_dir = deliver(data, card_transactions=part)
         scored = stream_score_payments(spark, data_dir, output_dir=str(tmp_path))
     assert_judges_every_row(scored, sample_dir, "load_day > 140")

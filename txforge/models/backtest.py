@@ -13,10 +13,11 @@ from txforge.functions.common import total
 from txforge.functions.draws import Draws
 from txforge.models.classifiers import condense, fit_patterns, forest, scorecard, with_predictions
 from txforge.models.detector import ALERT_SCORE, DETECTOR_BALANCE, JUDGED_COLUMNS
-from txforge.models.features import count_card_days, describe_payments, detector_features
+from txforge.models.features import count_card_days, describe_with_label_delay, detector_features
 from txforge.operators.rows import stack
 from txforge.operators.scoring import FALSE_ALERT_COST, ranking_quality
 from txforge.session import in_parallel
+from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize
 
 # Each treatment of the class imbalance: the column that weighs a pattern, and the class balance.
@@ -25,7 +26,6 @@ _TREATMENTS = {
     "class_weights": ("evidence", DETECTOR_BALANCE),
     "undersampling": ("sampled_evidence", 0.0),
 }
-_SAMPLED_GENUINE_SHARE = 0.05
 
 _CANDIDATE = ("model", "treatment")
 _TRIAL = (*_CANDIDATE, "last_training_day")
@@ -37,6 +37,7 @@ def backtest_fraud_detector(
     *,
     training_days: Sequence[int] = (84, 112, 140),
     false_alert_cost: float = FALSE_ALERT_COST,
+    genuine_share: float = 0.05,
     seed: int = DEFAULT_SEED,
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -44,7 +45,12 @@ def backtest_fraud_detector(
 
     Each is trained on the days up to each of `training_days`, goes into service after the label
     delay and stays until the next one does. There is a row per model, treatment and period. A
-    missed fraud costs its amount, and `is_selected` marks the lowest cost over all periods.
+    missed fraud costs its amount, and `is_selected` marks the lowest cost over all periods. Each
+    trial alerts above the `alert_score` that would have been cheapest on its own training days.
+
+    Args:
+        genuine_share: The share of the genuine payments that the undersampling treatment learns
+            from. The other treatments, and all thresholds and costs, use every payment.
     """
     features, cutoffs = detector_features(rules), sorted(set(training_days))
     learners = {"logistic": scorecard, "forest": lambda: forest(seed)}
@@ -57,9 +63,9 @@ def backtest_fraud_detector(
             *(F.when(day > cutoff + LABEL_DELAY_DAYS, cutoff) for cutoff in reversed(cutoffs))
         ),
     }
-    is_sampled = Draws(seed, *JUDGED_COLUMNS).uniform("undersampling") < _SAMPLED_GENUINE_SHARE
+    is_sampled = Draws(seed, *JUDGED_COLUMNS).uniform("undersampling") < genuine_share
     patterns = condense(
-        describe_payments(spark, data_dir, rules=rules).withColumns(phases),
+        describe_with_label_delay(Tables(spark, data_dir), rules).withColumns(phases),
         features,
         ["tx_fraud", *phases],
         F.count("*").alias("n_rows"),
@@ -74,19 +80,38 @@ def backtest_fraud_detector(
         known = patterns.where((F.col("first_trained") <= cutoff) & (F.col(weight) > 0))
         known = known.withColumnRenamed(weight, "weight")
         model = fit_patterns(known, features, "tx_fraud", learners[learner](), balance)
-        scored = with_predictions(patterns.where(F.col("judged_by") == cutoff), model)
+        is_training = (F.col("first_trained") <= cutoff).eqNullSafe(True).alias("is_training")
+        seen = patterns.select("*", is_training).where(f"is_training OR judged_by = {cutoff}")
         names = (F.lit(value).alias(name) for name, value in zip(_TRIAL, trial))
-        return scored.select(*names, "score", "tx_fraud", "n_rows", "loss")
+        scored = with_predictions(seen, model)
+        return scored.select(*names, "is_training", "score", "tx_fraud", "n_rows", "loss")
 
     trials = in_parallel(spark, run, itertools.product(learners, _TREATMENTS, cutoffs))
-    return _select_cheapest(_rate_trials(materialize(stack(trials)), false_alert_cost))
+    scored = materialize(stack(trials))
+    thresholds = _cheapest_thresholds(scored.where("is_training"), false_alert_cost)
+    judged = scored.where("NOT is_training").join(thresholds, list(_TRIAL), "left")
+    judged = materialize(judged.fillna({"alert_score": ALERT_SCORE}))
+    return _select_cheapest(_rate_trials(judged, false_alert_cost))
+
+
+def _cheapest_thresholds(scored: DataFrame, false_alert_cost: float) -> DataFrame:
+    """For each trial, the `alert_score` above which alerting costs least on these patterns."""
+    levels = scored.groupBy(*_TRIAL, "score").agg(
+        total(F.when(F.col("tx_fraud") == 0, F.col("n_rows"))).alias("n_genuine"),
+        F.sum("loss").alias("loss"),
+    )
+    # Compared with alerting on everything, each level let through adds its loss and saves alerts.
+    change = F.col("loss") - F.col("n_genuine") * false_alert_cost
+    cost = F.sum(change).over(Window.partitionBy(*_TRIAL).orderBy("score"))
+    cheapest = F.min(F.struct("cost", "score"))["score"].alias("alert_score")
+    return levels.withColumn("cost", cost).groupBy(*_TRIAL).agg(cheapest)
 
 
 def _rate_trials(scored: DataFrame, false_alert_cost: float) -> DataFrame:
-    is_fraud, is_alerted = F.col("tx_fraud") == 1, F.col("score") > ALERT_SCORE
+    is_fraud, is_alerted = F.col("tx_fraud") == 1, F.col("score") > F.col("alert_score")
     n_false = total(F.when(is_alerted & ~is_fraud, F.col("n_rows")))
     missed_loss = total(F.when(~is_alerted, F.col("loss")))
-    costs = scored.groupBy(*_TRIAL).agg(
+    costs = scored.groupBy(*_TRIAL, "alert_score").agg(
         total(F.when(is_alerted & is_fraud, F.col("n_rows"))).alias("n_caught"),
         n_false.alias("n_false"),
         total(F.when(~is_alerted & is_fraud, F.col("n_rows"))).alias("n_missed"),

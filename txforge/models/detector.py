@@ -19,8 +19,9 @@ from txforge.domain import (
 )
 from txforge.models.classifiers import Features, fit_forest, with_predictions
 from txforge.models.explanations import with_contributions
-from txforge.models.features import count_card_days, describe_payments, detector_features
+from txforge.models.features import count_card_days, describe_with_label_delay, detector_features
 from txforge.sources.models import load_model, save_model
+from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize, output_folder
 
 JUDGED_COLUMNS = ("tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_time_days")
@@ -51,7 +52,7 @@ def train_fraud_detector(
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Train and save a fraud detector, then score the later days with it as loaded back."""
-    earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
+    earlier, later = _described(spark, data_dir, last_training_day, rules)
     folder = f"{output_folder(spark, output_dir, 'detector')}/model"
     model = save_model(spark, fit_detector(earlier, detector_features(rules), seed), folder)
     return with_predictions(later, model).select(*JUDGED_COLUMNS, "tx_fraud", "score")
@@ -66,7 +67,7 @@ def classify_fraud_scenario(
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict the scenario of later payments, so that an alert points to the card or terminal."""
-    earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
+    earlier, later = _described(spark, data_dir, last_training_day, rules)
     features, evidence = detector_features(rules), count_card_days()
     model = fit_forest(earlier, features, "tx_fraud_scenario", evidence=evidence, seed=seed)
     predicted = F.col("predicted").alias("predicted_scenario")
@@ -87,7 +88,8 @@ def explain_fraud_alerts(
     """Name for every alert of the detector the features that raised its score the most.
 
     There is a row per alert and reason, ranked by `contribution`: the feature's share in lifting
-    the score above that of an average genuine payment without warning signs.
+    the score above that of an average genuine payment without warning signs. An alert that no
+    feature raised still gets its first reason.
 
     Args:
         detector_dir: The `output_dir` of `train_fraud_detector`. Without it, the same detector
@@ -96,7 +98,7 @@ def explain_fraud_alerts(
     model = load_model(spark, f"{detector_dir}/model") if detector_dir else None
     if detector_dir and model is None:
         raise FileNotFoundError(f"{detector_dir} holds no trained detector")
-    earlier, later = _split(describe_payments(spark, data_dir, rules=rules), last_training_day)
+    earlier, later = _described(spark, data_dir, last_training_day, rules)
     features = detector_features(rules)
     model = model or fit_detector(earlier, features, seed)
     alerts = materialize(with_predictions(later, model).where(F.col("score") > alert_score))
@@ -115,7 +117,7 @@ def explain_fraud_alerts(
     strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, n_reasons)
     return (
         explained.select("*", F.posexplode(strongest).alias("place", "reason"))
-        .where(F.col("reason.contribution") > _NEGLIGIBLE_CONTRIBUTION)
+        .where((F.col("place") == 0) | (F.col("reason.contribution") > _NEGLIGIBLE_CONTRIBUTION))
         .select(
             *JUDGED_COLUMNS,
             "tx_fraud",
@@ -128,7 +130,13 @@ def explain_fraud_alerts(
     )
 
 
-def _split(payments: DataFrame, last_day: int) -> tuple[DataFrame, DataFrame]:
+def split_by_day(payments: DataFrame, last_day: int) -> tuple[DataFrame, DataFrame]:
     """The payments to learn from, and those to judge."""
     day = F.col("tx_time_days")
     return payments.where(day <= last_day), payments.where(day > last_day + LABEL_DELAY_DAYS)
+
+
+def _described(
+    spark: SparkSession, data_dir: str, last_day: int, rules: FraudRules
+) -> tuple[DataFrame, DataFrame]:
+    return split_by_day(describe_with_label_delay(Tables(spark, data_dir), rules), last_day)

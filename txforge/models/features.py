@@ -9,7 +9,7 @@ per calendar day. Only the few days with a warning sign are joined back to the p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txforge.domain import CUSTOMER, DEFAULT_RULES, LABEL_DELAY_DAYS, TERMINAL, FraudRules
@@ -19,14 +19,14 @@ from txforge.operators.bloom import lookup_rare
 from txforge.operators.joins import lookup
 from txforge.operators.labelling import label_payments
 from txforge.sources.tables import Tables
-from txforge.sources.workspace import materialize
+from txforge.sources.workspace import materialize, materialize_as_table
 
 # A payment is high above this multiple of the card's mean, three standard deviations out.
 HIGH_RATIO = 2.5
 RATIO_EDGES = (0, 1, 1.5, 2, 2.25, HIGH_RATIO, 3, 4)
+RECENT_DAYS = 5
 
 _DAY = "tx_time_days"
-_RECENT_DAYS = 5
 
 
 def payment_features(rules: FraudRules = DEFAULT_RULES) -> Features:
@@ -38,7 +38,7 @@ def payment_features(rules: FraudRules = DEFAULT_RULES) -> Features:
 
 
 def detector_features(rules: FraudRules = DEFAULT_RULES) -> Features:
-    """All features of `describe_payments`. Edges in days follow the length of a compromise."""
+    """All features, those of `with_history` included. Edges in days follow the rules."""
     return {
         **payment_features(rules),
         "card_high_share_today": (0, 0.34, 0.67),
@@ -58,11 +58,11 @@ def count_card_days(where: Column | bool = True) -> Column:
     return F.approx_count_distinct(F.when(F.lit(where), F.xxhash64(CUSTOMER.id, _DAY)), 0.1)
 
 
-def describe_payments(
-    spark: SparkSession, data_dir: str, *, rules: FraudRules = DEFAULT_RULES
-) -> DataFrame:
-    """Give every labelled payment the features that were known on its day, to train models on."""
-    tables = Tables(spark, data_dir)
+def describe_with_label_delay(tables: Tables, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Label the payments and add their features, taking every label as known after the delay.
+
+    This ignores when payments and reports were delivered; `point_in_time` does not.
+    """
     labelled = label_payments(tables.payments, tables.reports, rules).drop("tx_time_seconds")
     return with_history(with_amount_ratio(labelled, tables.customers), rules)
 
@@ -84,7 +84,7 @@ def with_history(
 
     They are null where the card, or the terminal, shows no warning sign.
     """
-    payments = materialize(payments)
+    payments = materialize_as_table(payments)
     histories = [
         (_card_history(payments, rules), [CUSTOMER.id, _DAY]),
         (_terminal_history(payments, rules, delay_days), [TERMINAL.id, _DAY]),
@@ -100,7 +100,7 @@ def _card_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
         .agg(F.count("amount_ratio").alias("n_rated"), F.count_if(_is_high()).alias("n_high"))
     )
     by_day = Window.partitionBy(CUSTOMER.id).orderBy(_DAY)
-    recent = by_day.rangeBetween(-_RECENT_DAYS, -1)
+    recent = by_day.rangeBetween(-RECENT_DAYS, -1)
     remembered = by_day.rangeBetween(-2 * rules.customer_days, 0)
     high_day = F.when(F.col("n_high") > 0, F.col(_DAY))
     recent_share = F.try_divide(F.sum("n_high").over(recent), F.sum("n_rated").over(recent))
