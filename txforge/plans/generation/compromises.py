@@ -14,7 +14,7 @@ from txforge.sources import csv, layout, schemas
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import output_folder
 
-_LIST_FOLDERS = {CUSTOMER: layout.COMPROMISED_CUSTOMERS, TERMINAL: layout.COMPROMISED_TERMINALS}
+LIST_FOLDERS = {CUSTOMER: layout.COMPROMISED_CUSTOMERS, TERMINAL: layout.COMPROMISED_TERMINALS}
 
 
 def write_compromise_lists(
@@ -28,7 +28,7 @@ def write_compromise_lists(
 
     def write(kind: Kind) -> DataFrame:
         drawn = draw_compromises(profiles[kind], kind, last_day, seed)
-        stored = csv.write_report_list(drawn, f"{root}/{_LIST_FOLDERS[kind]}", kind)
+        stored = csv.write_report_list(drawn, f"{root}/{LIST_FOLDERS[kind]}", kind)
         return stored.select("start_day", *kind.report_ids).toDF("start_day", "id_1", "id_2")
 
     return stack_kinds(write)
