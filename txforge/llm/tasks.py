@@ -19,6 +19,7 @@ from txforge.llm.arrays import bounds_of, starts_run, tally
 # Working arrays are many times larger than their text, so tasks take a slice of it at a time.
 SLICE_BYTES = 1 << 19
 _CELLS_PER_STRIP = 1 << 13
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
@@ -26,6 +27,15 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python 8 MB at a time, unless the session has a limit of its own.
+
+    Spark and Python each hold several copies of a batch, which by default is 10,000 documents.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
