@@ -17,6 +17,7 @@ from txforge.llm.mixing import Recipe, mix_to_weights
 from txforge.llm.near_dedup import drop_near_duplicates
 from txforge.llm.quality import keep_quality
 from txforge.llm.queries import DOCUMENT_COLUMNS, read_table
+from txforge.llm.tasks import prefer_small_batches
 from txforge.sources.files import write_parquet
 from txforge.sources.workspace import output_folder
 
@@ -26,7 +27,7 @@ MIXED_SHARE = 0.8
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short or repetitive, or outside their perplexity band."""
-    return keep_quality(docs.select(*DOCUMENT_COLUMNS))
+    return keep_quality(_documents(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     `n_chars` is brought up to date where lines were removed. Null and empty texts pass unchanged.
     """
-    cut = remove_similar_lines(docs.select(*DOCUMENT_COLUMNS), SIMILARITY)
+    cut = remove_similar_lines(_documents(docs), SIMILARITY)
     is_unchanged = F.size("removed_lines") == 0
     n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
     kept = cut.where(is_unchanged | F.col("text").rlike(r"\S"))
@@ -43,7 +44,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), TensoredBanding(SIMILARITY))
+    return drop_near_duplicates(_documents(docs), TensoredBanding(SIMILARITY))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +53,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null language or source is a branch of the tree like any other.
     """
     recipe = Recipe(recipes.standard_levels(), corpus_share=MIXED_SHARE, max_epochs=1)
-    mixed = mix_to_weights(docs.select(*DOCUMENT_COLUMNS), recipe, recipes.word_tokens())
+    mixed = mix_to_weights(_documents(docs), recipe, recipes.word_tokens())
     return mixed.select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2048; the result has a row for each piece."""
-    return recipes.plan_sequences(docs)
+    return recipes.plan_sequences(_documents(docs))
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    """A stage's input. Executors serve all stages in turn, so each keeps its buffers small."""
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(*DOCUMENT_COLUMNS)
 
 
 STAGES = [
