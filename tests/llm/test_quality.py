@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of
 from txforge.llm.arrays import Ragged
+from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import END, START, fit_kneser_ney
 from txforge.llm.quality import assess_quality, keep_quality
 from txforge.llm.queries import judge_quality, read_table
@@ -130,6 +131,32 @@ def test_counts_are_exact_and_both_bands_reject(spark):
     assert_rows(kept.select("doc_id"), report.where("kept").select("doc_id"))
 
 
+def test_copies_share_their_weight_and_other_texts_keep_theirs(spark):
+    rng = random.Random(8)
+    copied, *single = (" ".join(prose(rng, 100, 10**6)) for _ in range(21))
+    signed = [f"letter {number}\nAll rights reserved." for number in range(32)]
+    texts = [*[copied] * 64, *single, *signed, *ODD_TEXTS]
+    words = Words(pa.array(texts))
+    weights = Crowding.of(documents(spark, enumerate(texts))).weights(words, words.hashes())
+    assert weights.sizes.tolist() == [len(words_of(text)) + 1 for text in texts]
+    assert set(weights.take(np.arange(64)).values) == {1 / 64}
+    assert set(weights.take(np.arange(64, 84)).values) == {1}
+    assert weights[84].tolist() == [1, 1, 1 / 32, 1 / 32, 1 / 32, 1]
+    assert 0 < weights.values.min() and weights.values.max() == 1
+
+
+def test_prose_is_kept_although_a_third_of_the_corpus_copies_it(spark):
+    rng = random.Random(9)
+    article, passage = prose(rng, 300), prose(rng, 150)
+    texts = [prose(rng, 200) for _ in range(1400)]
+    texts += [edited(rng, article, rng.randrange(4)) for _ in range(400)]
+    texts += [prose(rng, 30) + passage + prose(rng, 20) for _ in range(300)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    by_full_counts = assess_quality(docs, model=fit_kneser_ney(docs))
+    assert by_full_counts.where("NOT kept").count() >= 400
+    assert assess_quality(docs).where("NOT kept").count() == 0
+
+
 def test_an_empty_table_gives_an_empty_report(spark):
     assert assess_quality(documents(spark, [])).count() == 0
 

@@ -59,13 +59,20 @@ def tally(
     chunks: Iterable[np.ndarray], limit: float = _KEYS_PER_TALLY
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Count a stream of keys as (distinct keys, counts), starting afresh near `limit` keys."""
+    return merge_tallies((np.unique(keys, return_counts=True) for keys in chunks), limit)
+
+
+def merge_tallies(
+    tallies: Iterable[tuple[np.ndarray, np.ndarray]], limit: float = _KEYS_PER_TALLY
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up a stream of (distinct keys, amounts), starting afresh near `limit` keys."""
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         return held[0] if len(held) == 1 else sum_by_key(*map(np.concatenate, zip(*held)))
 
     held = []
-    for keys in chunks:
-        held.append(np.unique(keys, return_counts=True))
+    for part in tallies:
+        held.append(part)
         if sum(len(counts) for _, counts in held) > limit:
             held = [merged()]
             if len(held[0][0]) > limit * 0.75:

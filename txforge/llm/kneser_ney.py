@@ -18,12 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txforge.llm.arrays import Ragged, SortedHashes, mix, sum_by_key
+from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
-from txforge.llm.tasks import count_keys, share, unsigned
+from txforge.llm.tasks import count_weighted_keys, share, unsigned
 from txforge.llm.words import Words
 from txforge.operators.ordering import top_per_group
 from txforge.operators.rows import stack
@@ -107,6 +109,7 @@ def fit_kneser_ney(
     n_words: int = 400,
     min_count: int = 2,
     max_ngrams: int = 1_000_000,
+    crowding: Crowding | None = None,
 ) -> KneserNey:
     """Count a model for each `lang`, and one for null, from all whole texts.
 
@@ -114,13 +117,15 @@ def fit_kneser_ney(
         n_words: How many words of each language are tokens of their own.
         min_count, max_ngrams: N-grams of two or more tokens are pruned below this count, which is
             raised as far as it takes to leave at most so many.
+        crowding: Lets the copies of a passage share their weight. Without it each counts in full.
     """
     if order * (_FIRST_WORD + n_words).bit_length() > _LANGUAGE_SHIFT:
         raise ValueError(f"{order} tokens out of {n_words} words do not fit a 64-bit key")
     languages = languages_of(docs)
     texts = docs.select("text", language_number(languages).alias("language"))
-    vocabulary = _choose_vocabulary(texts, languages, n_words)
-    counts = _count_grams(texts, vocabulary, order)
+    shared_crowding = share(docs.sparkSession, crowding)
+    vocabulary = _choose_vocabulary(texts, languages, n_words, shared_crowding)
+    counts = _count_grams(texts, vocabulary, order, shared_crowding)
 
     spectrum = _count_counts(counts)
     is_kept = (F.col("order") == 1) | (F.col("count") >= _cutoff(spectrum, min_count, max_ngrams))
@@ -141,11 +146,17 @@ def fit_kneser_ney(
     )
 
 
-def _choose_vocabulary(texts: DataFrame, languages: list[str], n_words: int) -> Vocabulary:
-    def word_keys(batch: pa.RecordBatch) -> np.ndarray:
-        return _word_keys(Words(batch["text"]).hashes(), batch["language"].to_numpy())
+def _choose_vocabulary(
+    texts: DataFrame, languages: list[str], n_words: int, crowding: Broadcast
+) -> Vocabulary:
+    def word_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(batch["text"])
+        hashes = words.hashes()
+        weights = _weights(words, hashes, crowding.value)
+        of_words = np.delete(weights.values, weights.bounds[1:] - 1)
+        return _word_keys(hashes, batch["language"].to_numpy()), of_words
 
-    counts = count_keys(texts, word_keys)
+    counts = count_weighted_keys(texts, word_keys)
     counts = counts.withColumn("language", F.col("key").bitwiseAND(MAX_LANGUAGES))
     top = top_per_group(counts, ["language"], [F.desc("count"), "key"], n_words).toArrow()
     tokens = top["rank_no"].to_numpy().astype(np.uint64) + (_FIRST_WORD - 1)
@@ -153,16 +164,19 @@ def _choose_vocabulary(texts: DataFrame, languages: list[str], n_words: int) ->
     return Vocabulary(languages, _FIRST_WORD + n_words - 1, frequent)
 
 
-def _count_grams(texts: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+def _count_grams(
+    texts: DataFrame, vocabulary: Vocabulary, order: int, crowding: Broadcast
+) -> DataFrame:
     """(key, count, order): occurrences of the longest n-grams, distinct predecessors of others."""
     shared = share(texts.sparkSession, vocabulary)
 
-    def longest(batch: pa.RecordBatch) -> np.ndarray:
+    def longest(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words, languages = Words(batch["text"]), batch["language"].to_numpy()
-        tokens = shared.value.tokens(words, words.hashes(), languages)
-        return shared.value.grams(tokens, languages, order)[-1]
+        hashes = words.hashes()
+        keys = shared.value.grams(shared.value.tokens(words, hashes, languages), languages, order)
+        return keys[-1], _weights(words, hashes, crowding.value).values
 
-    counts = {order: materialize_as_table(count_keys(texts, longest))}
+    counts = {order: materialize_as_table(count_weighted_keys(texts, longest))}
     for length in range(order - 1, 0, -1):
         oldest = (1 << vocabulary.bits) - 1 << length * vocabulary.bits
         ending = F.col("key").bitwiseAND(~oldest).alias("key")
@@ -206,6 +220,13 @@ def _discounts(
     return discounts
 
 
+def _weights(words: Words, hashes: Ragged, crowding: Crowding | None) -> Ragged:
+    """What each word, and then the end of its text, adds to a count."""
+    if crowding is None:
+        return hashes.holding(np.ones(len(hashes.values), np.float32)).appended(1)
+    return crowding.weights(words, hashes)
+
+
 def _word_keys(hashes: Ragged, languages: np.ndarray) -> np.ndarray:
     language = np.repeat(languages.astype(np.uint64), hashes.sizes)
     return hashes.values << LANGUAGE_BITS | language

@@ -3,8 +3,8 @@
 Text that a model of its language finds far more predictable than usual is templates, menus, lists
 or one pattern over and over. Text that it finds far less predictable is garbled. The bands come
 from the corpus itself, as the median and the median deviation of the documents' log perplexities,
-which junk cannot shift much as long as it is a minority. A text with a crowd of exact copies counts
-once, so that it is judged on its merits and its copies are left to deduplication.
+which junk cannot shift much as long as it is a minority. The copies of a text or a passage share
+their weight in the model, so that it is judged on its merits and they are left to deduplication.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txforge.llm.arrays import Ragged, SortedHashes, mix
+from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import KneserNey, fit_kneser_ney
 from txforge.llm.languages import language_number
 from txforge.llm.tasks import share, text_function
@@ -29,8 +30,6 @@ SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{name} bigint" for name in _COUNTS) + ", language bigint, perplexity double"
 _BINS_PER_UNIT = 100
-# Copies are a crowd if they are more than one in so many documents; there are fewer such crowds.
-_MAX_CROWDS = 50_000
 # The standard deviation of a normal distribution in median absolute deviations.
 _DEVIATIONS_PER_SIGMA = 1.4826
 
@@ -156,7 +155,7 @@ def _median(values: np.ndarray, counts: np.ndarray) -> float:
 
 def _measures(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> Column:
     """A struct of the counts, the language number and the perplexity of a row."""
-    model = model or fit_kneser_ney(_without_crowds(docs))
+    model = model or fit_kneser_ney(docs, crowding=Crowding.of(docs))
     shared = share(docs.sparkSession, model)
 
     def measure(texts: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -179,15 +178,6 @@ def _measures(docs: DataFrame, rules: QualityRules, model: KneserNey | None) ->
     return text_function(measure, _MEASURES)("text", language_number(model.vocabulary.languages))
 
 
-def _without_crowds(docs: DataFrame) -> DataFrame:
-    """All texts and their languages, each crowd of copies represented by its smallest id."""
-    texts = docs.select("doc_id", "text", "lang", F.xxhash64("text", "lang").alias("content"))
-    copies = texts.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    crowds = materialize_as_table(copies.where(F.col("n") > max(docs.count() / _MAX_CROWDS, 1)))
-    is_counted = F.col("n").isNull() | F.col("doc_id").eqNullSafe(F.col("first"))
-    return texts.join(F.broadcast(crowds), "content", "left").where(is_counted)
-
-
 def _count_repeated_lines(texts: Ragged) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
     for row in range(len(texts)):

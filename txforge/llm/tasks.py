@@ -14,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import bounds_of, starts_run, tally
+from txforge.llm.arrays import bounds_of, merge_tallies, starts_run, sum_by_key, tally
 
 # Working arrays are many times larger than their text, so tasks take a slice of it at a time.
 SLICE_BYTES = 1 << 19
@@ -79,6 +79,27 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def count_weighted_keys(
+    docs: DataFrame, weigh: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """Like `count_keys` for keys with weights. A count is their rounded sum, and at least 1."""
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for keys, weights in map(weigh, slices(batches)):
+            # Most weights are 1, and keys alone sort several times faster than pairs.
+            is_whole = weights == 1
+            yield np.unique(keys[is_whole], return_counts=True)
+            yield sum_by_key(keys[~is_whole], weights[~is_whole].astype(np.float64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in merge_tallies(tallies(batches)):
+            yield pa.record_batch({"key": keys.view(np.int64), "weight": sums.astype(np.float64)})
+
+    partial = docs.mapInArrow(count, "key bigint, weight double")
+    rounded = F.greatest(F.floor(F.sum("weight") + 0.5), F.lit(1))
+    return partial.groupBy("key").agg(rounded.alias("count"))
+
+
 def add_up(
     docs: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], n_cells: int
 ) -> np.ndarray:
