@@ -45,6 +45,8 @@ class QualityRules:
         sigmas: How far the bands reach from the median log perplexity, in robust deviations.
         min_factor: The bands allow at least this factor in perplexity either way, also where a
             language has few documents or mostly copies of one.
+        min_lower_factor: The lower band allows at least this factor, since the model has seen the
+            documents that it judges and finds those with a few copies somewhat easier.
         steady_words: The perplexity of fewer words is noisier, so their bands widen with the
             square root of the shortfall.
     """
@@ -54,6 +56,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     sigmas: float = 4.0
     min_factor: float = 1.5
+    min_lower_factor: float = 2.5
     steady_words: int = 150
 
 
@@ -117,7 +120,8 @@ class _Judge:
         )
         shortfall = self.rules.steady_words / (measures["n_words"] + 1)
         reach *= F.sqrt(F.greatest(shortfall, F.lit(1.0)))
-        return F.exp(centre - reach), F.exp(centre + reach)
+        below = F.greatest(reach, F.lit(math.log(self.rules.min_lower_factor)))
+        return F.exp(centre - below), F.exp(centre + reach)
 
     def keeps(self, measures: Column) -> Column:
         in_band = measures["perplexity"].between(*self.band(measures))
