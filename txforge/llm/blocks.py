@@ -41,6 +41,12 @@ class Records(SimpleNamespace):
     def __getitem__(self, rows: np.ndarray) -> Records:
         return Records(**{name: column[rows] for name, column in vars(self).items()})
 
+    @staticmethod
+    def concatenated(parts: list[Records]) -> Records:
+        """The rows of one or more parts with the same fields, one part after another."""
+        fields = [vars(part) for part in parts]
+        return Records(**{key: np.concatenate([own[key] for own in fields]) for key in fields[0]})
+
 
 class Topic:
     """A kind of record: its name, and the name and NumPy type of each of its fields."""

@@ -12,6 +12,7 @@ once per block, and the postings of a very common word are dealt over several sh
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from txforge.llm.arrays import SortedHashes, bounds_of, mix, ranges, starts_run
 from txforge.llm.blocks import BLOCK_BYTES, Blocks, Records, Topic, gather, gather_both, positions
 from txforge.llm.set_filters import Jaccard, bitmaps, find_candidates, in_search_order
-from txforge.llm.tasks import add_up, share
+from txforge.llm.tasks import add_up, share, stretches
 from txforge.llm.words import Words, bytes_of
 from txforge.operators.rows import spread
 
@@ -50,6 +51,7 @@ _FREQUENCY_BITS = 21
 _LEVELS_PER_DOUBLING = 4
 # A word's postings get one more shard each time it occurs once in so many bytes of a block.
 _BYTES_PER_POSTING = 128
+_CACHED_WORD_SETS = 256
 
 _RESULT = "text string, n_lines bigint, removed_lines array<bigint>"
 
@@ -101,12 +103,15 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 class _Lines:
-    """The lines of a block, numbered from 0 in corpus order."""
+    """The lines of a block, numbered from 0 in corpus order, each with its line feed if any."""
 
     def __init__(self, documents: pa.Table):
-        by_document = pc.split_pattern(documents["text"].combine_chunks().cast(pa.binary()), b"\n")
-        self.texts = by_document.flatten()
-        self.counts = by_document.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        data, has_text = bytes_of(documents["text"]), documents["text"].is_valid().to_numpy()
+        feeds = np.flatnonzero(data.values == ord("\n"))
+        offsets = np.sort(np.append(data.bounds[np.append(has_text, True)], feeds + 1))
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.values)]
+        self.texts = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        self.counts = np.diff(np.searchsorted(feeds, data.bounds)) + has_text
         self.owners = np.repeat(np.arange(len(documents)), self.counts)
 
     def originals(self) -> np.ndarray:
@@ -125,8 +130,9 @@ class _Join:
 
     def post(self, block: int, documents: pa.Table) -> pa.Table:
         lines = _Lines(documents)
-        postings, shards, ways = self._prefixes(documents, lines, lines.originals())
-        return _POSTINGS.pack(block, (shards + block % ways) % self.n_shards, **vars(postings))
+        postings = self._prefixes(documents, lines, lines.originals())
+        shards = (postings.shard + block % postings.ways) % self.n_shards
+        return _POSTINGS.pack(block, shards, **vars(postings))
 
     def propose_one(self, shard: int, parcels: pa.Table) -> pa.Table:
         postings = in_search_order(_POSTINGS.unpack(parcels))
@@ -140,12 +146,13 @@ class _Join:
         lines = _Lines(documents)
         matches = self._verify(lines, parcels)
         tried = np.append(_DOUBTS.unpack(parcels).line, _OFFERS.unpack(parcels).asker)
-        probes, shards, ways = self._prefixes(documents, lines, np.setdiff1d(tried, matches))
-        copies = probes[np.repeat(np.arange(len(ways)), ways)]
+        probes = self._prefixes(documents, lines, np.setdiff1d(tried, matches))
+        copies = probes[np.repeat(np.arange(len(probes.ways)), probes.ways)]
+        shards = ranges(probes.shard, probes.ways) % self.n_shards
         return pa.concat_tables(
             [
                 _MATCHES.pack(block, np.full(len(matches), block), line=matches),
-                _POSTINGS.pack(block, ranges(shards, ways) % self.n_shards, **vars(copies)),
+                _POSTINGS.pack(block, shards, **vars(copies)),
             ]
         )
 
@@ -168,7 +175,7 @@ class _Join:
         removed_before = bounds_of(is_removed)[bounds]
         kept = pa.ListArray.from_arrays(
             bounds - removed_before,
-            lines.texts.filter(~is_removed).view(pa.string()),
+            pc.ascii_rtrim(lines.texts.filter(~is_removed).view(pa.string()), "\n"),
             mask=documents["text"].combine_chunks().is_null(),
         )
         numbers = ranges(0, lines.counts)[is_removed]
@@ -178,11 +185,15 @@ class _Join:
             "removed_lines": pa.ListArray.from_arrays(removed_before, numbers),
         }
 
-    def _prefixes(
-        self, documents: pa.Table, lines: _Lines, chosen: np.ndarray
-    ) -> tuple[Records, np.ndarray, np.ndarray]:
-        """The postings of some lines, the first shard of each, and its number of shards."""
-        hashes = Words(lines.texts.take(chosen)).hashes()
+    def _prefixes(self, documents: pa.Table, lines: _Lines, chosen: np.ndarray) -> Records:
+        """The postings of some lines, with the first `shard` of each and its number of `ways`."""
+        texts = lines.texts.take(chosen)
+        origins = Records(position=positions(documents)[lines.owners[chosen]], line=chosen)
+        parts = stretches(texts) or [slice(0)]
+        return Records.concatenated([self._postings(texts[rows], origins[rows]) for rows in parts])
+
+    def _postings(self, texts: pa.Array, origins: Records) -> Records:
+        hashes = Words(texts).hashes()
         levels = self.levels.value[_cells(hashes.values)].astype(np.uint64)
         sets = hashes.holding(levels << 56 | hashes.values >> 8).as_sets()
 
@@ -192,10 +203,11 @@ class _Join:
         frequencies = np.exp2((tokens >> 56) / _LEVELS_PER_DOUBLING)
         ways = np.clip(frequencies // self.postings_per_shard, 1, self.n_shards).astype(np.int64)
         high, low = bitmaps(sets)
-        position = positions(documents)[lines.owners[chosen]]
-        of_line = Records(size=sets.sizes, high=high, low=low, position=position, line=chosen)
-        postings = Records(token=tokens, place=places, is_dealt=ways > 1, **vars(of_line[owners]))
-        return postings, (mix(tokens) % self.n_shards).view(np.int64), ways
+        of_line = Records(size=sets.sizes, high=high, low=low, **vars(origins))[owners]
+        shards = (mix(tokens) % self.n_shards).view(np.int64)
+        return Records(
+            token=tokens, place=places, shard=shards, ways=ways, is_dealt=ways > 1, **vars(of_line)
+        )
 
     def _request(self, shard: int, askers: Records, partners: Records) -> pa.Table:
         votes = self.jaccard.votes(np.minimum(askers.size, partners.size))
@@ -207,13 +219,19 @@ class _Join:
         offers, data = _OFFERS.unpack(parcels), _OFFERED_TEXT.unpack(parcels).byte.tobytes()
         askers = np.unique(offers.asker)
         texts = lines.texts.take(askers).to_numpy(zero_copy_only=False)
-        unmatched = {line: set(text.split()) for line, text in zip(askers.tolist(), texts)}
-        end, offered = 0, set()
+        unmatched = dict(zip(askers.tolist(), texts))
+        word_set = functools.lru_cache(_CACHED_WORD_SETS)(lambda text: set(text.split()))
+
+        def is_similar(text: bytes, other_text: bytes) -> bool:
+            own, other = word_set(text), word_set(other_text)
+            return len(own & other) >= self.jaccard.least_overlap(len(own), len(other))
+
+        end, offered = 0, b""
         for line, n_bytes in zip(offers.asker.tolist(), offers.n_bytes.tolist()):
             if n_bytes:
-                offered, end = set(data[end : end + n_bytes].split()), end + n_bytes
-            own = unmatched.get(line)
-            if own and len(own & offered) >= self.jaccard.least_overlap(len(own), len(offered)):
+                offered, end = data[end : end + n_bytes], end + n_bytes
+            text = unmatched.get(line)
+            if text and (text == offered or is_similar(text, offered)):
                 del unmatched[line]
         return np.setdiff1d(askers, list(unmatched))
 

@@ -41,15 +41,22 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The rows in batches with about `n_bytes` in column `text`. No text is ever cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in _stretches(batch["text"], n_bytes))
+        yield from (batch[rows] for rows in stretches(batch["text"], n_bytes))
+
+
+def stretches(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive stretches of whole texts, each of about `n_bytes`."""
+    before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    starts = np.flatnonzero(starts_run(before // n_bytes)).tolist()
+    return [slice(*ends) for ends in itertools.pairwise([*starts, len(texts)])]
 
 
 def text_function(work: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that applies `work` to slices of a text column and of further columns."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        stretches = _stretches(columns[0], SLICE_BYTES) or [slice(0)]
-        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in stretches])
+        parts = stretches(columns[0]) or [slice(0)]
+        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in parts])
 
     return F.arrow_udf(apply, return_type)
 
@@ -151,9 +158,3 @@ class _ByValue:
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (cloudpickle.dumps(self.value),)
-
-
-def _stretches(texts: pa.Array, n_bytes: int) -> list[slice]:
-    before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    starts = np.flatnonzero(starts_run(before // n_bytes)).tolist()
-    return [slice(*ends) for ends in itertools.pairwise([*starts, len(texts)])]
