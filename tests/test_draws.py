@@ -43,7 +43,9 @@ def test_poisson_has_its_mean_as_mean_and_variance(spark, mean):
     assert_mean((counts - mean) ** 2, mean)
 
 
-@pytest.mark.parametrize("mean", [1e-9, 0.05, 0.5, 1.0, 4.0, 63.5, 500.0, 501.0, 20_000.0])
+@pytest.mark.parametrize(
+    "mean", [1e-9, 0.05, 0.5, 1.0, 4.0, 8.0, 8.05, 9.0, 63.5, 500.0, 501.0, 20_000.0]
+)
 def test_poisson_follows_the_exact_distribution_at_every_mean(spark, mean):
     drawn = spark.range(200_000).select(Draws(6, "id").poisson("n", F.lit(mean)).alias("n"))
     found = np.bincount(columns_of(drawn)["n"])

@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNIFORM_BITS = 52
+# At this mean, a count beyond so many steps is rarer than the uniform's bits can express.
+_INVERTED_MEAN = 8.0
+_INVERSION_STEPS = 42
 # A Poisson attempt succeeds more than 23% of the time, so 13 rounds of 13 all but never fail.
 _ROUNDS = 13
 # From here on, Stirling's series gives the logarithm of a factorial to double precision.
@@ -47,16 +50,20 @@ class Draws:
     def poisson(self, stream: str, mean: Column) -> Column:
         """Poisson count as a bigint: 0 for a mean of 0, null for a null or negative mean.
 
-        It follows the exact law at every mean, and its cost does not grow with the mean.
+        Poisson counts add up, so it is the sum of two exact draws: one by inversion for the first
+        few units of the mean, which is cheap, and one by rejection for any rest, whose cost does
+        not grow with the mean.
         """
+        head, rest = F.least(mean, F.lit(_INVERTED_MEAN)), mean - _INVERTED_MEAN
 
         def attempt(*number: Column) -> Column:
             draws = Draws(self._seed, *self._key, *number)
             side = draws.uniform(f"{stream}/side", low=-1.0)
-            return _poisson_attempt(draws.uniform(f"{stream}/height"), side, mean)
+            return _poisson_attempt(draws.uniform(f"{stream}/height"), side, rest)
 
-        count = _first_success(lambda major: _first_success(lambda minor: attempt(major, minor)))
-        return F.when(mean > 0, count).when(mean == 0, 0)
+        first = _poisson_quantile(self.uniform(f"{stream}/head"), head)
+        more = _first_success(lambda major: _first_success(lambda minor: attempt(major, minor)))
+        return F.when(mean > 0, first + F.when(rest > 0, more).otherwise(0)).when(mean == 0, 0)
 
     def index(self, stream: str, size: Column | int) -> Column:
         """Uniform bigint in 0..size-1."""
@@ -73,6 +80,24 @@ def poisson_probability(count: int, mean: Column) -> Column:
     return F.when(mean > 0, F.exp(log_probability)).otherwise(float(count == 0))
 
 
+def _poisson_quantile(uniform: Column, mean: Column) -> Column:
+    """The count at which the Poisson probabilities add up to `uniform`, for a small mean.
+
+    One number is carried along: what is left of `uniform` in units of the current count's
+    probability or, once that has run out, minus the number of steps taken.
+    """
+
+    def spend(left: Column, step: Column) -> Column:
+        goes_on = (left - 1.0) * (step / mean)
+        return F.when(left < 0.0, left).when(left > 1.0, goes_on).otherwise(-step)
+
+    def count(left: Column) -> Column:
+        return F.when(left < 0.0, -1.0 - left).otherwise(_INVERSION_STEPS).cast("bigint")
+
+    steps = F.sequence(F.lit(1), F.lit(_INVERSION_STEPS)).cast("array<double>")
+    return F.aggregate(steps, uniform * F.exp(mean), spend, count)
+
+
 def _poisson_attempt(height: Column, side: Column, mean: Column) -> Column:
     """A count by the ratio of two uniforms, or null if it is rejected.
 
