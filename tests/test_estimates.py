@@ -8,11 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from tests.support import rows_of, run_sql
-from txforge.operators.frequent import add_to_counters
+from tests.support import frame, rows_of, run_sql
+from txforge.operators.frequent import frequent_values
 from txforge.plans.estimates import summaries
 from txforge.plans.marking.frauds import label_transactions
 from txforge.plans.marking.windows import expand_compromise_days
@@ -59,16 +57,19 @@ def test_busiest_terminals_are_all_found_and_counted_closely(spark, any_dir):
         assert abs(approx_tx - exact[terminal]) <= n_rows / 2_000 <= exact[terminal]
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.integers(-3, 12), max_size=30), max_size=8), st.integers(1, 6))
-def test_counters_stay_few_and_undercount_by_a_bounded_share(batches, capacity):
-    values = counts = np.empty(0, np.int64)
-    for batch in batches:
-        values, counts = add_to_counters(values, counts, np.array(batch, np.int64), capacity)
-        assert len(values) <= capacity
-    exact, kept = Counter(itertools.chain(*batches)), dict(zip(values, counts))
-    for value, count in exact.items():
-        assert 0 <= count - kept.get(value, 0) <= exact.total() / (capacity + 1)
+@pytest.mark.parametrize("n_tasks", [1, 40])
+def test_full_sketches_miss_no_frequent_value_and_overcount_by_a_bounded_share(spark, n_tasks):
+    rng = np.random.default_rng(1)
+    borderline = [-1] * 2_000 + [-2] * 1_000 + [-3] * 599
+    values = [*borderline, *rng.zipf(1.5, 30_000).tolist(), *range(2**40, 2**40 + 66_401)]
+    rows = frame(spark, [(value,) for value in [*values, None]], "value bigint")
+    found = rows_of(frequent_values(rows.repartition(n_tasks), "value", share=0.01, error=0.004))
+
+    exact = Counter(values)
+    assert {row[0] for row in found} >= {value for value, n in exact.items() if n >= 1_000}
+    for value, approx_count, n_total in found:
+        assert n_total == 100_000
+        assert 0 <= approx_count - exact[value] <= 400 and exact[value] >= 600
 
 
 def test_the_screen_misses_nothing_and_stays_small(spark, any_dir, tmp_path):

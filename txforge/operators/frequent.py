@@ -1,63 +1,43 @@
-"""The frequent values of a column, from one small summary per task."""
+"""The frequent values of a column, from one small sketch per task."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.sources.workspace import materialize
-
-# Tasks receive this module's functions by value, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A frequent-items sketch that tracks n values overcounts by at most this many rows in n.
+_ERROR_PER_TRACKED_VALUE = 3.5 * 0.75
+# Sketches are merged in so many groups first, so that no single task receives them all.
+_MERGE_GROUPS = 512
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The values of a bigint column that make up at least `share` of its non-null rows.
+    """The values of a column that make up at least `share` of its non-null rows.
 
-    One pass suffices, in which each task keeps a Misra-Gries summary of `1 / error` counters;
-    only these are shuffled. A count is too low by at most `error` times the number of rows, and
-    values below `share - error` are never reported.
+    One pass suffices, in which each task fills a frequent-items sketch of fixed size; only these
+    are shuffled. A count is never too low, and too high by at most `error` times the number of
+    rows, so values below `share - error` are not reported.
 
     Returns:
         (column, approx_count, n_total).
     """
-    if not 0 < error < share:
-        raise ValueError("the error must lie between 0 and the share")
-    capacity = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, counts, n_rows = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        for batch in batches:
-            values, counts = add_to_counters(values, counts, batch[column].to_numpy(), capacity)
-            n_rows += batch.num_rows
-        # The row with a null value carries the task's exact row count.
-        keys = pa.array([*values, None], pa.int64())
-        yield pa.record_batch([keys, np.append(counts, n_rows)], names=[column, "approx_count"])
-
-    present = rows.select(column).where(F.col(column).isNotNull())
-    counters = present.mapInArrow(summarise, f"{column} bigint, approx_count bigint")
-    merged = materialize(counters.groupBy(column).agg(F.sum("approx_count").alias("approx_count")))
-    n_total = merged.where(F.col(column).isNull()).select("approx_count").scalar()
+    if not 0 < 2 * error < share:
+        raise ValueError("the error must lie between 0 and half the share")
+    n_tracked = F.lit(math.ceil(_ERROR_PER_TRACKED_VALUE / error))
+    most_reported = F.lit(math.ceil(1 / (share - error)))
+    filled = F.call_function("approx_top_k_accumulate", F.col(column), n_tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        merged.where(F.col(column).isNotNull())
-        .withColumn("n_total", n_total)
-        .where(F.col("approx_count") >= (share - error) * F.col("n_total"))
+        rows.where(F.col(column).isNotNull())
+        .select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(filled.alias("sketch"), F.count("*").alias("n_total"))
+        # Unlike a global aggregate, a constant key gives no row where there is no sketch to read.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+        .select(F.inline(commonest).alias(column, "approx_count"), "n_total")
+        .where(F.col("approx_count") >= share * F.col("n_total"))
     )
-
-
-def add_to_counters(
-    values: np.ndarray, counts: np.ndarray, arrivals: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count `arrivals` in, then lower all counters evenly until at most `capacity` are left."""
-    values, slots = np.unique(np.concatenate([values, arrivals]), return_inverse=True)
-    counts = np.bincount(slots, np.concatenate([counts, np.ones_like(arrivals)])).astype(np.int64)
-    if len(counts) > capacity:
-        counts -= np.partition(counts, -capacity - 1)[-capacity - 1]
-    return values[counts > 0], counts[counts > 0]
