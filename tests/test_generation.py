@@ -220,6 +220,16 @@ def test_compromises_are_uniform_pairs_for_every_day(spark, tmp_path):
         assert path.read_text().startswith("ter_1,ter_2,day\n")
 
 
+def test_more_reports_per_day_add_to_the_earlier_ones(spark, tmp_path):
+    data_dir = ids_only(tmp_path / "data", range(5_000), range(5_000))
+    deliver(tmp_path / "data", card_transactions=[transaction(day=30)])
+    single = rows_of(pick_compromised_ids(spark, data_dir))
+    triple = rows_of(pick_compromised_ids(spark, data_dir, reports_per_day=3))
+    assert set(single) < set(triple) and len(set(triple)) == 180
+    assert Counter(row[:2] for row in triple) == {row[:2]: 3 for row in single}
+    assert all(first != second for *_, first, second in triple)
+
+
 def test_the_whole_build_resumes_with_the_same_rows(spark, small_dir, tmp_path):
     def build(**options):
         return build_labelled_dataset(spark, small_dir, output_dir=str(tmp_path), **options)

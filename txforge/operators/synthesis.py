@@ -124,20 +124,25 @@ def draw_time_of_day(draws: Draws) -> Column:
 
 
 def draw_compromises(
-    profiles: DataFrame, kind: Kind, n_days: int, seed: int = DEFAULT_SEED
+    profiles: DataFrame, kind: Kind, n_days: int, seed: int = DEFAULT_SEED, per_day: int = 1
 ) -> DataFrame:
-    """One report (start_day and two ids) for each of days 1 to `n_days`; none without profiles.
+    """`per_day` reports (start_day and two ids) for days 1 to `n_days`; none without profiles.
 
     Both ids are uniform over `profiles`. If they come out equal, the second moves on to the next
-    larger id, or from the largest to the smallest.
+    larger id, or from the largest to the smallest. Reports are independent, so raising `per_day`
+    or `n_days` only adds to them, and two of them may name the same id.
     """
+    if per_day < 0:
+        raise ValueError(f"a day cannot have {per_day} reports")
     n_ids = profiles.count()
     days = profiles.sparkSession.range(1, n_days + 1 if n_ids else 1)
-    draws = Draws(seed, "start_day")
+    days = days.select(F.col("id").cast("int").alias("start_day"))
+    report = ("start_day", "report_no")
+    draws = Draws(seed, *report)
     first, second = (draws.index(name, n_ids) for name in kind.report_ids)
     second = F.when(second == first, (second + 1) % n_ids).otherwise(second)
-    picks = days.select(F.col("id").cast("int").alias("start_day")).select(
-        "start_day", F.posexplode(F.array(first + 1, second + 1)).alias("slot", "position")
+    picks = repeat_in_place(days, F.lit(per_day), "report_no").select(
+        *report, F.posexplode(F.array(first + 1, second + 1)).alias("slot", "position")
     )
 
     numbered = number_rows(profiles.select(kind.id), [kind.id], "position")
@@ -145,7 +150,8 @@ def draw_compromises(
         F.max(F.when(F.col("slot") == slot, F.col(kind.id))).alias(name)
         for slot, name in enumerate(kind.report_ids)
     )
-    return lookup(numbered, picks, ["position"], "inner").groupBy("start_day").agg(*ids)
+    picked = lookup(numbered, picks, ["position"], "inner")
+    return picked.groupBy(*report).agg(*ids).drop("report_no")
 
 
 def _position(kind: Kind, side: float, seed: int) -> list[Column]:

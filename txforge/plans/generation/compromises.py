@@ -18,16 +18,20 @@ LIST_FOLDERS = {CUSTOMER: layout.COMPROMISED_CUSTOMERS, TERMINAL: layout.COMPROM
 
 
 def write_compromise_lists(
-    payments: DataFrame, profiles: Mapping[Kind, DataFrame], root: str, seed: int = DEFAULT_SEED
+    payments: DataFrame,
+    profiles: Mapping[Kind, DataFrame],
+    root: str,
+    seed: int = DEFAULT_SEED,
+    reports_per_day: int = 1,
 ) -> DataFrame:
-    """Replace both lists under `root` with a report for each day up to the last payment's.
+    """Replace both lists under `root` with reports for each day up to the last payment's.
 
     Returns both lists as read back: (kind, start_day, id_1, id_2).
     """
     last_day = payments.agg(F.max("tx_time_days")).first()[0] or 0
 
     def write(kind: Kind) -> DataFrame:
-        drawn = draw_compromises(profiles[kind], kind, last_day, seed)
+        drawn = draw_compromises(profiles[kind], kind, last_day, seed, reports_per_day)
         stored = csv.write_report_list(drawn, f"{root}/{LIST_FOLDERS[kind]}", kind)
         return stored.select("start_day", *kind.report_ids).toDF("start_day", "id_1", "id_2")
 
@@ -35,7 +39,7 @@ def write_compromise_lists(
 
 
 def compromise_population(
-    spark: SparkSession, dataset_dir: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession, dataset_dir: str, *, seed: int = DEFAULT_SEED, reports_per_day: int = 1
 ) -> DataFrame:
     """Add both compromise lists to a generated dataset that has profiles and transactions."""
     stored = {
@@ -47,14 +51,23 @@ def compromise_population(
         for kind, (schema, folder) in stored.items()
     }
     payments = csv.read_payments(spark, f"{dataset_dir}/{layout.TRANSACTIONS}")
-    return write_compromise_lists(payments, profiles, dataset_dir, seed)
+    return write_compromise_lists(payments, profiles, dataset_dir, seed, reports_per_day)
 
 
 def pick_compromised_ids(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    reports_per_day: int = 1,
 ) -> DataFrame:
-    """Draw two compromised terminals and two compromised customers for every day of the data."""
+    """Draw two compromised terminals and two compromised customers for every day of the data.
+
+    Args:
+        reports_per_day: Draw so many such pairs, to keep the fraud rate in a larger population.
+    """
     tables = Tables(spark, data_dir)
     profiles = {kind: tables.profiles(kind) for kind in KINDS}
     root = output_folder(spark, output_dir, "compromises")
-    return write_compromise_lists(tables.transactions, profiles, root, seed)
+    return write_compromise_lists(tables.transactions, profiles, root, seed, reports_per_day)
