@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,16 +16,23 @@ _JOB_PACKAGES = ("txforge.plans", "txforge.models", "txforge.streaming")
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job packages that take a session and return a DataFrame."""
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if not name.startswith("_") and _is_job(member) and member.__module__ == entry.name:
-                    found[name] = member
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and return a DataFrame."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_job(member) and member.__module__ == module.__name__
+    }
+
+
 def table_jobs() -> dict[str, Job]:
     """The jobs that need nothing but `(spark, data_dir)`."""
     return {

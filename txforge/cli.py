@@ -10,10 +10,11 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from txforge.catalog import Job, jobs
+from txforge import catalog
+from txforge.catalog import Job
 from txforge.domain import FraudRules
 from txforge.session import build_session
 from txforge.sources.files import write_parquet
@@ -22,9 +23,9 @@ _RULES = "rules"
 _RULE_NAMES = [field.name for field in dataclasses.fields(FraudRules)]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that `arguments` name, then store or preview the rows that it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     if _RULES in inspect.signature(job).parameters:
         options[_RULES] = FraudRules(**{name: options.pop(name) for name in _RULE_NAMES})
@@ -38,11 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job; by default, those of the catalog."""
     parser = argparse.ArgumentParser(prog="txforge", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         text = inspect.getdoc(job)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
