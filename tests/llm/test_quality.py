@@ -95,8 +95,13 @@ def test_the_unpruned_model_equals_the_textbook_one_per_language(spark):
 
 def test_a_pruned_model_is_small_and_still_a_distribution(spark):
     texts = [" ".join(prose(random.Random(seed), 200, 80)) for seed in range(60)]
-    model = fit_kneser_ney(documents(spark, enumerate(texts)), n_words=40, max_ngrams=150)
-    assert 80 < len(model.shares) <= 150 + 45
+    model = fit_kneser_ney(documents(spark, enumerate(texts)), n_words=40)
+    tokens, _ = tokens_of(model, texts, language=1)
+    padded = [[START, START, *tokens[row].tolist()] for row in range(len(texts))]
+    trigrams = Counter(gram for s in padded for gram in zip(s, s[1:], s[2:]))
+    counts = trigrams + Counter(gram[1:] for gram in trigrams)
+    kept = {gram for gram in counts if counts[gram] > 1} | {gram[-1:] for gram in counts}
+    assert model.ngrams.n_entries == len(kept | {gram[:-1] for gram in kept}) < len(counts)
 
     every_token = np.arange(END, model.vocabulary.last_token + 1, dtype=np.uint64)
     for context in ("w1 w1", "w2 w1", "w39 UNSEEN"):
@@ -107,6 +112,34 @@ def test_a_pruned_model_is_small_and_still_a_distribution(spark):
         assert chances.sum() == pytest.approx(1) and chances.min() > 0
 
 
+def test_results_do_not_depend_on_how_much_tasks_hold(spark):
+    texts = [" ".join(prose(random.Random(seed), 200)) for seed in range(60)]
+    docs = documents(spark, enumerate([*texts, *ODD_TEXTS]))
+    sharded = fit_kneser_ney(docs, max_held=150)
+    assert 0 < sharded.ngrams.n_held <= 150 < sharded.ngrams.n_entries
+    expected = assess_quality(docs, model=fit_kneser_ney(docs))
+    assert_rows(assess_quality(docs, model=sharded), expected)
+
+
+def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
+    rng = random.Random(10)
+    texts = [sentences(rng, 200) for _ in range(60)]
+    # Made-up junk: prose with its words shuffled.
+    texts.append(" ".join(rng.sample(sentences(rng, 200).split(), 200)))
+    small = documents(spark, [(id_, text, "small") for id_, text in enumerate(texts)])
+    # Over a million distinct trigrams, each of which occurs five times.
+    words = "transform(sequence(1, 1000), at -> 'w' || pmod(xxhash64(id % 1200, at), 390))"
+    large = spark.range(100, 6100).selectExpr(
+        "id AS doc_id", f"array_join({words}, ' ') AS text", "'large' AS lang"
+    )
+    alone, beside = (
+        assess_quality(docs, model=fit_kneser_ney(docs)).where("doc_id < 100")
+        for docs in (small, small.unionByName(large, allowMissingColumns=True))
+    )
+    assert_rows(beside, alone)
+    assert rows_of(beside.where("NOT kept").select("doc_id")) == [(60,)]
+
+
 def test_counts_are_exact_and_both_bands_reject(spark):
     rng = random.Random(7)
     clean = [(id_, sentences(rng, 200), ("en", None)[id_ % 2]) for id_ in range(300)]

@@ -2,8 +2,9 @@
 
 The method is that of Chen and Goodman, "An empirical study of smoothing techniques for language
 modeling", 1998. Spark counts the n-grams of all documents and derives the continuation counts and
-discounts. The rarest n-grams are then pruned to a stated number and their probability is handed to
-the shorter contexts, so the model that tasks hold in sorted hash arrays has a bounded size.
+discounts. N-grams below a fixed count hand their probability to the shorter contexts. All others
+stay, however many there are: tasks hold the frequent ones and fetch the rest from shards. So the
+model of one language does not depend on how much text the others have.
 
 A language's most frequent words are tokens of their own. Every other word is represented by its
 shape: its length and the kinds of its first and last character. The model therefore judges how a
@@ -12,19 +13,22 @@ text is built, and hardly remembers any single document that it was counted from
 
 from __future__ import annotations
 
-import collections
 import string
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import Ragged, SortedHashes, mix, sum_by_key
+from txforge.llm.arrays import GOLDEN, Ragged, SortedHashes, mix, starts_run
+from txforge.llm.blocks import Blocks, Records, Topic, gather
 from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
+from txforge.llm.sharded import MAX_HELD, ShardedMap
 from txforge.llm.tasks import count_weighted_keys, share, unsigned
 from txforge.llm.words import Words
 from txforge.operators.ordering import top_per_group
@@ -36,15 +40,20 @@ _KINDS = (string.ascii_uppercase, string.digits, string.punctuation, ".,")
 _LENGTH_STEPS = (8, 20)
 _N_SHAPES = (len(_KINDS) + 1) ** 2 * (len(_LENGTH_STEPS) + 1)
 
-# Token 0 marks an empty place in an n-gram's key.
 START, END, _FIRST_SHAPE = 1, 2, 3
 _FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
 
-# A key holds the language in its leading bits and the tokens, oldest first, in its trailing ones.
-_LANGUAGE_SHIFT = 63 - LANGUAGE_BITS
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# What a shard reports of the n-grams that it has counted.
+_REPORTS = {
+    "kept": dict(key=np.uint64, context=np.uint64, language=np.uint16, count=np.int64),
+    "spectrum": dict(language=np.uint16, count=np.uint8, n_grams=np.int64),
+    "contexts": dict(context=np.uint64, total=np.int64, is_used=np.bool_),
+}
+_KEPT, _SPECTRUM, _CONTEXTS = (Topic(name, **fields) for name, fields in _REPORTS.items())
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -54,11 +63,6 @@ class Vocabulary:
     last_token: int
     frequent: SortedHashes
 
-    @property
-    def bits(self) -> int:
-        """The bits that a token takes in a key."""
-        return self.last_token.bit_length()
-
     def tokens(self, words: Words, hashes: Ragged, languages: np.ndarray) -> Ragged:
         """The tokens of each text, closed by `END`."""
         kinds = np.zeros(256, np.uint8)
@@ -71,14 +75,6 @@ class Vocabulary:
         own = self.frequent[_word_keys(hashes, languages)]
         return hashes.holding(np.maximum(own, _FIRST_SHAPE + shapes)).appended(END)
 
-    def grams(self, tokens: Ragged, languages: np.ndarray, order: int) -> list[np.ndarray]:
-        """For each length up to `order`, the key of the n-gram that ends at every token."""
-        language = np.repeat(languages.astype(np.uint64) << _LANGUAGE_SHIFT, tokens.sizes)
-        keys = [language | tokens.values]
-        for distance in range(1, order):
-            keys.append(keys[-1] | tokens.lagged(distance, START) << distance * self.bits)
-        return keys
-
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -86,15 +82,29 @@ class KneserNey:
 
     vocabulary: Vocabulary
     order: int
-    shares: SortedHashes
-    backoffs: SortedHashes
+    ngrams: ShardedMap
+
+    def fetch(self, blocks: Blocks) -> DataFrame:
+        """The parcels that complete the model for each block from `deal_texts`."""
+        shared, order = share(blocks.rows.sparkSession, self.vocabulary), self.order
+
+        def keys_of(documents: pa.Table, _: pa.Table) -> np.ndarray:
+            words, hashes, languages = read_block(documents)
+            tokens = shared.value.tokens(words, hashes, languages)
+            return np.concatenate([*_needed_keys(tokens, languages, order)])
+
+        return self.ngrams.fetch(blocks, keys_of)
+
+    def completed(self, parcels: pa.Table) -> KneserNey:
+        """The model for one block, given the parcels that were fetched for it."""
+        return replace(self, ngrams=self.ngrams.completed(parcels))
 
     def probabilities(self, tokens: Ragged, languages: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it in its text."""
         chances = np.full(len(tokens.values), 1 / (self.vocabulary.last_token - START))
-        for keys in self.vocabulary.grams(tokens, languages, self.order):
-            chances *= self.backoffs[mix(keys ^ tokens.values)]
-            chances += self.shares[mix(keys)]
+        for contexts, keys in _lookups(tokens, languages, self.order):
+            chances *= self.ngrams.get("backoff", contexts)
+            chances += self.ngrams.get("share", keys)
         return chances
 
     def perplexities(self, tokens: Ragged, languages: np.ndarray) -> np.ndarray:
@@ -108,42 +118,38 @@ def fit_kneser_ney(
     order: int = 3,
     n_words: int = 400,
     min_count: int = 2,
-    max_ngrams: int = 1_000_000,
+    max_held: int = MAX_HELD,
     crowding: Crowding | None = None,
 ) -> KneserNey:
     """Count a model for each `lang`, and one for null, from all whole texts.
 
     Args:
         n_words: How many words of each language are tokens of their own.
-        min_count, max_ngrams: N-grams of two or more tokens are pruned below this count, which is
-            raised as far as it takes to leave at most so many.
+        min_count: N-grams of two or more tokens are pruned below this count, at every corpus size.
+        max_held: How many entries of a table every task holds. It does not change the results.
         crowding: Lets the copies of a passage share their weight. Without it each counts in full.
     """
-    if order * (_FIRST_WORD + n_words).bit_length() > _LANGUAGE_SHIFT:
-        raise ValueError(f"{order} tokens out of {n_words} words do not fit a 64-bit key")
     languages = languages_of(docs)
     texts = docs.select("text", language_number(languages).alias("language"))
     shared_crowding = share(docs.sparkSession, crowding)
     vocabulary = _choose_vocabulary(texts, languages, n_words, shared_crowding)
-    counts = _count_grams(texts, vocabulary, order, shared_crowding)
-
-    spectrum = _count_counts(counts)
-    is_kept = (F.col("order") == 1) | (F.col("count") >= _cutoff(spectrum, min_count, max_ngrams))
-    counts = counts.withColumn("context", F.col("key").bitwiseAND(-1 << vocabulary.bits))
-    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-    kept = counts.where(is_kept).join(totals, "context").toArrow().sort_by("key")
-
-    keys, count = unsigned(kept["key"]), kept["count"].to_numpy()
-    kinds = kept["order"].to_numpy(), keys >> _LANGUAGE_SHIFT, np.minimum(count, 3) - 1
-    discount = _discounts(spectrum, order, len(languages))[kinds]
-    shares = (count - discount) / kept["total"].to_numpy()
-    contexts, taken = sum_by_key(unsigned(kept["context"]), shares)
-    return KneserNey(
-        vocabulary,
-        order,
-        SortedHashes(mix(keys), shares, default=0),
-        SortedHashes(mix(contexts), 1 - taken, default=1),
-    )
+    blocks = deal_texts(docs, languages)
+    reports = _count_grams(blocks, vocabulary, order, min_count, shared_crowding)
+    entries = materialize_as_table(_estimate(reports, len(languages)))
+    ngrams = ShardedMap("ngrams", entries, max_held, share=np.float32(0), backoff=np.float32(1))
+    return KneserNey(vocabulary, order, ngrams)
+
+
+def deal_texts(docs: DataFrame, languages: list[str], *carried: Column) -> Blocks:
+    """The texts in blocks, with their language numbers and the `carried` columns."""
+    spread, language = F.xxhash64("doc_id"), language_number(languages).alias("language")
+    return Blocks.of(docs.select(spread.alias("doc_id"), "text", language, *carried))
+
+
+def read_block(documents: pa.Table) -> tuple[Words, Ragged, np.ndarray]:
+    """The words, their hashes and the language numbers of a block from `deal_texts`."""
+    words = Words(documents["text"])
+    return words, words.hashes(), pc.struct_field(documents["row"], "language").to_numpy()
 
 
 def _choose_vocabulary(
@@ -165,45 +171,157 @@ def _choose_vocabulary(
 
 
 def _count_grams(
-    texts: DataFrame, vocabulary: Vocabulary, order: int, crowding: Broadcast
-) -> DataFrame:
-    """(key, count, order): occurrences of the longest n-grams, distinct predecessors of others."""
-    shared = share(texts.sparkSession, vocabulary)
+    blocks: Blocks, vocabulary: Vocabulary, order: int, min_count: int, crowding: Broadcast
+) -> dict[int, DataFrame]:
+    """Reports by length: occurrences of the longest n-grams, distinct predecessors of others."""
+    shared = share(blocks.rows.sparkSession, vocabulary)
+    longest = _GramCounter(order, blocks.count, min_count)
+
+    def send(block: int, documents: pa.Table) -> pa.Table:
+        words, hashes, languages = read_block(documents)
+        tokens = shared.value.tokens(words, hashes, languages)
+        weights = _weights(words, hashes, crowding.value).values.astype(np.float64)
+        return longest.send(block, *_grams(tokens, languages, order), weights)
+
+    parcels, reports = blocks.send(send), {}
+    for length in range(order, 0, -1):
+        counter = replace(longest, length=length)
+        reports[length] = materialize_as_table(gather(parcels, counter.count))
+        parcels = reports[length].where(F.col("topic") == "grams")
+    return reports
 
-    def longest(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words, languages = Words(batch["text"]), batch["language"].to_numpy()
-        hashes = words.hashes()
-        keys = shared.value.grams(shared.value.tokens(words, hashes, languages), languages, order)
-        return keys[-1], _weights(words, hashes, crowding.value).values
-
-    counts = {order: materialize_as_table(count_weighted_keys(texts, longest))}
-    for length in range(order - 1, 0, -1):
-        oldest = (1 << vocabulary.bits) - 1 << length * vocabulary.bits
-        ending = F.col("key").bitwiseAND(~oldest).alias("key")
-        counts[length] = materialize_as_table(counts[length + 1].groupBy(ending).count())
-    return stack(table.withColumn("order", F.lit(length)) for length, table in counts.items())
-
-
-def _count_counts(counts: DataFrame) -> dict[tuple[int, int, int], int]:
-    """How many n-grams have each (order, language, count); counts over 4 go in doubling ranges."""
-    count = F.col("count")
-    floor = F.greatest(F.pow(2, F.floor(F.log2(count + 0.5))).cast("bigint"), F.lit(5))
-    language = F.shiftright("key", _LANGUAGE_SHIFT)
-    groups = counts.groupBy("order", language, F.when(count < 5, count).otherwise(floor))
-    return {tuple(row[:3]): row[3] for row in groups.agg(F.count("*")).collect()}
-
-
-def _cutoff(spectrum: dict[tuple[int, int, int], int], min_count: int, max_ngrams: int) -> float:
-    """The least count that a longer n-gram needs to stay in the model."""
-    sizes = collections.Counter()
-    for (order, _, count), n_grams in spectrum.items():
-        sizes[count] += n_grams if order > 1 else 0
-    cutoff, room = float("inf"), max_ngrams
-    for count in sorted(sizes, reverse=True):
-        if (room := room - sizes[count]) < 0:
-            break
-        cutoff = count
-    return max(cutoff, min_count)
+
+@dataclass(frozen=True)
+class _GramCounter:
+    """Counts the n-grams of one length in shards by their key, so no context crowds a shard."""
+
+    length: int
+    n_shards: int
+    min_count: int
+
+    @property
+    def _places(self) -> list[str]:
+        return [f"token{place}" for place in range(self.length)]
+
+    @property
+    def _topic(self) -> Topic:
+        tokens = dict.fromkeys(self._places, np.uint32)
+        return Topic("grams", language=np.uint16, weight=np.float64, **tokens)
+
+    def send(
+        self, sender: int, languages: np.ndarray, tokens: list[np.ndarray], weights: np.ndarray
+    ) -> pa.Table:
+        """Parcels with each distinct n-gram and the sum of its weights."""
+        _, keys = _keys(languages, tokens)
+        rows, sums = _add_by_key(keys, weights)
+        places = {name: column[rows] for name, column in zip(self._places, tokens)}
+        shards = keys[rows] % self.n_shards
+        return self._topic.pack(sender, shards, language=languages[rows], weight=sums, **places)
+
+    def count(self, shard: int, parcels: pa.Table) -> pa.Table:
+        """A shard's reports, and the endings of its n-grams for the next shorter length."""
+        grams = self._topic.unpack(parcels)
+        tokens = [vars(grams)[name] for name in self._places]
+        contexts, keys = _keys(grams.language, tokens)
+        rows, sums = _add_by_key(keys, grams.weight)
+        counts = np.maximum(np.floor(sums + 0.5), 1).astype(np.int64)
+        languages, contexts = grams.language[rows], contexts[rows]
+
+        is_kept = counts >= (self.min_count if self.length > 1 else 1)
+        kept = Records(key=keys[rows], context=contexts, language=languages, count=counts)[is_kept]
+        kinds, sizes = np.unique((languages * 5 + counts)[counts < 5], return_counts=True)
+        spectrum = dict(language=kinds // 5, count=kinds % 5, n_grams=sizes)
+        totals = _add_contexts(Records(context=contexts, total=counts, is_used=is_kept))
+        reports = [
+            _KEPT.pack(shard, np.full(len(kept.key), shard), **vars(kept)),
+            _SPECTRUM.pack(shard, np.full(len(kinds), shard), **spectrum),
+            _CONTEXTS.pack(shard, totals.context % self.n_shards, **vars(totals)),
+        ]
+        if self.length > 1:
+            shorter, endings = replace(self, length=self.length - 1), [t[rows] for t in tokens[1:]]
+            reports.append(shorter.send(shard, languages, endings, np.ones(len(rows))))
+        return pa.concat_tables(reports)
+
+
+def _estimate(reports: dict[int, DataFrame], n_languages: int) -> DataFrame:
+    """(key, count, share, backoff) of every n-gram that is kept or is the context of one."""
+
+    def add(shard: int, parcels: pa.Table) -> pa.Table:
+        totals = _add_contexts(_CONTEXTS.unpack(parcels))
+        used = totals[totals.is_used]
+        return _CONTEXTS.pack(shard, np.full(len(used.total), shard), **vars(used))
+
+    def of_all_orders(topic: str) -> DataFrame:
+        return stack(_rows(own, topic).withColumn("order", F.lit(n)) for n, own in reports.items())
+
+    sizes = of_all_orders("spectrum").groupBy("order", "language", "count").sum("n_grams")
+    spectrum = {tuple(row[:3]): row[3] for row in sizes.collect()}
+    discounts = F.lit(_discounts(spectrum, max(reports), n_languages).ravel().tolist())
+    group = F.col("order") * (n_languages + 1) + F.col("language")
+    discount = F.get(discounts, (group * 3 + F.least("count", F.lit(3)) - 1).cast("int"))
+
+    partial = stack(reports.values()).where(F.col("topic") == "contexts")
+    kept = of_all_orders("kept").join(_rows(gather(partial, add), "contexts"), "context")
+    kept = kept.withColumn("share", (F.col("count") - discount) / F.col("total"))
+    roles = kept.selectExpr(
+        "stack(2, key, count, share, 0D, context, total, 0D, share) AS (key, count, share, taken)"
+    )
+    return roles.groupBy("key").agg(
+        F.max("count").alias("count"),
+        F.sum("share").cast("float").alias("share"),
+        (1 - F.sum("taken")).cast("float").alias("backoff"),
+    )
+
+
+def _rows(parcels: DataFrame, topic: str) -> DataFrame:
+    """The records of one kind of report, as rows of bigints."""
+    fields = _REPORTS[topic]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = vars(Topic(topic, **fields).unpack(pa.table(batch)))
+            yield pa.record_batch({name: records[name].astype(np.int64) for name in fields})
+
+    schema = ", ".join(f"{name} bigint" for name in fields)
+    return parcels.where(F.col("topic") == topic).mapInArrow(unpack, schema)
+
+
+def _add_contexts(parts: Records) -> Records:
+    rows, totals, uses = _add_by_key(parts.context, parts.total, parts.is_used)
+    return Records(context=parts.context[rows], total=totals, is_used=uses > 0)
+
+
+def _add_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A row that has each distinct key, followed by that key's sum of each of the amounts."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(starts_run(keys[order]))
+    return order[firsts], *(np.add.reduceat(own[order], firsts) for own in amounts)
+
+
+def _grams(tokens: Ragged, languages: np.ndarray, order: int) -> tuple[np.ndarray, list]:
+    """The language and the tokens, oldest first, of the n-gram that ends at every token."""
+    earlier = [tokens.lagged(distance, START) for distance in range(order - 1, 0, -1)]
+    return np.repeat(languages.astype(np.uint16), tokens.sizes), [*earlier, tokens.values]
+
+
+def _keys(languages: np.ndarray, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of n-grams without their last token, and with it."""
+    keys = mix(np.arange(MAX_LANGUAGES + 1, dtype=np.uint64) + GOLDEN)[languages]
+    for token in tokens:
+        contexts, keys = keys, mix(keys + token)
+    return contexts, keys
+
+
+def _lookups(tokens: Ragged, languages: np.ndarray, order: int) -> Iterator[tuple]:
+    """For each length up to `order`, the `_keys` of the n-gram that ends at every token."""
+    languages, places = _grams(tokens, languages, order)
+    return (_keys(languages, places[-length:]) for length in range(1, order + 1))
+
+
+def _needed_keys(tokens: Ragged, languages: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """All keys of `_lookups`. But for a text's first, each context is an n-gram before it."""
+    for contexts, keys in _lookups(tokens, languages, order):
+        yield from (contexts[tokens.bounds[:-1]], keys)
 
 
 def _discounts(

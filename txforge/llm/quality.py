@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 
 from txforge.llm.arrays import Ragged, SortedHashes, mix
 from txforge.llm.crowding import Crowding
-from txforge.llm.kneser_ney import KneserNey, fit_kneser_ney
-from txforge.llm.languages import language_number
-from txforge.llm.tasks import share, text_function
-from txforge.llm.words import Words
+from txforge.llm.kneser_ney import KneserNey, deal_texts, fit_kneser_ney, read_block
+from txforge.llm.tasks import share
 from txforge.sources.workspace import materialize_as_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -79,8 +77,9 @@ def assess_quality(
         `min_perplexity` and `max_perplexity`, which is null if no document of the language passes
         the base rules.
     """
-    measured, judge = _measure_corpus(docs, rules, _measures(docs, rules, model))
-    measures = F.col("measures")
+    measured = _measure(docs.select("doc_id", "text", "lang"), rules, model)
+    measured = materialize_as_table(measured.select("document.doc_id", "measures"))
+    judge, measures = _set_bands(measured, rules), F.col("measures")
     low, high = judge.band(measures)
     return measured.select(
         "doc_id",
@@ -98,11 +97,11 @@ def keep_quality(
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns.
 
-    They are measured again where they lie, so no text is shuffled and no id is needed.
+    They are stored once together with their measures, so ids may be null or repeated.
     """
-    measures = _measures(docs, rules, model)
-    _, judge = _measure_corpus(docs, rules, measures)
-    return docs.where(judge.keeps(measures))
+    measured = materialize_as_table(_measure(docs, rules, model))
+    judge = _set_bands(measured, rules)
+    return measured.where(judge.keeps(F.col("measures"))).select("document.*")
 
 
 @dataclass(frozen=True)
@@ -133,11 +132,8 @@ def _fails_base(measures: Column, rules: QualityRules) -> Column:
     return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
 
 
-def _measure_corpus(
-    docs: DataFrame, rules: QualityRules, measures: Column
-) -> tuple[DataFrame, _Judge]:
-    """Measure all documents, and set the bands from a histogram of those that pass the base."""
-    measured = materialize_as_table(docs.select("doc_id", measures.alias("measures")))
+def _set_bands(measured: DataFrame, rules: QualityRules) -> _Judge:
+    """Set the bands from a histogram of the documents that pass the base rules."""
     bin_ = F.round(F.log("measures.perplexity") * _BINS_PER_UNIT) / _BINS_PER_UNIT
     passing = F.count_if(~_fails_base(F.col("measures"), rules))
     texts = measured.select("measures").distinct()
@@ -150,24 +146,24 @@ def _measure_corpus(
         centres[language] = _median(logs[own], counts[own])
         sigma = _DEVIATIONS_PER_SIGMA * _median(abs(logs[own] - centres[language]), counts[own])
         reaches[language] = max(rules.sigmas * sigma, math.log(rules.min_factor))
-    return measured, _Judge(rules, centres, reaches)
+    return _Judge(rules, centres, reaches)
 
 
 def _median(values: np.ndarray, counts: np.ndarray) -> float:
     return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
 
 
-def _measures(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> Column:
-    """A struct of the counts, the language number and the perplexity of a row."""
+def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
+    """Each row as `document`, with `measures`: its counts, language number and perplexity."""
     model = model or fit_kneser_ney(docs, crowding=Crowding.of(docs))
     shared = share(docs.sparkSession, model)
 
-    def measure(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        words, languages = Words(texts), numbers.to_numpy()
-        hashes, data = words.hashes(), words.texts.values
+    def measure(documents: pa.Table, parcels: pa.Table) -> dict:
+        words, hashes, languages = read_block(documents)
+        whole, data = shared.value.completed(parcels), words.texts.values
         starts_character = words.in_word & (data & 0xC0 != 0x80)
         is_symbol = np.logical_or.reduce([data == symbol for symbol in SYMBOLS])
-        tokens = shared.value.vocabulary.tokens(words, hashes, languages)
+        tokens = whole.vocabulary.tokens(words, hashes, languages)
         fields = {
             "n_words": words.counts,
             "word_chars": words.texts.holding(starts_character).reduce(np.add),
@@ -175,11 +171,15 @@ def _measures(docs: DataFrame, rules: QualityRules, model: KneserNey | None) ->
             "n_dup_lines": _count_repeated_lines(words.texts),
             "n_repeat_words": _count_repeated_words(hashes, rules.repeat_window),
             "language": languages,
-            "perplexity": shared.value.perplexities(tokens, languages),
+            "perplexity": whole.perplexities(tokens, languages),
         }
-        return pa.record_batch(fields).to_struct_array()
+        return {"measures": pa.record_batch(fields).to_struct_array()}
 
-    return text_function(measure, _MEASURES)("text", language_number(model.vocabulary.languages))
+    others = F.struct("*").withField("text", F.lit("")).alias("document")
+    blocks = deal_texts(docs, model.vocabulary.languages, others)
+    measured = blocks.rewrite(model.fetch(blocks), measure, f"measures struct<{_MEASURES}>")
+    document = F.col("document").withField("text", F.col("text"))
+    return measured.select(document.alias("document"), "measures")
 
 
 def _count_repeated_lines(texts: Ragged) -> np.ndarray:
