@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -81,11 +82,11 @@ def test_the_unpruned_model_equals_the_textbook_one_per_language(spark):
     rng = random.Random(6)
     texts = [" ".join(prose(rng, rng.randrange(60), 80)) for _ in range(120)]
     rows = [(id_, text, "en" if id_ < 80 else "de") for id_, text in enumerate(texts)]
-    model = fit_kneser_ney(documents(spark, rows), n_words=40, min_count=1)
+    model = fit_kneser_ney(documents(spark, rows), min_count=1)
 
     tokens, languages = tokens_of(model, texts, language=2)
     known = [tokens[row].tolist() for row in range(80)]
-    probability = textbook_model(known, model.vocabulary.last_token - START)
+    probability = textbook_model(known, model.vocabulary.last_tokens[2] - START)
     found = tokens.holding(model.probabilities(tokens, languages))
     for row in range(75, 85):
         padded = [START, START, *tokens[row].tolist()]
@@ -95,15 +96,16 @@ def test_the_unpruned_model_equals_the_textbook_one_per_language(spark):
 
 def test_a_pruned_model_is_small_and_still_a_distribution(spark):
     texts = [" ".join(prose(random.Random(seed), 200, 80)) for seed in range(60)]
-    model = fit_kneser_ney(documents(spark, enumerate(texts)), n_words=40)
+    model = fit_kneser_ney(documents(spark, enumerate(texts)))
     tokens, _ = tokens_of(model, texts, language=1)
     padded = [[START, START, *tokens[row].tolist()] for row in range(len(texts))]
     trigrams = Counter(gram for s in padded for gram in zip(s, s[1:], s[2:]))
     counts = trigrams + Counter(gram[1:] for gram in trigrams)
     kept = {gram for gram in counts if counts[gram] > 1} | {gram[-1:] for gram in counts}
-    assert model.ngrams.n_entries == len(kept | {gram[:-1] for gram in kept}) < len(counts)
+    # With so few words, the model of outlines has the same entries as that of words.
+    assert model.ngrams.n_entries / 2 == len(kept | {gram[:-1] for gram in kept}) < len(counts)
 
-    every_token = np.arange(END, model.vocabulary.last_token + 1, dtype=np.uint64)
+    every_token = np.arange(END, model.vocabulary.last_tokens[1] + 1, dtype=np.uint64)
     for context in ("w1 w1", "w2 w1", "w39 UNSEEN"):
         before = tokens_of(model, [context], language=1)[0].values[:2]
         grams = np.column_stack([np.tile(before, (len(every_token), 1)), every_token])
@@ -117,6 +119,7 @@ def test_results_do_not_depend_on_how_much_tasks_hold(spark):
     docs = documents(spark, enumerate([*texts, *ODD_TEXTS]))
     sharded = fit_kneser_ney(docs, max_held=150)
     assert 0 < sharded.ngrams.n_held <= 150 < sharded.ngrams.n_entries
+    assert 0 < sharded.vocabulary.words.n_held <= 150 < sharded.vocabulary.words.n_entries
     expected = assess_quality(docs, model=fit_kneser_ney(docs))
     assert_rows(assess_quality(docs, model=sharded), expected)
 
@@ -140,6 +143,21 @@ def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
     assert rows_of(beside.where("NOT kept").select("doc_id")) == [(60,)]
 
 
+def test_prose_with_garbled_content_words_is_rejected(spark):
+    rng = random.Random(11)
+
+    def letters():
+        return "".join(rng.choices(string.ascii_lowercase, k=6))
+
+    common, content = ([letters() for _ in range(size)] for size in (400, 3000))
+    texts = [[rng.choice((common, content)[at % 2]) for at in range(200)] for _ in range(300)]
+    # Made-up damage: each content word of the first text becomes random letters of its shape.
+    texts.append([letters() if at % 2 else word for at, word in enumerate(texts[0])])
+    report = assess_quality(documents(spark, enumerate(map(" ".join, texts))))
+    is_garbled = F.expr("word_perplexity > max_word_perplexity")
+    assert rows_of(report.where("NOT kept").select("doc_id", is_garbled)) == [(300, True)]
+
+
 def test_counts_are_exact_and_both_bands_reject(spark):
     rng = random.Random(7)
     clean = [(id_, sentences(rng, 200), ("en", None)[id_ % 2]) for id_ in range(300)]

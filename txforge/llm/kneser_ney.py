@@ -6,9 +6,15 @@ discounts. N-grams below a fixed count hand their probability to the shorter con
 stay, however many there are: tasks hold the frequent ones and fetch the rest from shards. So the
 model of one language does not depend on how much text the others have.
 
-A language's most frequent words are tokens of their own. Every other word is represented by its
-shape: its length and the kinds of its first and last character. The model therefore judges how a
-text is built, and hardly remembers any single document that it was counted from.
+Every word that reaches a small fixed count in its language is a token of its own. A rarer word is
+represented by its shape: its length and the kinds of its first and last character. Shapes are
+frequent, so garbled text would look easy if that were all. In a perplexity, such a word therefore
+also pays for being one out of all the distinct words of its language. Numbers do not: an unseen
+one is no sign of damage.
+
+The choice of words varies so much between good texts that it hides menus and lists. So each
+language has a second model, of outlines: texts with all but the commonest words reduced to shapes.
+It judges how a text is built, and hardly remembers any single document that it was counted from.
 """
 
 from __future__ import annotations
@@ -24,24 +30,27 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import GOLDEN, Ragged, SortedHashes, mix, starts_run
+from txforge.llm.arrays import GOLDEN, Ragged, bounds_of, mix, starts_run
 from txforge.llm.blocks import Blocks, Records, Topic, gather
 from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
 from txforge.llm.sharded import MAX_HELD, ShardedMap
-from txforge.llm.tasks import count_weighted_keys, share, unsigned
+from txforge.llm.tasks import count_weighted_keys, share
 from txforge.llm.words import Words
-from txforge.operators.ordering import top_per_group
+from txforge.operators.ordering import number_rows
 from txforge.operators.rows import stack
 from txforge.sources.workspace import materialize_as_table
 
 # Kinds of character beside lower-case letters and those outside ASCII, which are kind 0.
 _KINDS = (string.ascii_uppercase, string.digits, string.punctuation, ".,")
 _LENGTH_STEPS = (8, 20)
-_N_SHAPES = (len(_KINDS) + 1) ** 2 * (len(_LENGTH_STEPS) + 1)
+_N_KINDS = len(_KINDS) + 1
+_N_SHAPES = _N_KINDS**2 * (len(_LENGTH_STEPS) + 1)
 
 START, END, _FIRST_SHAPE = 1, 2, 3
 _FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
+# The shapes that start with a digit and end in a digit, a full stop or a comma.
+_NUMBERS = np.arange(_FIRST_SHAPE, _FIRST_WORD).reshape(-1, _N_KINDS, _N_KINDS)[:, 2, [2, 4]]
 
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -57,23 +66,44 @@ _KEPT, _SPECTRUM, _CONTEXTS = (Topic(name, **fields) for name, fields in _REPORT
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Turns words into tokens from `END` up to `last_token`."""
+    """Turns words into tokens.
+
+    Attributes:
+        last_tokens: By model number, as in `views`. Tokens run from `END` up to the last one.
+        n_types: By model number, the distinct words, rare ones included; 0 for outlines.
+        words: The `token` of every word that has its own.
+    """
 
     languages: list[str]
-    last_token: int
-    frequent: SortedHashes
+    last_tokens: np.ndarray
+    n_types: np.ndarray
+    words: ShardedMap
+
+    def fetch(self, blocks: Blocks) -> DataFrame:
+        """The parcels that complete the vocabulary for each block from `deal_texts`."""
+        return self.words.fetch(blocks, lambda documents, _: _word_keys(*read_block(documents)[1:]))
+
+    def completed(self, parcels: pa.Table) -> Vocabulary:
+        """The vocabulary for one block, given the parcels that were fetched for it."""
+        return replace(self, words=self.words.completed(parcels))
 
     def tokens(self, words: Words, hashes: Ragged, languages: np.ndarray) -> Ragged:
         """The tokens of each text, closed by `END`."""
-        kinds = np.zeros(256, np.uint8)
-        for kind, characters in enumerate(_KINDS, 1):
-            kinds[list(characters.encode())] = kind
-        sizes = words.ends - words.starts
-        shapes = sum((sizes >= step).view(np.uint8) for step in _LENGTH_STEPS)
-        for edge in (words.starts, words.ends - 1):
-            shapes = shapes * (len(_KINDS) + 1) + kinds[words.texts.values[edge]]
-        own = self.frequent[_word_keys(hashes, languages)]
-        return hashes.holding(np.maximum(own, _FIRST_SHAPE + shapes)).appended(END)
+        own = self.words.get("token", _word_keys(hashes, languages))
+        return hashes.holding(np.maximum(own, _shapes(words))).appended(END)
+
+    def views(
+        self, words: Words, hashes: Ragged, languages: np.ndarray
+    ) -> tuple[Ragged, np.ndarray]:
+        """The `tokens` of all texts followed by those of their outlines, and each row's model.
+
+        A model of words has the number of its language, and the models of outlines come after.
+        """
+        tokens, models = self.tokens(words, hashes, languages), languages + len(self.languages) + 1
+        is_common = tokens.values <= np.repeat(self.last_tokens[models], tokens.sizes)
+        shapes = hashes.holding(_shapes(words)).appended(END).values
+        both = np.append(tokens.values, np.where(is_common, tokens.values, shapes))
+        return Ragged(both, bounds_of(np.tile(tokens.sizes, 2))), np.append(languages, models)
 
 
 @dataclass(frozen=True)
@@ -88,35 +118,40 @@ class KneserNey:
         """The parcels that complete the model for each block from `deal_texts`."""
         shared, order = share(blocks.rows.sparkSession, self.vocabulary), self.order
 
-        def keys_of(documents: pa.Table, _: pa.Table) -> np.ndarray:
-            words, hashes, languages = read_block(documents)
-            tokens = shared.value.tokens(words, hashes, languages)
-            return np.concatenate([*_needed_keys(tokens, languages, order)])
+        def keys_of(documents: pa.Table, parcels: pa.Table) -> np.ndarray:
+            tokens, models = shared.value.completed(parcels).views(*read_block(documents))
+            return np.concatenate([*_needed_keys(tokens, models, order)])
 
-        return self.ngrams.fetch(blocks, keys_of)
+        own_tokens = self.vocabulary.fetch(blocks)
+        return own_tokens.union(self.ngrams.fetch(blocks, keys_of, own_tokens))
 
     def completed(self, parcels: pa.Table) -> KneserNey:
         """The model for one block, given the parcels that were fetched for it."""
-        return replace(self, ngrams=self.ngrams.completed(parcels))
+        vocabulary = self.vocabulary.completed(parcels)
+        return KneserNey(vocabulary, self.order, self.ngrams.completed(parcels))
 
     def probabilities(self, tokens: Ragged, languages: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it in its text."""
-        chances = np.full(len(tokens.values), 1 / (self.vocabulary.last_token - START))
+        chances = np.repeat(1 / (self.vocabulary.last_tokens[languages] - START), tokens.sizes)
         for contexts, keys in _lookups(tokens, languages, self.order):
             chances *= self.ngrams.get("backoff", contexts)
             chances += self.ngrams.get("share", keys)
         return chances
 
     def perplexities(self, tokens: Ragged, languages: np.ndarray) -> np.ndarray:
-        """The perplexity of each text."""
-        logs = tokens.holding(np.log(self.probabilities(tokens, languages)))
-        return np.exp(-logs.reduce(np.add) / tokens.sizes)
+        """The perplexity of each text's words."""
+        logs = tokens.holding(np.log(self.probabilities(tokens, languages))).reduce(np.add)
+        rare_shapes = np.setdiff1d(np.arange(_FIRST_SHAPE, _FIRST_WORD), _NUMBERS)
+        n_rare = tokens.holding(np.isin(tokens.values, rare_shapes)).reduce(np.add)
+        logs -= n_rare * np.log1p(self.vocabulary.n_types[languages])
+        return np.exp(-logs / tokens.sizes)
 
 
 def fit_kneser_ney(
     docs: DataFrame,
     order: int = 3,
-    n_words: int = 400,
+    min_word_count: int = 3,
+    outline_words: int = 400,
     min_count: int = 2,
     max_held: int = MAX_HELD,
     crowding: Crowding | None = None,
@@ -124,7 +159,8 @@ def fit_kneser_ney(
     """Count a model for each `lang`, and one for null, from all whole texts.
 
     Args:
-        n_words: How many words of each language are tokens of their own.
+        min_word_count: Words with this count in a language are tokens of their own.
+        outline_words: How many of them, the commonest, also stay in outlines.
         min_count: N-grams of two or more tokens are pruned below this count, at every corpus size.
         max_held: How many entries of a table every task holds. It does not change the results.
         crowding: Lets the copies of a passage share their weight. Without it each counts in full.
@@ -132,10 +168,11 @@ def fit_kneser_ney(
     languages = languages_of(docs)
     texts = docs.select("text", language_number(languages).alias("language"))
     shared_crowding = share(docs.sparkSession, crowding)
-    vocabulary = _choose_vocabulary(texts, languages, n_words, shared_crowding)
+    vocabulary = _choose_vocabulary(texts, languages, min_word_count, max_held, shared_crowding)
     blocks = deal_texts(docs, languages)
+    vocabulary = _with_outlines(vocabulary, outline_words)
     reports = _count_grams(blocks, vocabulary, order, min_count, shared_crowding)
-    entries = materialize_as_table(_estimate(reports, len(languages)))
+    entries = materialize_as_table(_estimate(reports, len(vocabulary.last_tokens)))
     ngrams = ShardedMap("ngrams", entries, max_held, share=np.float32(0), backoff=np.float32(1))
     return KneserNey(vocabulary, order, ngrams)
 
@@ -153,7 +190,7 @@ def read_block(documents: pa.Table) -> tuple[Words, Ragged, np.ndarray]:
 
 
 def _choose_vocabulary(
-    texts: DataFrame, languages: list[str], n_words: int, crowding: Broadcast
+    texts: DataFrame, languages: list[str], min_count: int, max_held: int, crowding: Broadcast
 ) -> Vocabulary:
     def word_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words(batch["text"])
@@ -162,12 +199,27 @@ def _choose_vocabulary(
         of_words = np.delete(weights.values, weights.bounds[1:] - 1)
         return _word_keys(hashes, batch["language"].to_numpy()), of_words
 
-    counts = count_weighted_keys(texts, word_keys)
-    counts = counts.withColumn("language", F.col("key").bitwiseAND(MAX_LANGUAGES))
-    top = top_per_group(counts, ["language"], [F.desc("count"), "key"], n_words).toArrow()
-    tokens = top["rank_no"].to_numpy().astype(np.uint64) + (_FIRST_WORD - 1)
-    frequent = SortedHashes(unsigned(top["key"]), tokens, default=0)
-    return Vocabulary(languages, _FIRST_WORD + n_words - 1, frequent)
+    counts = materialize_as_table(count_weighted_keys(texts, word_keys))
+    counts = counts.withColumn("language", F.col("key").bitwiseAND(MAX_LANGUAGES).cast("int"))
+    has_token = F.col("count") >= min_count
+    n_types, n_own = np.zeros((2, len(languages) + 1), np.int64)
+    for row in counts.groupBy("language").agg(F.count("*"), F.count_if(has_token)).collect():
+        n_types[row[0]], n_own[row[0]] = row[1:]
+
+    ranked = number_rows(counts.where(has_token), ["language", F.desc("count"), "key"], "rank")
+    token = F.col("rank") - F.get(F.lit(bounds_of(n_own).tolist()), "language") + _FIRST_WORD - 1
+    entries = materialize_as_table(ranked.select("key", "count", token.alias("token")))
+    words = ShardedMap("words", entries, max_held, token=np.uint32(0))
+    return Vocabulary(languages, _FIRST_WORD + n_own - 1, n_types, words)
+
+
+def _with_outlines(vocabulary: Vocabulary, n_words: int) -> Vocabulary:
+    last, n_types = vocabulary.last_tokens, vocabulary.n_types
+    return replace(
+        vocabulary,
+        last_tokens=np.append(last, np.minimum(last, _FIRST_WORD + n_words - 1)),
+        n_types=np.append(n_types, np.zeros_like(n_types)),
+    )
 
 
 def _count_grams(
@@ -177,13 +229,13 @@ def _count_grams(
     shared = share(blocks.rows.sparkSession, vocabulary)
     longest = _GramCounter(order, blocks.count, min_count)
 
-    def send(block: int, documents: pa.Table) -> pa.Table:
+    def send(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
         words, hashes, languages = read_block(documents)
-        tokens = shared.value.tokens(words, hashes, languages)
+        tokens, models = shared.value.completed(fetched).views(words, hashes, languages)
         weights = _weights(words, hashes, crowding.value).values.astype(np.float64)
-        return longest.send(block, *_grams(tokens, languages, order), weights)
+        return longest.send(block, *_grams(tokens, models, order), np.tile(weights, 2))
 
-    parcels, reports = blocks.send(send), {}
+    parcels, reports = blocks.answer(vocabulary.fetch(blocks), send), {}
     for length in range(order, 0, -1):
         counter = replace(longest, length=length)
         reports[length] = materialize_as_table(gather(parcels, counter.count))
@@ -243,7 +295,7 @@ class _GramCounter:
         return pa.concat_tables(reports)
 
 
-def _estimate(reports: dict[int, DataFrame], n_languages: int) -> DataFrame:
+def _estimate(reports: dict[int, DataFrame], n_models: int) -> DataFrame:
     """(key, count, share, backoff) of every n-gram that is kept or is the context of one."""
 
     def add(shard: int, parcels: pa.Table) -> pa.Table:
@@ -256,8 +308,8 @@ def _estimate(reports: dict[int, DataFrame], n_languages: int) -> DataFrame:
 
     sizes = of_all_orders("spectrum").groupBy("order", "language", "count").sum("n_grams")
     spectrum = {tuple(row[:3]): row[3] for row in sizes.collect()}
-    discounts = F.lit(_discounts(spectrum, max(reports), n_languages).ravel().tolist())
-    group = F.col("order") * (n_languages + 1) + F.col("language")
+    discounts = F.lit(_discounts(spectrum, max(reports), n_models).ravel().tolist())
+    group = F.col("order") * n_models + F.col("language")
     discount = F.get(discounts, (group * 3 + F.least("count", F.lit(3)) - 1).cast("int"))
 
     partial = stack(reports.values()).where(F.col("topic") == "contexts")
@@ -306,7 +358,7 @@ def _grams(tokens: Ragged, languages: np.ndarray, order: int) -> tuple[np.ndarra
 
 def _keys(languages: np.ndarray, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of n-grams without their last token, and with it."""
-    keys = mix(np.arange(MAX_LANGUAGES + 1, dtype=np.uint64) + GOLDEN)[languages]
+    keys = mix(np.arange(2 * (MAX_LANGUAGES + 1), dtype=np.uint64) + GOLDEN)[languages]
     for token in tokens:
         contexts, keys = keys, mix(keys + token)
     return contexts, keys
@@ -324,11 +376,9 @@ def _needed_keys(tokens: Ragged, languages: np.ndarray, order: int) -> Iterator[
         yield from (contexts[tokens.bounds[:-1]], keys)
 
 
-def _discounts(
-    spectrum: dict[tuple[int, int, int], int], order: int, n_languages: int
-) -> np.ndarray:
+def _discounts(spectrum: dict[tuple[int, int, int], int], order: int, n_models: int) -> np.ndarray:
     """What is taken from counts of 1, 2 and more, by order and language."""
-    discounts = np.tile(_PLAIN_DISCOUNTS, (order + 1, n_languages + 1, 1))
+    discounts = np.tile(_PLAIN_DISCOUNTS, (order + 1, n_models, 1))
     counts = np.arange(1, 4)
     for group in np.ndindex(discounts.shape[:2]):
         n = np.array([spectrum.get((*group, count), 0) for count in range(1, 5)])
@@ -345,6 +395,18 @@ def _weights(words: Words, hashes: Ragged, crowding: Crowding | None) -> Ragged:
     return crowding.weights(words, hashes)
 
 
+def _shapes(words: Words) -> np.ndarray:
+    """The token of each word's shape."""
+    kinds = np.zeros(256, np.uint8)
+    for kind, characters in enumerate(_KINDS, 1):
+        kinds[list(characters.encode())] = kind
+    sizes = words.ends - words.starts
+    shapes = sum((sizes >= step).view(np.uint8) for step in _LENGTH_STEPS)
+    for edge in (words.starts, words.ends - 1):
+        shapes = shapes * _N_KINDS + kinds[words.texts.values[edge]]
+    return _FIRST_SHAPE + shapes
+
+
 def _word_keys(hashes: Ragged, languages: np.ndarray) -> np.ndarray:
     language = np.repeat(languages.astype(np.uint64), hashes.sizes)
     return hashes.values << LANGUAGE_BITS | language

@@ -5,6 +5,9 @@ or one pattern over and over. Text that it finds far less predictable is garbled
 from the corpus itself, as the median and the median deviation of the documents' log perplexities,
 which junk cannot shift much as long as it is a minority. The copies of a text or a passage share
 their weight in the model, so that it is judged on its merits and they are left to deduplication.
+
+A text's outline must lie within both bands. Its very words have only an upper band, since the model
+partly remembers the words of good texts that have near copies.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from txforge.sources.workspace import materialize_as_table
 SYMBOLS = b"#*$%&|<>"
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join(f"{name} bigint" for name in _COUNTS) + ", language bigint, perplexity double"
+_MEASURES = ", ".join(f"{name} bigint" for name in (*_COUNTS, "language"))
+_MEASURES += ", perplexity double, word_perplexity double"
 _BINS_PER_UNIT = 100
 # The standard deviation of a normal distribution in median absolute deviations.
 _DEVIATIONS_PER_SIGMA = 1.4826
@@ -73,14 +77,15 @@ def assess_quality(
     Returns:
         For every input row: `doc_id`; `n_words`; `word_chars`, the code points in words;
         `n_symbols`, the characters out of `SYMBOLS`; `n_dup_lines`, the lines with a word that
-        equal an earlier line; `n_repeat_words`; `base_failed`; `kept`; `perplexity`; and its band,
-        `min_perplexity` and `max_perplexity`, which is null if no document of the language passes
+        equal an earlier line; `n_repeat_words`; `base_failed`; `kept`; the `perplexity` of the
+        outline and its band, `min_perplexity` and `max_perplexity`; `word_perplexity` and its
+        limit, `max_word_perplexity`. Band and limit are null if no document of the language passes
         the base rules.
     """
     measured = _measure(docs.select("doc_id", "text", "lang"), rules, model)
     measured = materialize_as_table(measured.select("document.doc_id", "measures"))
-    judge, measures = _set_bands(measured, rules), F.col("measures")
-    low, high = judge.band(measures)
+    judge, measures = _Judge.of(measured, rules), F.col("measures")
+    low, high = judge.outlines.band(measures)
     return measured.select(
         "doc_id",
         *(measures[name].alias(name) for name in _COUNTS),
@@ -89,6 +94,8 @@ def assess_quality(
         measures["perplexity"].alias("perplexity"),
         low.alias("min_perplexity"),
         high.alias("max_perplexity"),
+        measures["word_perplexity"].alias("word_perplexity"),
+        judge.words.band(measures)[1].alias("max_word_perplexity"),
     )
 
 
@@ -100,12 +107,12 @@ def keep_quality(
     They are stored once together with their measures, so ids may be null or repeated.
     """
     measured = materialize_as_table(_measure(docs, rules, model))
-    judge = _set_bands(measured, rules)
+    judge = _Judge.of(measured, rules)
     return measured.where(judge.keeps(F.col("measures"))).select("document.*")
 
 
 @dataclass(frozen=True)
-class _Judge:
+class _Bands:
     """The centre and the reach of each language's band of log perplexity, by language number."""
 
     rules: QualityRules
@@ -122,9 +129,22 @@ class _Judge:
         below = F.greatest(reach, F.lit(math.log(self.rules.min_lower_factor)))
         return F.exp(centre - below), F.exp(centre + reach)
 
+
+@dataclass(frozen=True)
+class _Judge:
+    rules: QualityRules
+    outlines: _Bands
+    words: _Bands
+
+    @staticmethod
+    def of(measured: DataFrame, rules: QualityRules) -> _Judge:
+        names = ("perplexity", "word_perplexity")
+        return _Judge(rules, *(_set_bands(measured, rules, name) for name in names))
+
     def keeps(self, measures: Column) -> Column:
-        in_band = measures["perplexity"].between(*self.band(measures))
-        return ~_fails_base(measures, self.rules) & in_band
+        in_band = measures["perplexity"].between(*self.outlines.band(measures))
+        is_legible = measures["word_perplexity"] <= self.words.band(measures)[1]
+        return ~_fails_base(measures, self.rules) & in_band & is_legible
 
 
 def _fails_base(measures: Column, rules: QualityRules) -> Column:
@@ -132,9 +152,9 @@ def _fails_base(measures: Column, rules: QualityRules) -> Column:
     return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
 
 
-def _set_bands(measured: DataFrame, rules: QualityRules) -> _Judge:
-    """Set the bands from a histogram of the documents that pass the base rules."""
-    bin_ = F.round(F.log("measures.perplexity") * _BINS_PER_UNIT) / _BINS_PER_UNIT
+def _set_bands(measured: DataFrame, rules: QualityRules, name: str) -> _Bands:
+    """Set the bands of one perplexity from a histogram of the documents that pass the base."""
+    bin_ = F.round(F.log(f"measures.{name}") * _BINS_PER_UNIT) / _BINS_PER_UNIT
     passing = F.count_if(~_fails_base(F.col("measures"), rules))
     texts = measured.select("measures").distinct()
     histogram = texts.groupBy("measures.language", bin_).agg(passing).toArrow()
@@ -146,7 +166,7 @@ def _set_bands(measured: DataFrame, rules: QualityRules) -> _Judge:
         centres[language] = _median(logs[own], counts[own])
         sigma = _DEVIATIONS_PER_SIGMA * _median(abs(logs[own] - centres[language]), counts[own])
         reaches[language] = max(rules.sigmas * sigma, math.log(rules.min_factor))
-    return _Judge(rules, centres, reaches)
+    return _Bands(rules, centres, reaches)
 
 
 def _median(values: np.ndarray, counts: np.ndarray) -> float:
@@ -154,7 +174,7 @@ def _median(values: np.ndarray, counts: np.ndarray) -> float:
 
 
 def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
-    """Each row as `document`, with `measures`: its counts, language number and perplexity."""
+    """Each row as `document`, with `measures`: its counts, language number and perplexities."""
     model = model or fit_kneser_ney(docs, crowding=Crowding.of(docs))
     shared = share(docs.sparkSession, model)
 
@@ -163,7 +183,8 @@ def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> D
         whole, data = shared.value.completed(parcels), words.texts.values
         starts_character = words.in_word & (data & 0xC0 != 0x80)
         is_symbol = np.logical_or.reduce([data == symbol for symbol in SYMBOLS])
-        tokens = whole.vocabulary.tokens(words, hashes, languages)
+        views = whole.vocabulary.views(words, hashes, languages)
+        of_words, of_outlines = np.split(whole.perplexities(*views), 2)
         fields = {
             "n_words": words.counts,
             "word_chars": words.texts.holding(starts_character).reduce(np.add),
@@ -171,7 +192,8 @@ def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> D
             "n_dup_lines": _count_repeated_lines(words.texts),
             "n_repeat_words": _count_repeated_words(hashes, rules.repeat_window),
             "language": languages,
-            "perplexity": whole.perplexities(tokens, languages),
+            "perplexity": of_outlines,
+            "word_perplexity": of_words,
         }
         return {"measures": pa.record_batch(fields).to_struct_array()}
 
