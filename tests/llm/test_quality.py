@@ -116,12 +116,13 @@ def test_a_pruned_model_is_small_and_still_a_distribution(spark):
 
 def test_results_do_not_depend_on_how_much_tasks_hold(spark):
     texts = [" ".join(prose(random.Random(seed), 200)) for seed in range(60)]
-    docs = documents(spark, enumerate([*texts, *ODD_TEXTS]))
-    sharded = fit_kneser_ney(docs, max_held=150)
+    docs = documents(spark, enumerate([*texts, *texts[:9], *ODD_TEXTS]))
+    crowding = Crowding.of(docs, max_held=150)
+    assert crowding.landmarks.n_held < crowding.landmarks.n_entries
+    sharded = fit_kneser_ney(docs, max_held=150, crowding=crowding)
     assert 0 < sharded.ngrams.n_held <= 150 < sharded.ngrams.n_entries
     assert 0 < sharded.vocabulary.words.n_held <= 150 < sharded.vocabulary.words.n_entries
-    expected = assess_quality(docs, model=fit_kneser_ney(docs))
-    assert_rows(assess_quality(docs, model=sharded), expected)
+    assert_rows(assess_quality(docs, model=sharded), assess_quality(docs))
 
 
 def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
@@ -196,6 +197,16 @@ def test_copies_share_their_weight_and_other_texts_keep_theirs(spark):
     assert 0 < weights.values.min() and weights.values.max() == 1
 
 
+def test_copies_count_once_among_millions_of_other_lines(spark):
+    copied = " ".join(prose(random.Random(12), 100, 10**6))
+    lines = "transform(sequence(1, 5000), at -> id || '-' || at)"
+    others = spark.range(1000).selectExpr(f"array_join({lines}, '\\n') AS text")
+    docs = others.union(documents(spark, enumerate([copied] * 16)).select("text"))
+    words = Words(pa.array([copied, "a line of its own"]))
+    weights = Crowding.of(docs).weights(words, words.hashes())
+    assert set(weights[0]) == {1 / 16} and set(weights[1]) == {1}
+
+
 def test_prose_is_kept_although_a_third_of_the_corpus_copies_it(spark):
     rng = random.Random(9)
     article, passage = prose(rng, 300), prose(rng, 150)

@@ -3,52 +3,53 @@
 A passage that thousands of documents share, be it a licence or a whole article with small edits,
 would look very predictable to a model that counted every copy in full. So every line is a landmark,
 and so is about every eighth window of words, chosen by its content. The landmarks of all documents
-are counted in a fixed number of hashed cells. Where a cell holds more than the usual load, its
-landmarks share that load between them. Every word still counts, however large the corpus is.
+are counted exactly, and the copies of one share a weight of 1 between them. So a passage counts
+once, however many copies it has and however large the corpus is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txforge.llm.arrays import Ragged, mix
-from txforge.llm.tasks import add_up
+from txforge.llm.blocks import Blocks
+from txforge.llm.sharded import MAX_HELD, ShardedMap
+from txforge.llm.tasks import count_keys
 from txforge.llm.words import Words
+from txforge.sources.workspace import materialize_as_table
 
 _WINDOW_WORDS = 8
 _WINDOWS_PER_LANDMARK = 8
-_CELL_BITS = 21
-# Multiples of this add up without rounding, so sums do not depend on the order of tasks.
-_WEIGHT_STEP = 2.0**-20
+# Multiples of this add up to two million without rounding, whatever the order of tasks.
+_WEIGHT_STEP = 2.0**-32
 
 
 @dataclass(frozen=True)
 class Crowding:
-    """For each cell of landmarks, a weight above 0 and up to 1."""
+    """The `weight`, above 0 and below 1, of each landmark that occurs more than once."""
 
-    cell_weights: np.ndarray
+    landmarks: ShardedMap
 
     @staticmethod
-    def of(docs: DataFrame) -> Crowding:
+    def of(docs: DataFrame, max_held: int = MAX_HELD) -> Crowding:
         """Count the landmarks of all whole texts; a null text counts as empty."""
+        copied = count_keys(docs.select("text"), _landmarks).where(F.col("count") > 1)
+        weight = F.ceil(1 / _WEIGHT_STEP / F.col("count")) * _WEIGHT_STEP
+        entries = materialize_as_table(copied.withColumn("weight", weight))
+        return Crowding(ShardedMap("landmarks", entries, max_held, weight=np.float32(1)))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            loads = np.zeros(1 << _CELL_BITS, np.int64)
-            for batch in batches:
-                words = Words(batch["text"])
-                hashes = words.hashes()
-                np.add.at(loads, _windows(hashes)[1], 1)
-                np.add.at(loads, _lines(words, hashes)[1], 1)
-            return loads.astype(np.min_scalar_type(loads.max()))
+    def fetch(self, blocks: Blocks) -> DataFrame:
+        """The parcels that complete the weights for each block."""
+        return self.landmarks.fetch(blocks, lambda documents, _: _landmarks(documents))
 
-        loads = np.maximum(add_up(docs.select("text"), count, 1 << _CELL_BITS), 1)
-        weights = np.minimum(np.median(loads) / loads, 1)
-        return Crowding((np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32))
+    def completed(self, parcels: pa.Table) -> Crowding:
+        """The weights for one block, given the parcels that were fetched for it."""
+        return Crowding(self.landmarks.completed(parcels))
 
     def weights(self, words: Words, hashes: Ragged) -> Ragged:
         """A weight for each word of some texts, and one for each text's end.
@@ -56,11 +57,11 @@ class Crowding:
         A word takes the least weight of its line, its window and the windows on either side, so
         that an edit in a copy does not bring the words around it back to full weight.
         """
-        sizes, cells = _lines(words, hashes)
-        by_line = hashes.holding(np.repeat(self.cell_weights[cells], sizes)).appended(1)
+        sizes, keys = _lines(words, hashes)
+        by_line = hashes.holding(np.repeat(self.landmarks.get("weight", keys), sizes)).appended(1)
 
-        places, cells = _windows(hashes)
-        own = Ragged(self.cell_weights[cells], np.searchsorted(places, by_line.bounds))
+        places, keys = _windows(hashes)
+        own = Ragged(self.landmarks.get("weight", keys), np.searchsorted(places, by_line.bounds))
         following = np.roll(own.values, -1)
         following[own.bounds[1:] - 1] = 1
         least = np.minimum.reduce([own.lagged(1, 1), own.values, following])
@@ -68,15 +69,22 @@ class Crowding:
         return by_line.holding(np.minimum(by_line.values, by_window))
 
 
+def _landmarks(documents: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The keys of all lines and chosen windows."""
+    words = Words(documents["text"])
+    hashes = words.hashes()
+    return np.concatenate([_lines(words, hashes)[1], _windows(hashes)[1]])
+
+
 def _lines(words: Words, hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words in each line that has any, and its cell."""
+    """The number of words in each line that has any, and its key."""
     ends = np.searchsorted(words.starts, np.flatnonzero(words.texts.values == ord("\n")))
     lines = Ragged(hashes.values, np.union1d(ends, 0))
-    return lines.sizes, _cells(mix(lines.reduce(np.add)))
+    return lines.sizes, mix(lines.reduce(np.add))
 
 
 def _windows(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chosen windows start among all words and ends, and their cells.
+    """Where the chosen windows start among all words and ends, and their keys.
 
     Every text opens with one, which is padded if the text is shorter.
     """
@@ -86,8 +94,4 @@ def _windows(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
     is_landmark = np.zeros(len(windows.values), bool)
     is_landmark[chosen] = is_landmark[windows.bounds[:-1]] = True
     places = np.flatnonzero(is_landmark)
-    return places, _cells(windows.values[places])
-
-
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - _CELL_BITS).view(np.int64)
+    return places, mix(windows.values[places])

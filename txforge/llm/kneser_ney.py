@@ -22,6 +22,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from txforge.llm.arrays import GOLDEN, Ragged, bounds_of, mix, starts_run
 from txforge.llm.blocks import Blocks, Records, Topic, gather
 from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
-from txforge.llm.sharded import MAX_HELD, ShardedMap
-from txforge.llm.tasks import count_weighted_keys, share
+from txforge.llm.sharded import MAX_HELD, ShardedMap, no_parcels
+from txforge.llm.tasks import share
 from txforge.llm.words import Words
 from txforge.operators.ordering import number_rows
 from txforge.operators.rows import stack
@@ -55,13 +56,15 @@ _NUMBERS = np.arange(_FIRST_SHAPE, _FIRST_WORD).reshape(-1, _N_KINDS, _N_KINDS)[
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# What a shard reports of the n-grams that it has counted.
+# What a shard reports of the words and n-grams that it has counted.
 _REPORTS = {
+    "words": dict(key=np.uint64, count=np.int64),
     "kept": dict(key=np.uint64, context=np.uint64, language=np.uint16, count=np.int64),
     "spectrum": dict(language=np.uint16, count=np.uint8, n_grams=np.int64),
     "contexts": dict(context=np.uint64, total=np.int64, is_used=np.bool_),
 }
-_KEPT, _SPECTRUM, _CONTEXTS = (Topic(name, **fields) for name, fields in _REPORTS.items())
+_WORDS, _KEPT, _SPECTRUM, _CONTEXTS = (Topic(name, **fields) for name, fields in _REPORTS.items())
+_WEIGHED_WORDS = Topic("weighed words", key=np.uint64, weight=np.float64)
 
 
 @dataclass(frozen=True)
@@ -166,12 +169,12 @@ def fit_kneser_ney(
         crowding: Lets the copies of a passage share their weight. Without it each counts in full.
     """
     languages = languages_of(docs)
-    texts = docs.select("text", language_number(languages).alias("language"))
-    shared_crowding = share(docs.sparkSession, crowding)
-    vocabulary = _choose_vocabulary(texts, languages, min_word_count, max_held, shared_crowding)
-    blocks = deal_texts(docs, languages)
+    spark, blocks = docs.sparkSession, deal_texts(docs, languages)
+    copies = no_parcels(spark) if crowding is None else crowding.fetch(blocks)
+    texts = _WeighedTexts(blocks, share(spark, crowding), copies)
+    vocabulary = _choose_vocabulary(texts, languages, min_word_count, max_held)
     vocabulary = _with_outlines(vocabulary, outline_words)
-    reports = _count_grams(blocks, vocabulary, order, min_count, shared_crowding)
+    reports = _count_grams(texts, vocabulary, order, min_count)
     entries = materialize_as_table(_estimate(reports, len(vocabulary.last_tokens)))
     ngrams = ShardedMap("ngrams", entries, max_held, share=np.float32(0), backoff=np.float32(1))
     return KneserNey(vocabulary, order, ngrams)
@@ -189,17 +192,33 @@ def read_block(documents: pa.Table) -> tuple[Words, Ragged, np.ndarray]:
     return words, words.hashes(), pc.struct_field(documents["row"], "language").to_numpy()
 
 
+class _WeighedTexts(NamedTuple):
+    """Blocks of texts, their shared `Crowding` or None, and the parcels that complete it."""
+
+    blocks: Blocks
+    crowding: Broadcast
+    copies: DataFrame
+
+
 def _choose_vocabulary(
-    texts: DataFrame, languages: list[str], min_count: int, max_held: int, crowding: Broadcast
+    texts: _WeighedTexts, languages: list[str], min_count: int, max_held: int
 ) -> Vocabulary:
-    def word_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(batch["text"])
-        hashes = words.hashes()
-        weights = _weights(words, hashes, crowding.value)
-        of_words = np.delete(weights.values, weights.bounds[1:] - 1)
-        return _word_keys(hashes, batch["language"].to_numpy()), of_words
-
-    counts = materialize_as_table(count_weighted_keys(texts, word_keys))
+    blocks, crowding, copies = texts
+    n_shards = blocks.count
+
+    def send(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
+        words, hashes, numbers = read_block(documents)
+        keys, weights = _word_keys(hashes, numbers), _weights(words, hashes, crowding, fetched)
+        rows, sums = _add_by_key(keys, np.delete(weights.values, weights.bounds[1:] - 1))
+        return _WEIGHED_WORDS.pack(block, mix(keys[rows]) % n_shards, key=keys[rows], weight=sums)
+
+    def count(shard: int, parcels: pa.Table) -> pa.Table:
+        words = _WEIGHED_WORDS.unpack(parcels)
+        rows, sums = _add_by_key(words.key, words.weight)
+        targets = np.full(len(rows), shard)
+        return _WORDS.pack(shard, targets, key=words.key[rows], count=_rounded(sums))
+
+    counts = materialize_as_table(_rows(gather(blocks.answer(copies, send), count), "words"))
     counts = counts.withColumn("language", F.col("key").bitwiseAND(MAX_LANGUAGES).cast("int"))
     has_token = F.col("count") >= min_count
     n_types, n_own = np.zeros((2, len(languages) + 1), np.int64)
@@ -223,19 +242,20 @@ def _with_outlines(vocabulary: Vocabulary, n_words: int) -> Vocabulary:
 
 
 def _count_grams(
-    blocks: Blocks, vocabulary: Vocabulary, order: int, min_count: int, crowding: Broadcast
+    texts: _WeighedTexts, vocabulary: Vocabulary, order: int, min_count: int
 ) -> dict[int, DataFrame]:
     """Reports by length: occurrences of the longest n-grams, distinct predecessors of others."""
+    blocks, crowding, copies = texts
     shared = share(blocks.rows.sparkSession, vocabulary)
     longest = _GramCounter(order, blocks.count, min_count)
 
     def send(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
         words, hashes, languages = read_block(documents)
         tokens, models = shared.value.completed(fetched).views(words, hashes, languages)
-        weights = _weights(words, hashes, crowding.value).values.astype(np.float64)
+        weights = _weights(words, hashes, crowding, fetched).values
         return longest.send(block, *_grams(tokens, models, order), np.tile(weights, 2))
 
-    parcels, reports = blocks.answer(vocabulary.fetch(blocks), send), {}
+    parcels, reports = blocks.answer(copies.union(vocabulary.fetch(blocks)), send), {}
     for length in range(order, 0, -1):
         counter = replace(longest, length=length)
         reports[length] = materialize_as_table(gather(parcels, counter.count))
@@ -276,7 +296,7 @@ class _GramCounter:
         tokens = [vars(grams)[name] for name in self._places]
         contexts, keys = _keys(grams.language, tokens)
         rows, sums = _add_by_key(keys, grams.weight)
-        counts = np.maximum(np.floor(sums + 0.5), 1).astype(np.int64)
+        counts = _rounded(sums)
         languages, contexts = grams.language[rows], contexts[rows]
 
         is_kept = counts >= (self.min_count if self.length > 1 else 1)
@@ -388,11 +408,17 @@ def _discounts(spectrum: dict[tuple[int, int, int], int], order: int, n_models:
     return discounts
 
 
-def _weights(words: Words, hashes: Ragged, crowding: Crowding | None) -> Ragged:
+def _weights(words: Words, hashes: Ragged, crowding: Broadcast, fetched: pa.Table) -> Ragged:
     """What each word, and then the end of its text, adds to a count."""
-    if crowding is None:
-        return hashes.holding(np.ones(len(hashes.values), np.float32)).appended(1)
-    return crowding.weights(words, hashes)
+    if crowding.value is None:
+        return hashes.holding(np.ones(len(hashes.values))).appended(1)
+    weights = crowding.value.completed(fetched).weights(words, hashes)
+    return weights.holding(weights.values.astype(np.float64))
+
+
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    """The counts that sums of weights stand for, each at least 1."""
+    return np.maximum(np.floor(weights + 0.5), 1).astype(np.int64)
 
 
 def _shapes(words: Words) -> np.ndarray:

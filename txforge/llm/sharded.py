@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.llm.arrays import SortedHashes, starts_run
@@ -63,9 +63,8 @@ class ShardedMap:
     ) -> DataFrame:
         """The replies that each block needs to look up its `keys_of(documents, parcels)`."""
         spark = blocks.rows.sparkSession
-        nothing = spark.createDataFrame([], PARCELS).limit(0)
         if self.n_held == self.n_entries:
-            return nothing
+            return no_parcels(spark)
         n_shards = max(blocks.count, math.ceil(self.n_entries / _ENTRIES_PER_SHARD))
         held, defaults = share(spark, self._held.places), self._defaults
         questions, replies = Topic("questions", key=np.uint64), self._replies
@@ -84,7 +83,7 @@ class ShardedMap:
             return replies.pack(shard, found.sender, key=found.key, **values)
 
         shards = self._rest.withColumn("block", F.pmod("key", F.lit(n_shards)).cast("int"))
-        asking = blocks.answer(nothing if parcels is None else parcels, ask)
+        asking = blocks.answer(no_parcels(spark) if parcels is None else parcels, ask)
         return gather_both(shards, asking, reply)
 
     def completed(self, parcels: pa.Table) -> ShardedMap:
@@ -105,6 +104,11 @@ class ShardedMap:
         return values
 
 
+def no_parcels(spark: SparkSession) -> DataFrame:
+    """What blocks get when there is nothing to fetch."""
+    return spark.createDataFrame([], PARCELS).limit(0)
+
+
 class _Entries:
     """Columns of values and each key's place in them. Place -1 has the defaults."""
 
