@@ -45,7 +45,7 @@ def test_counts_are_exact_when_rare_words_are_joined(spark, without_broadcast):
     rows = [*enumerate([*texts, *ODD_TEXTS]), (None, "W1 w1"), (3, texts[3])]
     docs = with_clashing_columns(documents(spark, training))
     model = fit_language_model(docs, hash_bits=12, n_steps=1, max_frequent=200)
-    assert len(model.lexicon.frequent) < 200 < model.lexicon.n_types
+    assert model.lexicon.words.n_held < 200 < model.lexicon.n_types
 
     scored = score_texts(with_clashing_columns(documents(spark, rows)), model)
     assert_rows(scored.drop("score"), unigram_scores(training, rows))
@@ -59,12 +59,30 @@ def test_the_model_is_a_distribution_over_the_whole_vocabulary(spark):
     for context in ("w1 w2 w1", "w3 never seen"):
         tokens = tokens_of(pa.array([f"{context} {word}" for word in ("", *vocabulary)]))
         fourth = tokens.bounds[:-1] + 3
-        gains = model.maxent.gains(lexicon.slots(tokens))[fourth]
-        chances = (lexicon.frequent[tokens.values[fourth]] + 0.1) / lexicon.mass * 10**gains
+        gains = model.gains(tokens, lexicon.words.get("place", tokens.values))[fourth]
+        counts = lexicon.words.get("count", tokens.values[fourth])
+        chances = (counts + 0.1) / lexicon.mass * 10**gains
         assert abs(gains).max() > 0.001
         assert chances.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_pairs_of_rare_words_that_start_alike_are_learnt(spark):
+    rng = random.Random(9)
+
+    def pairs(numbers, shift=0):
+        return " ".join(f"aa{number} bb{(number + shift) % 300}" for number in numbers)
+
+    common = " ".join(f"c{number}" for number in range(150))
+    texts = [f"{common} {pairs(rng.sample(range(300), 100))}" for _ in range(300)]
+    model = fit_language_model(documents(spark, enumerate(texts)), max_frequent=600)
+    assert model.lexicon.words.n_held < 200
+
+    rows = [(0, pairs(range(100))), (1, pairs(range(100), shift=7))]
+    scored = score_texts(documents(spark, rows), model)
+    gains = dict(rows_of(scored.selectExpr("doc_id", "score - base_score")))
+    assert (gains[0] - gains[1]) / 100 > math.log10(2)
+
+
 @pytest.mark.parametrize(
     "rule", [lambda s: s[-1] + 1, lambda s: s[-1] + s[-2], lambda s: s[-3]], ids=["1", "1+2", "3"]
 )

@@ -1,29 +1,33 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are the words, with A to Z lowered, and one end mark per text. The commonest tokens have a
-slot of `maxent` each; all others share slots by their first two bytes, and divide a slot's
-probability by their smoothed counts. So the model spans the whole vocabulary plus one unknown word,
-just like the unigram model it starts from, and the scores of the two can be compared.
+slot of `maxent` each. The others are grouped into slots by their first two bytes, and `word_tree`
+goes on from there to the single word. Every level sees the whole words before a token. The model
+spans the whole vocabulary plus one unknown word, just like the unigram model it starts from, so the
+scores of the two can be compared.
 
-Words are told apart by a hash of at least 52 bits. Tasks hold only the counts of frequent words,
-of which there is a bounded number; the counts of rare words are joined.
+Words are told apart by a hash of at least 52 bits. Tasks hold only the frequent words, of which
+there is a bounded number; the rare ones are fetched from shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import GOLDEN, Ragged, SortedHashes, bounds_of, mix
+from txforge.llm.arrays import GOLDEN, Ragged, SortedHashes, mix
+from txforge.llm.blocks import Blocks
 from txforge.llm.maxent import MaxEnt
-from txforge.llm.tasks import add_up, count_keys, map_texts, share, unsigned
+from txforge.llm.sharded import ShardedMap
+from txforge.llm.tasks import add_up, count_keys, share, slices, unsigned
+from txforge.llm.word_tree import WordTree
 from txforge.llm.words import Words
-from txforge.operators.joins import lookup
+from txforge.operators.ordering import number_rows
 from txforge.sources.workspace import materialize_as_table
 
 SMOOTHING = 0.1
@@ -33,6 +37,11 @@ _SPELLING_BITS = 12
 _SPELLING_MASK = (1 << _SPELLING_BITS) - 1
 _END = GOLDEN
 _EMPTY_SLOT_PRIOR = 1e-20
+# Every task trains a copy of the weights, so its memory sets the upper end.
+_HASH_BITS_RANGE = (16, 18)
+_TOKENS_PER_ROW = 4
+_TREE_EXTRA_BITS = 4
+_TOKENS_PER_TRAINER = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -41,13 +50,13 @@ class Lexicon:
 
     Attributes:
         n_tokens, n_types: All and distinct training tokens.
-        frequent: The counts of the frequent tokens.
+        words: The `count` of every token, and its `place` in the tree.
         own_slots, shared_slots: The slot of each of the commonest tokens, and of each spelling.
     """
 
     n_tokens: int
     n_types: int
-    frequent: SortedHashes
+    words: ShardedMap
     own_slots: SortedHashes
     shared_slots: np.ndarray
 
@@ -66,17 +75,22 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model; `rare` is the table (key, count) of the tokens that are not frequent."""
+    """A trained model: `maxent` predicts a token's slot, and `tree` the token within it."""
 
     lexicon: Lexicon
     maxent: MaxEnt
-    rare: DataFrame
+    tree: WordTree
+
+    def gains(self, tokens: Ragged, places: np.ndarray) -> np.ndarray:
+        """For each token, log10 of how much likelier it is than by the unigram model."""
+        of_slots = self.maxent.gains(self.lexicon.slots(tokens), tokens)
+        return of_slots + self.tree.gains(places, tokens)
 
 
 def fit_language_model(
     docs: DataFrame,
     n_classes: int = 16,
-    hash_bits: int = 16,
+    hash_bits: int | None = None,
     n_steps: int = 3,
     max_frequent: int = 1 << 22,
 ) -> LanguageModel:
@@ -87,7 +101,8 @@ def fit_language_model(
 
     Args:
         n_classes: The number of classes, and of slots in each.
-        hash_bits: The model has 2 to this power rows of weights.
+        hash_bits: The slots have 2 to this power rows of weights, and the tree 16 times as many
+            single ones. By default it grows with the training tokens, from 16 to 18.
         n_steps: The texts are dealt into so many parts. For each, every task trains a copy of the
             model on its own texts, and the copies are averaged by how much they used each weight.
         max_frequent: A token is frequent if it makes up more than one in so many training tokens,
@@ -95,13 +110,23 @@ def fit_language_model(
     """
     counts = count_keys(docs.select("text"), lambda batch: tokens_of(batch["text"]).values)
     counts = materialize_as_table(counts)
-    lexicon, priors = _build_lexicon(counts, n_classes, max_frequent)
-    maxent = MaxEnt.untrained(priors, hash_bits)
+    model = _untrained(counts, n_classes, hash_bits, max_frequent)
+
+    def locate(batch: pa.RecordBatch, words: ShardedMap) -> dict:
+        tokens = tokens_of(batch["text"])
+        places = pa.ListArray.from_arrays(tokens.bounds, words.get("place", tokens.values))
+        return {"doc_id": batch["doc_id"], "text": batch["text"], "places": places}
+
+    texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), "text")
+    schema = "doc_id bigint, text string, places array<bigint>"
+    located = materialize_as_table(_map_with_words(texts, model.lexicon, locate, schema))
+    # Each task sends all its weights back, so there are no more tasks than the work calls for.
+    n_tasks = model.lexicon.n_tokens // (max(n_steps, 1) * _TOKENS_PER_TRAINER)
+    n_tasks = max(n_tasks, docs.sparkSession.sparkContext.defaultParallelism)
     for step in range(n_steps):
-        part = docs.where(F.pmod(F.xxhash64("doc_id"), n_steps) == step).select("text")
-        maxent = _train(part, lexicon, maxent)
-    rare = counts.where(F.col("count") <= lexicon.n_tokens // max_frequent)
-    return LanguageModel(lexicon, maxent, rare)
+        part = located.where(F.pmod("doc_id", F.lit(n_steps)) == step)
+        model = _train(part.select("text", "places").coalesce(n_tasks), model)
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,41 +139,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         For every input row: `doc_id`; `n_tokens`; `n_known`, those seen in training; and log10 of
         the text's probability by the unigram model, `base_score`, and by the full one, `score`.
     """
-    shared = share(docs.sparkSession, (model.lexicon, model.maxent))
+    shared = share(docs.sparkSession, model)
 
-    def score(batch: pa.RecordBatch) -> dict:
-        lexicon, maxent = shared.value
-        tokens = tokens_of(batch["text"])
-        counts = lexicon.frequent[tokens.values]
-        is_rare = counts == 0
-        rare = tokens.values[is_rare].view(np.int64)
+    def score(batch: pa.RecordBatch, words: ShardedMap) -> dict:
+        tokens, mass = tokens_of(batch["text"]), shared.value.lexicon.mass
+        counts = words.get("count", tokens.values)
+        base = tokens.holding(np.log10((counts + SMOOTHING) / mass)).reduce(np.add)
+        gains = shared.value.gains(tokens, words.get("place", tokens.values))
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": tokens.sizes,
-            "base": tokens.holding(np.log10((counts + SMOOTHING) / lexicon.mass)).reduce(np.add),
-            "gain": tokens.holding(maxent.gains(lexicon.slots(tokens))).reduce(np.add),
-            "rare": pa.ListArray.from_arrays(bounds_of(is_rare)[tokens.bounds], rare),
+            "n_known": tokens.holding(counts > 0).reduce(np.add),
+            "base_score": base,
+            "score": base + tokens.holding(gains).reduce(np.add),
         }
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, n_tokens bigint, base double, gain double, rare array<bigint>"
-    scored = map_texts(texts, score, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = materialize_as_table(scored.withColumn("n_rare", F.size("rare")))
-
-    # So far every rare token was scored as unknown; those with a count get the difference.
-    rare = scored.select("row", F.explode("rare").alias("key"))
-    found = lookup(rare, model.rare, ["key"], "inner")
-    corrections = found.groupBy("row").agg(
-        F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rise")
-    )
-    base = F.col("base") + F.zeroifnull("rise")
-    return scored.join(corrections, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
-    )
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    scored = _map_with_words(docs.select("doc_id", "text"), model.lexicon, score, schema)
+    return materialize_as_table(scored)
 
 
 def tokens_of(texts: pa.Array) -> Ragged:
@@ -161,52 +169,94 @@ def tokens_of(texts: pa.Array) -> Ragged:
     return hashes.holding(hashes.values << _SPELLING_BITS | spellings).appended(_END)
 
 
-def _build_lexicon(
-    counts: DataFrame, n_classes: int, max_frequent: int
-) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon, and the priors of its slots, which fill the classes from likely to unlikely."""
+def _map_with_words(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    work: Callable[[pa.RecordBatch, ShardedMap], dict],
+    schema: str,
+) -> DataFrame:
+    """Apply `work` to slices of the documents and to a map that has all their known words."""
+    blocks, shared = Blocks.of(docs), share(docs.sparkSession, lexicon.words)
+    fetched = lexicon.words.fetch(blocks, lambda documents, _: tokens_of(documents["text"]).values)
+
+    def apply(_: int, documents: pa.Table, parcels: pa.Table) -> pa.Table:
+        words, batches = shared.value.completed(parcels), slices(documents.to_batches())
+        return pa.concat_tables(pa.table(work(batch, words)) for batch in batches)
+
+    return blocks.answer(fetched, apply, schema)
+
+
+def _untrained(
+    counts: DataFrame, n_classes: int, hash_bits: int | None, max_frequent: int
+) -> LanguageModel:
+    """The model that equals the unigram one. Its slots fill the classes from likely to unlikely."""
     n_slots = n_classes**2
     n_shared = n_slots // 2
-    spelling = F.col("key").bitwiseAND(_SPELLING_MASK) % n_shared
-    totals = counts.groupBy(spelling).agg(F.sum("count"), F.count("*")).toArrow()
-    spellings, tokens, types = (column.to_numpy() for column in totals.columns)
-    n_tokens, n_types = int(tokens.sum()), int(types.sum())
-
-    frequent = counts.where(F.col("count") > n_tokens // max_frequent).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
-    keys, count = unsigned(frequent["key"]), frequent["count"].to_numpy()
-    own, own_masses = keys[: n_slots - n_shared], count[: n_slots - n_shared] + SMOOTHING
+    commonest = counts.orderBy(F.desc("count"), "key").limit(n_slots - n_shared)
+    own = commonest.toArrow()
+    own_counts = own["count"].to_numpy()
+
+    others = counts.where(~F.col("key").isin(own["key"].to_pylist()))
+    others = others.withColumn("spelling", F.col("key").bitwiseAND(_SPELLING_MASK) % n_shared)
+    runs = others.groupBy("spelling", "count").agg(F.count("*").alias("size")).toArrow()
+    runs = runs.sort_by([("spelling", "ascending"), ("count", "descending")])
+    spellings, count, sizes = (column.to_numpy() for column in runs.columns)
+    n_tokens, n_types = int(own_counts.sum() + count @ sizes), len(own) + int(sizes.sum())
+
+    ranked = number_rows(others, ["spelling", F.desc("count"), "key"], "rank")
+    placed = ranked.select("key", "count", (F.col("rank") - 1).alias("place"))
+    entries = materialize_as_table(placed.unionByName(commonest.withColumn("place", F.lit(-1))))
+    rare = n_tokens // max_frequent
+    n_frequent = int(sizes[count > rare].sum() + (own_counts > rare).sum())
+    words = ShardedMap("words", entries, n_frequent, count=np.int64(0), place=np.int64(-1))
 
     masses = np.zeros(n_slots)
-    masses[spellings] = tokens + SMOOTHING * types
-    np.subtract.at(masses, (own & _SPELLING_MASK) % n_shared, own_masses)
-    masses[:n_shared] = masses[:n_shared].clip(0) + SMOOTHING / n_shared
-    masses[n_shared:][: len(own)] = own_masses
+    masses[:n_shared] = SMOOTHING / n_shared
+    np.add.at(masses, spellings, (count + SMOOTHING) * sizes)
+    masses[n_shared:][: len(own)] = own_counts + SMOOTHING
     order = np.argsort(-masses, stable=True)
     slots = np.argsort(order)
-    own_slots = SortedHashes(own, slots[n_shared:][: len(own)], default=-1)
-    lexicon = Lexicon(
-        n_tokens, n_types, SortedHashes(keys, count, default=0), own_slots, slots[:n_shared]
-    )
+    own_slots = SortedHashes(unsigned(own["key"]), slots[n_shared:][: len(own)], default=-1)
     priors = np.maximum(masses[order] / masses.sum(), _EMPTY_SLOT_PRIOR)
-    return lexicon, priors.reshape(n_classes, n_classes)
+    if hash_bits is None:
+        hash_bits = int(np.clip((n_tokens // _TOKENS_PER_ROW).bit_length(), *_HASH_BITS_RANGE))
+    return LanguageModel(
+        Lexicon(n_tokens, n_types, words, own_slots, slots[:n_shared]),
+        MaxEnt.untrained(priors.reshape(n_classes, n_classes), hash_bits),
+        WordTree.untrained(spellings, count + SMOOTHING, sizes, hash_bits + _TREE_EXTRA_BITS),
+    )
 
 
-def _train(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt) -> MaxEnt:
+def _train(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     """One distributed update: the weighted average of what every task learns from its texts."""
-    shared = share(texts.sparkSession, (lexicon, maxent))
+    shared = share(texts.sparkSession, model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        known, start = shared.value
-        trained = start.copy()
+        start = shared.value
+        maxent, tree = start.maxent.copy(), start.tree.copy()
         for batch in batches:
-            trained.train(known.slots(tokens_of(batch["text"])))
-        uses = trained.uses - start.uses
-        return np.vstack([uses, uses > 0, (trained.weights - start.weights).T * uses])
-
-    n_rows, n_classes = maxent.weights.shape
-    sums = add_up(texts, learn, (n_classes + 2) * n_rows).reshape(-1, n_rows).astype(np.float32)
+            tokens = tokens_of(batch["text"])
+            maxent.train(start.lexicon.slots(tokens), tokens)
+            tree.train(batch["places"].flatten().to_numpy(), tokens)
+        return np.concatenate([*_changes(start.maxent, maxent), *_changes(start.tree, tree)])
+
+    parts = model.maxent, model.tree
+    sizes = [2 * part.uses.size + part.weights.size for part in parts]
+    sums = add_up(texts, learn, sum(sizes)).astype(np.float32)
     shared.unpersist()
+    return LanguageModel(model.lexicon, *map(_averaged, parts, np.split(sums, sizes[:1])))
+
+
+def _changes(start: MaxEnt | WordTree, trained: MaxEnt | WordTree) -> list[np.ndarray]:
+    """A task's uses of each row of weights, whether it had any, and its moves times the uses."""
+    uses = trained.uses - start.uses
+    return [uses, uses > 0, ((trained.weights - start.weights).T * uses).ravel()]
+
+
+def _averaged(start: MaxEnt | WordTree, changes: np.ndarray) -> MaxEnt | WordTree:
+    """The parameters after the sum of all tasks' `_changes`."""
+    sums = changes.reshape(-1, len(start.uses))
     uses, tasks, moves = sums[0], sums[1], sums[2:]
-    weights = np.ascontiguousarray(maxent.weights + (moves / np.maximum(uses, 1)).T)
-    return MaxEnt(maxent.log_priors, weights, maxent.uses + uses / np.maximum(tasks, 1))
+    weights = start.weights + (moves / np.maximum(uses, 1)).T.reshape(start.weights.shape)
+    uses = start.uses + uses / np.maximum(tasks, 1)
+    return replace(start, weights=np.ascontiguousarray(weights), uses=uses)

@@ -1,6 +1,6 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-The model predicts one of K x K slots from the slots before it: first its class, then the slot
+The model predicts one of K x K slots from the words before it: first its class, then the slot
 within the class. Each choice is a softmax over K sums of weights, which are looked up by hashes of
 the features (Mikolov et al., "Strategies for training large scale neural network language models",
 2011). With all weights zero, it gives every slot its prior probability.
@@ -13,21 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from txforge.llm.arrays import Ragged, mix
+from txforge.llm.arrays import GOLDEN, Ragged, mix
 
-# Each feature is the slots at these distances: the bigram, the trigram and two skip-grams.
+# Each feature is the words at these distances: the bigram, the trigram and two skip-grams.
+# Their slots are features too, which helps after words that were seldom or never seen.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH_TOKENS = 2048
 # A row of weights moves by its gradient over (damping + uses in the batch + decay * all its uses).
 _DAMPING = 20.0
 _DECAY = 0.03
-_LARGEST_LOGIT = 60.0
+LARGEST_LOGIT = 60.0
 
 
 @dataclass
 class MaxEnt:
-    """The parameters, whose size does not depend on the corpus.
+    """The parameters. Methods take the tokens' `slots`, and their keys as `words` if any.
 
     Attributes:
         log_priors: Row c < K for the slots within class c, and row K for the classes.
@@ -51,32 +52,29 @@ class MaxEnt:
         """A copy to train. Its arrays are made anew: `np.add.at` is slow on unpickled ones."""
         return MaxEnt(*(part.astype(np.float32) for part in vars(self).values()))
 
-    def gains(self, slots: Ragged) -> np.ndarray:
+    def gains(self, slots: Ragged, words: Ragged | None = None) -> np.ndarray:
         """For each token, log10 of how much likelier its slot is in context than by its prior."""
         gains = np.zeros(len(slots.values))
-        for batch, rows, nodes, chosen in self._choices(self._features(slots), slots.values):
+        for batch, rows, nodes, chosen in self._choices(self._features(slots, words), slots.values):
             odds = self._odds(rows, nodes)
             chances = odds[np.arange(len(odds)), chosen] / np.einsum("ij->i", odds)
             gains[batch] += np.log(chances) - self.log_priors[nodes, chosen]
         return gains / np.log(10)
 
-    def train(self, slots: Ragged) -> None:
+    def train(self, slots: Ragged, words: Ragged | None = None) -> None:
         """Take one pass of mini-batch gradient ascent over the tokens in a shuffled order."""
         order = np.random.default_rng(len(slots.values)).permutation(len(slots.values))
-        features = self._features(slots).take(order, axis=1)
+        features = self._features(slots, words).take(order, axis=1)
         for _, rows, nodes, chosen in self._choices(features, slots.values[order]):
             odds = self._odds(rows, nodes)
             errors = np.ascontiguousarray(odds.T) / -np.einsum("ij->i", odds)
             errors[chosen, np.arange(len(odds))] += 1
 
-            touched, earlier = rows.ravel(), self.uses[rows]
-            hits = np.bincount(touched)[rows].astype(np.float32)
-            self.uses[rows] = earlier + hits
-            steps = 1 / (_DAMPING + hits + _DECAY * earlier)
+            touched, steps = rows.ravel(), take_steps(self.uses, rows)
             for column, error in zip(self.weights.T, errors):
                 np.add.at(column, touched, (steps * error).ravel())
 
-    def _features(self, slots: Ragged) -> np.ndarray:
+    def _features(self, slots: Ragged, words: Ragged | None) -> np.ndarray:
         """One row of hashes per feature, with a column for each token."""
         outside = self.weights.shape[1] ** 2
         hashes = []
@@ -85,7 +83,8 @@ class MaxEnt:
             for distance in distances:
                 key = key * (outside + 1) + slots.lagged(distance, outside)
             hashes.append(mix((key * len(FEATURES) + number).view(np.uint64)))
-        return np.stack(hashes).view(np.int64)
+        of_slots = np.stack(hashes).view(np.int64)
+        return of_slots if words is None else np.vstack([of_slots, word_features(words)])
 
     def _choices(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """Per batch and level: (tokens, rows of weights, softmax of each, outcome of each)."""
@@ -103,4 +102,24 @@ class MaxEnt:
         logits = self.log_priors.take(nodes, axis=0)
         for feature in rows:
             logits += self.weights.take(feature, axis=0)
-        return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
+
+
+def word_features(words: Ragged) -> np.ndarray:
+    """From the keys of whole words, one row of hashes per feature, with a column for each token."""
+    hashes = []
+    for number, distances in enumerate(FEATURES, 1):
+        key = np.full(len(words.values), number, np.uint64)
+        for distance in distances:
+            key = mix(key * GOLDEN + words.lagged(distance, 0))
+        hashes.append(key)
+    return np.stack(hashes).view(np.int64)
+
+
+def take_steps(uses: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Add a batch's `rows` of weights, by feature and token, to `uses`; return their step sizes."""
+    earlier = uses.take(rows)
+    np.add.at(uses, rows.ravel(), np.ones(rows.size, np.float32))
+    # The more features push the same way, the less each may move.
+    hits = (uses.take(rows) - earlier) * (len(rows) / len(FEATURES))
+    return 1 / (_DAMPING + hits + _DECAY * earlier)
