@@ -183,6 +183,12 @@ def test_counts_are_exact_and_both_bands_reject(spark):
     assert_rows(kept.select("doc_id"), report.where("kept").select("doc_id"))
 
 
+def test_kept_documents_keep_their_texts(spark):
+    rng = random.Random(13)
+    docs = documents(spark, [*((id_, sentences(rng, 200)) for id_ in range(30)), (30, "short")])
+    assert_rows(keep_quality(docs), docs.where("doc_id < 30"))
+
+
 def test_copies_share_their_weight_and_other_texts_keep_theirs(spark):
     rng = random.Random(8)
     copied, *single = (" ".join(prose(rng, 100, 10**6)) for _ in range(21))

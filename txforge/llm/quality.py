@@ -195,11 +195,13 @@ def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> D
             "perplexity": of_outlines,
             "word_perplexity": of_words,
         }
-        return {"measures": pa.record_batch(fields).to_struct_array()}
+        texts = documents["text"].combine_chunks()
+        return {"text": texts, "measures": pa.record_batch(fields).to_struct_array()}
 
     others = F.struct("*").withField("text", F.lit("")).alias("document")
     blocks = deal_texts(docs, model.vocabulary.languages, others)
-    measured = blocks.rewrite(model.fetch(blocks), measure, f"measures struct<{_MEASURES}>")
+    columns = f"text string, measures struct<{_MEASURES}>"
+    measured = blocks.rewrite(model.fetch(blocks), measure, columns)
     document = F.col("document").withField("text", F.col("text"))
     return measured.select(document.alias("document"), "measures")
 
