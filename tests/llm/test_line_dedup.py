@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import (
@@ -19,10 +20,12 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_rows, rows_of
 from tests.test_executor_loss import lose_executors
-from txforge.llm.blocks import Records
+from txforge.llm import line_dedup
+from txforge.llm.blocks import Blocks, Records
 from txforge.llm.line_dedup import remove_similar_lines
 from txforge.llm.queries import deduplicate_lines, read_table
-from txforge.llm.set_filters import Jaccard, find_candidates
+from txforge.llm.set_filters import Jaccard, find_candidates, stream_candidates
+from txforge.llm.tasks import share
 
 
 def brute_force(rows, threshold):
@@ -86,6 +89,45 @@ def test_a_crowd_of_similar_lines_yields_one_candidate_each():
     assert (partners.position < askers.position).all()
 
 
+def test_the_lines_of_a_crowd_do_not_all_ask_the_same_partner():
+    n = 5_000
+    zeros = np.zeros(n, np.int64)
+    same = dict.fromkeys(("token", "place", "high", "low", "line"), zeros)
+    shuffled = np.random.default_rng(1).permutation(n)
+    crowd = Records(size=zeros + 10, position=shuffled, sender=np.arange(n), **same)
+    askers, partners = find_candidates(crowd, crowd, Jaccard.of(0.8), one_each=True)
+    assert sorted(askers.position) == list(range(1, n))
+    assert np.bincount(partners.sender).max() < 50
+
+
+def test_all_pairs_of_a_crowd_come_in_small_batches():
+    n = 2_500
+    zeros = np.zeros(n, np.int64)
+    same = dict.fromkeys(("token", "place", "high", "low", "sender", "line"), zeros)
+    crowd = Records(size=zeros + 10, position=np.arange(n), **same)
+    sizes = [len(askers.line) for askers, _ in stream_candidates(crowd, crowd, Jaccard.of(0.8))]
+    assert sum(sizes) == n * (n - 1) // 2 and max(sizes) < 600_000
+
+
+def test_a_text_that_many_blocks_ask_for_leaves_its_task_once():
+    n, text = 500, "word " * 10_000
+    zeros = np.zeros(n, np.int64)
+    wanted = {"line": zeros, "block": np.arange(n), "asker": zeros, "votes": zeros + 1}
+    requests = line_dedup._REQUESTS.pack(0, zeros, **wanted)
+    assert line_dedup._offer(0, pa.table({"text": [text]}), requests).nbytes < 2 * len(text)
+
+
+@pytest.mark.parametrize("line, n_dealt", [("the a{0} b{0}", 0), ("the of and to a{0}", 1)])
+def test_only_words_that_are_posted_often_are_dealt(spark, line, n_dealt):
+    rows = [*((id_, line.format(id_)) for id_ in range(300)), (300, "to and of the")]
+    docs = documents(spark, rows)
+    levels = share(spark, line_dedup._frequency_levels(docs))
+    ways = line_dedup._shards_per_word(docs, Jaccard.of(0.8), levels, Blocks.of(docs))
+    assert (ways > 1).sum() == n_dealt
+    result = remove_similar_lines(docs).select("doc_id", "n_lines", "removed_lines", "text")
+    assert_rows(result, brute_force(rows, 0.8))
+
+
 def test_an_empty_table_stays_empty_and_a_zero_threshold_is_refused(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):

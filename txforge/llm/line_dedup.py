@@ -7,13 +7,15 @@ later line, which verifies the similarity on the words themselves.
 One earlier match is enough to remove a line, so the search has two passes. The first takes one
 partner per posted word, which settles crowds of similar lines without listing their pairs. The
 second tries all partners of the few lines that the first left in doubt. Equal lines are posted
-once per block, and the postings of a very common word are dealt over several shards.
+once per block, and the postings of a much-posted word are dealt over several shards. A text leaves
+its task once, however many blocks ask for it; Spark makes the copies as it writes the shuffle.
+Likewise, the pairs of the second pass flow into their shuffle without ever being held all at once.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,16 +23,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-
-from txforge.llm.arrays import SortedHashes, bounds_of, mix, ranges, starts_run
-from txforge.llm.blocks import BLOCK_BYTES, Blocks, Records, Topic, gather, gather_both, positions
-from txforge.llm.set_filters import Jaccard, bitmaps, find_candidates, in_search_order
+from pyspark.sql import functions as F
+
+from txforge.llm.arrays import Ragged, SortedHashes, bounds_of, mix, ranges, starts_run
+from txforge.llm.blocks import (
+    BLOCK_BYTES,
+    PARCELS,
+    Blocks,
+    Records,
+    Topic,
+    gather,
+    gather_both,
+    positions,
+)
+from txforge.llm.set_filters import (
+    Jaccard,
+    bitmaps,
+    find_candidates,
+    in_search_order,
+    stream_candidates,
+)
 from txforge.llm.tasks import add_up, share, stretches
 from txforge.llm.words import Words, bytes_of
 from txforge.operators.rows import spread
 
-_POSTINGS = Topic(
-    "postings",
+_POSTING = dict(
     token=np.uint32,
     place=np.uint32,
     size=np.int64,
@@ -40,16 +57,21 @@ _POSTINGS = Topic(
     line=np.uint32,
     is_dealt=np.bool_,
 )
+_POSTINGS = Topic("postings", **_POSTING)
+_SEARCHES = Topic("searches", **_POSTING, origin=np.int32, is_probe=np.bool_)
 _REQUESTS = Topic("requests", line=np.uint32, block=np.int32, asker=np.uint32, votes=np.uint32)
-_OFFERS = Topic("offers", asker=np.uint32, n_bytes=np.uint32)
-_OFFERED_TEXT = Topic("offered text", byte=np.uint8)
+_OFFERS = Topic("offers", asker=np.uint32, line=np.uint32)
 _DOUBTS = Topic("doubts", line=np.uint32)
 _MATCHES = Topic("matches", line=np.uint32)
+# A parcel of this topic holds the number of one line, followed by its text.
+_OFFERED_TEXT = "text"
+_NUMBER_BYTES = 4
+_CIRCULARS = "block array<int>, sender int, topic string, payload binary"
 
 # Words are counted in this many hashed cells. Any order keeps the join exact; rarity makes it fast.
 _FREQUENCY_BITS = 21
 _LEVELS_PER_DOUBLING = 4
-# A word's postings get one more shard each time it occurs once in so many bytes of a block.
+# A word's postings get one more shard each time they number one in so many bytes of a block.
 _BYTES_PER_POSTING = 128
 _CACHED_WORD_SETS = 256
 
@@ -74,28 +96,64 @@ def remove_similar_lines(
     jaccard = Jaccard.of(threshold)
     blocks = Blocks.of(docs, block_bytes)
     levels = share(docs.sparkSession, _frequency_levels(docs))
-    join = _Join(jaccard, levels, blocks.count, blocks.mean_bytes / _BYTES_PER_POSTING)
+    ways = share(docs.sparkSession, _shards_per_word(docs, jaccard, levels, blocks))
+    join = _Join(jaccard, levels, ways, blocks.count)
 
     postings = blocks.send(join.post)
-    offers = blocks.answer(gather(postings, join.propose_one), _offer)
+    offers = _offers(blocks, gather(postings, join.propose_one))
     # Two steps read the outcome; a shuffle of its own lets Spark compute it once.
     outcome = spread(blocks.answer(offers, join.settle), "block")
-    last_offers = blocks.answer(gather_both(postings, outcome, join.propose_all), _offer)
+    searches = gather_both(postings, outcome, _search)
+    last_offers = _offers(blocks, searches.mapInArrow(join.propose_all, PARCELS))
     return blocks.rewrite(last_offers.union(outcome), join.cut, _RESULT)
 
 
+def _offers(blocks: Blocks, requests: DataFrame) -> DataFrame:
+    """The parcels with which the blocks answer the requests for their lines."""
+    return blocks.answer(requests, _offer, _CIRCULARS).withColumn("block", F.explode("block"))
+
+
 def _frequency_levels(docs: DataFrame) -> np.ndarray:
     """For each cell of word hashes, the scaled logarithm of its count in all documents."""
+    counts = _count_cells(docs, lambda batch: Words(batch["text"]).hashes().values)
+    return (np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING).astype(np.uint8)
+
+
+def _shards_per_word(
+    docs: DataFrame, jaccard: Jaccard, levels: Broadcast, blocks: Blocks
+) -> np.ndarray:
+    """For each cell of word hashes, the number of shards that its postings call for.
+
+    A line must search all shards of its words. Common words are seldom posted, so going by their
+    frequency would send ever more lines to ever more shards as the corpus grows.
+    """
+
+    def posted(batch: pa.RecordBatch) -> np.ndarray:
+        lines = _Lines(pa.table(batch))
+        sets = _word_sets(lines.texts.take(lines.originals()), levels.value)
+        return sets.values[ranges(sets.bounds[:-1], jaccard.prefix(sets.sizes))] << 8
+
+    ways = _count_cells(docs, posted) * _BYTES_PER_POSTING // blocks.mean_bytes
+    return ways.clip(1, blocks.count).astype(np.min_scalar_type(blocks.count))
+
+
+def _count_cells(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     n_cells = 1 << _FREQUENCY_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(n_cells, np.int64)
         for batch in batches:
-            np.add.at(counts, _cells(Words(batch["text"]).hashes().values), 1)
+            np.add.at(counts, _cells(hashes_of(batch)), 1)
         return counts.astype(np.min_scalar_type(counts.max()))
 
-    counts = add_up(docs.select("text"), count, n_cells)
-    return (np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING).astype(np.uint8)
+    return add_up(docs.select("text"), count, n_cells)
+
+
+def _word_sets(texts: pa.Array, levels: np.ndarray) -> Ragged:
+    """Each text's tokens from rare to common: a word's level, then the start of its hash."""
+    hashes = Words(texts).hashes()
+    own_levels = levels[_cells(hashes.values)].astype(np.uint64)
+    return hashes.holding(own_levels << 56 | hashes.values >> 8).as_sets()
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -125,8 +183,8 @@ class _Join:
 
     jaccard: Jaccard
     levels: Broadcast
+    ways: Broadcast
     n_shards: int
-    postings_per_shard: float
 
     def post(self, block: int, documents: pa.Table) -> pa.Table:
         lines = _Lines(documents)
@@ -156,12 +214,13 @@ class _Join:
             ]
         )
 
-    def propose_all(self, shard: int, posted: pa.Table, doubtful: pa.Table) -> pa.Table:
-        postings, probes = _POSTINGS.unpack(posted), _POSTINGS.unpack(doubtful)
-        is_asked = SortedHashes(mix(np.unique(probes.token).astype(np.uint64)))
-        asked = postings[np.flatnonzero(is_asked[mix(postings.token.astype(np.uint64))])]
-        pairs = find_candidates(probes, in_search_order(asked), self.jaccard, False)
-        return self._request(shard, *pairs)
+    def propose_all(self, searches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (batch[row : row + 1] for batch in searches for row in range(len(batch))):
+            search = _SEARCHES.unpack(pa.table(parcel))
+            shard, search.sender = int(search.sender[0]), search.origin
+            probes, asked = search[search.is_probe], in_search_order(search[~search.is_probe])
+            for pairs in stream_candidates(probes, asked, self.jaccard):
+                yield from self._request(shard, *pairs).to_batches()
 
     def cut(self, documents: pa.Table, parcels: pa.Table) -> dict:
         lines = _Lines(documents)
@@ -193,15 +252,11 @@ class _Join:
         return Records.concatenated([self._postings(texts[rows], origins[rows]) for rows in parts])
 
     def _postings(self, texts: pa.Array, origins: Records) -> Records:
-        hashes = Words(texts).hashes()
-        levels = self.levels.value[_cells(hashes.values)].astype(np.uint64)
-        sets = hashes.holding(levels << 56 | hashes.values >> 8).as_sets()
-
+        sets = _word_sets(texts, self.levels.value)
         lengths = self.jaccard.prefix(sets.sizes)
         owners, places = np.repeat(np.arange(len(sets)), lengths), ranges(0, lengths)
         tokens = sets.values[sets.bounds[owners] + places]
-        frequencies = np.exp2((tokens >> 56) / _LEVELS_PER_DOUBLING)
-        ways = np.clip(frequencies // self.postings_per_shard, 1, self.n_shards).astype(np.int64)
+        ways = self.ways.value[_cells(tokens << 8)].astype(np.int64)
         high, low = bitmaps(sets)
         of_line = Records(size=sets.sizes, high=high, low=low, **vars(origins))[owners]
         shards = (mix(tokens) % self.n_shards).view(np.int64)
@@ -216,7 +271,7 @@ class _Join:
 
     def _verify(self, lines: _Lines, parcels: pa.Table) -> np.ndarray:
         """The lines that are similar enough to a text offered for them."""
-        offers, data = _OFFERS.unpack(parcels), _OFFERED_TEXT.unpack(parcels).byte.tobytes()
+        offers, offered_texts = _OFFERS.unpack(parcels), _offered_texts(parcels)
         askers = np.unique(offers.asker)
         texts = lines.texts.take(askers).to_numpy(zero_copy_only=False)
         unmatched = dict(zip(askers.tolist(), texts))
@@ -226,38 +281,70 @@ class _Join:
             own, other = word_set(text), word_set(other_text)
             return len(own & other) >= self.jaccard.least_overlap(len(own), len(other))
 
-        end, offered = 0, b""
-        for line, n_bytes in zip(offers.asker.tolist(), offers.n_bytes.tolist()):
-            if n_bytes:
-                offered, end = data[end : end + n_bytes], end + n_bytes
-            text = unmatched.get(line)
+        partners = zip(offers.sender.tolist(), offers.line.tolist())
+        for line, partner in zip(offers.asker.tolist(), partners):
+            text, offered = unmatched.get(line), offered_texts[partner]
             if text and (text == offered or is_similar(text, offered)):
                 del unmatched[line]
         return np.setdiff1d(askers, list(unmatched))
 
 
+def _search(shard: int, posted: pa.Table, doubtful: pa.Table) -> pa.Table:
+    """One parcel of a shard's probes and their words' postings. A cogroup cannot stream pairs."""
+    postings, probes = _POSTINGS.unpack(posted), _POSTINGS.unpack(doubtful)
+    is_asked = SortedHashes(mix(np.unique(probes.token).astype(np.uint64)))
+    asked = postings[np.flatnonzero(is_asked[mix(postings.token.astype(np.uint64))])]
+    both = Records.concatenated([probes, asked])
+    is_probe = np.arange(len(both.line)) < len(probes.line)
+    targets = np.full(len(is_probe), shard)
+    origin = vars(both).pop("sender")
+    return _SEARCHES.pack(shard, targets, origin=origin, is_probe=is_probe, **vars(both))
+
+
 def _offer(block: int, documents: pa.Table, parcels: pa.Table) -> pa.Table:
     """Send each line that enough shared words ask for, once to every block that asks.
 
-    An offer of no bytes stands for the same text as the offer before it.
+    Each parcel lists all the blocks that it is for, so the texts never outweigh the block's own.
     """
     requests, doubts = _REQUESTS.unpack(parcels), _DOUBTS.unpack(parcels)
-    requests = requests[np.lexsort((requests.asker, requests.line, requests.block))]
+    requests = requests[np.lexsort((requests.asker, requests.block, requests.line))]
     firsts = np.flatnonzero(starts_run(requests.block, requests.line, requests.asker))
     pairs = requests[firsts]
     is_backed = np.diff(firsts, append=len(requests.line)) >= pairs.votes
     backed, weak = pairs[is_backed], pairs[~is_backed]
 
-    is_new = starts_run(backed.block, backed.line)
-    texts = bytes_of(_Lines(documents).texts.take(backed.line[is_new]))
-    n_bytes = np.zeros(len(is_new), np.int64)
-    n_bytes[is_new] = texts.sizes
-    targets = np.repeat(backed.block[is_new], texts.sizes)
-    return pa.concat_tables(
+    notes = pa.concat_tables(
         [
-            _OFFERS.pack(block, backed.block, asker=backed.asker, n_bytes=n_bytes),
-            _OFFERED_TEXT.pack(block, targets, byte=texts.values),
+            _OFFERS.pack(block, backed.block, asker=backed.asker, line=backed.line),
             _DOUBTS.pack(block, weak.block, line=weak.asker),
             _DOUBTS.pack(block, np.full(len(doubts.line), block), line=doubts.line),
         ]
     )
+    one_each = pa.ListArray.from_arrays(np.arange(len(notes) + 1), notes["block"].combine_chunks())
+    texts = _pack_texts(block, _Lines(documents), backed[starts_run(backed.line, backed.block)])
+    return pa.concat_tables([notes.set_column(0, "block", one_each), texts])
+
+
+def _pack_texts(sender: int, lines: _Lines, wanted: Records) -> pa.Table:
+    """From distinct (`line`, `block`) in order, a parcel for each line with a list of blocks."""
+    starts = np.flatnonzero(starts_run(wanted.line))
+    numbers = wanted.line[starts]
+    texts = zip(numbers.tolist(), lines.texts.take(numbers).to_pylist())
+    payloads = [number.to_bytes(_NUMBER_BYTES) + text for number, text in texts]
+    return pa.table(
+        {
+            "block": pa.ListArray.from_arrays(np.append(starts, len(wanted.line)), wanted.block),
+            "sender": pa.repeat(pa.scalar(sender, pa.int32()), len(starts)),
+            "topic": pa.repeat(_OFFERED_TEXT, len(starts)),
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )
+
+
+def _offered_texts(parcels: pa.Table) -> dict[tuple[int, int], bytes]:
+    """The texts of `_pack_texts`, by their sender and line."""
+    own = parcels.filter(pc.equal(parcels["topic"], _OFFERED_TEXT))
+    return {
+        (sender, int.from_bytes(payload[:_NUMBER_BYTES])): payload[_NUMBER_BYTES:]
+        for sender, payload in zip(own["sender"].to_pylist(), own["payload"].to_pylist())
+    }

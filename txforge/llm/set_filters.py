@@ -10,6 +10,8 @@ filter", 2020).
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -73,25 +75,45 @@ def find_candidates(
     """Pairs of a probe and an earlier posting of the same token that pass all filters.
 
     Both are prefix tokens of sets, with fields `token`, its `place`, the set's `size`, its bitmap
-    in `high` and `low`, and its order in (`position`, `sender`, `line`).
+    in `high` and `low`, and its order in (`position`, `sender`, `line`). Postings that are their
+    own probes search outwards from their own place, so a crowd does not all pick the same partner.
 
     Args:
         postings: As from `in_search_order`.
         one_each: Stop at a promising partner for each probe. That keeps the work on a crowd of
             similar sets linear, but proves nothing if the partner then fails verification.
     """
+    found = [np.empty((2, 0), np.int64), *_passing(probes, postings, jaccard, one_each)]
+    own, other = np.hstack(found)
+    return probes[own], postings[other]
+
+
+def stream_candidates(
+    probes: Records, postings: Records, jaccard: Jaccard
+) -> Iterator[tuple[Records, Records]]:
+    """All pairs of `find_candidates` in batches of bounded size, however many a crowd has."""
+    found = []
+    for pairs in itertools.chain(_passing(probes, postings, jaccard, False), [None]):
+        if found and (pairs is None or sum(part.shape[1] for part in found) >= _PAIRS_AT_A_TIME):
+            own, other = np.hstack(found)
+            found = []
+            yield probes[own], postings[other]
+        found.append(pairs)
+
+
+def _passing(
+    probes: Records, postings: Records, jaccard: Jaccard, one_each: bool
+) -> Iterator[np.ndarray]:
+    """Batches of candidates, each as a row of probe numbers and a row of posting numbers."""
     keys = _keys(postings.token, postings.size)
     overlap = probes.size - np.maximum(probes.place + 1 - jaccard.votes(probes.size), 0)
     largest = overlap * (jaccard.part + jaccard.whole) // jaccard.part - probes.size
-    next_up = np.searchsorted(keys, _keys(probes.token, jaccard.least_size(probes.size)))
+    firsts = np.searchsorted(keys, _keys(probes.token, jaccard.least_size(probes.size)))
     ends = np.searchsorted(keys, _keys(probes.token, largest.clip(0, 2**32 - 1)), "right")
+    origins = np.arange(len(keys)) if probes is postings else firsts
 
-    found = [np.empty((2, 0), np.int64)]
-    while len(active := np.flatnonzero(next_up < ends)):
-        steps = np.minimum(ends[active] - next_up[active], 1 + _PAIRS_AT_A_TIME // len(active))
-        own, other = np.repeat(active, steps), ranges(next_up[active], steps)
-        next_up[active] += steps
-
+    is_open = firsts < ends
+    for own, other in _outwards(origins.clip(firsts, ends), firsts, ends, is_open):
         distance = np.bitwise_count(probes.high[own] ^ postings.high[other])
         distance += np.bitwise_count(probes.low[own] ^ postings.low[other])
         slack = (probes.size[own] + postings.size[other]) * (jaccard.whole - jaccard.part)
@@ -102,10 +124,20 @@ def find_candidates(
         if one_each:
             pairs = pairs[np.lexsort((distance[pairs], own[pairs]))]
             pairs = pairs[starts_run(own[pairs])]
-            ends[own[pairs]] = 0
-        found.append(np.stack([own[pairs], other[pairs]]))
-    own, other = np.hstack(found)
-    return probes[own], postings[other]
+            is_open[own[pairs]] = False
+        yield np.stack([own[pairs], other[pairs]])
+
+
+def _outwards(
+    origins: np.ndarray, firsts: np.ndarray, ends: np.ndarray, is_open: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of (probe, place), down from each origin and then up, while the probe `is_open`."""
+    for sign, next_up, stops in ((-1, 1 - origins, 1 - firsts), (1, origins.copy(), ends)):
+        active = np.arange(len(origins))
+        while len(active := active[is_open[active] & (next_up[active] < stops[active])]):
+            steps = np.minimum(stops[active] - next_up[active], 1 + _PAIRS_AT_A_TIME // len(active))
+            yield np.repeat(active, steps), sign * ranges(next_up[active], steps)
+            next_up[active] += steps
 
 
 def _may_match(own: Records, other: Records, jaccard: Jaccard) -> np.ndarray:
