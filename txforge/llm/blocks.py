@@ -33,6 +33,7 @@ PARCELS = "block int, sender int, topic string, payload binary"
 # What a document weighs beside its text, so that a mass of empty ones is spread as well.
 _ROW_BYTES = 32
 _NO_ID = np.iinfo(np.int64).max
+_SIZE_BYTES = 4
 
 
 class Records(SimpleNamespace):
@@ -65,7 +66,7 @@ class Topic:
         planes = np.stack(self._planes(fields))
         starts = np.flatnonzero(starts_run(targets))
         cuts = itertools.pairwise([*starts.tolist(), len(targets)])
-        payloads = [planes[:, start:end].ravel().tobytes() for start, end in cuts]
+        payloads = [self._encoded(planes[:, start:end].ravel().tobytes()) for start, end in cuts]
         return pa.table(
             {
                 "block": pa.array(targets[starts], pa.int32()),
@@ -79,7 +80,7 @@ class Topic:
         """The records of this topic, ordered by a further field, their `sender`."""
         own = parcels.filter(pc.equal(parcels["topic"], self._name)).sort_by("sender")
         parts = [
-            np.frombuffer(payload, np.uint8).reshape(self._width, -1)
+            np.frombuffer(self._decoded(payload), np.uint8).reshape(self._width, -1)
             for payload in own["payload"].to_numpy()
         ]
         sizes = np.array([part.shape[1] for part in parts], np.int64)
@@ -97,6 +98,23 @@ class Topic:
             for byte in range(field.itemsize)
         ]
 
+    def _encoded(self, content: bytes) -> bytes:
+        return content
+
+    def _decoded(self, payload: bytes) -> bytes:
+        return payload
+
+
+class DenseTopic(Topic):
+    """A topic of unevenly used numbers, such as tokens, which Spark's own codec hardly shortens."""
+
+    def _encoded(self, content: bytes) -> bytes:
+        return len(content).to_bytes(_SIZE_BYTES) + pa.compress(content, "zstd", asbytes=True)
+
+    def _decoded(self, payload: bytes) -> bytes:
+        size = int.from_bytes(payload[:_SIZE_BYTES])
+        return pa.decompress(payload[_SIZE_BYTES:], size, "zstd", asbytes=True)
+
 
 @dataclass(frozen=True)
 class Blocks:

@@ -21,7 +21,7 @@ from txforge.llm.blocks import Blocks
 from txforge.llm.sharded import MAX_HELD, ShardedMap
 from txforge.llm.tasks import count_keys
 from txforge.llm.words import Words
-from txforge.sources.workspace import materialize_as_table
+from txforge.sources.workspace import materialize_and_release
 
 _WINDOW_WORDS = 8
 _WINDOWS_PER_LANDMARK = 8
@@ -40,7 +40,7 @@ class Crowding:
         """Count the landmarks of all whole texts; a null text counts as empty."""
         copied = count_keys(docs.select("text"), _landmarks).where(F.col("count") > 1)
         weight = F.ceil(1 / _WEIGHT_STEP / F.col("count")) * _WEIGHT_STEP
-        entries = materialize_as_table(copied.withColumn("weight", weight))
+        entries = materialize_and_release(copied.withColumn("weight", weight))
         return Crowding(ShardedMap("landmarks", entries, max_held, weight=np.float32(1)))
 
     def fetch(self, blocks: Blocks) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txforge.llm.arrays import GOLDEN, Ragged, bounds_of, mix, starts_run
-from txforge.llm.blocks import Blocks, Records, Topic, gather
+from txforge.llm.blocks import Blocks, DenseTopic, Records, Topic, gather
 from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
 from txforge.llm.sharded import MAX_HELD, ShardedMap, no_parcels
@@ -40,7 +40,7 @@ from txforge.llm.tasks import share
 from txforge.llm.words import Words
 from txforge.operators.ordering import number_rows
 from txforge.operators.rows import stack
-from txforge.sources.workspace import materialize_as_table
+from txforge.sources.workspace import materialize_and_release
 
 # Kinds of character beside lower-case letters and those outside ASCII, which are kind 0.
 _KINDS = (string.ascii_uppercase, string.digits, string.punctuation, ".,")
@@ -175,7 +175,7 @@ def fit_kneser_ney(
     vocabulary = _choose_vocabulary(texts, languages, min_word_count, max_held)
     vocabulary = _with_outlines(vocabulary, outline_words)
     reports = _count_grams(texts, vocabulary, order, min_count)
-    entries = materialize_as_table(_estimate(reports, len(vocabulary.last_tokens)))
+    entries = materialize_and_release(_estimate(reports, len(vocabulary.last_tokens)))
     ngrams = ShardedMap("ngrams", entries, max_held, share=np.float32(0), backoff=np.float32(1))
     return KneserNey(vocabulary, order, ngrams)
 
@@ -218,7 +218,7 @@ def _choose_vocabulary(
         targets = np.full(len(rows), shard)
         return _WORDS.pack(shard, targets, key=words.key[rows], count=_rounded(sums))
 
-    counts = materialize_as_table(_rows(gather(blocks.answer(copies, send), count), "words"))
+    counts = materialize_and_release(_rows(gather(blocks.answer(copies, send), count), "words"))
     counts = counts.withColumn("language", F.col("key").bitwiseAND(MAX_LANGUAGES).cast("int"))
     has_token = F.col("count") >= min_count
     n_types, n_own = np.zeros((2, len(languages) + 1), np.int64)
@@ -227,7 +227,7 @@ def _choose_vocabulary(
 
     ranked = number_rows(counts.where(has_token), ["language", F.desc("count"), "key"], "rank")
     token = F.col("rank") - F.get(F.lit(bounds_of(n_own).tolist()), "language") + _FIRST_WORD - 1
-    entries = materialize_as_table(ranked.select("key", "count", token.alias("token")))
+    entries = materialize_and_release(ranked.select("key", "count", token.alias("token")))
     words = ShardedMap("words", entries, max_held, token=np.uint32(0))
     return Vocabulary(languages, _FIRST_WORD + n_own - 1, n_types, words)
 
@@ -258,7 +258,7 @@ def _count_grams(
     parcels, reports = blocks.answer(copies.union(vocabulary.fetch(blocks)), send), {}
     for length in range(order, 0, -1):
         counter = replace(longest, length=length)
-        reports[length] = materialize_as_table(gather(parcels, counter.count))
+        reports[length] = materialize_and_release(gather(parcels, counter.count))
         parcels = reports[length].where(F.col("topic") == "grams")
     return reports
 
@@ -271,29 +271,25 @@ class _GramCounter:
     n_shards: int
     min_count: int
 
-    @property
-    def _places(self) -> list[str]:
-        return [f"token{place}" for place in range(self.length)]
-
     @property
     def _topic(self) -> Topic:
-        tokens = dict.fromkeys(self._places, np.uint32)
-        return Topic("grams", language=np.uint16, weight=np.float64, **tokens)
+        tokens = dict.fromkeys(_places(self.length), np.uint32)
+        return DenseTopic("grams", language=np.uint16, weight=np.float64, **tokens)
 
     def send(
         self, sender: int, languages: np.ndarray, tokens: list[np.ndarray], weights: np.ndarray
     ) -> pa.Table:
         """Parcels with each distinct n-gram and the sum of its weights."""
         _, keys = _keys(languages, tokens)
-        rows, sums = _add_by_key(keys, weights)
-        places = {name: column[rows] for name, column in zip(self._places, tokens)}
+        rows, sums = _by_first_token(languages, tokens, *_add_by_key(keys, weights))
+        places = {name: column[rows] for name, column in zip(_places(self.length), tokens)}
         shards = keys[rows] % self.n_shards
         return self._topic.pack(sender, shards, language=languages[rows], weight=sums, **places)
 
     def count(self, shard: int, parcels: pa.Table) -> pa.Table:
         """A shard's reports, and the endings of its n-grams for the next shorter length."""
         grams = self._topic.unpack(parcels)
-        tokens = [vars(grams)[name] for name in self._places]
+        tokens = [vars(grams)[name] for name in _places(self.length)]
         contexts, keys = _keys(grams.language, tokens)
         rows, sums = _add_by_key(keys, grams.weight)
         counts = _rounded(sums)
@@ -303,23 +299,58 @@ class _GramCounter:
         kept = Records(key=keys[rows], context=contexts, language=languages, count=counts)[is_kept]
         kinds, sizes = np.unique((languages * 5 + counts)[counts < 5], return_counts=True)
         spectrum = dict(language=kinds // 5, count=kinds % 5, n_grams=sizes)
-        totals = _add_contexts(Records(context=contexts, total=counts, is_used=is_kept))
+        tokens = [column[rows] for column in tokens]
+        parts = Records(context=contexts, language=languages, total=counts, is_used=is_kept)
         reports = [
             _KEPT.pack(shard, np.full(len(kept.key), shard), **vars(kept)),
             _SPECTRUM.pack(shard, np.full(len(kinds), shard), **spectrum),
-            _CONTEXTS.pack(shard, totals.context % self.n_shards, **vars(totals)),
+            self._send_contexts(shard, parts, tokens),
         ]
         if self.length > 1:
-            shorter, endings = replace(self, length=self.length - 1), [t[rows] for t in tokens[1:]]
-            reports.append(shorter.send(shard, languages, endings, np.ones(len(rows))))
+            shorter = replace(self, length=self.length - 1)
+            reports.append(shorter.send(shard, languages, tokens[1:], np.ones(len(rows))))
         return pa.concat_tables(reports)
 
+    def _send_contexts(self, shard: int, parts: Records, tokens: list[np.ndarray]) -> pa.Table:
+        """Parcels with a shard's part of each context's total. Tokens are shorter than hashes."""
+        sums = _add_by_key(parts.context, parts.total, parts.is_used)
+        rows, totals, uses = _by_first_token(parts.language, tokens, *sums)
+        fields = {name: column[rows] for name, column in zip(_places(self.length - 1), tokens)}
+        fields |= {"language": parts.language[rows], "total": totals, "is_used": uses > 0}
+        return _subtotals(self.length).pack(shard, parts.context[rows] % self.n_shards, **fields)
+
+
+def _places(length: int) -> list[str]:
+    return [f"token{place}" for place in range(length)]
+
+
+def _subtotals(length: int) -> Topic:
+    """The topic for parts of the totals of the contexts of n-grams of one length."""
+    fields = dict(language=np.uint16, total=np.int64, is_used=np.bool_)
+    tokens = dict.fromkeys(_places(length - 1), np.uint32)
+    return DenseTopic(f"subtotals {length}", **fields, **tokens)
+
+
+def _read_subtotals(parcels: pa.Table, length: int) -> Records:
+    parts = _subtotals(length).unpack(parcels)
+    contexts, _ = _keys(parts.language, [*(vars(parts)[name] for name in _places(length - 1)), 0])
+    return Records(context=contexts, total=parts.total, is_used=parts.is_used)
+
+
+def _by_first_token(
+    languages: np.ndarray, tokens: list[np.ndarray], rows: np.ndarray, *amounts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Some `rows` of n-grams and their amounts, in an order in which they compress well."""
+    order = np.argsort(languages[rows].astype(np.uint64) << 32 | tokens[0][rows])
+    return rows[order], *(own[order] for own in amounts)
+
 
 def _estimate(reports: dict[int, DataFrame], n_models: int) -> DataFrame:
     """(key, count, share, backoff) of every n-gram that is kept or is the context of one."""
+    lengths = list(reports)
 
     def add(shard: int, parcels: pa.Table) -> pa.Table:
-        totals = _add_contexts(_CONTEXTS.unpack(parcels))
+        totals = _add_contexts(Records.concatenated([_read_subtotals(parcels, n) for n in lengths]))
         used = totals[totals.is_used]
         return _CONTEXTS.pack(shard, np.full(len(used.total), shard), **vars(used))
 
@@ -332,7 +363,7 @@ def _estimate(reports: dict[int, DataFrame], n_models: int) -> DataFrame:
     group = F.col("order") * n_models + F.col("language")
     discount = F.get(discounts, (group * 3 + F.least("count", F.lit(3)) - 1).cast("int"))
 
-    partial = stack(reports.values()).where(F.col("topic") == "contexts")
+    partial = stack(reports.values()).where(F.col("topic").startswith("subtotals"))
     kept = of_all_orders("kept").join(_rows(gather(partial, add), "contexts"), "context")
     kept = kept.withColumn("share", (F.col("count") - discount) / F.col("total"))
     roles = kept.selectExpr(

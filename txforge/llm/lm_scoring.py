@@ -28,7 +28,7 @@ from txforge.llm.tasks import add_up, count_keys, share, slices, unsigned
 from txforge.llm.word_tree import WordTree
 from txforge.llm.words import Words
 from txforge.operators.ordering import number_rows
-from txforge.sources.workspace import materialize_as_table
+from txforge.sources.workspace import materialize_and_release
 
 SMOOTHING = 0.1
 
@@ -109,7 +109,7 @@ def fit_language_model(
             so there are fewer than so many of them.
     """
     counts = count_keys(docs.select("text"), lambda batch: tokens_of(batch["text"]).values)
-    counts = materialize_as_table(counts)
+    counts = materialize_and_release(counts)
     model = _untrained(counts, n_classes, hash_bits, max_frequent)
 
     def locate(batch: pa.RecordBatch, words: ShardedMap) -> dict:
@@ -119,7 +119,7 @@ def fit_language_model(
 
     texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), "text")
     schema = "doc_id bigint, text string, places array<bigint>"
-    located = materialize_as_table(_map_with_words(texts, model.lexicon, locate, schema))
+    located = materialize_and_release(_map_with_words(texts, model.lexicon, locate, schema))
     # Each task sends all its weights back, so there are no more tasks than the work calls for.
     n_tasks = model.lexicon.n_tokens // (max(n_steps, 1) * _TOKENS_PER_TRAINER)
     n_tasks = max(n_tasks, docs.sparkSession.sparkContext.defaultParallelism)
@@ -156,7 +156,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     scored = _map_with_words(docs.select("doc_id", "text"), model.lexicon, score, schema)
-    return materialize_as_table(scored)
+    return materialize_and_release(scored)
 
 
 def tokens_of(texts: pa.Array) -> Ragged:
@@ -205,7 +205,7 @@ def _untrained(
 
     ranked = number_rows(others, ["spelling", F.desc("count"), "key"], "rank")
     placed = ranked.select("key", "count", (F.col("rank") - 1).alias("place"))
-    entries = materialize_as_table(placed.unionByName(commonest.withColumn("place", F.lit(-1))))
+    entries = materialize_and_release(placed.unionByName(commonest.withColumn("place", F.lit(-1))))
     rare = n_tokens // max_frequent
     n_frequent = int(sizes[count > rare].sum() + (own_counts > rare).sum())
     words = ShardedMap("words", entries, n_frequent, count=np.int64(0), place=np.int64(-1))

@@ -24,7 +24,7 @@ from txforge.llm.arrays import Ragged, SortedHashes, mix
 from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import KneserNey, deal_texts, fit_kneser_ney, read_block
 from txforge.llm.tasks import share
-from txforge.sources.workspace import materialize_as_table
+from txforge.sources.workspace import materialize_and_release
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -83,7 +83,7 @@ def assess_quality(
         the base rules.
     """
     measured = _measure(docs.select("doc_id", "text", "lang"), rules, model)
-    measured = materialize_as_table(measured.select("document.doc_id", "measures"))
+    measured = materialize_and_release(measured.select("document.doc_id", "measures"))
     judge, measures = _Judge.of(measured, rules), F.col("measures")
     low, high = judge.outlines.band(measures)
     return measured.select(
@@ -106,7 +106,7 @@ def keep_quality(
 
     They are stored once together with their measures, so ids may be null or repeated.
     """
-    measured = materialize_as_table(_measure(docs, rules, model))
+    measured = materialize_and_release(_measure(docs, rules, model))
     judge = _Judge.of(measured, rules)
     return measured.where(judge.keeps(F.col("measures"))).select("document.*")
 

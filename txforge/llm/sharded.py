@@ -1,7 +1,8 @@
 """Tables by hashed key that blocks of documents look up exactly, however large they grow.
 
-Every task holds the most used entries. A block asks for each of its other keys once, and the shard
-of that key replies if it has an entry. Where an entry lies never changes a result.
+Every task holds the most used entries. A block asks for each of its other keys once, by its first
+bits, and the shard of that key replies with every entry that starts so. Replies carry whole keys,
+so where an entry lies never changes a result.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import SortedHashes, starts_run
+from txforge.llm.arrays import SortedHashes, ranges, starts_run
 from txforge.llm.blocks import PARCELS, Blocks, Topic, gather_both
 from txforge.llm.tasks import share, unsigned
 
 MAX_HELD = 1_000_000
 
 _ENTRIES_PER_SHARD = 1 << 19
+# Most keys asked for have no entry. At a full shard, one in 32 of them draws a needless reply.
+_ASKED_BITS = 24
 _LEVELS_PER_DOUBLING = 4
 
 
@@ -67,20 +70,24 @@ class ShardedMap:
             return no_parcels(spark)
         n_shards = max(blocks.count, math.ceil(self.n_entries / _ENTRIES_PER_SHARD))
         held, defaults = share(spark, self._held.places), self._defaults
-        questions, replies = Topic("questions", key=np.uint64), self._replies
+        questions, replies = Topic("questions", start=np.uint32), self._replies
 
         def ask(block: int, documents: pa.Table, own: pa.Table) -> pa.Table:
             keys = np.sort(keys_of(documents, own))
             keys = keys[starts_run(keys)]
             keys = keys[held.value[keys] < 0]
-            return questions.pack(block, keys.view(np.int64) % n_shards, key=keys)
+            return questions.pack(block, keys.view(np.int64) % n_shards, start=_first_bits(keys))
 
         def reply(shard: int, rows: pa.Table, own: pa.Table) -> pa.Table:
-            entries, asked = _Entries(unsigned(rows["key"]), rows, defaults), questions.unpack(own)
-            places = entries.places[asked.key]
-            found, places = asked[places >= 0], places[places >= 0]
-            values = {field: column[places] for field, column in entries.columns.items()}
-            return replies.pack(shard, found.sender, key=found.key, **values)
+            keys, asked = unsigned(rows["key"]), questions.unpack(own)
+            order = np.argsort(keys)
+            starts = _first_bits(keys[order])
+            firsts = np.searchsorted(starts, asked.start)
+            sizes = np.searchsorted(starts, asked.start, "right") - firsts
+            found = np.flatnonzero(sizes)
+            places = order[ranges(firsts[found], sizes[found])]
+            values = {field: rows[field].to_numpy()[places] for field in defaults}
+            return replies.pack(shard, np.repeat(asked.sender, sizes), key=keys[places], **values)
 
         shards = self._rest.withColumn("block", F.pmod("key", F.lit(n_shards)).cast("int"))
         asking = blocks.answer(no_parcels(spark) if parcels is None else parcels, ask)
@@ -109,6 +116,10 @@ def no_parcels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PARCELS).limit(0)
 
 
+def _first_bits(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 64 - _ASKED_BITS).astype(np.uint32)
+
+
 class _Entries:
     """Columns of values and each key's place in them. Place -1 has the defaults."""
 
