@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -122,6 +122,21 @@ def busiest_task_share(result: DataFrame) -> float:
     return np.bincount(tasks).max() / len(tasks)
 
 
+def rows_shuffled(spark, work: Callable[[], object]) -> int:
+    """The number of rows that the Spark jobs of `work` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, tag = context.statusTracker(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def columns_of(result: DataFrame) -> dict[str, np.ndarray]:
     """Every column as an array, in which nulls among numbers become NaN."""
     table = result.toArrow()

@@ -17,6 +17,7 @@ from tests.support import (
     frame,
     interrupt,
     rows_of,
+    rows_shuffled,
     run_sql,
     transaction,
 )
@@ -175,6 +176,23 @@ def test_later_deliveries_change_no_history_feature(spark, tmp_path):
     assert after[31] == [1.0, 0.6, 11, 15, 21, 22]
 
 
+def test_payments_far_from_any_sign_are_described_without_a_shuffle(spark, tmp_path):
+    payments = [transaction(id_, id_, day=day) for id_ in range(500) for day in range(1, 41)]
+    data_dir = deliver(
+        tmp_path,
+        card_transactions=payments,
+        customer_profiles=[(id_, 0.0, 0.0, 10.0, 5.0, 1.0) for id_ in range(500)],
+        compromised_terminals=[(1, None, 10, 12)],
+        compromised_customers=[(2, None, 10, 12)],
+    )
+
+    def describe():
+        described = describe_payments(spark, data_dir)
+        assert_matches_sql(described, data_dir, statement_of(describe_payments))
+
+    assert 0 < rows_shuffled(spark, describe) < len(payments) / 4
+
+
 def test_features_with_a_label_delay_are_as_stated(spark, any_dir):
     described = describe_with_label_delay(Tables(spark, any_dir))
     assert_matches_sql(described, any_dir, statement_of(describe_with_label_delay))

@@ -3,7 +3,8 @@
 A payment enters the histories on the day of its delivery. It counts as fraud, and its amount as
 raised, only from the day on which a report about it was delivered. So a past day can look different
 from each later day, and is looked at anew from each. That is done only for the few days that follow
-a warning sign, on one row per party, day and combination of delivery days.
+a warning sign, on one row per party, day and combination of delivery days. Payments far from any
+sign are never grouped.
 """
 
 from __future__ import annotations
@@ -20,18 +21,19 @@ from txforge.domain import (
     FraudRules,
     Kind,
 )
-from txforge.functions.common import all_present, total
+from txforge.functions.common import total
 from txforge.models.features import HIGH_RATIO, RECENT_DAYS
 from txforge.operators.bloom import lookup_rare
 from txforge.operators.joins import lookup
 from txforge.operators.labelling import label_compromised, with_earliest_marks
-from txforge.operators.marks import join_periods, merge_periods
+from txforge.operators.marks import join_periods, merge_periods, near_signs
 from txforge.sources.schemas import LABELLED_PAYMENT
 from txforge.sources.tables import Tables
 from txforge.sources.workspace import materialize, materialize_as_table
 
 _DAY = "tx_time_days"
 _DELIVERIES = ("load_day", "customer_load_day", "terminal_load_day")
+_FLAGS = ("is_high", "is_high_if_raised", "is_large")
 
 
 def describe_payments(
@@ -62,10 +64,9 @@ def describe_payments(
 
 def _card_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
     """The days on which a card was known to have paid a high amount within a compromise's span."""
-    records = _records(payments, CUSTOMER, rules)
-    signs = records.where("is_high OR is_high_if_raised")
+    is_sign = F.expr("is_high OR is_high_if_raised AND customer_load_day IS NOT NULL")
     days = rules.customer_days
-    seen = _look_back(records, signs, CUSTOMER, range(days), range(2 * days + 1))
+    seen = _look_back(_traits(payments, rules), is_sign, CUSTOMER, range(days), range(2 * days + 1))
     age, high_age = F.col("age"), F.when(F.col("is_high"), F.col("age"))
 
     def high_share(counts: Column) -> Column:
@@ -84,25 +85,29 @@ def _card_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
 def _terminal_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
     """The days on which the latest payments of a terminal were all known to be fraud.
 
-    Payments count once the label delay has passed, for the length of two compromises.
+    Payments count once the label delay has passed, for the length of two compromises. A streak
+    needs a victim: a reported payment whose amount, raised or not, does not explain the fraud.
     """
-    records = _records(payments, TERMINAL, rules)
-    signs = records.where("coalesce(customer_load_day, terminal_load_day) IS NOT NULL")
+    by_card = F.isnotnull("customer_load_day") & ~F.col("is_high_if_raised")
+    by_terminal = F.isnotnull("terminal_load_day") & ~F.col("is_high")
+    is_sign = (by_card | by_terminal) & ~F.col("is_large")
     ages = range(LABEL_DELAY_DAYS, LABEL_DELAY_DAYS + 2 * rules.terminal_days + 1)
     is_fraud = F.col("is_reported") | F.col("is_large")
     is_victim = is_fraud & ~F.col("is_high") & ~F.col("is_large")
     first, last = (F.when(is_victim, F.col(name)) for name in ("first_card", "last_card"))
+    age = F.col("age")
+    # Days without a sign have no victim, so they share one row, which has no age.
     days = (
-        _look_back(records, signs, TERMINAL, ages, ages)
-        .groupBy(TERMINAL.id, _DAY, "age")
+        _look_back(_traits(payments, rules), is_sign, TERMINAL, ages, ages)
+        .groupBy(TERMINAL.id, _DAY, F.when(F.col("day_has_sign"), age).alias("age"))
         .agg(
-            F.bool_or(~is_fraud).alias("is_cleared"),
+            F.min(F.when(~is_fraud, age)).alias("genuine_age"),
             F.zeroifnull(1 + (F.min(first) < F.max(last)).cast("int")).alias("n_victims"),
         )
     )
 
-    age, is_cleared, n_victims = F.col("age"), F.col("is_cleared"), F.col("n_victims")
-    cleared_age = F.min(F.when(is_cleared, age)).over(Window.partitionBy(TERMINAL.id, _DAY))
+    is_cleared, n_victims = F.isnotnull("genuine_age"), F.col("n_victims")
+    cleared_age = F.min("genuine_age").over(Window.partitionBy(TERMINAL.id, _DAY))
     in_streak = F.col("cleared_age").isNull() | (age < F.col("cleared_age"))
     fraud_age = F.when(~is_cleared & (n_victims > 0), age)
     history = (
@@ -117,8 +122,8 @@ def _terminal_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
     return history.where(F.col("terminal_fraud_streak") > 0)
 
 
-def _records(payments: DataFrame, kind: Kind, rules: FraudRules) -> DataFrame:
-    """One row for the payments of a party and day that look alike from every later day."""
+def _traits(payments: DataFrame, rules: FraudRules) -> DataFrame:
+    """What the histories need of each payment, with flags in place of its amount."""
     amount, usual = F.col("tx_amount"), F.col("mean_amount")
     traits = {
         "is_high": F.try_divide(amount, usual) > HIGH_RATIO,
@@ -126,19 +131,28 @@ def _records(payments: DataFrame, kind: Kind, rules: FraudRules) -> DataFrame:
         "is_large": amount > rules.threshold,
     }
     flags = (holds.eqNullSafe(True).alias(name) for name, holds in traits.items())
-    alike = payments.where(all_present(kind.id, _DAY)).groupBy(kind.id, _DAY, *_DELIVERIES, *flags)
+    is_rated = F.try_divide(amount, usual).isNotNull().alias("is_rated")
+    return payments.select(CUSTOMER.id, TERMINAL.id, _DAY, *_DELIVERIES, *flags, is_rated)
+
+
+def _records(payments: DataFrame, kind: Kind) -> DataFrame:
+    """One row for the payments of a party and day that look alike from every later day."""
+    alike = payments.groupBy(kind.id, _DAY, *_DELIVERIES, *_FLAGS)
     cards = F.min(CUSTOMER.id).alias("first_card"), F.max(CUSTOMER.id).alias("last_card")
-    return materialize(alike.agg(F.count(F.try_divide(amount, usual)).alias("n_rated"), *cards))
+    return materialize(alike.agg(F.count_if("is_rated").alias("n_rated"), *cards))
 
 
 def _look_back(
-    records: DataFrame, signs: DataFrame, kind: Kind, warning: range, memory: range
+    payments: DataFrame, is_sign: Column, kind: Kind, warning: range, memory: range
 ) -> DataFrame:
-    """The records as they looked from each day on which one of the `signs` had a `warning` age.
+    """The records as they looked from each day on which one that `is_sign` had a `warning` age.
 
     `tx_time_days` becomes that later day, and `age`, within `memory`, tells the record's own.
+    `day_has_sign` tells whether any record of that party and age is a sign.
     """
-    starts = signs.select(kind.id, (F.col(_DAY) + warning[0]).alias("start_day"))
+    in_reach = range(warning[0] - memory[-1], warning[-1] + 1)
+    records = _records(near_signs(payments, is_sign, kind.id, in_reach), kind)
+    starts = records.where(is_sign).select(kind.id, (F.col(_DAY) + warning[0]).alias("start_day"))
     warned = join_periods(records, merge_periods(starts, kind.id, len(warning)), kind.id)
     today = F.col("today")
     spans = materialize(warned.select(kind.id, F.col(_DAY).alias("today")).distinct())
@@ -151,5 +165,7 @@ def _look_back(
         "is_high": F.when(is_raised, F.col("is_high_if_raised")).otherwise(F.col("is_high")),
         "is_reported": (F.least(*_DELIVERIES[1:]) <= today).eqNullSafe(True),
     }
+    own_day = Window.partitionBy(kind.id, _DAY)
+    records = records.withColumn("day_has_sign", F.bool_or(is_sign).over(own_day))
     delivered = join_periods(records, spans, kind.id).where(F.col("load_day") <= today)
     return delivered.withColumns(as_known)
