@@ -4,7 +4,8 @@ That is the card's profile, all payments up to that day, and which of them were
 this is known after the label delay. The compromise lists and the scenarios stay hidden.
 
 Histories are worked out per card and day, or terminal and day, so the busiest party adds one row
-per calendar day. Only the few days with a warning sign are joined back to the payments.
+per calendar day. Payments that no warning sign concerns are never grouped, and only the few days
+with a sign are joined back to the payments.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from txforge.models.classifiers import Features
 from txforge.operators.bloom import lookup_rare
 from txforge.operators.joins import lookup
 from txforge.operators.labelling import label_payments
+from txforge.operators.marks import near_signs
 from txforge.sources.tables import Tables
-from txforge.sources.workspace import materialize, materialize_as_table
+from txforge.sources.workspace import materialize, materialize_as_table, materialize_if_large
 
 # A payment is high above this multiple of the card's mean, three standard deviations out.
 HIGH_RATIO = 2.5
@@ -94,10 +96,11 @@ def with_history(
 
 def _card_history(payments: DataFrame, rules: FraudRules) -> DataFrame:
     """The days on which a card has made a high payment within the length of a compromise."""
+    rated = payments.select(CUSTOMER.id, _DAY, _is_high().alias("is_high"))
     days = (
-        payments.where(all_present(CUSTOMER.id, _DAY))
+        near_signs(rated, F.col("is_high"), CUSTOMER.id, range(-RECENT_DAYS, rules.customer_days))
         .groupBy(CUSTOMER.id, _DAY)
-        .agg(F.count("amount_ratio").alias("n_rated"), F.count_if(_is_high()).alias("n_high"))
+        .agg(F.count("is_high").alias("n_rated"), F.count_if("is_high").alias("n_high"))
     )
     by_day = Window.partitionBy(CUSTOMER.id).orderBy(_DAY)
     recent = by_day.rangeBetween(-RECENT_DAYS, -1)
@@ -125,10 +128,14 @@ def _terminal_history(payments: DataFrame, rules: FraudRules, delay_days: int) -
     """
     is_fraud, is_cleared, day = F.col("tx_fraud") == 1, F.col("is_cleared"), F.col(_DAY)
     is_explained = (_is_high() | (F.col("tx_amount") > rules.threshold)).eqNullSafe(True)
-    victim = F.when(is_fraud & ~is_explained, F.col(CUSTOMER.id))
-    n_victims = F.zeroifnull(1 + (F.min(victim) < F.max(victim)).cast("int"))
+    victim = F.when(is_fraud & ~is_explained, F.col(CUSTOMER.id)).alias("victim")
+    dated = payments.where(all_present(TERMINAL.id, _DAY))
+    visits = dated.select(TERMINAL.id, _DAY, "tx_fraud", victim)
+    suspects = visits.where("victim IS NOT NULL").select(TERMINAL.id, F.lit(True).alias("is_hit"))
+    n_victims = F.zeroifnull(1 + (F.min("victim") < F.max("victim")).cast("int"))
     days = (
-        payments.where(all_present(TERMINAL.id, _DAY))
+        lookup_rare(visits, [(materialize_if_large(suspects.distinct()), [TERMINAL.id])])
+        .where("is_hit")
         .groupBy(TERMINAL.id, _DAY)
         .agg(F.bool_or(~is_fraud).alias("is_cleared"), n_victims.alias("n_victims"))
     )

@@ -51,10 +51,13 @@ def train_on_generated_data(
     seed: int = DEFAULT_SEED,
     rules: FraudRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Generate labelled payments, train on them alone, and score the later observed payments."""
+    """Generate labelled payments, train on them alone, and score the later observed payments.
+
+    The generated CSV is most of what the job writes, so it is compressed.
+    """
     tables = Tables(spark, data_dir)
     root = output_folder(spark, output_dir, "dataset")
-    build_labelled_dataset(spark, data_dir, output_dir=root, seed=seed, rules=rules)
+    build_labelled_dataset(spark, data_dir, output_dir=root, seed=seed, rules=rules, compress=True)
     if not files.is_finished(spark, terminals := f"{root}/{layout.TERMINAL_LIST}"):
         files.write_parquet(tables.terminals, terminals, "overwrite")
     train_on_dataset(spark, root, last_training_day=last_training_day, seed=seed, rules=rules)

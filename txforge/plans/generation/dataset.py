@@ -38,11 +38,15 @@ def build_labelled_dataset(
     radius: float = REACH_RADIUS,
     seed: int = DEFAULT_SEED,
     rules: FraudRules = DEFAULT_RULES,
+    compress: bool = False,
 ) -> DataFrame:
     """Associate terminals, draw payments and label them, each stage reading what the last wrote.
 
     Run again on the same `output_dir`, the job skips the finished stages and redoes everything
     from the first unfinished one. It refuses to resume with other parameters.
+
+    Args:
+        compress: Write the CSV files with gzip. The rows are the same, and are read the same way.
     """
     tables = Tables(spark, data_dir)
     root = output_folder(spark, output_dir, "dataset")
@@ -57,11 +61,12 @@ def build_labelled_dataset(
         files.write_parquet(customer_list, customers, "overwrite")
 
     def draw() -> None:
-        write_transactions(spark, customers, transactions, n_days=n_days, origin=origin, seed=seed)
+        settings = {"n_days": n_days, "origin": origin, "seed": seed, "compress": compress}
+        write_transactions(spark, customers, transactions, **settings)
 
     def label() -> None:
-        payments = csv.read_payments(spark, transactions)
-        csv.write_labelled(label_payments(payments, tables.reports, rules), labelled, "overwrite")
+        payments = label_payments(csv.read_payments(spark, transactions), tables.reports, rules)
+        csv.write_labelled(payments, labelled, "overwrite", compress)
 
     is_current = True
     for folder, stage in ((customers, associate), (transactions, draw), (labelled, label)):

@@ -25,10 +25,12 @@ def write_transactions(
     n_days: int = DEFAULT_DAYS,
     origin: date = ORIGIN,
     seed: int = DEFAULT_SEED,
+    compress: bool = False,
 ) -> DataFrame:
     """Draw payments from a written customer list and replace a folder of CSV with them."""
     customer_list = spark.read.schema(schemas.CUSTOMER_LIST).parquet(customers_path)
-    return csv.write_payments(draw_payments(customer_list, n_days, origin, seed), transactions_path)
+    payments = draw_payments(customer_list, n_days, origin, seed)
+    return csv.write_payments(payments, transactions_path, compress=compress)
 
 
 def generate_transactions(
