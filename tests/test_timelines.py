@@ -8,10 +8,11 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, instant
+from tests.support import assert_rows, busiest_task_share, frame, instant
 from txforge.operators.medians import with_median_and_mad
 from txforge.operators.timelines import join_as_of, with_previous
 from txforge.operators.trailing import trailing_sums
+from txforge.session import overriding
 
 DAY = 86_400
 
@@ -47,6 +48,14 @@ def test_trailing_sums_are_not_blurred_by_a_huge_value(spark, short_history):
     assert_rows(found, [(k, instant(0, t), *window(k, t, 1), *window(k, t, 7)) for k, t in moments])
 
 
+def test_trailing_sums_take_more_tasks_for_more_rows(spark):
+    n_rows = 4_000_000
+    rows = spark.range(n_rows).selectExpr("id div 4 AS key", "timestamp_seconds(id) AS time")
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = trailing_sums(rows, "key", "time", {"n": F.count("*")}, [1])
+        assert busiest_task_share(found) * n_rows < 450_000
+
+
 def test_the_previous_row_is_found_across_stretches(spark):
     rows = sorted(set(history(7, 600)))
     found = with_previous(timed(spark, rows), "key", "time", "value", 600)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,8 @@ from txforge.sources.workspace import materialize
 
 # Spark adds up a sliding frame anew for every row, which is cheap only in short histories.
 SHORT_HISTORY = 2_000
+# A task groups and sorts its rows in memory, so more rows get more tasks instead of larger ones.
+ROWS_PER_TASK = 400_000
 
 
 def trailing_sums(
@@ -39,7 +42,7 @@ def trailing_sums(
     """
     aggregates = [aggregate.alias(name) for name, aggregate in totals.items()]
     short, long = split_by_group_size(rows, [key], short_history)
-    moments = short.repartition(key).groupBy(key, time).agg(*aggregates)
+    moments = _in_tasks(short, rows.count(), key).groupBy(key, time).agg(*aggregates)
     sums = _in_sliding_frames(moments, key, time, list(totals), spans)
     if long is None:
         return sums
@@ -47,6 +50,11 @@ def trailing_sums(
     return sums.unionByName(_day_by_day(moments, key, time, list(totals), spans))
 
 
+def _in_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), n_cores), *keys)
+
+
 def _in_sliding_frames(
     moments: DataFrame, key: str, time: str, values: Sequence[str], spans: Sequence[int]
 ) -> DataFrame:
@@ -85,6 +93,7 @@ def _day_by_day(
             "_second": F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY)),
         }
     )
+    echoes = _in_tasks(echoes, moments.count() * (1 + len(spans)), key, "_day")
     in_day = Window.partitionBy(key, "_day").rowsBetween(Window.unboundedPreceding, 0)
     so_far = in_day.orderBy("_second", F.desc("_age"))
     from_here = in_day.orderBy(F.desc("_second"), "_age")
