@@ -4,17 +4,41 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tests.llm.corpora import documents, prose
-from tests.support import frame
+from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.support import assert_rows, frame
 from txforge.llm.blocks import Blocks, DenseTopic
+from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import fit_kneser_ney
+from txforge.llm.quality import assess_quality
 from txforge.llm.sharded import ShardedMap
+from txforge.session import overriding
+from txforge.sources.workspace import SHARED_FOLDER_SETTING, Scratch, shared_folder
+
+KEEPING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+
+
+@pytest.fixture
+def own_folder(spark, tmp_path):
+    """An empty folder that gets the intermediate tables of one test."""
+    shared_folder(spark)
+    with overriding(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+        yield tmp_path
+
+
+def stored_bytes(folder: Path) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+
+def made_up_texts(n_types: int) -> list[str]:
+    return [" ".join(prose(random.Random(seed), 500, n_types)) for seed in range(400)]
 
 
 def shuffle_files(spark) -> dict[str, int]:
@@ -55,3 +79,37 @@ def test_keys_that_start_alike_keep_their_own_values(spark):
     blocks = Blocks.of(documents(spark, [(1, "a text")]))
     replies = table.fetch(blocks, lambda *_: keys).toArrow()
     assert table.completed(replies).get("value", keys).tolist() == [*range(30), *[-1] * 10]
+
+
+def test_a_counted_model_is_smaller_on_disk_than_its_texts(spark, own_folder):
+    texts = made_up_texts(2000)
+    fit_kneser_ney(documents(spark, enumerate(texts)))
+    assert 0 < stored_bytes(own_folder) < sum(map(len, texts))
+
+
+def test_rounds_keep_every_shuffle_small_and_change_no_result(spark, monkeypatch):
+    texts = made_up_texts(2000)
+    n_bytes = sum(map(len, texts))
+    docs = documents(spark, [*enumerate([*texts, *ODD_TEXTS]), (0, texts[0]), (None, texts[1])])
+    at_once = assess_quality(docs)
+
+    monkeypatch.setattr("txforge.llm.blocks.ROUND_BYTES", 0.4 * n_bytes, raising=False)
+    earlier, sizes = shuffle_files(spark), Counter()
+    with overriding(spark, KEEPING_SHUFFLES):
+        model = fit_kneser_ney(docs, max_held=1000, crowding=Crowding.of(docs))
+        in_rounds = assess_quality(docs, model=model)
+    for name, size in shuffle_files(spark).items() - earlier.items():
+        sizes[name.split("_")[1]] += size
+    assert max(sizes.values()) < n_bytes
+    assert_rows(in_rounds, at_once)
+
+
+def test_scratch_removes_its_own_tables_and_nothing_else(spark, own_folder):
+    lasting = Scratch(spark).store(spark.range(5))
+    folders, tables = set(own_folder.iterdir()), spark.catalog.listTables()
+    with Scratch(spark) as scratch:
+        bucketed = scratch.store_in_buckets(scratch.store(lasting), "id", 3).groupBy("id").count()
+        assert_rows(bucketed, [(id_, 1) for id_ in range(5)])
+        assert "Exchange" not in bucketed._jdf.queryExecution().executedPlan().toString()
+    assert set(own_folder.iterdir()) == folders and spark.catalog.listTables() == tables
+    assert lasting.count() == 5

@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -28,6 +28,8 @@ from txforge.llm.arrays import starts_run
 from txforge.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
+# Less text than this is not worth the jobs of a further round.
+ROUND_BYTES = 64 << 20
 PARCELS = "block int, sender int, topic string, payload binary"
 
 # What a document weighs beside its text, so that a mass of empty ones is spread as well.
@@ -144,6 +146,19 @@ class Blocks:
         block = F.shiftright(F.col("tie") * count, 32).cast("int")
         return Blocks(rows.withColumn("block", block), count, n_bytes // count + 1)
 
+    def n_rounds(self, most: int) -> int:
+        """Into how many rounds, up to `most`, work on these documents is worth splitting."""
+        return min(most, math.ceil(self.count * self.mean_bytes / ROUND_BYTES))
+
+    def in_rounds(self, most: int) -> list[Blocks]:
+        """All blocks, in parts to be finished in turn, so that only one has shuffles on disk.
+
+        Each part reads the documents anew.
+        """
+        n_rounds = self.n_rounds(most)
+        turn = F.col("block") % n_rounds
+        return [replace(self, rows=self.rows.where(turn == own)) for own in range(n_rounds)]
+
     def send(self, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         """The parcels that `work(number, documents)` makes of every block."""
         return gather(self.rows, lambda number, documents: work(number, _in_order(documents)))
@@ -182,13 +197,15 @@ class Blocks:
         return self.answer(parcels, extend, schema).select(row.alias("row")).select("row.*")
 
 
-def gather(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """The parcels that `work(number, parcels)` makes of those for each target."""
+def gather(
+    parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS
+) -> DataFrame:
+    """What `work(number, parcels)` makes of the parcels for each target."""
 
     def apply(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
         return work(key[0].as_py(), own)
 
-    return parcels.groupBy("block").applyInArrow(apply, PARCELS)
+    return parcels.groupBy("block").applyInArrow(apply, schema)
 
 
 def gather_both(

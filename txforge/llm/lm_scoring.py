@@ -139,13 +139,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         For every input row: `doc_id`; `n_tokens`; `n_known`, those seen in training; and log10 of
         the text's probability by the unigram model, `base_score`, and by the full one, `score`.
     """
-    shared = share(docs.sparkSession, model)
+    lexicon, shared = model.lexicon, share(docs.sparkSession, (model.maxent, model.tree))
 
     def score(batch: pa.RecordBatch, words: ShardedMap) -> dict:
-        tokens, mass = tokens_of(batch["text"]), shared.value.lexicon.mass
+        tokens, mass = tokens_of(batch["text"]), lexicon.mass
         counts = words.get("count", tokens.values)
         base = tokens.holding(np.log10((counts + SMOOTHING) / mass)).reduce(np.add)
-        gains = shared.value.gains(tokens, words.get("place", tokens.values))
+        places = words.get("place", tokens.values)
+        gains = LanguageModel(lexicon, *shared.value).gains(tokens, places)
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": tokens.sizes,
@@ -176,11 +177,11 @@ def _map_with_words(
     schema: str,
 ) -> DataFrame:
     """Apply `work` to slices of the documents and to a map that has all their known words."""
-    blocks, shared = Blocks.of(docs), share(docs.sparkSession, lexicon.words)
+    blocks = Blocks.of(docs)
     fetched = lexicon.words.fetch(blocks, lambda documents, _: tokens_of(documents["text"]).values)
 
     def apply(_: int, documents: pa.Table, parcels: pa.Table) -> pa.Table:
-        words, batches = shared.value.completed(parcels), slices(documents.to_batches())
+        words, batches = lexicon.words.completed(parcels), slices(documents.to_batches())
         return pa.concat_tables(pa.table(work(batch, words)) for batch in batches)
 
     return blocks.answer(fetched, apply, schema)
@@ -229,10 +230,10 @@ def _untrained(
 
 def _train(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     """One distributed update: the weighted average of what every task learns from its texts."""
-    shared = share(texts.sparkSession, model)
+    lexicon, shared = model.lexicon, share(texts.sparkSession, (model.maxent, model.tree))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        start = shared.value
+        start = LanguageModel(lexicon, *shared.value)
         maxent, tree = start.maxent.copy(), start.tree.copy()
         for batch in batches:
             tokens = tokens_of(batch["text"])

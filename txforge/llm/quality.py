@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from txforge.llm.arrays import Ragged, SortedHashes, mix
 from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import KneserNey, deal_texts, fit_kneser_ney, read_block
-from txforge.llm.tasks import share
+from txforge.llm.tasks import slices
+from txforge.operators.rows import stack
 from txforge.sources.workspace import materialize_and_release
 
 SYMBOLS = b"#*$%&|<>"
@@ -31,6 +32,8 @@ SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{name} bigint" for name in (*_COUNTS, "language"))
 _MEASURES += ", perplexity double, word_perplexity double"
+# Looking up the n-grams of a text shuffles about four times its stored size.
+_MEASURING_ROUNDS = 8
 _BINS_PER_UNIT = 100
 # The standard deviation of a normal distribution in median absolute deviations.
 _DEVIATIONS_PER_SIGMA = 1.4826
@@ -82,8 +85,7 @@ def assess_quality(
         limit, `max_word_perplexity`. Band and limit are null if no document of the language passes
         the base rules.
     """
-    measured = _measure(docs.select("doc_id", "text", "lang"), rules, model)
-    measured = materialize_and_release(measured.select("document.doc_id", "measures"))
+    measured = _measure(docs.select("doc_id", "text", "lang"), rules, model, "document.doc_id")
     judge, measures = _Judge.of(measured, rules), F.col("measures")
     low, high = judge.outlines.band(measures)
     return measured.select(
@@ -106,7 +108,7 @@ def keep_quality(
 
     They are stored once together with their measures, so ids may be null or repeated.
     """
-    measured = materialize_and_release(_measure(docs, rules, model))
+    measured = _measure(docs, rules, model, "document")
     judge = _Judge.of(measured, rules)
     return measured.where(judge.keeps(F.col("measures"))).select("document.*")
 
@@ -173,14 +175,23 @@ def _median(values: np.ndarray, counts: np.ndarray) -> float:
     return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
 
 
-def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
-    """Each row as `document`, with `measures`: its counts, language number and perplexities."""
+def _measure(
+    docs: DataFrame, rules: QualityRules, model: KneserNey | None, wanted: str
+) -> DataFrame:
+    """The `wanted` part of each row, or `document`, stored together with its `measures`."""
     model = model or fit_kneser_ney(docs, crowding=Crowding.of(docs))
-    shared = share(docs.sparkSession, model)
+    parts = _measure_in_rounds(docs, rules, model)
+    return stack(materialize_and_release(part.select(wanted, "measures")) for part in parts)
 
-    def measure(documents: pa.Table, parcels: pa.Table) -> dict:
+
+def _measure_in_rounds(
+    docs: DataFrame, rules: QualityRules, model: KneserNey
+) -> Iterator[DataFrame]:
+    """Each row as `document`, with `measures`: its counts, language number and perplexities."""
+
+    def measure_slice(documents: pa.RecordBatch, whole: KneserNey) -> pa.StructArray:
         words, hashes, languages = read_block(documents)
-        whole, data = shared.value.completed(parcels), words.texts.values
+        data = words.texts.values
         starts_character = words.in_word & (data & 0xC0 != 0x80)
         is_symbol = np.logical_or.reduce([data == symbol for symbol in SYMBOLS])
         views = whole.vocabulary.views(words, hashes, languages)
@@ -195,15 +206,19 @@ def _measure(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> D
             "perplexity": of_outlines,
             "word_perplexity": of_words,
         }
-        texts = documents["text"].combine_chunks()
-        return {"text": texts, "measures": pa.record_batch(fields).to_struct_array()}
+        return pa.record_batch(fields).to_struct_array()
+
+    def measure(documents: pa.Table, parcels: pa.Table) -> dict:
+        whole = model.completed(parcels)
+        measures = [measure_slice(own, whole) for own in slices(documents.to_batches())]
+        return {"text": documents["text"].combine_chunks(), "measures": pa.concat_arrays(measures)}
 
     others = F.struct("*").withField("text", F.lit("")).alias("document")
     blocks = deal_texts(docs, model.vocabulary.languages, others)
     columns = f"text string, measures struct<{_MEASURES}>"
-    measured = blocks.rewrite(model.fetch(blocks), measure, columns)
-    document = F.col("document").withField("text", F.col("text"))
-    return measured.select(document.alias("document"), "measures")
+    document = F.col("document").withField("text", F.col("text")).alias("document")
+    for part in blocks.in_rounds(_MEASURING_ROUNDS):
+        yield part.rewrite(model.fetch(part), measure, columns).select(document, "measures")
 
 
 def _count_repeated_lines(texts: Ragged) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txforge.llm.arrays import SortedHashes, ranges, starts_run
-from txforge.llm.blocks import PARCELS, Blocks, Topic, gather_both
+from txforge.llm.blocks import PARCELS, Blocks, DenseTopic, Records, Topic, gather_both
 from txforge.llm.tasks import share, unsigned
 
 MAX_HELD = 1_000_000
+PACKED_SHARDS = f"{PARCELS}, level int, size bigint"
 
 _ENTRIES_PER_SHARD = 1 << 19
 # Most keys asked for have no entry. At a full shard, one in 32 of them draws a needless reply.
@@ -31,7 +33,8 @@ _LEVELS_PER_DOUBLING = 4
 class ShardedMap:
     """A read-only map from evenly spread 64-bit hashes to named numbers.
 
-    A copy that is sent to a task has only the `n_held` entries until it is `completed`.
+    A copy that is sent to a task has only the `n_held` entries until it is `completed`. They are
+    broadcast once for all jobs, so let functions refer to the map itself, and do not `share` it.
     """
 
     def __init__(self, name: str, entries: DataFrame, max_held: int, **defaults: np.generic):
@@ -41,19 +44,34 @@ class ShardedMap:
             name: Tells this map's replies from those of others.
             defaults: For each column of values, its type and what a missing key gives.
         """
-        level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+        self._defaults, self._fetched = defaults, None
+        self._replies = Topic(name, **_fields(defaults))
+        levelled = self._levelled(entries)
         self.n_entries, self.n_held, lowest = 0, 0, math.inf
-        for own, size in sorted(entries.groupBy(level).count().collect(), reverse=True):
+        for level, size in sorted(levelled.groupBy("level").sum("size").collect(), reverse=True):
             self.n_entries += size
             if self.n_entries <= max_held:
-                self.n_held, lowest = self.n_entries, own
+                self.n_held, lowest = self.n_entries, level
+
+        is_held = F.col("level") >= lowest
+        self._rest = levelled.where(~is_held).drop("level", "size")
+        held = self._records(levelled.where(is_held).drop("level", "size").toArrow())
+        self._held = share(entries.sparkSession, _PackedEntries.of(held, defaults))
+
+    def _levelled(self, entries: DataFrame) -> DataFrame:
+        """The stored rows with the `level` of their counts, and their `size` in entries."""
+        level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+        return entries.select("key", *self._defaults, level.alias("level"), F.lit(1).alias("size"))
 
-        self._defaults = defaults
-        self._replies = Topic(name, key=np.uint64, **{f: type(v) for f, v in defaults.items()})
-        self._rest = entries.where(level < lowest).select("key", *defaults)
-        held = entries.where(level >= lowest).select("key", *defaults).toArrow()
-        self._held = _Entries(unsigned(held["key"]), held, defaults)
-        self._fetched = None
+    def _records(self, rows: pa.Table) -> Records:
+        """The entries in some stored rows."""
+        values = {field: rows[field].to_numpy() for field in self._defaults}
+        return Records(key=unsigned(rows["key"]), **values)
+
+    def _shards(self, blocks: Blocks) -> tuple[DataFrame, int]:
+        """The rows that are not held, with their shard as `block`, and the number of shards."""
+        n_shards = max(blocks.count, math.ceil(self.n_entries / _ENTRIES_PER_SHARD))
+        return self._rest.withColumn("block", F.pmod("key", F.lit(n_shards)).cast("int")), n_shards
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_rest": None}
@@ -68,47 +86,85 @@ class ShardedMap:
         spark = blocks.rows.sparkSession
         if self.n_held == self.n_entries:
             return no_parcels(spark)
-        n_shards = max(blocks.count, math.ceil(self.n_entries / _ENTRIES_PER_SHARD))
-        held, defaults = share(spark, self._held.places), self._defaults
+        shards, n_shards = self._shards(blocks)
         questions, replies = Topic("questions", start=np.uint32), self._replies
 
         def ask(block: int, documents: pa.Table, own: pa.Table) -> pa.Table:
             keys = np.sort(keys_of(documents, own))
             keys = keys[starts_run(keys)]
-            keys = keys[held.value[keys] < 0]
-            return questions.pack(block, keys.view(np.int64) % n_shards, start=_first_bits(keys))
+            keys = keys[self._held.value.places[keys] < 0]
+            return questions.pack(block, shard_of(keys, n_shards), start=_first_bits(keys))
 
         def reply(shard: int, rows: pa.Table, own: pa.Table) -> pa.Table:
-            keys, asked = unsigned(rows["key"]), questions.unpack(own)
-            order = np.argsort(keys)
+            entries, asked = self._records(rows), questions.unpack(own)
+            keys, order = entries.key, np.argsort(entries.key)
             starts = _first_bits(keys[order])
             firsts = np.searchsorted(starts, asked.start)
             sizes = np.searchsorted(starts, asked.start, "right") - firsts
             found = np.flatnonzero(sizes)
             places = order[ranges(firsts[found], sizes[found])]
-            values = {field: rows[field].to_numpy()[places] for field in defaults}
+            values = {field: vars(entries)[field][places] for field in self._defaults}
             return replies.pack(shard, np.repeat(asked.sender, sizes), key=keys[places], **values)
 
-        shards = self._rest.withColumn("block", F.pmod("key", F.lit(n_shards)).cast("int"))
         asking = blocks.answer(no_parcels(spark) if parcels is None else parcels, ask)
         return gather_both(shards, asking, reply)
 
     def completed(self, parcels: pa.Table) -> ShardedMap:
         """The map for one block, given the parcels that were fetched for it."""
         found, whole = self._replies.unpack(parcels), copy.copy(self)
-        whole._fetched = _Entries(found.key, vars(found), self._defaults)
+        whole._fetched = _Entries(found, self._defaults)
         return whole
 
     def get(self, field: str, keys: np.ndarray) -> np.ndarray:
         """One value of each key, or its default."""
-        places = self._held.places[keys]
-        values = self._held.columns[field][places]
+        return self.get_all([field], keys)[0]
+
+    def get_all(self, fields: list[str], keys: np.ndarray) -> list[np.ndarray]:
+        """`get` for several fields, with one search for each key."""
+        held = self._held.value
+        places = held.places[keys]
+        columns = [held.columns[field][places] for field in fields]
         if self.n_held < self.n_entries:
             if self._fetched is None:
                 raise ValueError("some entries lie in shards, so fetch them first")
             others = np.flatnonzero(places < 0)
-            values[others] = self._fetched.columns[field][self._fetched.places[keys[others]]]
-        return values
+            places = self._fetched.places[keys[others]]
+            for field, values in zip(fields, columns):
+                values[others] = self._fetched.columns[field][places]
+        return columns
+
+
+class PackedMap(ShardedMap):
+    """A map stored as the rows of `pack_shard`. In buckets by `block`, they are never shuffled."""
+
+    def __init__(
+        self, name: str, shards: DataFrame, n_shards: int, max_held: int, **defaults: np.generic
+    ):
+        self._n_shards = n_shards
+        super().__init__(name, shards, max_held, **defaults)
+
+    def _levelled(self, entries: DataFrame) -> DataFrame:
+        return entries
+
+    def _records(self, rows: pa.Table) -> Records:
+        return _packed(self._defaults).unpack(rows)
+
+    def _shards(self, blocks: Blocks) -> tuple[DataFrame, int]:
+        return self._rest, self._n_shards
+
+
+def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard in which each key is looked for."""
+    return keys.view(np.int64) % n_shards
+
+
+def pack_shard(shard: int, keys: np.ndarray, counts: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """All entries of one shard as rows of `PACKED_SHARDS`, one for each level of their counts."""
+    levels = (np.log2(counts) * _LEVELS_PER_DOUBLING).astype(np.int64)
+    parcels = _packed(values).pack(shard, levels, key=keys, **values)
+    sizes = pa.array(np.unique(levels, return_counts=True)[1])
+    rows = parcels.append_column("level", parcels["block"]).append_column("size", sizes)
+    return rows.set_column(0, "block", parcels["sender"])
 
 
 def no_parcels(spark: SparkSession) -> DataFrame:
@@ -120,12 +176,42 @@ def _first_bits(keys: np.ndarray) -> np.ndarray:
     return (keys >> 64 - _ASKED_BITS).astype(np.uint32)
 
 
+def _fields(values: dict) -> dict:
+    return {"key": np.uint64, **{field: value.dtype for field, value in values.items()}}
+
+
+def _packed(values: dict) -> Topic:
+    return DenseTopic("entries", **_fields(values))
+
+
 class _Entries:
     """Columns of values and each key's place in them. Place -1 has the defaults."""
 
-    def __init__(self, keys: np.ndarray, values: pa.Table | dict, defaults: dict):
+    def __init__(self, entries: Records, defaults: dict):
+        keys = entries.key
         self.places = SortedHashes(keys, np.arange(len(keys), dtype=np.int32), default=-1)
         self.columns = {
-            field: np.append(np.asarray(values[field]).astype(type(default)), default)
+            field: np.append(vars(entries)[field].astype(type(default)), default)
             for field, default in defaults.items()
         }
+
+
+@dataclass(frozen=True)
+class _PackedEntries:
+    """Unpickles as `_Entries`. Every executor keeps a broadcast in a file, so it travels packed."""
+
+    parcels: pa.Table
+    defaults: dict
+
+    @staticmethod
+    def of(entries: Records, defaults: dict) -> _PackedEntries:
+        order = np.argsort(entries.key)
+        columns = {field: vars(entries)[field][order] for field in _fields(defaults)}
+        return _PackedEntries(_packed(defaults).pack(0, np.zeros_like(order), **columns), defaults)
+
+    def __reduce__(self) -> tuple:
+        return _unpack_entries, (self.parcels, self.defaults)
+
+
+def _unpack_entries(parcels: pa.Table, defaults: dict) -> _Entries:
+    return _Entries(_packed(defaults).unpack(parcels), defaults)

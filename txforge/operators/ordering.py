@@ -6,7 +6,7 @@ then shifted by the totals of the slices before it, of which there is one per sh
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +20,18 @@ from txforge.sources.workspace import materialize
 _OFFSET_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Prefix each row with its position in `order`: a bigint from 1 up, without gaps or ties."""
-    slices = _sorted_slices(rows, order)
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Prefix each row with its position in `order`: a bigint from 1 up, without gaps or ties.
+
+    Args:
+        store: Computes the sorted rows once. A table takes far less disk than a checkpoint.
+    """
+    slices = _sorted_slices(rows, order, store)
     [before] = _totals_before_slice(slices, [F.lit(1)])
     return slices.select((before + F.col("_offset") + 1).alias(name), *rows.columns)
 
@@ -70,11 +79,15 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_slices(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Sort `rows` and add `_slice` and `_offset`, their task and their place within it.
 
     The input partition breaks ties, so that a mass of equal rows can span slices. Slice borders
-    come from a random sample and are therefore fixed by a checkpoint.
+    come from a random sample and are therefore fixed by storing the rows.
     """
     ordered = (
         rows.withColumn("_source", F.spark_partition_id())
@@ -82,7 +95,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .sortWithinPartitions(*order)
     )
     offset = F.monotonically_increasing_id().bitwiseAND(2**_OFFSET_BITS - 1)
-    return materialize(
+    return store(
         ordered.select(
             *rows.columns, F.spark_partition_id().alias("_slice"), offset.alias("_offset")
         )
