@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
 from txforge.llm.blocks import Blocks, DenseTopic
@@ -113,3 +114,12 @@ def test_scratch_removes_its_own_tables_and_nothing_else(spark, own_folder):
         assert "Exchange" not in bucketed._jdf.queryExecution().executedPlan().toString()
     assert set(own_folder.iterdir()) == folders and spark.catalog.listTables() == tables
     assert lasting.count() == 5
+
+
+def test_the_quality_stage_leaves_only_its_compressed_rows_on_disk(spark, own_folder):
+    texts = made_up_texts(2000)
+    docs = documents(spark, enumerate(texts))
+    kept = corpus_pipeline.filter_quality(spark, docs, "unused")
+    assert len(list(own_folder.iterdir())) == 1
+    assert stored_bytes(own_folder) < 0.5 * sum(map(len, texts))
+    assert_rows(kept, docs)

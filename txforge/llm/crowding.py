@@ -21,7 +21,7 @@ from txforge.llm.blocks import Blocks
 from txforge.llm.sharded import MAX_HELD, ShardedMap
 from txforge.llm.tasks import count_keys
 from txforge.llm.words import Words
-from txforge.sources.workspace import materialize_and_release
+from txforge.sources.workspace import Scratch
 
 _WINDOW_WORDS = 8
 _WINDOWS_PER_LANDMARK = 8
@@ -36,11 +36,12 @@ class Crowding:
     landmarks: ShardedMap
 
     @staticmethod
-    def of(docs: DataFrame, max_held: int = MAX_HELD) -> Crowding:
-        """Count the landmarks of all whole texts; a null text counts as empty."""
+    def of(docs: DataFrame, max_held: int = MAX_HELD, tables: Scratch | None = None) -> Crowding:
+        """Count the landmarks of all whole texts into `tables`; a null text counts as empty."""
+        tables = tables or Scratch(docs.sparkSession)
         copied = count_keys(docs.select("text"), _landmarks).where(F.col("count") > 1)
         weight = F.ceil(1 / _WEIGHT_STEP / F.col("count")) * _WEIGHT_STEP
-        entries = materialize_and_release(copied.withColumn("weight", weight))
+        entries = tables.store(copied.withColumn("weight", weight))
         return Crowding(ShardedMap("landmarks", entries, max_held, weight=np.float32(1)))
 
     def fetch(self, blocks: Blocks) -> DataFrame:

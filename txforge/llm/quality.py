@@ -13,6 +13,7 @@ partly remembers the words of good texts that have near copies.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import KneserNey, deal_texts, fit_kneser_ney, read_block
 from txforge.llm.tasks import slices
 from txforge.operators.rows import stack
-from txforge.sources.workspace import materialize_and_release
+from txforge.sources.workspace import Scratch, materialize_and_release
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -178,10 +179,18 @@ def _median(values: np.ndarray, counts: np.ndarray) -> float:
 def _measure(
     docs: DataFrame, rules: QualityRules, model: KneserNey | None, wanted: str
 ) -> DataFrame:
-    """The `wanted` part of each row, or `document`, stored together with its `measures`."""
-    model = model or fit_kneser_ney(docs, crowding=Crowding.of(docs))
-    parts = _measure_in_rounds(docs, rules, model)
-    return stack(materialize_and_release(part.select(wanted, "measures")) for part in parts)
+    """The `wanted` part of each row, or `document`, stored together with its `measures`.
+
+    This table stays on disk while later jobs run, so it is tightly compressed, and a model that was
+    counted only for it is removed.
+    """
+    with Scratch(docs.sparkSession) as tables:
+        if model is None:
+            model = fit_kneser_ney(docs, crowding=Crowding.of(docs, tables=tables), tables=tables)
+        return stack(
+            materialize_and_release(part.select(wanted, "measures"), compression="zstd")
+            for part in _measure_in_rounds(docs, rules, model)
+        )
 
 
 def _measure_in_rounds(
