@@ -18,8 +18,10 @@ from tests.support import assert_rows, frame
 from txforge.llm.blocks import Blocks, DenseTopic
 from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import fit_kneser_ney
+from txforge.llm.lm_scoring import fit_language_model
 from txforge.llm.quality import assess_quality
 from txforge.llm.sharded import ShardedMap
+from txforge.llm.tasks import add_up, share
 from txforge.session import overriding
 from txforge.sources.workspace import SHARED_FOLDER_SETTING, Scratch, shared_folder
 
@@ -123,3 +125,25 @@ def test_the_quality_stage_leaves_only_its_compressed_rows_on_disk(spark, own_fo
     assert len(list(own_folder.iterdir())) == 1
     assert stored_bytes(own_folder) < 0.5 * sum(map(len, texts))
     assert_rows(kept, docs)
+
+
+def test_training_leaves_no_copy_of_the_texts_on_disk(spark, own_folder):
+    texts = made_up_texts(2000)
+    fit_language_model(documents(spark, enumerate(texts)), hash_bits=8, n_steps=1)
+    assert 0 < stored_bytes(own_folder) < 0.1 * sum(map(len, texts))
+
+
+def test_arrays_are_added_exactly_through_a_small_shuffle(spark):
+    cells = np.random.default_rng(2).integers(0, 16, 100_001).astype(np.float32)
+    texts, earlier = spark.range(0, 3, 1, 3).selectExpr("'' AS text"), shuffle_files(spark)
+    with overriding(spark, KEEPING_SHUFFLES):
+        assert (add_up(texts, lambda _: cells, len(cells)) == 3 * cells).all()
+    shuffled = sum(size for _, size in shuffle_files(spark).items() - earlier.items())
+    assert shuffled < 3 * cells.nbytes / 4
+
+
+def test_a_broadcast_of_untrained_weights_takes_little_disk(spark):
+    weights = np.zeros(1 << 20, np.float32)
+    shared = share(spark, weights)
+    assert Path(shared._path).stat().st_size < weights.nbytes / 100
+    assert (shared.value == weights).all()

@@ -28,7 +28,7 @@ from txforge.llm.tasks import add_up, count_keys, share, slices, unsigned
 from txforge.llm.word_tree import WordTree
 from txforge.llm.words import Words
 from txforge.operators.ordering import number_rows
-from txforge.sources.workspace import materialize_and_release
+from txforge.sources.workspace import Scratch, materialize_and_release
 
 SMOOTHING = 0.1
 
@@ -109,23 +109,27 @@ def fit_language_model(
             so there are fewer than so many of them.
     """
     counts = count_keys(docs.select("text"), lambda batch: tokens_of(batch["text"]).values)
-    counts = materialize_and_release(counts)
-    model = _untrained(counts, n_classes, hash_bits, max_frequent)
+    with Scratch(docs.sparkSession) as scratch:
+        model = _untrained(scratch.store(counts), n_classes, hash_bits, max_frequent, scratch)
 
     def locate(batch: pa.RecordBatch, words: ShardedMap) -> dict:
         tokens = tokens_of(batch["text"])
-        places = pa.ListArray.from_arrays(tokens.bounds, words.get("place", tokens.values))
-        return {"doc_id": batch["doc_id"], "text": batch["text"], "places": places}
+        _, rare = words.get_held("place", tokens.values)
+        bounds = np.searchsorted(rare, tokens.bounds)
+        places = pa.ListArray.from_arrays(bounds, words.get("place", tokens.values[rare]))
+        return {"doc_id": batch["doc_id"], "text": batch["text"], "rare_places": places}
 
     texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), "text")
-    schema = "doc_id bigint, text string, places array<bigint>"
-    located = materialize_and_release(_map_with_words(texts, model.lexicon, locate, schema))
+    schema = "doc_id bigint, text string, rare_places array<bigint>"
+    located = _map_with_words(texts, model.lexicon, locate, schema)
     # Each task sends all its weights back, so there are no more tasks than the work calls for.
     n_tasks = model.lexicon.n_tokens // (max(n_steps, 1) * _TOKENS_PER_TRAINER)
     n_tasks = max(n_tasks, docs.sparkSession.sparkContext.defaultParallelism)
-    for step in range(n_steps):
-        part = located.where(F.pmod("doc_id", F.lit(n_steps)) == step)
-        model = _train(part.select("text", "places").coalesce(n_tasks), model)
+    with Scratch(docs.sparkSession) as scratch:
+        located = scratch.store(located, compression="zstd")
+        for step in range(n_steps):
+            part = located.where(F.pmod("doc_id", F.lit(n_steps)) == step)
+            _train(part.select("text", "rare_places").coalesce(n_tasks), model)
     return model
 
 
@@ -139,13 +143,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         For every input row: `doc_id`; `n_tokens`; `n_known`, those seen in training; and log10 of
         the text's probability by the unigram model, `base_score`, and by the full one, `score`.
     """
-    lexicon, shared = model.lexicon, share(docs.sparkSession, (model.maxent, model.tree))
+    weights_only = [replace(part, uses=part.uses[:0]) for part in (model.maxent, model.tree)]
+    lexicon, shared = model.lexicon, share(docs.sparkSession, weights_only)
 
     def score(batch: pa.RecordBatch, words: ShardedMap) -> dict:
         tokens, mass = tokens_of(batch["text"]), lexicon.mass
-        counts = words.get("count", tokens.values)
+        counts, places = words.get_all(["count", "place"], tokens.values)
         base = tokens.holding(np.log10((counts + SMOOTHING) / mass)).reduce(np.add)
-        places = words.get("place", tokens.values)
         gains = LanguageModel(lexicon, *shared.value).gains(tokens, places)
         return {
             "doc_id": batch["doc_id"],
@@ -188,7 +192,7 @@ def _map_with_words(
 
 
 def _untrained(
-    counts: DataFrame, n_classes: int, hash_bits: int | None, max_frequent: int
+    counts: DataFrame, n_classes: int, hash_bits: int | None, max_frequent: int, scratch: Scratch
 ) -> LanguageModel:
     """The model that equals the unigram one. Its slots fill the classes from likely to unlikely."""
     n_slots = n_classes**2
@@ -204,7 +208,7 @@ def _untrained(
     spellings, count, sizes = (column.to_numpy() for column in runs.columns)
     n_tokens, n_types = int(own_counts.sum() + count @ sizes), len(own) + int(sizes.sum())
 
-    ranked = number_rows(others, ["spelling", F.desc("count"), "key"], "rank")
+    ranked = number_rows(others, ["spelling", F.desc("count"), "key"], "rank", scratch.store)
     placed = ranked.select("key", "count", (F.col("rank") - 1).alias("place"))
     entries = materialize_and_release(placed.unionByName(commonest.withColumn("place", F.lit(-1))))
     rare = n_tokens // max_frequent
@@ -228,8 +232,8 @@ def _untrained(
     )
 
 
-def _train(texts: DataFrame, model: LanguageModel) -> LanguageModel:
-    """One distributed update: the weighted average of what every task learns from its texts."""
+def _train(texts: DataFrame, model: LanguageModel) -> None:
+    """Move the model by the weighted average of what every task learns from its texts."""
     lexicon, shared = model.lexicon, share(texts.sparkSession, (model.maxent, model.tree))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -238,14 +242,17 @@ def _train(texts: DataFrame, model: LanguageModel) -> LanguageModel:
         for batch in batches:
             tokens = tokens_of(batch["text"])
             maxent.train(start.lexicon.slots(tokens), tokens)
-            tree.train(batch["places"].flatten().to_numpy(), tokens)
+            places, rare = lexicon.words.get_held("place", tokens.values)
+            places[rare] = batch["rare_places"].flatten().to_numpy()
+            tree.train(places, tokens)
         return np.concatenate([*_changes(start.maxent, maxent), *_changes(start.tree, tree)])
 
     parts = model.maxent, model.tree
     sizes = [2 * part.uses.size + part.weights.size for part in parts]
-    sums = add_up(texts, learn, sum(sizes)).astype(np.float32)
-    shared.unpersist()
-    return LanguageModel(model.lexicon, *map(_averaged, parts, np.split(sums, sizes[:1])))
+    sums = add_up(texts, learn, sum(sizes), np.float32)
+    shared.destroy()
+    for part, changes in zip(parts, np.split(sums, sizes[:1])):
+        _add_average(part, changes)
 
 
 def _changes(start: MaxEnt | WordTree, trained: MaxEnt | WordTree) -> list[np.ndarray]:
@@ -254,10 +261,10 @@ def _changes(start: MaxEnt | WordTree, trained: MaxEnt | WordTree) -> list[np.nd
     return [uses, uses > 0, ((trained.weights - start.weights).T * uses).ravel()]
 
 
-def _averaged(start: MaxEnt | WordTree, changes: np.ndarray) -> MaxEnt | WordTree:
-    """The parameters after the sum of all tasks' `_changes`."""
-    sums = changes.reshape(-1, len(start.uses))
+def _add_average(part: MaxEnt | WordTree, changes: np.ndarray) -> None:
+    """Apply the sum of all tasks' `_changes`. Both are large, so they are changed in place."""
+    sums = changes.reshape(-1, len(part.uses))
     uses, tasks, moves = sums[0], sums[1], sums[2:]
-    weights = start.weights + (moves / np.maximum(uses, 1)).T.reshape(start.weights.shape)
-    uses = start.uses + uses / np.maximum(tasks, 1)
-    return replace(start, weights=np.ascontiguousarray(weights), uses=uses)
+    part.uses += np.divide(uses, np.maximum(tasks, 1, out=tasks), out=tasks)
+    moves /= np.maximum(uses, 1, out=uses)
+    part.weights += moves.T.reshape(part.weights.shape)

@@ -119,6 +119,12 @@ class ShardedMap:
         """One value of each key, or its default."""
         return self.get_all([field], keys)[0]
 
+    def get_held(self, field: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`get` without fetching: the values, and the positions that it had to leave open."""
+        held = self._held.value
+        places = held.places[keys]
+        return held.columns[field][places], np.flatnonzero(places < 0)
+
     def get_all(self, fields: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """`get` for several fields, with one search for each key."""
         held = self._held.value
