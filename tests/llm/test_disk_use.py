@@ -23,17 +23,17 @@ from txforge.llm.quality import assess_quality
 from txforge.llm.sharded import ShardedMap
 from txforge.llm.tasks import add_up, share
 from txforge.session import overriding
-from txforge.sources.workspace import SHARED_FOLDER_SETTING, Scratch, shared_folder
+from txforge.sources.workspace import Scratch, shared_folder
 
 KEEPING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
 
 
 @pytest.fixture
-def own_folder(spark, tmp_path):
+def own_folder(spark, tmp_path, monkeypatch):
     """An empty folder that gets the intermediate tables of one test."""
     shared_folder(spark)
-    with overriding(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-        yield tmp_path
+    monkeypatch.setattr("txforge.sources.workspace.shared_folder", lambda _: str(tmp_path))
+    return tmp_path
 
 
 def stored_bytes(folder: Path) -> int:

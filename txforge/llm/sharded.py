@@ -167,7 +167,10 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 def pack_shard(shard: int, keys: np.ndarray, counts: np.ndarray, **values: np.ndarray) -> pa.Table:
     """All entries of one shard as rows of `PACKED_SHARDS`, one for each level of their counts."""
     levels = (np.log2(counts) * _LEVELS_PER_DOUBLING).astype(np.int64)
-    parcels = _packed(values).pack(shard, levels, key=keys, **values)
+    # Hashes hardly compress in any order, while equal values side by side take almost no room.
+    order = np.lexsort([*values.values()][::-1])
+    entries = Records(key=keys, **values)[order]
+    parcels = _packed(values).pack(shard, levels[order], **vars(entries))
     sizes = pa.array(np.unique(levels, return_counts=True)[1])
     rows = parcels.append_column("level", parcels["block"]).append_column("size", sizes)
     return rows.set_column(0, "block", parcels["sender"])
