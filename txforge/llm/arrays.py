@@ -47,6 +47,12 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values.compress(starts_run(values))
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the values of each."""
     order = np.argsort(keys, kind="stable")

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from txforge.functions.common import total
 from txforge.llm.arrays import starts_run
+from txforge.llm.tasks import returning_memory
 from txforge.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
@@ -205,7 +206,7 @@ def gather(
     def apply(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
         return work(key[0].as_py(), own)
 
-    return parcels.groupBy("block").applyInArrow(apply, schema)
+    return parcels.groupBy("block").applyInArrow(returning_memory(apply), schema)
 
 
 def gather_both(
@@ -215,8 +216,12 @@ def gather_both(
     schema: str | StructType = PARCELS,
 ) -> DataFrame:
     """Like `gather` for two inputs, each of which keeps a shuffle of its own that can be reused."""
+
+    def apply(key: tuple[pa.Scalar, ...], one: pa.Table, other: pa.Table) -> pa.Table:
+        return work(key[0].as_py(), one, other)
+
     both = left.groupBy("block").cogroup(right.groupBy("block"))
-    return both.applyInArrow(lambda key, one, other: work(key[0].as_py(), one, other), schema)
+    return both.applyInArrow(returning_memory(apply), schema)
 
 
 def positions(documents: pa.Table) -> np.ndarray:

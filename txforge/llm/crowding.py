@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txforge.llm.arrays import Ragged, mix
 from txforge.llm.blocks import Blocks
 from txforge.llm.sharded import MAX_HELD, ShardedMap
-from txforge.llm.tasks import count_keys
+from txforge.llm.tasks import by_slices, count_keys
 from txforge.llm.words import Words
 from txforge.sources.workspace import Scratch
 
@@ -46,7 +46,7 @@ class Crowding:
 
     def fetch(self, blocks: Blocks) -> DataFrame:
         """The parcels that complete the weights for each block."""
-        return self.landmarks.fetch(blocks, lambda documents, _: _landmarks(documents))
+        return self.landmarks.fetch(blocks, lambda documents, _: by_slices(documents, _landmarks))
 
     def completed(self, parcels: pa.Table) -> Crowding:
         """The weights for one block, given the parcels that were fetched for it."""

@@ -34,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import GOLDEN, Ragged, bounds_of, mix, starts_run
+from txforge.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, mix, starts_run
 from txforge.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, DenseTopic, Records, Topic, gather
 from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
@@ -47,7 +47,7 @@ from txforge.llm.sharded import (
     pack_shard,
     shard_of,
 )
-from txforge.llm.tasks import stretches
+from txforge.llm.tasks import by_slices, returning_memory, slices, stretches
 from txforge.llm.words import Words
 from txforge.operators.ordering import number_rows
 from txforge.operators.rows import stack
@@ -110,7 +110,11 @@ class Vocabulary:
 
     def fetch(self, blocks: Blocks) -> DataFrame:
         """The parcels that complete the vocabulary for each block from `deal_texts`."""
-        return self.words.fetch(blocks, lambda documents, _: _word_keys(*read_block(documents)[1:]))
+
+        def keys_of(batch: pa.RecordBatch) -> np.ndarray:
+            return _word_keys(*read_block(batch)[1:])
+
+        return self.words.fetch(blocks, lambda documents, _: by_slices(documents, keys_of))
 
     def completed(self, parcels: pa.Table) -> Vocabulary:
         """The vocabulary for one block, given the parcels that were fetched for it."""
@@ -147,8 +151,13 @@ class KneserNey:
         """The parcels that complete the model for each block from `deal_texts`."""
 
         def keys_of(documents: pa.Table, parcels: pa.Table) -> np.ndarray:
-            tokens, models = self.vocabulary.completed(parcels).views(*read_block(documents))
-            return np.concatenate([*_needed_keys(tokens, models, self.order)])
+            vocabulary = self.vocabulary.completed(parcels)
+
+            def needed(batch: pa.RecordBatch) -> np.ndarray:
+                tokens, models = vocabulary.views(*read_block(batch))
+                return np.concatenate([*map(distinct, _needed_keys(tokens, models, self.order))])
+
+            return by_slices(documents, needed)
 
         own_tokens = self.vocabulary.fetch(blocks)
         return own_tokens.union(self.ngrams.fetch(blocks, keys_of, own_tokens))
@@ -220,8 +229,8 @@ def deal_texts(docs: DataFrame, languages: list[str], *carried: Column) -> Block
     return Blocks.of(docs.select(spread.alias("doc_id"), "text", language, *carried))
 
 
-def read_block(documents: pa.Table) -> tuple[Words, Ragged, np.ndarray]:
-    """The words, their hashes and the language numbers of a block from `deal_texts`."""
+def read_block(documents: pa.RecordBatch) -> tuple[Words, Ragged, np.ndarray]:
+    """The words, their hashes and the language numbers in a slice of a block from `deal_texts`."""
     words = Words(documents["text"])
     return words, words.hashes(), pc.struct_field(documents["row"], "language").to_numpy()
 
@@ -261,11 +270,18 @@ def _count_words(blocks: Blocks, crowding: Crowding | None, scratch: Scratch) ->
     """(key, count) of every word of every language."""
     n_shards = blocks.count
 
+    def weigh(batch: pa.RecordBatch, whole: Crowding | None) -> Records:
+        words, hashes, numbers = read_block(batch)
+        weights = _weights(words, hashes, whole)
+        of_words = np.delete(weights.values, weights.bounds[1:] - 1)
+        return Records(key=_word_keys(hashes, numbers), weight=of_words)
+
     def send(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
-        words, hashes, numbers = read_block(documents)
-        keys, weights = _word_keys(hashes, numbers), _weights(words, hashes, crowding, fetched)
-        rows, sums = _add_by_key(keys, np.delete(weights.values, weights.bounds[1:] - 1))
-        return _WEIGHED_WORDS.pack(block, mix(keys[rows]) % n_shards, key=keys[rows], weight=sums)
+        whole = crowding and crowding.completed(fetched)
+        words = Records.concatenated([weigh(own, whole) for own in slices(documents.to_batches())])
+        rows, sums = _add_by_key(words.key, words.weight)
+        keys = words.key[rows]
+        return _WEIGHED_WORDS.pack(block, mix(keys) % n_shards, key=keys, weight=sums)
 
     def added(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = _WEIGHED_WORDS.unpack(parcels)
@@ -299,20 +315,23 @@ def _with_outlines(vocabulary: Vocabulary, n_words: int) -> Vocabulary:
 def _tokenize(blocks: Blocks, crowding: Crowding | None, vocabulary: Vocabulary) -> DataFrame:
     """One parcel for each block, with the `_TOKENS` of all its texts."""
 
-    def encode(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
-        words, hashes, languages = read_block(documents)
-        views, _ = vocabulary.completed(fetched).views(words, hashes, languages)
-        tokens, outlines = np.split(views.values, 2)
-        weights = _weights(words, hashes, crowding, fetched)
-        return _TOKENS.pack(
-            block,
-            np.full(len(tokens), block),
+    def tokens_of(batch: pa.RecordBatch, known: Vocabulary, whole: Crowding | None) -> Records:
+        words, hashes, languages = read_block(batch)
+        tokens, outlines = np.split(known.views(words, hashes, languages)[0].values, 2)
+        weights = _weights(words, hashes, whole)
+        return Records(
             token=tokens,
             shape=np.where(tokens == outlines, 0, outlines),
             language=np.repeat(languages, weights.sizes),
             weight=weights.values,
         )
 
+    def encode(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
+        known, whole = vocabulary.completed(fetched), crowding and crowding.completed(fetched)
+        batches = slices(documents.to_batches())
+        tokens = Records.concatenated([tokens_of(batch, known, whole) for batch in batches])
+        return _TOKENS.pack(block, np.full(len(tokens.token), block), **vars(tokens))
+
     return blocks.answer(_fetch_weights(blocks, crowding).union(vocabulary.fetch(blocks)), encode)
 
 
@@ -342,7 +361,7 @@ def _count_grams(
                     fields = grams.language, _tokens(grams, order), grams.weight.astype(np.float64)
                     yield from longest.send(own["block"][0].as_py(), *fields).to_batches()
 
-        parcels = tokens.mapInArrow(send, PARCELS)
+        parcels = tokens.mapInArrow(returning_memory(send), PARCELS)
         for length in range(order, 0, -1):
             parcels = gather(parcels, replace(longest, length=length).advance)
         return counted.store(parcels)
@@ -535,7 +554,7 @@ def _estimate(reports: DataFrame, order: int, n_models: int, n_shards: int) -> D
         )
 
     kept = reports.where(F.col("topic").startswith("settled") | (F.col("topic") == "kept 1"))
-    return gather(kept.mapInArrow(send, PARCELS), merge, PACKED_SHARDS)
+    return gather(kept.mapInArrow(returning_memory(send), PARCELS), merge, PACKED_SHARDS)
 
 
 def _spectrum(reports: DataFrame) -> dict[tuple[int, int, int], int]:
@@ -609,11 +628,11 @@ def _fetch_weights(blocks: Blocks, crowding: Crowding | None) -> DataFrame:
     return no_parcels(blocks.rows.sparkSession) if crowding is None else crowding.fetch(blocks)
 
 
-def _weights(words: Words, hashes: Ragged, crowding: Crowding | None, fetched: pa.Table) -> Ragged:
+def _weights(words: Words, hashes: Ragged, crowding: Crowding | None) -> Ragged:
     """What each word, and then the end of its text, adds to a count."""
     if crowding is None:
         return hashes.holding(np.ones(len(hashes.values))).appended(1)
-    weights = crowding.completed(fetched).weights(words, hashes)
+    weights = crowding.weights(words, hashes)
     return weights.holding(weights.values.astype(np.float64))
 
 

@@ -43,7 +43,7 @@ from txforge.llm.set_filters import (
     in_search_order,
     stream_candidates,
 )
-from txforge.llm.tasks import add_up, share, stretches
+from txforge.llm.tasks import add_up, returning_memory, share, stretches
 from txforge.llm.words import Words, bytes_of
 from txforge.operators.rows import spread
 
@@ -104,7 +104,8 @@ def remove_similar_lines(
     # Two steps read the outcome; a shuffle of its own lets Spark compute it once.
     outcome = spread(blocks.answer(offers, join.settle), "block")
     searches = gather_both(postings, outcome, _search)
-    last_offers = _offers(blocks, searches.mapInArrow(join.propose_all, PARCELS))
+    propose_all = returning_memory(lambda batches: join.propose_all(batches))
+    last_offers = _offers(blocks, searches.mapInArrow(propose_all, PARCELS))
     return blocks.rewrite(last_offers.union(outcome), join.cut, _RESULT)
 
 
