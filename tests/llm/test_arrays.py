@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, words_of
-from txforge.llm.arrays import SortedHashes, tally
+from txforge.llm.arrays import SortedHashes, order_by, sort_hashes, tally
 from txforge.llm.blocks import Topic
 from txforge.llm.words import Words
 
@@ -40,6 +40,22 @@ def test_sorted_hashes_behave_like_a_dictionary(keys, others):
     assert table[np.array(wanted, np.uint64)].tolist() == [plain.get(key, -1) for key in wanted]
 
 
+@UNHURRIED
+@given(HASHES, st.lists(st.integers(0, 9), max_size=9))
+def test_hashes_are_sorted_also_if_only_their_last_bits_differ(spread, close):
+    hashes = np.array([*spread, *close], np.uint64)
+    ordered, order = sort_hashes(hashes)
+    assert order.tolist() == sorted(range(len(hashes)), key=hashes.tolist().__getitem__)
+    assert ordered.tolist() == sorted(hashes.tolist())
+
+
+@UNHURRIED
+@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**63 - 1)] * 3), max_size=20))
+def test_rows_are_ordered_like_tuples_however_wide_their_numbers(rows):
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    assert order_by(*columns).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 @UNHURRIED
 @given(st.lists(st.lists(st.integers(0, 30), max_size=20), max_size=12))
 def test_a_tally_loses_no_key_when_it_starts_afresh(chunks):

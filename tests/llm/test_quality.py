@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of
 from txforge.llm.arrays import Ragged
-from txforge.llm.crowding import Crowding
+from txforge.llm.crowding import Crowding, _windows
 from txforge.llm.kneser_ney import END, START, fit_kneser_ney
 from txforge.llm.quality import assess_quality, keep_quality
 from txforge.llm.queries import judge_quality, read_table
@@ -203,6 +203,19 @@ def test_copies_share_their_weight_and_other_texts_keep_theirs(spark):
     assert 0 < weights.values.min() and weights.values.max() == 1
 
 
+def test_counting_a_model_weighs_each_text_once(spark, monkeypatch):
+    def counted(hashes):
+        n_weighed.add(len(hashes))
+        return _windows(hashes)
+
+    texts = [" ".join(prose(random.Random(seed % 20), 50)) for seed in range(30)]
+    docs, n_weighed = documents(spark, enumerate(texts)), spark.sparkContext.accumulator(0)
+    crowding = Crowding.of(docs)
+    monkeypatch.setattr("txforge.llm.crowding._windows", counted)
+    fit_kneser_ney(docs, crowding=crowding)
+    assert n_weighed.value == len(texts)
+
+
 def test_copies_count_once_among_millions_of_other_lines(spark):
     copied = " ".join(prose(random.Random(12), 100, 10**6))
     lines = "transform(sequence(1, 5000), at -> id || '-' || at)"

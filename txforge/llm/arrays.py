@@ -13,6 +13,8 @@ GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 _KEYS_PER_TALLY = 1 << 21
+# The working arrays for so many keys stay in the processor's cache.
+_KEYS_PER_SEARCH = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -53,6 +55,52 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values.compress(starts_run(values))
 
 
+def order_by(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of integers from 0 on, of which the first decides most.
+
+    Sorting numbers that end in their own position is several times faster than `np.argsort`.
+    """
+    fields = [*columns, np.arange(len(columns[0]), dtype=np.uint64)]
+    widths = [int(field.max(initial=0)).bit_length() for field in fields]
+    if sum(widths) > 64:
+        if len(columns) == 1:
+            return np.argsort(columns[0], stable=True)
+        order = order_by(columns[-1])
+        return order[order_by(*(column[order] for column in columns[:-1]))]
+    tagged = fields[0].astype(np.uint64)
+    for field, width in zip(fields[1:], widths[1:]):
+        tagged <<= width
+        np.bitwise_or(tagged, field, out=tagged, dtype=np.uint64, casting="unsafe")
+    tagged.sort()
+    tagged &= (1 << widths[-1]) - 1
+    return tagged.view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in ascending order, and the position that each one had.
+
+    As in `order_by`, positions ride in the last bits, which seldom decide between two hashes.
+    """
+    if is_ascending(hashes):
+        return hashes, np.arange(len(hashes))
+    last_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~last_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= last_bits
+    order = tagged.view(np.int64)
+    hashes = hashes.take(order)
+    if is_ascending(hashes):
+        return hashes, order
+    again = np.argsort(hashes, stable=True)
+    return hashes[again], order[again]
+
+
+def is_ascending(values: np.ndarray) -> bool:
+    """Whether no value is smaller than the one before it."""
+    return not (values[1:] < values[:-1]).any()
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the values of each."""
     order = np.argsort(keys, kind="stable")
@@ -171,26 +219,40 @@ class SortedHashes:
     """
 
     def __init__(self, hashes: np.ndarray, values: np.ndarray | bool = True, default=False):
-        order = np.argsort(hashes)
+        hashes, order = sort_hashes(hashes)
         values = np.broadcast_to(values, len(hashes))
-        self._hashes = np.append(hashes[order], ~np.uint64(0))
-        self._values = np.append(values[order], values.dtype.type(default))
+        self._hashes = np.append(hashes, ~np.uint64(0))
+        self._values = np.append(values.dtype.type(default), values[order])
         bits = len(hashes).bit_length() + 1
         self._shift = 64 - bits
-        sizes = np.bincount(self._entries(hashes), minlength=1 << bits)
-        self._directory = bounds_of(sizes).astype(np.int32)
+        sizes = np.bincount(self._entries(hashes) + 1, minlength=1 << bits)
+        self._directory = np.cumsum(sizes, out=sizes).astype(np.int32)
 
     def __len__(self) -> int:
         return len(self._hashes) - 1
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
         """The value of each wanted hash, or the default."""
-        places = self._directory[self._entries(wanted)].astype(np.int64)
-        behind = np.flatnonzero(self._hashes[places] < wanted)
+        return self._values.take(self.ranks(wanted))
+
+    def ranks(self, wanted: np.ndarray) -> np.ndarray:
+        """The number of each wanted hash in ascending order from 1, or 0 if it is missing."""
+        ranks = np.empty(len(wanted), np.int64)
+        for start in range(0, len(wanted), _KEYS_PER_SEARCH):
+            own = slice(start, start + _KEYS_PER_SEARCH)
+            self._search(wanted[own], ranks[own])
+        return ranks
+
+    def _search(self, wanted: np.ndarray, places: np.ndarray) -> None:
+        places[:] = self._directory.take(self._entries(wanted), mode="wrap")
+        found = self._hashes.take(places, mode="wrap")
+        behind = np.flatnonzero(found < wanted)
         while len(behind):
-            places[behind] += 1
-            behind = behind[self._hashes[places[behind]] < wanted[behind]]
-        return self._values[np.where(self._hashes[places] == wanted, places, len(self))]
+            places[behind] = further = places.take(behind) + 1
+            found[behind] = there = self._hashes.take(further)
+            behind = behind.compress(there < wanted.take(behind))
+        places += 1
+        places *= (found == wanted) & (places <= len(self))
 
     def _entries(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._shift).view(np.int64)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txforge.functions.common import total
-from txforge.llm.arrays import starts_run
+from txforge.llm.arrays import is_ascending, starts_run
 from txforge.llm.tasks import returning_memory
 from txforge.session import shuffle_width
 
@@ -62,9 +62,11 @@ class Topic:
 
     def pack(self, sender: int, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """One parcel for each target, with its records in the order given."""
-        order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), stable=True)
-        targets = targets[order]
-        fields = [columns[name][order].astype(type_) for name, type_ in self._fields.items()]
+        order = slice(None)
+        if not is_ascending(targets):
+            order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), stable=True)
+        targets, types = targets[order], self._fields.items()
+        fields = [np.ascontiguousarray(columns[name][order], type_) for name, type_ in types]
         # With the n-th bytes of all records side by side, unused high bytes compress to nothing.
         planes = np.stack(self._planes(fields))
         starts = np.flatnonzero(starts_run(targets))
@@ -87,10 +89,12 @@ class Topic:
             for payload in own["payload"].to_numpy()
         ]
         sizes = np.array([part.shape[1] for part in parts], np.int64)
-        columns = {name: np.empty(sizes.sum(), type_) for name, type_ in self._fields.items()}
+        columns = {name: np.zeros(sizes.sum(), type_) for name, type_ in self._fields.items()}
         if parts:
-            for plane, content in zip(self._planes(columns.values()), np.hstack(parts)):
-                plane[:] = content
+            contents = np.hstack(parts) if len(parts) > 1 else parts[0]
+            for plane, content in zip(self._planes(columns.values()), contents):
+                if content.max():
+                    plane[:] = content
         return Records(sender=np.repeat(own["sender"].to_numpy(), sizes), **columns)
 
     @staticmethod

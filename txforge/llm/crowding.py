@@ -9,6 +9,7 @@ once, however many copies it has and however large the corpus is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import Ragged, mix
-from txforge.llm.blocks import Blocks
-from txforge.llm.sharded import MAX_HELD, ShardedMap
-from txforge.llm.tasks import by_slices, count_keys
+from txforge.llm.arrays import Ragged, mix, sum_by_key, tally
+from txforge.llm.blocks import PARCELS, Blocks, Topic, gather
+from txforge.llm.sharded import MAX_HELD, PACKED_SHARDS, PackedMap, ShardedMap, pack_shard, shard_of
+from txforge.llm.tasks import by_slices, returning_memory, slices
 from txforge.llm.words import Words
 from txforge.sources.workspace import Scratch
 
@@ -28,6 +29,8 @@ _WINDOWS_PER_LANDMARK = 8
 # Multiples of this add up to two million without rounding, whatever the order of tasks.
 _WEIGHT_STEP = 2.0**-32
 
+_TALLIES = Topic("tallies", key=np.uint64, count=np.int64)
+
 
 @dataclass(frozen=True)
 class Crowding:
@@ -39,10 +42,16 @@ class Crowding:
     def of(docs: DataFrame, max_held: int = MAX_HELD, tables: Scratch | None = None) -> Crowding:
         """Count the landmarks of all whole texts into `tables`; a null text counts as empty."""
         tables = tables or Scratch(docs.sparkSession)
-        copied = count_keys(docs.select("text"), _landmarks).where(F.col("count") > 1)
-        weight = F.ceil(1 / _WEIGHT_STEP / F.col("count")) * _WEIGHT_STEP
-        entries = tables.store(copied.withColumn("weight", weight))
-        return Crowding(ShardedMap("landmarks", entries, max_held, weight=np.float32(1)))
+        n_shards = Blocks.of(docs.select(F.lit(0).alias("doc_id"), "text")).count
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, counts in tally(map(_landmarks, slices(batches))):
+                parcels = _TALLIES.pack(0, shard_of(keys, n_shards), key=keys, count=counts)
+                yield from parcels.to_batches()
+
+        tallies = docs.select("text").mapInArrow(returning_memory(send), PARCELS)
+        shards = tables.store(gather(tallies, _weigh_copies, PACKED_SHARDS))
+        return Crowding(PackedMap("landmarks", shards, n_shards, max_held, weight=np.float32(1)))
 
     def fetch(self, blocks: Blocks) -> DataFrame:
         """The parcels that complete the weights for each block."""
@@ -70,7 +79,16 @@ class Crowding:
         return by_line.holding(np.minimum(by_line.values, by_window))
 
 
-def _landmarks(documents: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _weigh_copies(shard: int, parcels: pa.Table) -> pa.Table:
+    """The entries for the landmarks of one shard that occur more than once."""
+    tallies = _TALLIES.unpack(parcels)
+    keys, counts = sum_by_key(tallies.key, tallies.count)
+    keys, counts = keys[counts > 1], counts[counts > 1]
+    weights = np.ceil(1 / _WEIGHT_STEP / counts) * _WEIGHT_STEP
+    return pack_shard(shard, keys, counts, weight=weights.astype(np.float32))
+
+
+def _landmarks(documents: pa.RecordBatch) -> np.ndarray:
     """The keys of all lines and chosen windows."""
     words = Words(documents["text"])
     hashes = words.hashes()

@@ -34,7 +34,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import GOLDEN, Ragged, bounds_of, distinct, mix, starts_run
+from txforge.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    SortedHashes,
+    bounds_of,
+    distinct,
+    mix,
+    order_by,
+    sort_hashes,
+    starts_run,
+)
 from txforge.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, DenseTopic, Records, Topic, gather
 from txforge.llm.crowding import Crowding
 from txforge.llm.languages import LANGUAGE_BITS, MAX_LANGUAGES, language_number, languages_of
@@ -44,6 +54,7 @@ from txforge.llm.sharded import (
     PackedMap,
     ShardedMap,
     no_parcels,
+    pack_entries,
     pack_shard,
     shard_of,
 )
@@ -65,6 +76,10 @@ _FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
 # The shapes that start with a digit and end in a digit, a full stop or a comma.
 _NUMBERS = np.arange(_FIRST_SHAPE, _FIRST_WORD).reshape(-1, _N_KINDS, _N_KINDS)[:, 2, [2, 4]]
 
+# An n-gram's key is a polynomial in this number, which spreads nearby tuples evenly (Steele and
+# Vigna, "Computationally easy, spectrally good multipliers for congruential generators", 2022).
+_KEY_MULTIPLIER = 0xD1342543DE82EF95
+
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -77,6 +92,7 @@ _FEW_SHARDS = 64
 _REPORT_SLICE_BYTES = 4 << 20
 
 _WEIGHED_WORDS = Topic("weighed words", key=np.uint64, weight=np.float64)
+_WEIGHTS = DenseTopic("weights", weight=np.float32)
 # The shape that stands for a token in the outline, or 0 if the token stays.
 _TOKENS = DenseTopic(
     "tokens", token=np.uint32, shape=np.uint8, language=np.uint16, weight=np.float32
@@ -122,8 +138,17 @@ class Vocabulary:
 
     def tokens(self, words: Words, hashes: Ragged, languages: np.ndarray) -> Ragged:
         """The tokens of each text, closed by `END`."""
-        own = self.words.get("token", _word_keys(hashes, languages))
-        return hashes.holding(np.maximum(own, _shapes(words))).appended(END)
+        return self.shaped_tokens(words, hashes, languages)[0]
+
+    def shaped_tokens(
+        self, words: Words, hashes: Ragged, languages: np.ndarray
+    ) -> tuple[Ragged, np.ndarray]:
+        """The `tokens`, and the shape that stands for each in the outline, or 0 if it stays."""
+        own, shapes = self.words.get("token", _word_keys(hashes, languages)), _shapes(words)
+        last_common = self.last_tokens[languages + len(self.languages) + 1].astype(own.dtype)
+        in_outline = shapes * (own > np.repeat(last_common, hashes.sizes))
+        tokens = hashes.holding(np.maximum(own, shapes)).appended(END)
+        return tokens, hashes.holding(in_outline).appended(0).values
 
     def views(
         self, words: Words, hashes: Ragged, languages: np.ndarray
@@ -132,10 +157,9 @@ class Vocabulary:
 
         A model of words has the number of its language, and the models of outlines come after.
         """
-        tokens, models = self.tokens(words, hashes, languages), languages + len(self.languages) + 1
-        is_common = tokens.values <= np.repeat(self.last_tokens[models], tokens.sizes)
-        shapes = hashes.holding(_shapes(words)).appended(END).values
-        both = np.append(tokens.values, np.where(is_common, tokens.values, shapes))
+        tokens, shapes = self.shaped_tokens(words, hashes, languages)
+        both = np.append(tokens.values, _outlines(tokens.values, shapes))
+        models = languages + len(self.languages) + 1
         return Ragged(both, bounds_of(np.tile(tokens.sizes, 2))), np.append(languages, models)
 
 
@@ -183,8 +207,9 @@ class KneserNey:
     def perplexities(self, tokens: Ragged, languages: np.ndarray) -> np.ndarray:
         """The perplexity of each text's words."""
         logs = tokens.holding(np.log(self.probabilities(tokens, languages))).reduce(np.add)
-        rare_shapes = np.setdiff1d(np.arange(_FIRST_SHAPE, _FIRST_WORD), _NUMBERS)
-        n_rare = tokens.holding(np.isin(tokens.values, rare_shapes)).reduce(np.add)
+        is_rare = np.zeros(_FIRST_WORD + 1, bool)
+        is_rare[_FIRST_SHAPE:_FIRST_WORD], is_rare[_NUMBERS] = True, False
+        n_rare = tokens.holding(is_rare.take(tokens.values, mode="clip")).reduce(np.add)
         logs -= n_rare * np.log1p(self.vocabulary.n_types[languages])
         return np.exp(-logs / tokens.sizes)
 
@@ -212,10 +237,15 @@ def fit_kneser_ney(
     languages = languages_of(docs)
     spark, blocks = docs.sparkSession, deal_texts(docs, languages)
     tables = tables or Scratch(spark)
-    vocabulary = _choose_vocabulary(blocks, crowding, languages, min_word_count, max_held, tables)
-    vocabulary = _with_outlines(vocabulary, outline_words)
     with Scratch(spark) as counted:
-        reports = _count_grams(blocks, crowding, vocabulary, order, min_count, counted)
+        with Scratch(spark) as scratch:
+            counts, weights = _count_words(blocks, crowding, scratch)
+            weights = [counted.store(own) for own in weights]
+            vocabulary = _choose_vocabulary(
+                blocks, counts, languages, min_word_count, max_held, tables
+            )
+        vocabulary = _with_outlines(vocabulary, outline_words)
+        reports = _count_grams(blocks, weights, vocabulary, order, min_count, counted)
         entries = _estimate(reports, order, len(vocabulary.last_tokens), _n_shards(blocks))
         entries = tables.store_in_buckets(entries, "block", _n_shards(blocks, _SHARDS_PER_BUCKET))
     defaults = dict(share=np.float32(0), backoff=np.float32(1))
@@ -243,14 +273,13 @@ def _n_shards(blocks: Blocks, n_parts: int = 1) -> int:
 
 def _choose_vocabulary(
     blocks: Blocks,
-    crowding: Crowding | None,
+    counts: DataFrame,
     languages: list[str],
     min_count: int,
     max_held: int,
     tables: Scratch,
 ) -> Vocabulary:
     with Scratch(blocks.rows.sparkSession) as scratch:
-        counts = _count_words(blocks, crowding, scratch)
         counts = counts.withColumn("language", F.col("key").bitwiseAND(MAX_LANGUAGES).cast("int"))
         has_token = F.col("count") >= min_count
         n_types, n_own = np.zeros((2, len(languages) + 1), np.int64)
@@ -261,27 +290,33 @@ def _choose_vocabulary(
         ranked = number_rows(counts.where(has_token), by_count, "rank", scratch.store)
         rank = F.col("rank") - F.get(F.lit(bounds_of(n_own).tolist()), "language")
         token = (rank + _FIRST_WORD - 1).alias("token")
-        entries = tables.store(ranked.select("key", "count", token))
-    words = ShardedMap("words", entries, max_held, token=np.uint32(0))
+        entries = ranked.select("key", "count", token)
+        shards, n_shards = pack_entries(entries, int(n_own.sum()), blocks, token=np.uint32)
+        shards = tables.store(shards)
+    words = PackedMap("words", shards, n_shards, max_held, token=np.uint32(0))
     return Vocabulary(languages, _FIRST_WORD + n_own - 1, n_types, words)
 
 
-def _count_words(blocks: Blocks, crowding: Crowding | None, scratch: Scratch) -> DataFrame:
-    """(key, count) of every word of every language."""
+def _count_words(
+    blocks: Blocks, crowding: Crowding | None, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """(key, count) of every word of every language, and each round's `_WEIGHTS` of its tokens."""
     n_shards = blocks.count
 
-    def weigh(batch: pa.RecordBatch, whole: Crowding | None) -> Records:
-        words, hashes, numbers = read_block(batch)
-        weights = _weights(words, hashes, whole)
-        of_words = np.delete(weights.values, weights.bounds[1:] - 1)
-        return Records(key=_word_keys(hashes, numbers), weight=of_words)
-
     def send(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
-        whole = crowding and crowding.completed(fetched)
-        words = Records.concatenated([weigh(own, whole) for own in slices(documents.to_batches())])
-        rows, sums = _add_by_key(words.key, words.weight)
-        keys = words.key[rows]
-        return _WEIGHED_WORDS.pack(block, mix(keys) % n_shards, key=keys, weight=sums)
+        whole, parts, of_tokens = crowding and crowding.completed(fetched), [], []
+        for batch in slices(documents.to_batches()):
+            words, hashes, numbers = read_block(batch)
+            weights = _weights(words, hashes, whole)
+            of_words = np.delete(weights.values, weights.bounds[1:] - 1)
+            parts.append(Records(key=_word_keys(hashes, numbers), weight=of_words))
+            of_tokens.append(weights.values)
+        weighed, of_tokens = Records.concatenated(parts), np.concatenate(of_tokens)
+        rows, sums = _add_by_key(weighed.key, weighed.weight)
+        keys = weighed.key[rows]
+        to_shards = _WEIGHED_WORDS.pack(block, shard_of(keys, n_shards), key=keys, weight=sums)
+        to_itself = _WEIGHTS.pack(block, np.full(len(of_tokens), block), weight=of_tokens)
+        return pa.concat_tables([to_shards, to_itself])
 
     def added(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = _WEIGHED_WORDS.unpack(parcels)
@@ -290,17 +325,21 @@ def _count_words(blocks: Blocks, crowding: Crowding | None, scratch: Scratch) ->
 
     def subtotal(shard: int, parcels: pa.Table) -> pa.Table:
         keys, sums = added(parcels)
-        return _WEIGHED_WORDS.pack(shard, np.full(len(keys), shard), key=keys, weight=sums)
+        words = _WEIGHED_WORDS.pack(shard, np.full(len(keys), shard), key=keys, weight=sums)
+        weights = parcels.filter(pc.equal(parcels["topic"], "weights"))
+        return pa.concat_tables([words, weights.cast(words.schema)])
 
     def count(_: int, parcels: pa.Table) -> pa.Table:
         keys, sums = added(parcels)
         return pa.table({"key": keys.view(np.int64), "count": _rounded(sums)})
 
-    subtotals = stack(
+    rounds = [
         scratch.store(gather(part.answer(_fetch_weights(part, crowding), send), subtotal))
         for part in blocks.in_rounds(_TEXT_ROUNDS)
-    )
-    return scratch.store(gather(subtotals, count, "key bigint, count bigint"))
+    ]
+    is_weights = F.col("topic") == "weights"
+    counts = gather(stack(rounds).where(~is_weights), count, "key bigint, count bigint")
+    return scratch.store(counts), [own.where(is_weights) for own in rounds]
 
 
 def _with_outlines(vocabulary: Vocabulary, n_words: int) -> Vocabulary:
@@ -312,32 +351,27 @@ def _with_outlines(vocabulary: Vocabulary, n_words: int) -> Vocabulary:
     )
 
 
-def _tokenize(blocks: Blocks, crowding: Crowding | None, vocabulary: Vocabulary) -> DataFrame:
+def _tokenize(blocks: Blocks, weights: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One parcel for each block, with the `_TOKENS` of all its texts."""
 
-    def tokens_of(batch: pa.RecordBatch, known: Vocabulary, whole: Crowding | None) -> Records:
+    def tokens_of(batch: pa.RecordBatch, known: Vocabulary) -> Records:
         words, hashes, languages = read_block(batch)
-        tokens, outlines = np.split(known.views(words, hashes, languages)[0].values, 2)
-        weights = _weights(words, hashes, whole)
-        return Records(
-            token=tokens,
-            shape=np.where(tokens == outlines, 0, outlines),
-            language=np.repeat(languages, weights.sizes),
-            weight=weights.values,
-        )
+        tokens, shapes = known.shaped_tokens(words, hashes, languages)
+        languages = np.repeat(languages.astype(np.uint16), tokens.sizes)
+        return Records(token=tokens.values, shape=shapes, language=languages)
 
     def encode(block: int, documents: pa.Table, fetched: pa.Table) -> pa.Table:
-        known, whole = vocabulary.completed(fetched), crowding and crowding.completed(fetched)
-        batches = slices(documents.to_batches())
-        tokens = Records.concatenated([tokens_of(batch, known, whole) for batch in batches])
-        return _TOKENS.pack(block, np.full(len(tokens.token), block), **vars(tokens))
+        known, batches = vocabulary.completed(fetched), slices(documents.to_batches())
+        tokens = Records.concatenated([tokens_of(batch, known) for batch in batches])
+        weight = _WEIGHTS.unpack(fetched).weight
+        return _TOKENS.pack(block, np.full(len(weight), block), **vars(tokens), weight=weight)
 
-    return blocks.answer(_fetch_weights(blocks, crowding).union(vocabulary.fetch(blocks)), encode)
+    return blocks.answer(weights.union(vocabulary.fetch(blocks)), encode)
 
 
 def _count_grams(
     blocks: Blocks,
-    crowding: Crowding | None,
+    weights: list[DataFrame],
     vocabulary: Vocabulary,
     order: int,
     min_count: int,
@@ -358,7 +392,7 @@ def _count_grams(
                 # In one round, so many blocks have about as many n-grams as one has in all.
                 for own in (batch.slice(at, n_rounds) for at in range(0, len(batch), n_rounds)):
                     grams = Records.concatenated([chosen(own.slice(n, 1)) for n in range(len(own))])
-                    fields = grams.language, _tokens(grams, order), grams.weight.astype(np.float64)
+                    fields = grams.language, _tokens(grams, order), grams.weight
                     yield from longest.send(own["block"][0].as_py(), *fields).to_batches()
 
         parcels = tokens.mapInArrow(returning_memory(send), PARCELS)
@@ -367,8 +401,8 @@ def _count_grams(
         return counted.store(parcels)
 
     with Scratch(spark) as scratch:
-        parts = blocks.in_rounds(_TEXT_ROUNDS)
-        tokens = stack(scratch.store(_tokenize(part, crowding, vocabulary)) for part in parts)
+        parts = zip(blocks.in_rounds(_TEXT_ROUNDS), weights)
+        tokens = stack(scratch.store(_tokenize(part, own, vocabulary)) for part, own in parts)
         reports = stack(count_round(tokens, turn) for turn in range(n_rounds))
     singles = reports.where(F.col("topic") == "grams 1")
     return reports.union(counted.store(gather(singles, replace(longest, length=1).count)))
@@ -378,13 +412,20 @@ def _grams_of_round(
     block: Records, order: int, first_outline: int, turn: int, n_rounds: int
 ) -> Records:
     """From a block's `_TOKENS`, the n-grams of its words and outlines that one round counts."""
-    bounds = np.append(0, np.flatnonzero(block.token == END) + 1)
-    outlines = np.where(block.shape > 0, block.shape, block.token)
     parts = []
-    for values, first_model in ((block.token, 0), (outlines, first_outline)):
-        tokens = Ragged(values, bounds)
-        rows = np.flatnonzero(tokens.lagged(1, START) % n_rounds == turn)
-        grams = (tokens.lagged(distance, START)[rows] for distance in range(order - 1, -1, -1))
+    for values, first_model in (
+        (block.token, 0),
+        (_outlines(block.token, block.shape), first_outline),
+    ):
+        # Before the first token of a text lies an end, which here stands for its start.
+        previous = np.roll(values.astype(np.uint8), 1)
+        rows = np.flatnonzero(previous - previous // n_rounds * n_rounds == turn)
+        grams, is_outside = [values.take(rows)], np.zeros(len(rows), bool)
+        for distance in range(1, order):
+            earlier = values.take(rows - distance, mode="wrap")
+            is_outside |= earlier == END
+            earlier[is_outside] = START
+            grams.insert(0, earlier)
         fields = dict(language=block.language[rows] + first_model, weight=block.weight[rows])
         parts.append(Records(**fields, **dict(zip(_places(order), grams))))
     return Records.concatenated(parts)
@@ -403,8 +444,8 @@ class _GramCounter:
     ) -> pa.Table:
         """Parcels with each distinct n-gram and the sum of its weights."""
         keys = _key(languages, tokens)
-        rows, sums = _by_first_token(languages, tokens, *_add_by_key(keys, weights))
-        shards = keys[rows] % self.n_shards
+        rows, sums = _add_by_key(keys, weights)
+        shards = shard_of(keys.take(rows), self.n_shards)
         return _pack("grams", sender, shards, languages, tokens, rows, weight=sums)
 
     def advance(self, shard: int, parcels: pa.Table) -> pa.Table:
@@ -427,29 +468,23 @@ class _GramCounter:
         grams = _topic("grams", self.length).unpack(parcels)
         tokens = _tokens(grams, self.length)
         contexts, keys = _keys(grams.language, tokens)
-        rows, sums = _by_first_token(grams.language, tokens, *_add_by_key(keys, grams.weight))
-        counts, languages, contexts = _rounded(sums), grams.language[rows], contexts[rows]
-        tokens, shards = [column[rows] for column in tokens], contexts % self.n_shards
+        # Rows are picked in their order of arrival, which is faster than in that of their keys.
+        weights = np.zeros(len(keys))
+        np.put(weights, *_add_by_key(keys, grams.weight))
+        rows = np.flatnonzero(weights > 0)
+        counts, languages, contexts = _rounded(weights[rows]), grams.language[rows], contexts[rows]
+        tokens, shards = [column[rows] for column in tokens], shard_of(contexts, self.n_shards)
 
         kept = np.flatnonzero(counts >= (self.min_count if self.length > 1 else 1))
-        kinds, sizes = np.unique((languages * 5 + counts)[counts < 5], return_counts=True)
+        sizes = np.bincount((languages * 5 + counts).compress(counts < 5))
+        kinds = np.flatnonzero(sizes)
         lengths = np.full(len(kinds), self.length)
-        spectrum = dict(length=lengths, language=kinds // 5, count=kinds % 5, n_grams=sizes)
-        totals = np.zeros_like(counts)
-        np.put(totals, *_add_by_key(contexts, counts))
-        heads = np.flatnonzero(totals)
+        spectrum = dict(length=lengths, language=kinds // 5, count=kinds % 5, n_grams=sizes[kinds])
+        heads, totals = _add_by_key(contexts, counts)
         reports = [
             _pack("kept", shard, shards[kept], languages, tokens, kept, count=counts[kept]),
             _SPECTRUM.pack(shard, np.full(len(kinds), shard), **spectrum),
-            _pack(
-                "subtotals",
-                shard,
-                shards[heads],
-                languages,
-                tokens[:-1],
-                heads,
-                total=totals[heads],
-            ),
+            _pack("subtotals", shard, shards[heads], languages, tokens[:-1], heads, total=totals),
         ]
         if self.length > 1:
             shorter = replace(self, length=self.length - 1)
@@ -462,10 +497,11 @@ def _settle(shard: int, parcels: pa.Table, length: int) -> pa.Table:
     kept = _topic("kept", length).unpack(parcels)
     parts = _topic("subtotals", length - 1).unpack(parcels)
     contexts = _key(parts.language, _tokens(parts, length - 1))
-    heads, totals = _add_by_key(contexts, parts.total)
     languages, tokens = kept.language, _tokens(kept, length)
-    totals = totals[np.searchsorted(contexts[heads], _key(languages, tokens[:-1]))]
-    rows = np.lexsort([*tokens[:-1][::-1], languages])
+    wanted = _key(languages, tokens[:-1])
+    needed = SortedHashes(distinct(wanted))
+    totals = np.bincount(needed.ranks(contexts), parts.total)[needed.ranks(wanted)]
+    rows = order_by(languages, *tokens[:-1])
     amounts = dict(count=kept.count[rows], total=totals[rows])
     return _pack("settled", shard, np.full(len(rows), shard), languages, tokens, rows, **amounts)
 
@@ -490,21 +526,18 @@ def _pack(
     targets: np.ndarray,
     languages: np.ndarray,
     tokens: list[np.ndarray],
-    rows: np.ndarray | slice,
+    rows: np.ndarray,
     **amounts: np.ndarray,
 ) -> pa.Table:
-    """Parcels about some `rows` of n-grams, each of which has a target and its amounts."""
-    places = {name: column[rows] for name, column in zip(_places(len(tokens)), tokens)}
-    topic = _topic(kind, len(tokens))
-    return topic.pack(sender, targets, language=languages[rows], **places, **amounts)
-
+    """Parcels about some `rows` of n-grams, each of which has a target and its amounts.
 
-def _by_first_token(
-    languages: np.ndarray, tokens: list[np.ndarray], rows: np.ndarray, *amounts: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Some `rows` of n-grams and their amounts, in an order in which they compress well."""
-    order = np.argsort(languages[rows].astype(np.uint64) << 32 | tokens[0][rows])
-    return rows[order], *(own[order] for own in amounts)
+    Within a parcel they lie by first token, in which order they compress well.
+    """
+    order = order_by(targets, *(column.take(rows) for column in (languages, *tokens[:1])))
+    rows, columns = rows.take(order), dict(zip(_places(len(tokens)), tokens), language=languages)
+    fields = {name: column.take(rows) for name, column in columns.items()}
+    fields |= {name: column.take(order) for name, column in amounts.items()}
+    return _topic(kind, len(tokens)).pack(sender, targets.take(order), **fields)
 
 
 def _estimate(reports: DataFrame, order: int, n_models: int, n_shards: int) -> DataFrame:
@@ -522,8 +555,8 @@ def _estimate(reports: DataFrame, order: int, n_models: int, n_shards: int) -> D
         shares = (counts - discounts[length, languages, np.minimum(counts, 3) - 1]) / totals
         contexts, keys = _keys(languages, tokens)
         shards, amounts = shard_of(keys, n_shards), dict(count=counts, share=shares)
-        as_grams = _pack("shares", 0, shards, languages, tokens, slice(None), **amounts)
-        rows, taken = _by_first_token(languages, tokens, *_add_by_key(contexts, shares))
+        as_grams = _pack("shares", 0, shards, languages, tokens, np.arange(len(keys)), **amounts)
+        rows, taken = _add_by_key(contexts, shares)
         shards, amounts = shard_of(contexts[rows], n_shards), dict(count=totals[rows], taken=taken)
         as_contexts = _pack("takings", 0, shards, languages, tokens[:-1], rows, **amounts)
         return as_grams.to_batches() + as_contexts.to_batches()
@@ -543,7 +576,7 @@ def _estimate(reports: DataFrame, order: int, n_models: int, n_shards: int) -> D
 
         found = [read("shares", length + 1) for length in range(order)]
         found = Records.concatenated(found + [read("takings", length) for length in range(order)])
-        found = found[np.argsort(found.key)]
+        found = found[sort_hashes(found.key)[1]]
         firsts = np.flatnonzero(starts_run(found.key))
         return pack_shard(
             shard,
@@ -571,25 +604,32 @@ def _spectrum(reports: DataFrame) -> dict[tuple[int, int, int], int]:
     return {tuple(row[:3]): row[3] for row in rows.groupBy(*names[:3]).sum("n_grams").collect()}
 
 
-def _add_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A row that has each distinct key, followed by that key's sum of each of the amounts."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(starts_run(keys[order]))
-    return order[firsts], *(np.add.reduceat(own[order], firsts) for own in amounts)
+def _add_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row that has each distinct key, and that key's sum of the amounts in double precision."""
+    keys, order = sort_hashes(keys)
+    is_first = starts_run(keys)
+    return order.compress(is_first), np.bincount(np.cumsum(is_first), amounts.take(order))[1:]
 
 
 def _key(languages: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
     """The hashes of n-grams, given their tokens from the oldest on."""
-    keys = mix(np.arange(2 * (MAX_LANGUAGES + 1), dtype=np.uint64) + GOLDEN)[languages]
+    keys = mix(np.arange(2 * (MAX_LANGUAGES + 1), dtype=np.uint64) + GOLDEN).take(languages)
     for token in tokens:
-        keys = mix(keys + token)
+        keys = _extended(keys, token)
+    return keys
+
+
+def _extended(keys: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
+    """The hashes of n-grams after one more token."""
+    keys = keys + tokens
+    keys *= _KEY_MULTIPLIER
     return keys
 
 
 def _keys(languages: np.ndarray, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of n-grams without their last token, and with it."""
     contexts = _key(languages, tokens[:-1])
-    return contexts, mix(contexts + tokens[-1])
+    return contexts, _extended(contexts, tokens[-1])
 
 
 def _lookups(tokens: Ragged, languages: np.ndarray, order: int) -> Iterator[tuple]:
@@ -601,9 +641,9 @@ def _lookups(tokens: Ragged, languages: np.ndarray, order: int) -> Iterator[tupl
     contexts = np.repeat(opening, tokens.sizes)
     for _ in range(order):
         contexts[tokens.bounds[:-1]] = opening
-        keys = mix(contexts + tokens.values)
+        keys = _extended(contexts, tokens.values)
         yield opening, keys
-        opening, contexts = mix(opening + START), np.roll(keys, 1)
+        opening, contexts = _extended(opening, START), np.roll(keys, 1)
 
 
 def _needed_keys(tokens: Ragged, languages: np.ndarray, order: int) -> Iterator[np.ndarray]:
@@ -631,9 +671,8 @@ def _fetch_weights(blocks: Blocks, crowding: Crowding | None) -> DataFrame:
 def _weights(words: Words, hashes: Ragged, crowding: Crowding | None) -> Ragged:
     """What each word, and then the end of its text, adds to a count."""
     if crowding is None:
-        return hashes.holding(np.ones(len(hashes.values))).appended(1)
-    weights = crowding.weights(words, hashes)
-    return weights.holding(weights.values.astype(np.float64))
+        return hashes.holding(np.ones(len(hashes.values), np.float32)).appended(1)
+    return crowding.weights(words, hashes)
 
 
 def _rounded(weights: np.ndarray) -> np.ndarray:
@@ -649,10 +688,15 @@ def _shapes(words: Words) -> np.ndarray:
     sizes = words.ends - words.starts
     shapes = sum((sizes >= step).view(np.uint8) for step in _LENGTH_STEPS)
     for edge in (words.starts, words.ends - 1):
-        shapes = shapes * _N_KINDS + kinds[words.texts.values[edge]]
+        shapes = shapes * _N_KINDS + kinds.take(words.texts.values.take(edge))
     return _FIRST_SHAPE + shapes
 
 
+def _outlines(tokens: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """The tokens, each replaced by its shape unless that is 0."""
+    return tokens * (shapes == 0) + shapes
+
+
 def _word_keys(hashes: Ragged, languages: np.ndarray) -> np.ndarray:
     language = np.repeat(languages.astype(np.uint64), hashes.sizes)
     return hashes.values << LANGUAGE_BITS | language

@@ -2,7 +2,8 @@
 
 Every task holds the most used entries. A block asks for each of its other keys once, by its first
 bits, and the shard of that key replies with every entry that starts so. Replies carry whole keys,
-so where an entry lies never changes a result.
+so where an entry lies never changes a result. Each shard has one range of keys, so what was sorted
+once stays sorted on its way there and back.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import SortedHashes, ranges, starts_run
-from txforge.llm.blocks import PARCELS, Blocks, DenseTopic, Records, Topic, gather_both
+from txforge.llm.arrays import SortedHashes, distinct, order_by, ranges, sort_hashes
+from txforge.llm.blocks import PARCELS, Blocks, DenseTopic, Records, Topic, gather, gather_both
 from txforge.llm.tasks import share, unsigned
 
 MAX_HELD = 1_000_000
@@ -27,6 +28,8 @@ PACKED_SHARDS = f"{PARCELS}, level int, size bigint"
 _ENTRIES_PER_SHARD = 1 << 19
 # Most keys asked for have no entry. At a full shard, one in 32 of them draws a needless reply.
 _ASKED_BITS = 24
+# So many first bits of a key decide its shard, and its place within that shard's range.
+_RANGE_BITS = 39
 _LEVELS_PER_DOUBLING = 4
 
 
@@ -70,8 +73,8 @@ class ShardedMap:
 
     def _shards(self, blocks: Blocks) -> tuple[DataFrame, int]:
         """The rows that are not held, with their shard as `block`, and the number of shards."""
-        n_shards = max(blocks.count, math.ceil(self.n_entries / _ENTRIES_PER_SHARD))
-        return self._rest.withColumn("block", F.pmod("key", F.lit(n_shards)).cast("int")), n_shards
+        n_shards = _n_shards(blocks, self.n_entries)
+        return self._rest.withColumn("block", _shard_of_key(n_shards)), n_shards
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_rest": None}
@@ -90,21 +93,22 @@ class ShardedMap:
         questions, replies = Topic("questions", start=np.uint32), self._replies
 
         def ask(block: int, documents: pa.Table, own: pa.Table) -> pa.Table:
-            keys = np.sort(keys_of(documents, own))
-            keys = keys[starts_run(keys)]
-            keys = keys[self._held.value.places[keys] < 0]
-            return questions.pack(block, shard_of(keys, n_shards), start=_first_bits(keys))
+            keys = distinct(keys_of(documents, own))
+            keys = keys.compress(self._held.value.keys.ranks(keys) == 0)
+            starts = _first_bits(keys, n_shards)
+            return questions.pack(block, shard_of(keys, n_shards), start=starts)
 
         def reply(shard: int, rows: pa.Table, own: pa.Table) -> pa.Table:
             entries, asked = self._records(rows), questions.unpack(own)
-            keys, order = entries.key, np.argsort(entries.key)
-            starts = _first_bits(keys[order])
+            keys, order = sort_hashes(entries.key)
+            starts = np.append(_first_bits(keys, n_shards), np.uint32(1 << _ASKED_BITS))
             firsts = np.searchsorted(starts, asked.start)
+            found = np.flatnonzero(starts.take(firsts) == asked.start)
+            asked, firsts = asked[found], firsts[found]
             sizes = np.searchsorted(starts, asked.start, "right") - firsts
-            found = np.flatnonzero(sizes)
-            places = order[ranges(firsts[found], sizes[found])]
-            values = {field: vars(entries)[field][places] for field in self._defaults}
-            return replies.pack(shard, np.repeat(asked.sender, sizes), key=keys[places], **values)
+            places = order[ranges(firsts, sizes)]
+            columns = {field: vars(entries)[field][places] for field in ("key", *self._defaults)}
+            return replies.pack(shard, np.repeat(asked.sender, sizes), **columns)
 
         asking = blocks.answer(no_parcels(spark) if parcels is None else parcels, ask)
         return gather_both(shards, asking, reply)
@@ -122,21 +126,21 @@ class ShardedMap:
     def get_held(self, field: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`get` without fetching: the values, and the positions that it had to leave open."""
         held = self._held.value
-        places = held.places[keys]
-        return held.columns[field][places], np.flatnonzero(places < 0)
+        ranks = held.keys.ranks(keys)
+        return held.columns[field].take(ranks), np.flatnonzero(ranks == 0)
 
     def get_all(self, fields: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """`get` for several fields, with one search for each key."""
         held = self._held.value
-        places = held.places[keys]
-        columns = [held.columns[field][places] for field in fields]
+        ranks = held.keys.ranks(keys)
+        columns = [held.columns[field].take(ranks, mode="wrap") for field in fields]
         if self.n_held < self.n_entries:
             if self._fetched is None:
                 raise ValueError("some entries lie in shards, so fetch them first")
-            others = np.flatnonzero(places < 0)
-            places = self._fetched.places[keys[others]]
+            others = np.flatnonzero(ranks == 0)
+            ranks = self._fetched.keys.ranks(keys.take(others))
             for field, values in zip(fields, columns):
-                values[others] = self._fetched.columns[field][places]
+                values[others] = self._fetched.columns[field].take(ranks, mode="wrap")
         return columns
 
 
@@ -161,14 +165,28 @@ class PackedMap(ShardedMap):
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard in which each key is looked for."""
-    return keys.view(np.int64) % n_shards
+    return _scaled(keys, n_shards) >> _RANGE_BITS
+
+
+def pack_entries(
+    entries: DataFrame, n_entries: int, blocks: Blocks, **types: type
+) -> tuple[DataFrame, int]:
+    """Rows of `key`, `count` and values of these `types` as `PACKED_SHARDS`, and their number."""
+    n_shards = _n_shards(blocks, n_entries)
+
+    def pack(shard: int, rows: pa.Table) -> pa.Table:
+        values = {field: rows[field].to_numpy().astype(type_) for field, type_ in types.items()}
+        return pack_shard(shard, unsigned(rows["key"]), rows["count"].to_numpy(), **values)
+
+    dealt = entries.withColumn("block", _shard_of_key(n_shards))
+    return gather(dealt, pack, PACKED_SHARDS), n_shards
 
 
 def pack_shard(shard: int, keys: np.ndarray, counts: np.ndarray, **values: np.ndarray) -> pa.Table:
     """All entries of one shard as rows of `PACKED_SHARDS`, one for each level of their counts."""
     levels = (np.log2(counts) * _LEVELS_PER_DOUBLING).astype(np.int64)
     # Hashes hardly compress in any order, while equal values side by side take almost no room.
-    order = np.lexsort([*values.values()][::-1])
+    order = order_by(levels, *(own.view(f"u{own.itemsize}") for own in values.values()))
     entries = Records(key=keys, **values)[order]
     parcels = _packed(values).pack(shard, levels[order], **vars(entries))
     sizes = pa.array(np.unique(levels, return_counts=True)[1])
@@ -181,8 +199,25 @@ def no_parcels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PARCELS).limit(0)
 
 
-def _first_bits(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 64 - _ASKED_BITS).astype(np.uint32)
+def _n_shards(blocks: Blocks, n_entries: int) -> int:
+    return max(blocks.count, math.ceil(n_entries / _ENTRIES_PER_SHARD))
+
+
+def _scaled(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Each key's shard, followed by `_RANGE_BITS` that tell how far into that shard it lies."""
+    return (keys >> 64 - _RANGE_BITS).view(np.int64) * n_shards
+
+
+def _shard_of_key(n_shards: int) -> Column:
+    """`shard_of` the column `key`."""
+    scaled = F.shiftrightunsigned("key", 64 - _RANGE_BITS) * n_shards
+    return F.shiftright(scaled, _RANGE_BITS).cast("int")
+
+
+def _first_bits(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """How each key starts within its shard."""
+    starts = (_scaled(keys, n_shards) >> _RANGE_BITS - _ASKED_BITS).astype(np.uint32)
+    return starts & (1 << _ASKED_BITS) - 1
 
 
 def _fields(values: dict) -> dict:
@@ -194,13 +229,13 @@ def _packed(values: dict) -> Topic:
 
 
 class _Entries:
-    """Columns of values and each key's place in them. Place -1 has the defaults."""
+    """Columns of values by the ranks of their `keys`. Rank 0 has the defaults."""
 
     def __init__(self, entries: Records, defaults: dict):
-        keys = entries.key
-        self.places = SortedHashes(keys, np.arange(len(keys), dtype=np.int32), default=-1)
+        keys, order = sort_hashes(entries.key)
+        self.keys = SortedHashes(keys)
         self.columns = {
-            field: np.append(vars(entries)[field].astype(type(default)), default)
+            field: np.append(default, vars(entries)[field].take(order).astype(type(default)))
             for field, default in defaults.items()
         }
 
@@ -214,7 +249,7 @@ class _PackedEntries:
 
     @staticmethod
     def of(entries: Records, defaults: dict) -> _PackedEntries:
-        order = np.argsort(entries.key)
+        _, order = sort_hashes(entries.key)
         columns = {field: vars(entries)[field][order] for field in _fields(defaults)}
         return _PackedEntries(_packed(defaults).pack(0, np.zeros_like(order), **columns), defaults)
 
