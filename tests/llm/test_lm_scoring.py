@@ -24,6 +24,8 @@ from txforge.llm.arrays import Ragged
 from txforge.llm.lm_scoring import fit_language_model, score_texts, tokens_of
 from txforge.llm.maxent import MaxEnt
 from txforge.llm.queries import read_table, score_documents
+from txforge.llm.tasks import add_up
+from txforge.llm.word_tree import WordTree
 
 
 def unigram_scores(training, rows):
@@ -100,6 +102,36 @@ def test_ngram_and_skip_features_learn_their_patterns(rule):
     assert model.gains(sample(1)).mean() > 0.8 * best
 
 
+def test_little_text_is_not_trained_in_a_copy_of_the_weights_per_core(
+    spark, fixed_tasks, monkeypatch
+):
+    def add_up_copies(texts, *arguments):
+        copies.append(texts.rdd.getNumPartitions())
+        return add_up(texts, *arguments)
+
+    copies, texts = [], [" ".join(prose(random.Random(seed), 100)) for seed in range(80)]
+    monkeypatch.setattr("txforge.llm.lm_scoring.add_up", add_up_copies)
+    model = fit_language_model(documents(spark, enumerate(texts)), hash_bits=10, n_steps=2)
+    assert copies == [1, 1]
+    # Every token has trained eight features at two levels.
+    assert model.maxent.uses.sum() == 16 * 80 * 101
+
+
+def test_words_share_the_splits_on_their_way_down_the_tree(monkeypatch):
+    def counted(places):
+        asked.append(len(places))
+        return WordTree._mass_before(tree, places)
+
+    asked, places = [], np.arange(1000)
+    tree = WordTree.untrained(np.zeros(2, int), np.array([9.0, 1.0]), np.array([100, 900]), 16)
+    openings = Ragged(places.astype(np.uint64), np.arange(1001))
+    tree.train(places // 3, openings)
+    monkeypatch.setattr(tree, "_mass_before", counted)
+    chances = np.where(places < 100, 9, 1) / 1800 * 10 ** tree.gains(places, openings)
+    assert chances.sum() == pytest.approx(1, abs=1e-5) and chances[:334].sum() > 0.7
+    assert sum(asked) < 2 * len(places)
+
+
 def test_a_model_of_nothing_scores_zero_and_an_empty_table_stays_empty(spark):
     model = fit_language_model(documents(spark, []), hash_bits=8, n_steps=1)
     [row] = rows_of(score_texts(documents(spark, [(1, "a b")]), model))

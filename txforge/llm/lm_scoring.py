@@ -42,6 +42,8 @@ _HASH_BITS_RANGE = (16, 18)
 _TOKENS_PER_ROW = 4
 _TREE_EXTRA_BITS = 4
 _TOKENS_PER_TRAINER = 1 << 24
+# A task sends back some 35 MB of weights, so it is not started for fewer tokens than these.
+_LEAST_TOKENS_PER_TRAINER = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -122,9 +124,8 @@ def fit_language_model(
     texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), "text")
     schema = "doc_id bigint, text string, rare_places array<bigint>"
     located = _map_with_words(texts, model.lexicon, locate, schema)
-    # Each task sends all its weights back, so there are no more tasks than the work calls for.
-    n_tasks = model.lexicon.n_tokens // (max(n_steps, 1) * _TOKENS_PER_TRAINER)
-    n_tasks = max(n_tasks, docs.sparkSession.sparkContext.defaultParallelism)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = _n_trainers(model.lexicon.n_tokens // max(n_steps, 1), n_cores)
     with Scratch(docs.sparkSession) as scratch:
         located = scratch.store(located, compression="zstd")
         for step in range(n_steps):
@@ -232,6 +233,12 @@ def _untrained(
     )
 
 
+def _n_trainers(n_tokens: int, n_cores: int) -> int:
+    """How many tasks share a step. What they send back follows its tokens, not the idle cores."""
+    worthwhile = min(n_tokens // _LEAST_TOKENS_PER_TRAINER, n_cores)
+    return max(n_tokens // _TOKENS_PER_TRAINER, worthwhile, 1)
+
+
 def _train(texts: DataFrame, model: LanguageModel) -> None:
     """Move the model by the weighted average of what every task learns from its texts."""
     lexicon, shared = model.lexicon, share(texts.sparkSession, (model.maxent, model.tree))

@@ -24,6 +24,7 @@ _BATCH_TOKENS = 2048
 _DAMPING = 20.0
 _DECAY = 0.03
 LARGEST_LOGIT = 60.0
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass
@@ -49,8 +50,8 @@ class MaxEnt:
         return MaxEnt(log_priors, weights, np.zeros(len(weights), np.float32))
 
     def copy(self) -> MaxEnt:
-        """A copy to train. Its arrays are made anew: `np.add.at` is slow on unpickled ones."""
-        return MaxEnt(*(part.astype(np.float32) for part in vars(self).values()))
+        """A copy to train, made of `working_copy` arrays."""
+        return MaxEnt(*map(working_copy, vars(self).values()))
 
     def gains(self, slots: Ragged, words: Ragged | None = None) -> np.ndarray:
         """For each token, log10 of how much likelier its slot is in context than by its prior."""
@@ -65,13 +66,15 @@ class MaxEnt:
         """Take one pass of mini-batch gradient ascent over the tokens in a shuffled order."""
         order = np.random.default_rng(len(slots.values)).permutation(len(slots.values))
         features = self._features(slots, words).take(order, axis=1)
+        # Read as a complex number, two neighbouring weights are updated at the cost of one.
+        unit = np.float32 if self.weights.shape[1] % 2 else np.complex64
         for _, rows, nodes, chosen in self._choices(features, slots.values[order]):
-            odds = self._odds(rows, nodes)
-            errors = np.ascontiguousarray(odds.T) / -np.einsum("ij->i", odds)
-            errors[chosen, np.arange(len(odds))] += 1
+            errors = self._odds(rows, nodes)
+            errors /= -np.einsum("ij->i", errors)[:, None]
+            errors[np.arange(len(errors)), chosen] += 1
 
-            touched, steps = rows.ravel(), take_steps(self.uses, rows)
-            for column, error in zip(self.weights.T, errors):
+            touched, steps = rows.ravel(), take_steps(self.uses, rows).astype(unit)
+            for column, error in zip(self.weights.view(unit).T, errors.view(unit).T.copy()):
                 np.add.at(column, touched, (steps * error).ravel())
 
     def _features(self, slots: Ragged, words: Ragged | None) -> np.ndarray:
@@ -105,6 +108,17 @@ class MaxEnt:
         return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
 
 
+def working_copy(values: np.ndarray) -> np.ndarray:
+    """A copy in single precision that starts on a cache line, so that no row of 16 lies in two.
+
+    It is made anew, since `np.add.at` is slow on unpickled arrays.
+    """
+    room = np.empty(4 * values.size + _CACHE_LINE_BYTES, np.uint8)
+    aligned = np.ndarray(values.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+    aligned[...] = values
+    return aligned
+
+
 def word_features(words: Ragged) -> np.ndarray:
     """From the keys of whole words, one row of hashes per feature, with a column for each token."""
     hashes = []
@@ -118,8 +132,13 @@ def word_features(words: Ragged) -> np.ndarray:
 
 def take_steps(uses: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Add a batch's `rows` of weights, by feature and token, to `uses`; return their step sizes."""
-    earlier = uses.take(rows)
-    np.add.at(uses, rows.ravel(), np.ones(rows.size, np.float32))
+    earlier = uses.take(rows, mode="wrap")
+    np.add.at(uses, rows.ravel(), np.float32(1))
+    hits = uses.take(rows, mode="wrap")
+    hits -= earlier
     # The more features push the same way, the less each may move.
-    hits = (uses.take(rows) - earlier) * (len(rows) / len(FEATURES))
-    return 1 / (_DAMPING + hits + _DECAY * earlier)
+    hits *= len(rows) / len(FEATURES)
+    hits += _DAMPING
+    earlier *= _DECAY
+    hits += earlier
+    return np.divide(1, hits, out=hits)

@@ -15,8 +15,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from txforge.llm.arrays import Ragged, bounds_of
-from txforge.llm.maxent import LARGEST_LOGIT, take_steps, word_features
+from txforge.llm.arrays import Ragged, bounds_of, order_by, starts_run
+from txforge.llm.maxent import LARGEST_LOGIT, take_steps, word_features, working_copy
 
 
 @dataclass
@@ -48,9 +48,8 @@ class WordTree:
         return WordTree(roots, edges.astype(np.float64), before, weights, uses)
 
     def copy(self) -> WordTree:
-        """A copy to train. Its arrays are made anew: `np.add.at` is slow on unpickled ones."""
-        weights, uses = self.weights.astype(np.float32), self.uses.astype(np.float32)
-        return replace(self, weights=weights, uses=uses)
+        """A copy to train, made of `working_copy` arrays."""
+        return replace(self, weights=working_copy(self.weights), uses=working_copy(self.uses))
 
     def gains(self, places: np.ndarray, words: Ragged) -> np.ndarray:
         """For each token, log10 of how much likelier its context makes it within its slot."""
@@ -68,31 +67,46 @@ class WordTree:
     def _choices(self, places: np.ndarray, words: Ragged) -> Iterator[tuple]:
         """Per level: (tokens, their weights, 1 for the later part or else -1, prior of that)."""
         tokens = np.flatnonzero(places >= 0)
-        tokens = tokens[np.argsort(places[tokens])]
-        features = word_features(words).take(tokens, axis=1)
-        wanted, repeats = np.unique(places[tokens], return_counts=True)
-        slots = np.searchsorted(self.roots, wanted, "right")
-        low, high = self.roots[slots - 1], self.roots[slots]
-        while (is_open := high - low > 1).any():
-            if not is_open.all():
-                going_on = np.flatnonzero(np.repeat(is_open, repeats))
-                tokens, features = tokens[going_on], features.take(going_on, axis=1)
-                wanted, repeats, low, high = (own[is_open] for own in (wanted, repeats, low, high))
-            start, end = self._mass_before(low), self._mass_before(high)
-            middle = np.rint(np.interp((start + end) / 2, self.masses, self.edges))
+        tokens = tokens.take(order_by(places.take(tokens)))
+        wanted, features = places.take(tokens), word_features(words).take(tokens, axis=1)
+        offsets, strides = features.astype(np.uint32), (features >> 32).astype(np.uint32) | 1
+        edges, parts = self.roots, np.searchsorted(self.roots, wanted, "right") - 1
+        masses = self._mass_before(edges)
+        while len(going_on := np.flatnonzero((np.diff(edges) > 1).take(parts))):
+            if len(going_on) < len(tokens):
+                tokens, wanted, parts, offsets, strides = (
+                    own.take(going_on, axis=-1, mode="wrap")
+                    for own in (tokens, wanted, parts, offsets, strides)
+                )
+            # Many tokens pass through the same range, which is split once for all of them.
+            is_first = starts_run(parts)
+            edges, masses = self._split(edges, masses, parts.compress(is_first))
+            parts = np.cumsum(is_first) * 3 - 3
+            middles = edges[1:].take(parts)
+            is_later = wanted >= middles
+            parts += is_later
+            priors = np.zeros(len(masses), np.float32)
+            start, split, end = masses.reshape(-1, 3).T
+            priors[0::3], priors[1::3] = np.stack([split - start, end - split]) / (end - start)
             # No two splits lie at the same place, so the place names the split.
-            middle = middle.astype(np.int64).clip(low + 1, high - 1)
-            is_later, split = wanted >= middle, self._mass_before(middle)
-            priors = np.where(is_later, end - split, split - start) / (end - start)
-            cells = features + np.repeat(middle, repeats) * (features >> 32 | 1)
+            cells = middles.astype(np.uint32) * strides
+            cells += offsets
             cells &= len(self.weights) - 1
-            sides = (own.astype(np.float32).repeat(repeats) for own in (2 * is_later - 1, priors))
-            yield tokens, cells, *sides
-            low, high = np.where(is_later, middle, low), np.where(is_later, high, middle)
+            signs = 2 * is_later.astype(np.float32) - 1
+            yield tokens, cells.astype(np.int64), signs, priors.take(parts)
+
+    def _split(self, edges: np.ndarray, masses: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
+        """The start, middle and end of some `parts` between `edges`, and the mass before each."""
+        low, high, start, end = (own.take(parts) for own in (edges, edges[1:], masses, masses[1:]))
+        middle = np.rint(np.interp((start + end) / 2, self.masses, self.edges))
+        middle = middle.astype(np.int64).clip(low + 1, high - 1)
+        triples = (low, middle, high), (start, self._mass_before(middle), end)
+        return [np.stack(own, axis=1).ravel() for own in triples]
 
     def _mass_before(self, places: np.ndarray) -> np.ndarray:
         return np.interp(places, self.edges, self.masses)
 
     def _chances(self, cells: np.ndarray, signs: np.ndarray, priors: np.ndarray) -> np.ndarray:
-        logits = (signs * self.weights.take(cells).sum(axis=0)).clip(-LARGEST_LOGIT, LARGEST_LOGIT)
+        logits = signs * self.weights.take(cells, mode="wrap").sum(axis=0)
+        logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
         return priors / (priors + (1 - priors) * np.exp(-logits))
