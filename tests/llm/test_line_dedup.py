@@ -21,6 +21,7 @@ from tests.llm.corpora import (
 from tests.support import assert_rows, rows_of
 from tests.test_executor_loss import lose_executors
 from txforge.llm import line_dedup
+from txforge.llm.arrays import Ragged
 from txforge.llm.blocks import Blocks, Records
 from txforge.llm.line_dedup import remove_similar_lines
 from txforge.llm.queries import deduplicate_lines, read_table
@@ -128,6 +129,39 @@ def test_only_words_that_are_posted_often_are_dealt(spark, line, n_dealt):
     assert_rows(result, brute_force(rows, 0.8))
 
 
+def test_sizing_the_shards_sorts_only_lines_that_may_post_a_common_word(spark, monkeypatch):
+    def add_up_here(texts, measure, _):
+        return measure(texts.toArrow().to_batches()).astype(float)
+
+    def counted(tokens):
+        n_sorted.append(len(tokens))
+        return as_sets(tokens)
+
+    varied = [" ".join(f"the w{id_}x{at}" for at in range(10)) for id_ in range(300)]
+    plain = [f"the of and to a{id_}" for id_ in range(300)]
+    docs, n_sorted, as_sets = documents(spark, enumerate(varied + plain)), [], Ragged.as_sets
+    levels = share(spark, line_dedup._frequency_levels(docs))
+    monkeypatch.setattr(line_dedup, "add_up", add_up_here)
+    monkeypatch.setattr(Ragged, "as_sets", counted)
+    ways = line_dedup._shards_per_word(docs, Jaccard.of(0.8), levels, Blocks.of(docs))
+    assert (ways > 1).sum() == 1 and sum(n_sorted) == len(plain)
+
+
+def test_lines_that_only_start_alike_are_no_copies(spark):
+    lines = [f"{'x' * 40} {ending}" for ending in ("a", "b", "a", "c", "b")]
+    rows = [(id_, "\n" * id_ + "\n".join(lines[id_:])) for id_ in range(10)]
+    result = remove_similar_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, 0.8))
+
+
+def test_parcels_are_opened_without_a_copy_of_their_table():
+    numbers, pool = np.arange(100_000), pa.default_memory_pool()
+    parcels = line_dedup._OFFERS.pack(0, numbers // 10_000, asker=numbers, line=numbers)
+    allocated = pool.total_bytes_allocated()
+    assert (line_dedup._OFFERS.unpack(parcels).line == numbers).all()
+    assert pool.total_bytes_allocated() - allocated < parcels.nbytes / 10
+
+
 def test_an_empty_table_stays_empty_and_a_zero_threshold_is_refused(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):

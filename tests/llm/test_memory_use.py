@@ -6,6 +6,7 @@ import os
 import random
 import sys
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
-from txforge.llm.blocks import gather
+from txforge.llm.blocks import Topic, gather
 from txforge.llm.quality import assess_quality
 from txforge.llm.tasks import SLICE_BYTES
 from txforge.llm.words import Words
@@ -38,6 +39,18 @@ def test_an_idle_worker_has_returned_the_memory_of_its_last_task(spark):
     assert resident(pid) <= peak - 150e6
 
 
+def test_packing_parcels_leaves_no_memory_behind():
+    topic, numbers = Topic("numbers", value=np.int64), np.arange(100_000)
+    topic.pack(0, numbers % 7, value=numbers)
+    tracemalloc.start()
+    try:
+        for _ in range(10):
+            topic.pack(0, numbers % 7, value=numbers)
+        assert tracemalloc.get_traced_memory()[0] < numbers.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_splits_a_large_block_into_words_one_slice_at_a_time(spark, monkeypatch):
     def words_of_a_slice(texts):
         if texts.nbytes > 1.1 * SLICE_BYTES:

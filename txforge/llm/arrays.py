@@ -60,6 +60,9 @@ def order_by(*columns: np.ndarray) -> np.ndarray:
 
     Sorting numbers that end in their own position is several times faster than `np.argsort`.
     """
+    if len(columns) == 1 and (largest := columns[0].max(initial=0)) < 1 << 16:
+        # Such short numbers are ordered without comparing them.
+        return np.argsort(columns[0].astype(np.min_scalar_type(largest)), stable=True)
     fields = [*columns, np.arange(len(columns[0]), dtype=np.uint64)]
     widths = [int(field.max(initial=0)).bit_length() for field in fields]
     if sum(widths) > 64:
@@ -193,8 +196,10 @@ class Ragged:
         values = self.values.copy()
         for start, end in itertools.pairwise(self.bounds.tolist()):
             values[start:end].sort()
-        kept = np.flatnonzero(starts_run(values, self.owners))
-        return Ragged(values[kept], np.searchsorted(kept, self.bounds))
+        is_new = starts_run(values)
+        is_new[self.bounds[self.bounds < len(values)]] = True
+        kept = np.flatnonzero(is_new)
+        return Ragged(values.take(kept), np.searchsorted(kept, self.bounds))
 
     def window_starts(self, width: int) -> Ragged:
         """The positions in `values` from which `width` values follow within the same row."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from types import SimpleNamespace
 
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txforge.functions.common import total
-from txforge.llm.arrays import is_ascending, starts_run
+from txforge.llm.arrays import is_ascending, order_by, starts_run
 from txforge.llm.tasks import returning_memory
+from txforge.llm.words import bytes_of
 from txforge.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
@@ -37,6 +38,7 @@ PARCELS = "block int, sender int, topic string, payload binary"
 _ROW_BYTES = 32
 _NO_ID = np.iinfo(np.int64).max
 _SIZE_BYTES = 4
+_RECORDS_AT_A_TIME = 1 << 14
 
 
 class Records(SimpleNamespace):
@@ -62,13 +64,12 @@ class Topic:
 
     def pack(self, sender: int, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """One parcel for each target, with its records in the order given."""
-        order = slice(None)
-        if not is_ascending(targets):
-            order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), stable=True)
+        order = slice(None) if is_ascending(targets) else order_by(targets)
         targets, types = targets[order], self._fields.items()
         fields = [np.ascontiguousarray(columns[name][order], type_) for name, type_ in types]
         # With the n-th bytes of all records side by side, unused high bytes compress to nothing.
-        planes = np.stack(self._planes(fields))
+        planes = np.empty((self._width, len(targets)), np.uint8)
+        _copy_planes(list(zip(planes, self._planes(fields))), len(targets))
         starts = np.flatnonzero(starts_run(targets))
         cuts = itertools.pairwise([*starts.tolist(), len(targets)])
         payloads = [self._encoded(planes[:, start:end].ravel().tobytes()) for start, end in cuts]
@@ -83,19 +84,23 @@ class Topic:
 
     def unpack(self, parcels: pa.Table) -> Records:
         """The records of this topic, ordered by a further field, their `sender`."""
-        own = parcels.filter(pc.equal(parcels["topic"], self._name)).sort_by("sender")
-        parts = [
-            np.frombuffer(self._decoded(payload), np.uint8).reshape(self._width, -1)
-            for payload in own["payload"].to_numpy()
-        ]
+        own = sorted(self._payloads(parcels), key=lambda parcel: parcel[0])
+        parts = [self._decoded(payload).reshape(self._width, -1) for _, payload in own]
         sizes = np.array([part.shape[1] for part in parts], np.int64)
         columns = {name: np.zeros(sizes.sum(), type_) for name, type_ in self._fields.items()}
         if parts:
             contents = np.hstack(parts) if len(parts) > 1 else parts[0]
-            for plane, content in zip(self._planes(columns.values()), contents):
-                if content.max():
-                    plane[:] = content
-        return Records(sender=np.repeat(own["sender"].to_numpy(), sizes), **columns)
+            pairs = zip(self._planes(columns.values()), contents)
+            _copy_planes(list(itertools.compress(pairs, contents.max(axis=1))), contents.shape[1])
+        senders = np.array([sender for sender, _ in own], np.int32)
+        return Records(sender=senders.repeat(sizes), **columns)
+
+    def _payloads(self, parcels: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """The sender of each parcel of this topic, and a view of its bytes."""
+        for batch in parcels.to_batches():
+            if rows := pc.indices_nonzero(pc.equal(batch["topic"], self._name)).to_pylist():
+                senders, payloads = batch["sender"].to_numpy(), bytes_of(batch["payload"])
+                yield from zip(senders[rows].tolist(), map(payloads.__getitem__, rows))
 
     @staticmethod
     def _planes(fields: Iterable[np.ndarray]) -> list[np.ndarray]:
@@ -108,7 +113,7 @@ class Topic:
     def _encoded(self, content: bytes) -> bytes:
         return content
 
-    def _decoded(self, payload: bytes) -> bytes:
+    def _decoded(self, payload: np.ndarray) -> np.ndarray:
         return payload
 
 
@@ -118,9 +123,10 @@ class DenseTopic(Topic):
     def _encoded(self, content: bytes) -> bytes:
         return len(content).to_bytes(_SIZE_BYTES) + pa.compress(content, "zstd", asbytes=True)
 
-    def _decoded(self, payload: bytes) -> bytes:
+    def _decoded(self, payload: np.ndarray) -> np.ndarray:
         size = int.from_bytes(payload[:_SIZE_BYTES])
-        return pa.decompress(payload[_SIZE_BYTES:], size, "zstd", asbytes=True)
+        content = pa.decompress(payload[_SIZE_BYTES:], size, "zstd", asbytes=True)
+        return np.frombuffer(content, np.uint8)
 
 
 @dataclass(frozen=True)
@@ -233,5 +239,13 @@ def positions(documents: pa.Table) -> np.ndarray:
     return documents["doc_id"].fill_null(_NO_ID).to_numpy()
 
 
+def _copy_planes(pairs: list[tuple[np.ndarray, np.ndarray]], n_records: int) -> None:
+    """Fill the first of each pair from the second, in stretches that fit the processor's cache."""
+    for start in range(0, n_records, _RECORDS_AT_A_TIME):
+        own = slice(start, start + _RECORDS_AT_A_TIME)
+        for plane, content in pairs:
+            plane[own] = content[own]
+
+
 def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([(name, "ascending") for name in ("doc_id", "tie", "text")])

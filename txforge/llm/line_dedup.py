@@ -44,7 +44,7 @@ from txforge.llm.set_filters import (
     stream_candidates,
 )
 from txforge.llm.tasks import add_up, returning_memory, share, stretches
-from txforge.llm.words import Words, bytes_of
+from txforge.llm.words import Words, bytes_of, line_feeds
 from txforge.operators.rows import spread
 
 _POSTING = dict(
@@ -74,6 +74,8 @@ _LEVELS_PER_DOUBLING = 4
 # A word's postings get one more shard each time they number one in so many bytes of a block.
 _BYTES_PER_POSTING = 128
 _CACHED_WORD_SETS = 256
+# Only lines that share so many first bytes are compared whole for equality.
+_OPENING_BYTES = 32
 
 _RESULT = "text string, n_lines bigint, removed_lines array<bigint>"
 
@@ -116,7 +118,10 @@ def _offers(blocks: Blocks, requests: DataFrame) -> DataFrame:
 
 def _frequency_levels(docs: DataFrame) -> np.ndarray:
     """For each cell of word hashes, the scaled logarithm of its count in all documents."""
-    counts = _count_cells(docs, lambda batch: Words(batch["text"]).hashes().values)
+    return _level(_count_cells(docs, lambda batch: Words(batch["text"]).hashes().values))
+
+
+def _level(counts: np.ndarray | int) -> np.ndarray:
     return (np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING).astype(np.uint8)
 
 
@@ -128,11 +133,19 @@ def _shards_per_word(
     A line must search all shards of its words. Common words are seldom posted, so going by their
     frequency would send ever more lines to ever more shards as the corpus grows.
     """
+    # A rarer word needs one shard even if it is posted wherever it occurs.
+    first_common = np.uint64(_level(2 * blocks.mean_bytes // _BYTES_PER_POSTING)) << 56
 
     def posted(batch: pa.RecordBatch) -> np.ndarray:
-        lines = _Lines(pa.table(batch))
-        sets = _word_sets(lines.texts.take(lines.originals()), levels.value)
-        return sets.values[ranges(sets.bounds[:-1], jaccard.prefix(sets.sizes))] << 8
+        texts = _Lines(pa.table(batch)).texts
+        tokens = _tokens(texts, levels.value)
+        # A line whose rare words set enough different bits posts none but those.
+        bits = (tokens.values < first_common).astype(np.uint64) << (tokens.values & 63)
+        n_rare = np.bitwise_count(tokens.holding(bits).reduce(np.bitwise_or))
+        others = np.flatnonzero(n_rare < jaccard.prefix(tokens.sizes))
+        sets = tokens.take(others[_originals(texts.take(others))]).as_sets()
+        prefixes = sets.values[ranges(sets.bounds[:-1], jaccard.prefix(sets.sizes))]
+        return prefixes[prefixes >= first_common] << 8
 
     ways = _count_cells(docs, posted) * _BYTES_PER_POSTING // blocks.mean_bytes
     return ways.clip(1, blocks.count).astype(np.min_scalar_type(blocks.count))
@@ -150,11 +163,11 @@ def _count_cells(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarr
     return add_up(docs.select("text"), count, n_cells)
 
 
-def _word_sets(texts: pa.Array, levels: np.ndarray) -> Ragged:
-    """Each text's tokens from rare to common: a word's level, then the start of its hash."""
+def _tokens(texts: pa.Array, levels: np.ndarray) -> Ragged:
+    """Each text's tokens, which sort from rare to common: a word's level, then its hash's start."""
     hashes = Words(texts).hashes()
-    own_levels = levels[_cells(hashes.values)].astype(np.uint64)
-    return hashes.holding(own_levels << 56 | hashes.values >> 8).as_sets()
+    own_levels = levels.take(_cells(hashes.values)).astype(np.uint64)
+    return hashes.holding(own_levels << 56 | hashes.values >> 8)
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -166,16 +179,27 @@ class _Lines:
 
     def __init__(self, documents: pa.Table):
         data, has_text = bytes_of(documents["text"]), documents["text"].is_valid().to_numpy()
-        feeds = np.flatnonzero(data.values == ord("\n"))
+        feeds = line_feeds(data.values)
         offsets = np.sort(np.append(data.bounds[np.append(has_text, True)], feeds + 1))
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.values)]
         self.texts = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
         self.counts = np.diff(np.searchsorted(feeds, data.bounds)) + has_text
         self.owners = np.repeat(np.arange(len(documents)), self.counts)
 
-    def originals(self) -> np.ndarray:
-        """The lines that equal no earlier line of the block."""
-        return np.unique(self.texts.dictionary_encode().indices, return_index=True)[1]
+
+def _originals(texts: pa.Array) -> np.ndarray:
+    """The places of the texts that equal no earlier one."""
+    openings = _numbered(pc.binary_slice(texts, 0, _OPENING_BYTES))
+    is_original = np.bincount(openings).take(openings) == 1
+    alike = np.flatnonzero(~is_original)
+    _, firsts = np.unique(_numbered(texts.take(alike)), return_index=True)
+    is_original[alike[firsts]] = True
+    return np.flatnonzero(is_original)
+
+
+def _numbered(texts: pa.Array) -> np.ndarray:
+    """Numbers from 0 that are equal where the texts are."""
+    return texts.dictionary_encode().indices.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -189,7 +213,7 @@ class _Join:
 
     def post(self, block: int, documents: pa.Table) -> pa.Table:
         lines = _Lines(documents)
-        postings = self._prefixes(documents, lines, lines.originals())
+        postings = self._prefixes(documents, lines, _originals(lines.texts))
         shards = (postings.shard + block % postings.ways) % self.n_shards
         return _POSTINGS.pack(block, shards, **vars(postings))
 
@@ -226,7 +250,7 @@ class _Join:
     def cut(self, documents: pa.Table, parcels: pa.Table) -> dict:
         lines = _Lines(documents)
         is_removed = np.ones(len(lines.texts), bool)
-        is_removed[lines.originals()] = False
+        is_removed[_originals(lines.texts)] = False
         is_removed[np.flatnonzero(is_removed)] = Words(lines.texts.filter(is_removed)).counts > 0
         is_removed[_MATCHES.unpack(parcels).line] = True
         is_removed[self._verify(lines, parcels)] = True
@@ -236,7 +260,7 @@ class _Join:
         kept = pa.ListArray.from_arrays(
             bounds - removed_before,
             pc.ascii_rtrim(lines.texts.filter(~is_removed).view(pa.string()), "\n"),
-            mask=documents["text"].combine_chunks().is_null(),
+            mask=documents["text"].is_null().combine_chunks(),
         )
         numbers = ranges(0, lines.counts)[is_removed]
         return {
@@ -253,7 +277,7 @@ class _Join:
         return Records.concatenated([self._postings(texts[rows], origins[rows]) for rows in parts])
 
     def _postings(self, texts: pa.Array, origins: Records) -> Records:
-        sets = _word_sets(texts, self.levels.value)
+        sets = _tokens(texts, self.levels.value).as_sets()
         lengths = self.jaccard.prefix(sets.sizes)
         owners, places = np.repeat(np.arange(len(sets)), lengths), ranges(0, lengths)
         tokens = sets.values[sets.bounds[owners] + places]

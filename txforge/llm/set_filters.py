@@ -17,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from txforge.llm.arrays import Ragged, ranges, starts_run
+from txforge.llm.arrays import Ragged, order_by, ranges, starts_run
 from txforge.llm.blocks import Records
 
 _TOKENS_PER_VOTE = 64
@@ -66,7 +66,7 @@ def bitmaps(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 def in_search_order(postings: Records) -> Records:
     """Postings by token and set size, so that the length filter selects a stretch of them."""
-    return postings[np.argsort(_keys(postings.token, postings.size), stable=True)]
+    return postings[order_by(postings.token, postings.size)]
 
 
 def find_candidates(

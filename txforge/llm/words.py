@@ -20,7 +20,7 @@ _LONG_WORD = 48
 def bytes_of(texts: pa.Array | pa.ChunkedArray, ending: bytes = b"") -> Ragged:
     """The bytes of each text followed by `ending`; a null text counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
+        texts = texts.chunk(0) if texts.num_chunks == 1 else texts.combine_chunks()
     filled = texts.cast(pa.large_binary()).fill_null(b"")
     if ending:
         parts = (pa.scalar(part, pa.large_binary()) for part in (ending, b""))
@@ -30,6 +30,16 @@ def bytes_of(texts: pa.Array | pa.ChunkedArray, ending: bytes = b"") -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def line_feeds(data: np.ndarray) -> np.ndarray:
+    """Where the line feeds lie among some bytes. Stretches without one are skipped in chunks."""
+    chunks = np.empty(len(data) // _CHUNK + 1, np.uint64)
+    chunks[-1] = 0
+    np.equal(data, ord("\n"), out=chunks.view(bool)[: len(data)])
+    filled = np.flatnonzero(chunks != 0)
+    places = np.flatnonzero(chunks.take(filled).view(bool))
+    return filled.take(places // _CHUNK) * _CHUNK + (places & _CHUNK - 1)
+
+
 class Words:
     """The words of some texts: the runs of bytes between ASCII white space.
 
