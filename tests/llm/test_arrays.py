@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, words_of
-from txforge.llm.arrays import SortedHashes, order_by, sort_hashes, tally
+from txforge.llm.arrays import SortedHashes, order_by, representatives, sort_hashes, tally
 from txforge.llm.blocks import Topic
 from txforge.llm.words import Words
 
@@ -49,6 +49,15 @@ def test_hashes_are_sorted_also_if_only_their_last_bits_differ(spread, close):
     assert ordered.tolist() == sorted(hashes.tolist())
 
 
+@UNHURRIED
+@given(HASHES, st.lists(st.integers(0, 9), max_size=300))
+def test_equal_hashes_and_no_others_share_a_representative(spread, repeated):
+    hashes = np.array([*spread, *repeated, *spread[::2]], np.uint64)
+    chosen = representatives(hashes)
+    assert hashes[chosen].tolist() == hashes.tolist()
+    assert len(set(chosen)) == len(set(hashes))
+
+
 @UNHURRIED
 @given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**63 - 1)] * 3), max_size=20))
 def test_rows_are_ordered_like_tuples_however_wide_their_numbers(rows):

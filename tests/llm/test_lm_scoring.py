@@ -24,8 +24,9 @@ from txforge.llm.arrays import Ragged
 from txforge.llm.lm_scoring import fit_language_model, score_texts, tokens_of
 from txforge.llm.maxent import MaxEnt
 from txforge.llm.queries import read_table, score_documents
-from txforge.llm.tasks import add_up
+from txforge.llm.tasks import SLICE_BYTES, add_up
 from txforge.llm.word_tree import WordTree
+from txforge.session import overriding
 
 
 def unigram_scores(training, rows):
@@ -132,6 +133,37 @@ def test_words_share_the_splits_on_their_way_down_the_tree(monkeypatch):
     assert sum(asked) < 2 * len(places)
 
 
+def test_the_tree_learns_the_same_however_many_weights_it_moves_at_a_time(monkeypatch):
+    def trained(n_cells):
+        monkeypatch.setattr("txforge.llm.word_tree._CELLS_AT_A_TIME", n_cells)
+        tree = WordTree.untrained(np.zeros(1, int), np.ones(1), np.array([64]), 8)
+        tree.train(places, words)
+        return tree
+
+    places = np.random.default_rng(3).integers(0, 64, 1000)
+    words = Ragged(places.astype(np.uint64), np.array([0, 1000]))
+    whole, in_parts = trained(1000), trained(7)
+    assert (whole.weights == in_parts.weights).all() and whole.weights.any()
+    # Every token has trained four features at six levels.
+    assert in_parts.uses.sum() == 24 * 1000
+    assert (whole.for_scoring().gains(places, words) == whole.gains(places, words)).all()
+
+
+def test_a_large_block_asks_for_its_rare_words_one_slice_at_a_time(spark, monkeypatch):
+    def tokens_of_a_slice(texts):
+        if texts.nbytes > 1.1 * SLICE_BYTES:
+            raise MemoryError(f"{texts.nbytes} bytes were split at once")
+        return tokens_of(texts)
+
+    rows = [(seed, " ".join(prose(random.Random(seed), 500, 2000))) for seed in range(600)]
+    assert sum(len(text) for _, text in rows) > 2 * SLICE_BYTES
+    model = fit_language_model(documents(spark, rows[:20]), hash_bits=8, max_frequent=50)
+    monkeypatch.setattr("txforge.llm.lm_scoring.tokens_of", tokens_of_a_slice)
+    with overriding(spark, {"spark.sql.shuffle.partitions": "1"}):
+        scored = score_texts(documents(spark, rows), model)
+    assert_rows(scored.drop("score"), unigram_scores(rows[:20], rows))
+
+
 def test_a_model_of_nothing_scores_zero_and_an_empty_table_stays_empty(spark):
     model = fit_language_model(documents(spark, []), hash_bits=8, n_steps=1)
     [row] = rows_of(score_texts(documents(spark, [(1, "a b")]), model))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import random
 import string
 from collections import Counter
@@ -15,9 +16,10 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.support import assert_rows, rows_of
 from txforge.llm.arrays import Ragged
 from txforge.llm.crowding import Crowding, _windows
-from txforge.llm.kneser_ney import END, START, fit_kneser_ney
+from txforge.llm.kneser_ney import END, START, _key, _pack, _settle, _topic, fit_kneser_ney
 from txforge.llm.quality import assess_quality, keep_quality
 from txforge.llm.queries import judge_quality, read_table
+from txforge.llm.sharded import shard_of
 from txforge.llm.words import Words
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -125,6 +127,22 @@ def test_results_do_not_depend_on_how_much_tasks_hold(spark):
     assert_rows(assess_quality(docs, model=sharded), assess_quality(docs))
 
 
+def test_the_work_of_a_shard_does_not_grow_with_the_number_of_shards():
+    def n_calls(n_shards):
+        tokens = np.arange(500 * n_shards, dtype=np.uint32)
+        languages = np.zeros(len(tokens), np.uint16)
+        rows = np.flatnonzero(shard_of(_key(languages, [tokens]), n_shards) == 0)
+        sent = 0, np.zeros_like(rows), languages
+        kept = _pack("kept", *sent, [tokens, tokens], rows, count=rows + 2)
+        subtotals = _pack("subtotals", *sent, [tokens], rows, total=rows + 2)
+        with cProfile.Profile() as profile:
+            settled = _settle(0, pa.concat_tables([kept, subtotals, subtotals]), 2)
+        assert _topic("settled", 2).unpack(settled).total.tolist() == (2 * rows + 4).tolist()
+        return sum(function.callcount for function in profile.getstats())
+
+    assert n_calls(1000) < 2 * n_calls(1)
+
+
 def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
     rng = random.Random(10)
     texts = [sentences(rng, 200) for _ in range(60)]

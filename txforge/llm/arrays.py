@@ -55,6 +55,29 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values.compress(starts_run(values))
 
 
+def representatives(hashes: np.ndarray) -> np.ndarray:
+    """For each unsigned 64-bit hash, the position of the one that stands for all its equals.
+
+    Each hash writes its position into a table, and those that a different one ousts try again,
+    scrambled. That is several times faster than sorting them.
+    """
+    bits = len(hashes).bit_length()
+    slots = hashes * GOLDEN
+    slots >>= 64 - bits
+    table = np.empty(1 << bits, np.min_scalar_type(len(hashes)))
+    table[slots.view(np.int64)] = np.arange(len(hashes), dtype=table.dtype)
+    chosen = table.take(slots.view(np.int64), mode="wrap").astype(np.int64)
+    ousted = np.flatnonzero(hashes.take(chosen, mode="wrap", out=slots) != hashes)
+    if len(ousted):
+        chosen[ousted] = ousted.take(representatives(mix(hashes.take(ousted))))
+    return chosen
+
+
+def distinct_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The distinct unsigned 64-bit hashes, in no particular order."""
+    return hashes.compress(representatives(hashes) == np.arange(len(hashes)))
+
+
 def order_by(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by columns of integers from 0 on, of which the first decides most.
 

@@ -21,7 +21,7 @@ from txforge.llm.arrays import Ragged, mix, sum_by_key, tally
 from txforge.llm.blocks import PARCELS, Blocks, Topic, gather
 from txforge.llm.sharded import MAX_HELD, PACKED_SHARDS, PackedMap, ShardedMap, pack_shard, shard_of
 from txforge.llm.tasks import by_slices, returning_memory, slices
-from txforge.llm.words import Words
+from txforge.llm.words import Words, line_feeds
 from txforge.sources.workspace import Scratch
 
 _WINDOW_WORDS = 8
@@ -97,7 +97,7 @@ def _landmarks(documents: pa.RecordBatch) -> np.ndarray:
 
 def _lines(words: Words, hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The number of words in each line that has any, and its key."""
-    ends = np.searchsorted(words.starts, np.flatnonzero(words.texts.values == ord("\n")))
+    ends = np.searchsorted(words.starts, line_feeds(words.texts.values))
     lines = Ragged(hashes.values, np.union1d(ends, 0))
     return lines.sizes, mix(lines.reduce(np.add))
 

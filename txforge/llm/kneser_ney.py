@@ -40,8 +40,10 @@ from txforge.llm.arrays import (
     SortedHashes,
     bounds_of,
     distinct,
+    distinct_hashes,
     mix,
     order_by,
+    representatives,
     sort_hashes,
     starts_run,
 )
@@ -94,9 +96,9 @@ _REPORT_SLICE_BYTES = 4 << 20
 _WEIGHED_WORDS = Topic("weighed words", key=np.uint64, weight=np.float64)
 _WEIGHTS = DenseTopic("weights", weight=np.float32)
 # The shape that stands for a token in the outline, or 0 if the token stays.
-_TOKENS = DenseTopic(
-    "tokens", token=np.uint32, shape=np.uint8, language=np.uint16, weight=np.float32
-)
+_TOKENS = DenseTopic("tokens", token=np.uint32, shape=np.uint8)
+# Every round reads all tokens, so what neighbours have in common is told once for all of them.
+_RUNS = DenseTopic("runs", size=np.uint32, language=np.uint16, weight=np.float32)
 _SPECTRUM = Topic("spectrum", length=np.uint8, language=np.uint16, count=np.uint8, n_grams=np.int64)
 # What is told about n-grams and contexts, beside their language and tokens.
 _GRAM_FIELDS = {
@@ -178,8 +180,8 @@ class KneserNey:
             vocabulary = self.vocabulary.completed(parcels)
 
             def needed(batch: pa.RecordBatch) -> np.ndarray:
-                tokens, models = vocabulary.views(*read_block(batch))
-                return np.concatenate([*map(distinct, _needed_keys(tokens, models, self.order))])
+                keys = _needed_keys(*vocabulary.views(*read_block(batch)), self.order)
+                return np.concatenate([*map(distinct_hashes, keys)])
 
             return by_slices(documents, needed)
 
@@ -352,7 +354,7 @@ def _with_outlines(vocabulary: Vocabulary, n_words: int) -> Vocabulary:
 
 
 def _tokenize(blocks: Blocks, weights: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One parcel for each block, with the `_TOKENS` of all its texts."""
+    """One parcel for each block, with the `_TOKENS` of its texts and their `_RUNS` as `runs`."""
 
     def tokens_of(batch: pa.RecordBatch, known: Vocabulary) -> Records:
         words, hashes, languages = read_block(batch)
@@ -364,9 +366,13 @@ def _tokenize(blocks: Blocks, weights: DataFrame, vocabulary: Vocabulary) -> Dat
         known, batches = vocabulary.completed(fetched), slices(documents.to_batches())
         tokens = Records.concatenated([tokens_of(batch, known) for batch in batches])
         weight = _WEIGHTS.unpack(fetched).weight
-        return _TOKENS.pack(block, np.full(len(weight), block), **vars(tokens), weight=weight)
+        targets, firsts = np.full(len(weight), block), starts_run(tokens.language, weight)
+        sizes = np.diff(np.flatnonzero(firsts), append=len(weight))
+        shared = dict(size=sizes, language=tokens.language[firsts], weight=weight[firsts])
+        runs = _RUNS.pack(block, targets[firsts], **shared)
+        return _TOKENS.pack(block, targets, **vars(tokens)).append_column("runs", runs["payload"])
 
-    return blocks.answer(weights.union(vocabulary.fetch(blocks)), encode)
+    return blocks.answer(weights.union(vocabulary.fetch(blocks)), encode, f"{PARCELS}, runs binary")
 
 
 def _count_grams(
@@ -384,8 +390,9 @@ def _count_grams(
 
     def count_round(tokens: DataFrame, turn: int) -> DataFrame:
         def chosen(block: pa.RecordBatch) -> Records:
-            own = _TOKENS.unpack(pa.table(block))
-            return _grams_of_round(own, order, first_outline, turn, n_rounds)
+            runs = pa.table(dict(sender=block["sender"], topic=["runs"], payload=block["runs"]))
+            own = _TOKENS.unpack(pa.table(block)), _RUNS.unpack(runs)
+            return _grams_of_round(*own, order, first_outline, turn, n_rounds)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -409,10 +416,10 @@ def _count_grams(
 
 
 def _grams_of_round(
-    block: Records, order: int, first_outline: int, turn: int, n_rounds: int
+    block: Records, runs: Records, order: int, first_outline: int, turn: int, n_rounds: int
 ) -> Records:
     """From a block's `_TOKENS`, the n-grams of its words and outlines that one round counts."""
-    parts = []
+    parts, bounds = [], bounds_of(runs.size)
     for values, first_model in (
         (block.token, 0),
         (_outlines(block.token, block.shape), first_outline),
@@ -426,7 +433,8 @@ def _grams_of_round(
             is_outside |= earlier == END
             earlier[is_outside] = START
             grams.insert(0, earlier)
-        fields = dict(language=block.language[rows] + first_model, weight=block.weight[rows])
+        sizes, models = np.diff(np.searchsorted(rows, bounds)), runs.language + first_model
+        fields = dict(language=models.repeat(sizes), weight=runs.weight.repeat(sizes))
         parts.append(Records(**fields, **dict(zip(_places(order), grams))))
     return Records.concatenated(parts)
 
@@ -468,11 +476,8 @@ class _GramCounter:
         grams = _topic("grams", self.length).unpack(parcels)
         tokens = _tokens(grams, self.length)
         contexts, keys = _keys(grams.language, tokens)
-        # Rows are picked in their order of arrival, which is faster than in that of their keys.
-        weights = np.zeros(len(keys))
-        np.put(weights, *_add_by_key(keys, grams.weight))
-        rows = np.flatnonzero(weights > 0)
-        counts, languages, contexts = _rounded(weights[rows]), grams.language[rows], contexts[rows]
+        rows, weights = _add_by_key(keys, grams.weight)
+        counts, languages, contexts = _rounded(weights), grams.language[rows], contexts[rows]
         tokens, shards = [column[rows] for column in tokens], shard_of(contexts, self.n_shards)
 
         kept = np.flatnonzero(counts >= (self.min_count if self.length > 1 else 1))
@@ -496,9 +501,10 @@ def _settle(shard: int, parcels: pa.Table, length: int) -> pa.Table:
     """The kept n-grams of the contexts of one shard, each with the total of its context."""
     kept = _topic("kept", length).unpack(parcels)
     parts = _topic("subtotals", length - 1).unpack(parcels)
-    contexts = _key(parts.language, _tokens(parts, length - 1))
     languages, tokens = kept.language, _tokens(kept, length)
-    wanted = _key(languages, tokens[:-1])
+    # The keys of a shard start alike, so unmixed they would crowd one end of the lookup table.
+    contexts = mix(_key(parts.language, _tokens(parts, length - 1)))
+    wanted = mix(_key(languages, tokens[:-1]))
     needed = SortedHashes(distinct(wanted))
     totals = np.bincount(needed.ranks(contexts), parts.total)[needed.ranks(wanted)]
     rows = order_by(languages, *tokens[:-1])
@@ -531,9 +537,10 @@ def _pack(
 ) -> pa.Table:
     """Parcels about some `rows` of n-grams, each of which has a target and its amounts.
 
-    Within a parcel they lie by first token, in which order they compress well.
+    What is shuffled for all rounds at once lies by first token, in which order it compresses well.
     """
-    order = order_by(targets, *(column.take(rows) for column in (languages, *tokens[:1])))
+    leading = (languages, *tokens[:1]) if kind in ("shares", "takings") else ()
+    order = order_by(targets, *(column.take(rows) for column in leading))
     rows, columns = rows.take(order), dict(zip(_places(len(tokens)), tokens), language=languages)
     fields = {name: column.take(rows) for name, column in columns.items()}
     fields |= {name: column.take(order) for name, column in amounts.items()}
@@ -606,9 +613,9 @@ def _spectrum(reports: DataFrame) -> dict[tuple[int, int, int], int]:
 
 def _add_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row that has each distinct key, and that key's sum of the amounts in double precision."""
-    keys, order = sort_hashes(keys)
-    is_first = starts_run(keys)
-    return order.compress(is_first), np.bincount(np.cumsum(is_first), amounts.take(order))[1:]
+    chosen = representatives(keys)
+    rows = np.flatnonzero(chosen == np.arange(len(keys)))
+    return rows, np.bincount(chosen, amounts).take(rows)
 
 
 def _key(languages: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:

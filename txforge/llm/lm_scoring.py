@@ -13,7 +13,7 @@ there is a bounded number; the rare ones are fetched from shards.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from txforge.llm.arrays import GOLDEN, Ragged, SortedHashes, mix
 from txforge.llm.blocks import Blocks
 from txforge.llm.maxent import MaxEnt
 from txforge.llm.sharded import ShardedMap
-from txforge.llm.tasks import add_up, count_keys, share, slices, unsigned
+from txforge.llm.tasks import add_up, by_slices, count_keys, share, slices, unsigned
 from txforge.llm.word_tree import WordTree
 from txforge.llm.words import Words
 from txforge.operators.ordering import number_rows
@@ -110,7 +110,7 @@ def fit_language_model(
         max_frequent: A token is frequent if it makes up more than one in so many training tokens,
             so there are fewer than so many of them.
     """
-    counts = count_keys(docs.select("text"), lambda batch: tokens_of(batch["text"]).values)
+    counts = count_keys(docs.select("text"), _keys_of)
     with Scratch(docs.sparkSession) as scratch:
         model = _untrained(scratch.store(counts), n_classes, hash_bits, max_frequent, scratch)
 
@@ -144,7 +144,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         For every input row: `doc_id`; `n_tokens`; `n_known`, those seen in training; and log10 of
         the text's probability by the unigram model, `base_score`, and by the full one, `score`.
     """
-    weights_only = [replace(part, uses=part.uses[:0]) for part in (model.maxent, model.tree)]
+    weights_only = [part.for_scoring() for part in (model.maxent, model.tree)]
     lexicon, shared = model.lexicon, share(docs.sparkSession, weights_only)
 
     def score(batch: pa.RecordBatch, words: ShardedMap) -> dict:
@@ -175,6 +175,10 @@ def tokens_of(texts: pa.Array) -> Ragged:
     return hashes.holding(hashes.values << _SPELLING_BITS | spellings).appended(_END)
 
 
+def _keys_of(batch: pa.RecordBatch) -> np.ndarray:
+    return tokens_of(batch["text"]).values
+
+
 def _map_with_words(
     docs: DataFrame,
     lexicon: Lexicon,
@@ -183,7 +187,7 @@ def _map_with_words(
 ) -> DataFrame:
     """Apply `work` to slices of the documents and to a map that has all their known words."""
     blocks = Blocks.of(docs)
-    fetched = lexicon.words.fetch(blocks, lambda documents, _: tokens_of(documents["text"]).values)
+    fetched = lexicon.words.fetch(blocks, lambda documents, _: by_slices(documents, _keys_of))
 
     def apply(_: int, documents: pa.Table, parcels: pa.Table) -> pa.Table:
         words, batches = lexicon.words.completed(parcels), slices(documents.to_batches())
@@ -272,6 +276,6 @@ def _add_average(part: MaxEnt | WordTree, changes: np.ndarray) -> None:
     """Apply the sum of all tasks' `_changes`. Both are large, so they are changed in place."""
     sums = changes.reshape(-1, len(part.uses))
     uses, tasks, moves = sums[0], sums[1], sums[2:]
-    part.uses += np.divide(uses, np.maximum(tasks, 1, out=tasks), out=tasks)
+    part.uses[:] += np.divide(uses, np.maximum(tasks, 1, out=tasks), out=tasks)
     moves /= np.maximum(uses, 1, out=uses)
-    part.weights += moves.T.reshape(part.weights.shape)
+    part.weights[:] += moves.T.reshape(part.weights.shape)

@@ -53,13 +53,17 @@ class MaxEnt:
         """A copy to train, made of `working_copy` arrays."""
         return MaxEnt(*map(working_copy, vars(self).values()))
 
+    def for_scoring(self) -> MaxEnt:
+        """The model without the uses, which only training needs."""
+        return MaxEnt(self.log_priors, self.weights, self.uses[:0])
+
     def gains(self, slots: Ragged, words: Ragged | None = None) -> np.ndarray:
         """For each token, log10 of how much likelier its slot is in context than by its prior."""
-        gains = np.zeros(len(slots.values))
-        for batch, rows, nodes, chosen in self._choices(self._features(slots, words), slots.values):
-            odds = self._odds(rows, nodes)
-            chances = odds[np.arange(len(odds)), chosen] / np.einsum("ij->i", odds)
-            gains[batch] += np.log(chances) - self.log_priors[nodes, chosen]
+        gains, features = np.zeros(len(slots.values)), self._features(slots, words)
+        for batch, rows, priors, chosen in self._choices(features, slots.values):
+            odds = self._odds(rows, priors)
+            chances = odds.take(chosen) / np.einsum("ij->i", odds)
+            gains[batch] += np.log(chances) - priors.take(chosen)
         return gains / np.log(10)
 
     def train(self, slots: Ragged, words: Ragged | None = None) -> None:
@@ -67,15 +71,18 @@ class MaxEnt:
         order = np.random.default_rng(len(slots.values)).permutation(len(slots.values))
         features = self._features(slots, words).take(order, axis=1)
         # Read as a complex number, two neighbouring weights are updated at the cost of one.
-        unit = np.float32 if self.weights.shape[1] % 2 else np.complex64
-        for _, rows, nodes, chosen in self._choices(features, slots.values[order]):
-            errors = self._odds(rows, nodes)
+        unit, width = (np.float32, 1) if self.weights.shape[1] % 2 else (np.complex64, 2)
+        columns = list(self.weights.view(unit).T)
+        for _, rows, priors, chosen in self._choices(features, slots.values[order]):
+            errors = self._odds(rows, priors)
             errors /= -np.einsum("ij->i", errors)[:, None]
-            errors[np.arange(len(errors)), chosen] += 1
+            errors.ravel()[chosen] += 1
 
-            touched, steps = rows.ravel(), take_steps(self.uses, rows).astype(unit)
-            for column, error in zip(self.weights.view(unit).T, errors.view(unit).T.copy()):
-                np.add.at(column, touched, (steps * error).ravel())
+            # The rows of one feature stay in the processor's cache from one column to the next.
+            by_column = errors.view(unit).T.copy().view(np.float32)
+            for own, steps in zip(rows, np.dstack([_take_steps(self.uses, rows)] * width)):
+                for column, moves in zip(columns, (by_column * steps.ravel()).view(unit)):
+                    np.add.at(column, own, moves)
 
     def _features(self, slots: Ragged, words: Ragged | None) -> np.ndarray:
         """One row of hashes per feature, with a column for each token."""
@@ -90,20 +97,22 @@ class MaxEnt:
         return of_slots if words is None else np.vstack([of_slots, word_features(words)])
 
     def _choices(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """Per batch and level: (tokens, rows of weights, softmax of each, outcome of each)."""
+        """Per batch and level: (tokens, rows of weights, log priors, outcomes' places in those)."""
         n_rows, n_classes = self.weights.shape
-        classes, members = np.divmod(slots, n_classes)
-        levels = (np.full_like(classes, n_classes), classes), (classes, members)
+        classes = slots // n_classes
+        levels = (np.full_like(classes, n_classes), classes), (classes, slots - classes * n_classes)
+        firsts = np.arange(_BATCH_TOKENS) * n_classes
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            strides = features[:, batch] >> 32 | 1
+            offsets, strides = offsets_and_strides(features[:, batch])
             for nodes, chosen in levels:
-                rows = (features[:, batch] + nodes[batch] * strides) & (n_rows - 1)
-                yield batch, rows, nodes[batch], chosen[batch]
+                rows = hashed_places(offsets, strides, nodes[batch], n_rows)
+                priors = self.log_priors.take(nodes[batch], axis=0)
+                yield batch, rows, priors, firsts[: len(priors)] + chosen[batch]
 
-    def _odds(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        logits = self.log_priors.take(nodes, axis=0)
-        for feature in rows:
+    def _odds(self, rows: np.ndarray, log_priors: np.ndarray) -> np.ndarray:
+        logits = log_priors + self.weights.take(rows[0], axis=0)
+        for feature in rows[1:]:
             logits += self.weights.take(feature, axis=0)
         return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
 
@@ -130,15 +139,33 @@ def word_features(words: Ragged) -> np.ndarray:
     return np.stack(hashes).view(np.int64)
 
 
-def take_steps(uses: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def offsets_and_strides(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of each feature's hash, for `hashed_places`."""
+    return features.astype(np.uint32), (features >> 32).astype(np.uint32) | 1
+
+
+def hashed_places(
+    offsets: np.ndarray, strides: np.ndarray, nodes: np.ndarray, size: int
+) -> np.ndarray:
+    """Where a table whose `size` is a power of two has each feature's weights for a choice."""
+    places = nodes.astype(np.uint32) * strides
+    places += offsets
+    places &= size - 1
+    return places.astype(np.int64)
+
+
+def step_sizes(earlier: np.ndarray, uses: np.ndarray, n_features: int) -> np.ndarray:
+    """How far weights may move whose uses have grown from `earlier` in one batch."""
+    brakes = uses - earlier
+    # The more features push the same way, the less each may move.
+    brakes *= n_features / len(FEATURES)
+    brakes += _DAMPING
+    brakes += earlier * _DECAY
+    return np.divide(1, brakes, out=brakes)
+
+
+def _take_steps(uses: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Add a batch's `rows` of weights, by feature and token, to `uses`; return their step sizes."""
     earlier = uses.take(rows, mode="wrap")
     np.add.at(uses, rows.ravel(), np.float32(1))
-    hits = uses.take(rows, mode="wrap")
-    hits -= earlier
-    # The more features push the same way, the less each may move.
-    hits *= len(rows) / len(FEATURES)
-    hits += _DAMPING
-    earlier *= _DECAY
-    hits += earlier
-    return np.divide(1, hits, out=hits)
+    return step_sizes(earlier, uses.take(rows, mode="wrap"), len(rows))

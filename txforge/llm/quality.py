@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import Ragged, SortedHashes, mix
+from txforge.llm.arrays import Ragged, mix, representatives
 from txforge.llm.crowding import Crowding
 from txforge.llm.kneser_ney import KneserNey, deal_texts, fit_kneser_ney, read_block
 from txforge.llm.tasks import slices
@@ -241,10 +241,9 @@ def _count_repeated_lines(texts: Ragged) -> np.ndarray:
 def _count_repeated_words(hashes: Ragged, width: int) -> np.ndarray:
     """For each text, the words that lie in a window which occurs twice or more in it."""
     windows = hashes.windows(width)
-    owners = windows.owners
-    keys = windows.values + mix(owners.view(np.uint64))
-    distinct, counts = np.unique(keys, return_counts=True)
-    repeats = np.flatnonzero(SortedHashes(distinct[counts > 1])[keys])
+    owners, salts = windows.owners, mix(np.arange(len(windows), dtype=np.uint64))
+    chosen = representatives(windows.values + salts.take(owners))
+    repeats = np.flatnonzero(np.bincount(chosen).take(chosen) > 1)
     starts = hashes.window_starts(width).values[repeats]
     covered = np.minimum(np.diff(starts, append=len(hashes.values)), width)
     return np.bincount(owners[repeats], covered, len(hashes)).astype(np.int64)

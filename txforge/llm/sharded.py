@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import SortedHashes, distinct, order_by, ranges, sort_hashes
+from txforge.llm.arrays import SortedHashes, distinct, order_by, ranges, sort_hashes, starts_run
 from txforge.llm.blocks import PARCELS, Blocks, DenseTopic, Records, Topic, gather, gather_both
 from txforge.llm.tasks import share, unsigned
 
@@ -28,6 +28,8 @@ PACKED_SHARDS = f"{PARCELS}, level int, size bigint"
 _ENTRIES_PER_SHARD = 1 << 19
 # Most keys asked for have no entry. At a full shard, one in 32 of them draws a needless reply.
 _ASKED_BITS = 24
+# A shard turns most of them down by a table that ignores so many of those bits.
+_UNSCREENED_BITS = 3
 # So many first bits of a key decide its shard, and its place within that shard's range.
 _RANGE_BITS = 39
 _LEVELS_PER_DOUBLING = 4
@@ -95,16 +97,18 @@ class ShardedMap:
         def ask(block: int, documents: pa.Table, own: pa.Table) -> pa.Table:
             keys = distinct(keys_of(documents, own))
             keys = keys.compress(self._held.value.keys.ranks(keys) == 0)
-            starts = _first_bits(keys, n_shards)
-            return questions.pack(block, shard_of(keys, n_shards), start=starts)
+            targets, starts = shard_of(keys, n_shards), _first_bits(keys, n_shards)
+            is_new = starts_run(targets, starts)
+            return questions.pack(block, targets.compress(is_new), start=starts.compress(is_new))
 
         def reply(shard: int, rows: pa.Table, own: pa.Table) -> pa.Table:
             entries, asked = self._records(rows), questions.unpack(own)
             keys, order = sort_hashes(entries.key)
-            starts = np.append(_first_bits(keys, n_shards), np.uint32(1 << _ASKED_BITS))
+            starts = _first_bits(keys, n_shards)
+            screen = np.zeros(1 << _ASKED_BITS - _UNSCREENED_BITS, bool)
+            screen[starts >> _UNSCREENED_BITS] = True
+            asked = asked[np.flatnonzero(screen.take(asked.start >> _UNSCREENED_BITS))]
             firsts = np.searchsorted(starts, asked.start)
-            found = np.flatnonzero(starts.take(firsts) == asked.start)
-            asked, firsts = asked[found], firsts[found]
             sizes = np.searchsorted(starts, asked.start, "right") - firsts
             places = order[ranges(firsts, sizes)]
             columns = {field: vars(entries)[field][places] for field in ("key", *self._defaults)}

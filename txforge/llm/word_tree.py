@@ -16,7 +16,17 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from txforge.llm.arrays import Ragged, bounds_of, order_by, starts_run
-from txforge.llm.maxent import LARGEST_LOGIT, take_steps, word_features, working_copy
+from txforge.llm.maxent import (
+    LARGEST_LOGIT,
+    hashed_places,
+    offsets_and_strides,
+    step_sizes,
+    word_features,
+    working_copy,
+)
+
+# So many weights stay in the processor's cache between two visits.
+_CELLS_AT_A_TIME = 1 << 12
 
 
 @dataclass
@@ -26,15 +36,14 @@ class WordTree:
     Attributes:
         roots: The places where slots start, followed by the number of words.
         edges, masses: The same for runs of equally likely words, and the mass before each.
-        weights: One for each hashed pair of a feature and a split.
-        uses: How often each weight was trained.
+        table: One row for each hashed pair of a feature and a split, with its weight and its uses.
+            Side by side, both come from memory at the cost of one.
     """
 
     roots: np.ndarray
     edges: np.ndarray
     masses: np.ndarray
-    weights: np.ndarray
-    uses: np.ndarray
+    table: np.ndarray
 
     @staticmethod
     def untrained(
@@ -43,33 +52,59 @@ class WordTree:
         """The tree over runs of words, given the slot, the mass per word and the size of each."""
         edges = bounds_of(sizes)
         roots = np.append(edges[np.unique(slots, return_index=True)[1]], edges[-1])
-        weights, uses = np.zeros((2, 1 << hash_bits), np.float32)
+        table = np.zeros((1 << hash_bits, 2), np.float32)
         before = np.append(0.0, np.cumsum(masses * sizes))
-        return WordTree(roots, edges.astype(np.float64), before, weights, uses)
+        return WordTree(roots, edges.astype(np.float64), before, table)
+
+    @property
+    def weights(self) -> np.ndarray:
+        """A view of the weights."""
+        return self.table[:, 0]
+
+    @property
+    def uses(self) -> np.ndarray:
+        """A view of how often each weight was trained."""
+        return self.table[:, 1]
 
     def copy(self) -> WordTree:
         """A copy to train, made of `working_copy` arrays."""
-        return replace(self, weights=working_copy(self.weights), uses=working_copy(self.uses))
+        return replace(self, table=working_copy(self.table))
+
+    def for_scoring(self) -> WordTree:
+        """The tree without the uses, which only training needs."""
+        return replace(self, table=self.table[:, :1].copy())
 
     def gains(self, places: np.ndarray, words: Ragged) -> np.ndarray:
         """For each token, log10 of how much likelier its context makes it within its slot."""
-        gains = np.zeros(len(places))
+        gains, weights = np.zeros(len(places)), np.ascontiguousarray(self.weights)
         for tokens, cells, signs, priors in self._choices(places, words):
-            gains[tokens] += np.log10(self._chances(cells, signs, priors) / priors)
+            chances = _chances(weights.take(cells, mode="wrap"), signs, priors)
+            np.add.at(gains, tokens, np.log10(chances / priors).astype(np.float64))
         return gains
 
     def train(self, places: np.ndarray, words: Ragged) -> None:
         """Take a step of gradient ascent for each level of the tree."""
+        numbers = self.table.ravel()
+        pairs, uses = numbers.view(np.complex64), numbers[1:]
         for _, cells, signs, priors in self._choices(places, words):
-            errors = signs * (1 - self._chances(cells, signs, priors))
-            np.add.at(self.weights, cells.ravel(), (take_steps(self.uses, cells) * errors).ravel())
+            before = pairs.take(cells, mode="wrap")
+            errors = signs * (1 - _chances(before.real, signs, priors))
+            # From here on, cells count single numbers instead of pairs.
+            cells += cells
+            np.add.at(uses, cells.ravel(), np.float32(1))
+            for feature, earlier in zip(cells, before.imag.copy()):
+                for start in range(0, len(feature), _CELLS_AT_A_TIME):
+                    part = slice(start, start + _CELLS_AT_A_TIME)
+                    own = feature[part]
+                    steps = step_sizes(earlier[part], uses.take(own, mode="wrap"), len(cells))
+                    np.add.at(numbers, own, steps * errors[part])
 
     def _choices(self, places: np.ndarray, words: Ragged) -> Iterator[tuple]:
         """Per level: (tokens, their weights, 1 for the later part or else -1, prior of that)."""
         tokens = np.flatnonzero(places >= 0)
         tokens = tokens.take(order_by(places.take(tokens)))
-        wanted, features = places.take(tokens), word_features(words).take(tokens, axis=1)
-        offsets, strides = features.astype(np.uint32), (features >> 32).astype(np.uint32) | 1
+        wanted = places.take(tokens)
+        offsets, strides = offsets_and_strides(word_features(words).take(tokens, axis=1))
         edges, parts = self.roots, np.searchsorted(self.roots, wanted, "right") - 1
         masses = self._mass_before(edges)
         while len(going_on := np.flatnonzero((np.diff(edges) > 1).take(parts))):
@@ -89,11 +124,8 @@ class WordTree:
             start, split, end = masses.reshape(-1, 3).T
             priors[0::3], priors[1::3] = np.stack([split - start, end - split]) / (end - start)
             # No two splits lie at the same place, so the place names the split.
-            cells = middles.astype(np.uint32) * strides
-            cells += offsets
-            cells &= len(self.weights) - 1
-            signs = 2 * is_later.astype(np.float32) - 1
-            yield tokens, cells.astype(np.int64), signs, priors.take(parts)
+            cells = hashed_places(offsets, strides, middles, len(self.weights))
+            yield tokens, cells, 2 * is_later.astype(np.float32) - 1, priors.take(parts)
 
     def _split(self, edges: np.ndarray, masses: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
         """The start, middle and end of some `parts` between `edges`, and the mass before each."""
@@ -106,7 +138,9 @@ class WordTree:
     def _mass_before(self, places: np.ndarray) -> np.ndarray:
         return np.interp(places, self.edges, self.masses)
 
-    def _chances(self, cells: np.ndarray, signs: np.ndarray, priors: np.ndarray) -> np.ndarray:
-        logits = signs * self.weights.take(cells, mode="wrap").sum(axis=0)
-        logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
-        return priors / (priors + (1 - priors) * np.exp(-logits))
+
+def _chances(weights: np.ndarray, signs: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """The probability of each token's part, given its weights by feature."""
+    logits = signs * weights.sum(axis=0)
+    logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
+    return priors / (priors + (1 - priors) * np.exp(-logits))
