@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, words_of
-from txforge.llm.arrays import SortedHashes, order_by, representatives, sort_hashes, tally
+from txforge.llm.arrays import (
+    SortedHashes,
+    equal_pairs,
+    order_by,
+    representatives,
+    sort_hashes,
+    tally,
+)
 from txforge.llm.blocks import Topic
 from txforge.llm.words import Words
 
@@ -74,6 +81,15 @@ def test_a_tally_loses_no_key_when_it_starts_afresh(chunks):
     assert counted == Counter(sum(chunks, []))
 
 
+@UNHURRIED
+@given(*[st.lists(st.integers(0, 9) | st.integers(0, 2**24 - 1), max_size=40)] * 2)
+def test_every_pair_of_equal_numbers_is_found_once(wanted, values):
+    rows, places = equal_pairs(np.array(wanted, np.uint32), np.array(values, np.uint32), 24)
+    expected = [(i, j) for i, j in np.ndindex(len(wanted), len(values)) if wanted[i] == values[j]]
+    assert sorted(zip(rows.tolist(), places.tolist())) == expected
+    assert rows.tolist() == [row for row, _ in expected]
+
+
 @UNHURRIED
 @given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(-(2**63), 2**63 - 1)), max_size=30))
 def test_parcels_deliver_their_records_in_order(records):

@@ -234,6 +234,29 @@ def test_counting_a_model_weighs_each_text_once(spark, monkeypatch):
     assert n_weighed.value == len(texts)
 
 
+def test_judging_a_corpus_reuses_the_tokens_that_its_model_was_counted_from(spark, monkeypatch):
+    def counted(texts):
+        n_split.add(len(texts))
+        return Words(texts)
+
+    texts = [" ".join(prose(random.Random(seed % 20), 50)) for seed in range(30)]
+    docs, n_split = documents(spark, enumerate(texts)), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("txforge.llm.kneser_ney.Words", counted)
+    assert assess_quality(docs).count() == len(texts)
+    # Once to count the words, and once to turn them into tokens.
+    assert n_split.value == 2 * len(texts)
+
+
+def test_kept_documents_keep_nested_and_required_columns(spark):
+    rng = random.Random(14)
+    docs = documents(spark, [(id_, sentences(rng, 200)) for id_ in range(30)]).selectExpr(
+        "*", "1 AS notes", "array(struct(doc_id, 'a')) AS document", "map('k', doc_id) AS `a.b`"
+    )
+    kept = keep_quality(docs)
+    assert kept.dtypes == docs.dtypes
+    assert kept.orderBy("doc_id").collect() == docs.orderBy("doc_id").collect()
+
+
 def test_copies_count_once_among_millions_of_other_lines(spark):
     copied = " ".join(prose(random.Random(12), 100, 10**6))
     lines = "transform(sequence(1, 5000), at -> id || '-' || at)"

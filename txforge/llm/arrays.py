@@ -78,6 +78,42 @@ def distinct_hashes(hashes: np.ndarray) -> np.ndarray:
     return hashes.compress(representatives(hashes) == np.arange(len(hashes)))
 
 
+def equal_pairs(wanted: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in `wanted`, ascending, and in `values` at which the two are equal.
+
+    Both are evenly spread numbers of so many `bits`. Values that start alike are linked in a chain,
+    which is faster than sorting them.
+    """
+    shift = max(bits - len(values).bit_length() - 1, 0)
+    heads, links = np.full(1 << bits - shift, -1, np.int32), np.empty(len(values), np.int32)
+    waiting, slots = np.arange(len(values)), (values >> shift).astype(np.int64)
+    while len(waiting):
+        links[waiting] = heads.take(slots)
+        heads[slots] = waiting.astype(np.int32)
+        ousted = np.flatnonzero(heads.take(slots) != waiting)
+        waiting, slots = waiting.take(ousted), slots.take(ousted)
+
+    rows, places, found = np.arange(len(wanted)), heads.take(wanted >> shift), [(waiting, waiting)]
+    while len(going_on := np.flatnonzero(places >= 0)):
+        rows, places = rows.take(going_on), places.take(going_on).astype(np.int64)
+        equal = np.flatnonzero(values.take(places) == wanted.take(rows))
+        found.append((rows.take(equal), places.take(equal)))
+        places = links.take(places)
+    rows, places = map(np.concatenate, zip(*found))
+    order = np.argsort(rows, stable=True)
+    return rows.take(order), places.take(order)
+
+
+def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every run of `width` hashes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
+        covered += step
+    return hashes
+
+
 def order_by(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by columns of integers from 0 on, of which the first decides most.
 
@@ -231,13 +267,8 @@ class Ragged:
 
     def windows(self, width: int) -> Ragged:
         """From rows of hashes, one hash for every run of `width` of them."""
-        hashes, covered = self.values, 1
-        while covered < width:
-            step = min(covered, width - covered)
-            hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
-            covered += step
         starts = self.window_starts(width)
-        return starts.holding(hashes[starts.values])
+        return starts.holding(rolling(self.values, width)[starts.values])
 
 
 class SortedHashes:

@@ -161,6 +161,11 @@ class Blocks:
         """Into how many rounds, up to `most`, work on these documents is worth splitting."""
         return min(most, math.ceil(self.count * self.mean_bytes / ROUND_BYTES))
 
+    def n_tasks(self, blocks_each: int) -> int:
+        """How many tasks share work that is so light that each can do it for so many blocks."""
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self.count / blocks_each), n_cores)
+
     def in_rounds(self, most: int) -> list[Blocks]:
         """All blocks, in parts to be finished in turn, so that only one has shuffles on disk.
 
@@ -208,6 +213,18 @@ class Blocks:
         return self.answer(parcels, extend, schema).select(row.alias("row")).select("row.*")
 
 
+class PackedBlocks(Blocks):
+    """Blocks that are one row each. Functions get that row in place of the documents."""
+
+    def answer(
+        self,
+        parcels: DataFrame,
+        work: Callable[[int, pa.Table, pa.Table], pa.Table],
+        schema: str | StructType = PARCELS,
+    ) -> DataFrame:
+        return gather_both(self.rows, parcels, work, schema)
+
+
 def gather(
     parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS
 ) -> DataFrame:

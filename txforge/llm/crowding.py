@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import Ragged, mix, sum_by_key, tally
+from txforge.llm.arrays import Ragged, mix, ranges, rolling, sum_by_key, tally
 from txforge.llm.blocks import PARCELS, Blocks, Topic, gather
 from txforge.llm.sharded import MAX_HELD, PACKED_SHARDS, PackedMap, ShardedMap, pack_shard, shard_of
 from txforge.llm.tasks import by_slices, returning_memory, slices
@@ -39,10 +39,18 @@ class Crowding:
     landmarks: ShardedMap
 
     @staticmethod
-    def of(docs: DataFrame, max_held: int = MAX_HELD, tables: Scratch | None = None) -> Crowding:
-        """Count the landmarks of all whole texts into `tables`; a null text counts as empty."""
+    def of(
+        docs: DataFrame,
+        max_held: int = MAX_HELD,
+        tables: Scratch | None = None,
+        n_shards: int | None = None,
+    ) -> Crowding:
+        """Count the landmarks of all whole texts into `tables`; a null text counts as empty.
+
+        Without `n_shards`, the texts are measured first, to have a shard for each block.
+        """
         tables = tables or Scratch(docs.sparkSession)
-        n_shards = Blocks.of(docs.select(F.lit(0).alias("doc_id"), "text")).count
+        n_shards = n_shards or Blocks.of(docs.select(F.lit(0).alias("doc_id"), "text")).count
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, counts in tally(map(_landmarks, slices(batches))):
@@ -107,10 +115,12 @@ def _windows(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
     Every text opens with one, which is padded if the text is shorter.
     """
-    windows = hashes.appended(0, _WINDOW_WORDS).windows(_WINDOW_WORDS)
-    whole = windows.window_starts(_WINDOW_WORDS + 1).values
-    chosen = whole[windows.values[whole] & _WINDOWS_PER_LANDMARK - 1 == 0]
-    is_landmark = np.zeros(len(windows.values), bool)
-    is_landmark[chosen] = is_landmark[windows.bounds[:-1]] = True
-    places = np.flatnonzero(is_landmark)
-    return places, mix(windows.values[places])
+    padded = hashes.appended(0, _WINDOW_WORDS)
+    windows, is_landmark = rolling(padded.values, _WINDOW_WORDS), np.zeros(len(padded.values), bool)
+    is_landmark[: len(windows)] = windows.astype(np.uint8) & _WINDOWS_PER_LANDMARK - 1 == 0
+    n_partial = np.minimum(padded.sizes, 2 * _WINDOW_WORDS - 1)
+    is_landmark[ranges(padded.bounds[1:] - n_partial, n_partial)] = False
+    is_landmark[padded.bounds[:-1]] = True
+    starts = np.flatnonzero(is_landmark)
+    owners = Ragged(starts, np.searchsorted(starts, padded.bounds)).owners
+    return starts - owners * (_WINDOW_WORDS - 1), mix(windows.take(starts))

@@ -13,28 +13,31 @@ partly remembers the words of good texts that have near copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txforge.llm.arrays import Ragged, mix, representatives
+from txforge.llm.blocks import PackedBlocks
 from txforge.llm.crowding import Crowding
-from txforge.llm.kneser_ney import KneserNey, deal_texts, fit_kneser_ney, read_block
-from txforge.llm.tasks import slices
+from txforge.llm.kneser_ney import Corpus, KneserNey, Notes, fit_kneser_ney
+from txforge.llm.languages import languages_of
+from txforge.llm.words import Words
 from txforge.operators.rows import stack
 from txforge.sources.workspace import Scratch, materialize_and_release
 
 SYMBOLS = b"#*$%&|<>"
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join(f"{name} bigint" for name in (*_COUNTS, "language"))
-_MEASURES += ", perplexity double, word_perplexity double"
+_PERPLEXITIES = "language bigint, perplexity double, word_perplexity double"
 # Looking up the n-grams of a text shuffles about four times its stored size.
 _MEASURING_ROUNDS = 8
+# Without their texts, the rows of so many blocks are worth a task.
+_BLOCKS_PER_REPORT = 32
 _BINS_PER_UNIT = 100
 # The standard deviation of a normal distribution in median absolute deviations.
 _DEVIATIONS_PER_SIGMA = 1.4826
@@ -86,11 +89,11 @@ def assess_quality(
         limit, `max_word_perplexity`. Band and limit are null if no document of the language passes
         the base rules.
     """
-    measured = _measure(docs.select("doc_id", "text", "lang"), rules, model, "document.doc_id")
+    measured = _measure(docs, rules, model, F.struct("doc_id"))
     judge, measures = _Judge.of(measured, rules), F.col("measures")
     low, high = judge.outlines.band(measures)
     return measured.select(
-        "doc_id",
+        "document.doc_id",
         *(measures[name].alias(name) for name in _COUNTS),
         _fails_base(measures, rules).alias("base_failed"),
         judge.keeps(measures).alias("kept"),
@@ -109,9 +112,11 @@ def keep_quality(
 
     They are stored once together with their measures, so ids may be null or repeated.
     """
-    measured = _measure(docs, rules, model, "document")
-    judge = _Judge.of(measured, rules)
-    return measured.where(judge.keeps(F.col("measures"))).select("document.*")
+    others = F.struct("*").withField("text", F.lit(""))
+    measured = _measure(docs, rules, model, others, with_text=True)
+    kept = measured.where(_Judge.of(measured, rules).keeps(F.col("measures")))
+    document = F.col("document").withField("text", F.col("text"))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 @dataclass(frozen=True)
@@ -177,57 +182,78 @@ def _median(values: np.ndarray, counts: np.ndarray) -> float:
 
 
 def _measure(
-    docs: DataFrame, rules: QualityRules, model: KneserNey | None, wanted: str
+    docs: DataFrame,
+    rules: QualityRules,
+    model: KneserNey | None,
+    wanted: Column,
+    with_text: bool = False,
 ) -> DataFrame:
-    """The `wanted` part of each row, or `document`, stored together with its `measures`.
+    """The `wanted` part of each row as `document`, stored with its `measures` and maybe its `text`.
 
     This table stays on disk while later jobs run, so it is tightly compressed, and a model that was
     counted only for it is removed.
     """
-    with Scratch(docs.sparkSession) as tables:
+    wanted = wanted.alias("document")
+    notes = _counts(docs.select(wanted).schema["document"].dataType, with_text, rules)
+    languages = languages_of(docs) if model is None else model.vocabulary.languages
+    spark = docs.sparkSession
+    with Scratch(spark) as tables, Corpus(docs, languages, wanted, notes=notes) as corpus:
         if model is None:
-            model = fit_kneser_ney(docs, crowding=Crowding.of(docs, tables=tables), tables=tables)
-        return stack(
-            materialize_and_release(part.select(wanted, "measures"), compression="zstd")
-            for part in _measure_in_rounds(docs, rules, model)
+            with Scratch(spark) as landmarks:
+                crowding = Crowding.of(docs, tables=landmarks, n_shards=corpus.blocks.count)
+                model = fit_kneser_ney(docs, crowding=crowding, tables=tables, corpus=corpus)
+        else:
+            corpus.tokenize(model.vocabulary)
+        measured = stack(
+            materialize_and_release(_measure_round(part, model), compression="zstd")
+            for part in corpus.drain(_MEASURING_ROUNDS)
         )
+    return measured if with_text else measured.coalesce(corpus.blocks.n_tasks(_BLOCKS_PER_REPORT))
 
 
-def _measure_in_rounds(
-    docs: DataFrame, rules: QualityRules, model: KneserNey
-) -> Iterator[DataFrame]:
-    """Each row as `document`, with `measures`: its counts, language number and perplexities."""
+def _counts(document: StructType, with_text: bool, rules: QualityRules) -> Notes:
+    """Notes of the carried columns and of the plain counts, for which tokens do not suffice."""
+    schema = StructType().add("document", document)
+    if with_text:
+        schema.add("text", "string")
+    for name in _COUNTS:
+        schema.add(name, "long")
 
-    def measure_slice(documents: pa.RecordBatch, whole: KneserNey) -> pa.StructArray:
-        words, hashes, languages = read_block(documents)
+    def take(documents: pa.RecordBatch, words: Words, hashes: Ragged) -> pa.StructArray:
         data = words.texts.values
         starts_character = words.in_word & (data & 0xC0 != 0x80)
         is_symbol = np.logical_or.reduce([data == symbol for symbol in SYMBOLS])
-        views = whole.vocabulary.views(words, hashes, languages)
-        of_words, of_outlines = np.split(whole.perplexities(*views), 2)
         fields = {
+            "document": documents["row"].field("document"),
+            "text": documents["text"],
             "n_words": words.counts,
             "word_chars": words.texts.holding(starts_character).reduce(np.add),
-            "n_symbols": words.texts.holding(is_symbol).reduce(np.add),
+            "n_symbols": np.diff(np.searchsorted(np.flatnonzero(is_symbol), words.texts.bounds)),
             "n_dup_lines": _count_repeated_lines(words.texts),
             "n_repeat_words": _count_repeated_words(hashes, rules.repeat_window),
-            "language": languages,
-            "perplexity": of_outlines,
-            "word_perplexity": of_words,
         }
-        return pa.record_batch(fields).to_struct_array()
-
-    def measure(documents: pa.Table, parcels: pa.Table) -> dict:
-        whole = model.completed(parcels)
-        measures = [measure_slice(own, whole) for own in slices(documents.to_batches())]
-        return {"text": documents["text"].combine_chunks(), "measures": pa.concat_arrays(measures)}
-
-    others = F.struct("*").withField("text", F.lit("")).alias("document")
-    blocks = deal_texts(docs, model.vocabulary.languages, others)
-    columns = f"text string, measures struct<{_MEASURES}>"
-    document = F.col("document").withField("text", F.col("text")).alias("document")
-    for part in blocks.in_rounds(_MEASURING_ROUNDS):
-        yield part.rewrite(model.fetch(part), measure, columns).select(document, "measures")
+        return pa.record_batch(fields).select(schema.names).to_struct_array()
+
+    return Notes(schema, take)
+
+
+def _measure_round(blocks: PackedBlocks, model: KneserNey) -> DataFrame:
+    """The carried columns of each text, with `measures`: its counts, language and perplexities."""
+
+    def measure(_: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
+        whole, parts = model.completed(parcels), []
+        for tokens, models in model.vocabulary.views(block):
+            of_words, of_outlines = np.split(whole.perplexities(tokens, models), 2)
+            parts.append(pa.table([models[: len(of_words)], of_outlines, of_words], added.names))
+        notes = block["notes"].combine_chunks().flatten()
+        return pa.concat_tables(parts).combine_chunks().append_column("notes", notes)
+
+    added = StructType.fromDDL(_PERPLEXITIES)
+    noted = blocks.rows.schema["notes"].dataType.elementType
+    schema = StructType([*added]).add("notes", noted)
+    carried = [f"notes.{name}" for name in noted.names if name not in _COUNTS]
+    measures = F.struct(*(f"notes.{name}" for name in _COUNTS), *added.names).alias("measures")
+    return blocks.answer(model.fetch(blocks), measure, schema).select(*carried, measures)
 
 
 def _count_repeated_lines(texts: Ragged) -> np.ndarray:

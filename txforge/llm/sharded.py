@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txforge.llm.arrays import SortedHashes, distinct, order_by, ranges, sort_hashes, starts_run
+from txforge.llm.arrays import (
+    SortedHashes,
+    distinct,
+    equal_pairs,
+    order_by,
+    sort_hashes,
+    starts_run,
+)
 from txforge.llm.blocks import PARCELS, Blocks, DenseTopic, Records, Topic, gather, gather_both
 from txforge.llm.tasks import share, unsigned
 
@@ -28,8 +35,6 @@ PACKED_SHARDS = f"{PARCELS}, level int, size bigint"
 _ENTRIES_PER_SHARD = 1 << 19
 # Most keys asked for have no entry. At a full shard, one in 32 of them draws a needless reply.
 _ASKED_BITS = 24
-# A shard turns most of them down by a table that ignores so many of those bits.
-_UNSCREENED_BITS = 3
 # So many first bits of a key decide its shard, and its place within that shard's range.
 _RANGE_BITS = 39
 _LEVELS_PER_DOUBLING = 4
@@ -103,16 +108,14 @@ class ShardedMap:
 
         def reply(shard: int, rows: pa.Table, own: pa.Table) -> pa.Table:
             entries, asked = self._records(rows), questions.unpack(own)
-            keys, order = sort_hashes(entries.key)
-            starts = _first_bits(keys, n_shards)
-            screen = np.zeros(1 << _ASKED_BITS - _UNSCREENED_BITS, bool)
-            screen[starts >> _UNSCREENED_BITS] = True
-            asked = asked[np.flatnonzero(screen.take(asked.start >> _UNSCREENED_BITS))]
-            firsts = np.searchsorted(starts, asked.start)
-            sizes = np.searchsorted(starts, asked.start, "right") - firsts
-            places = order[ranges(firsts, sizes)]
+            starts = _first_bits(entries.key, n_shards)
+            answered, places = equal_pairs(asked.start, starts, _ASKED_BITS)
+            # The few entries that start alike are put in order too, so no block has to sort.
+            later = np.flatnonzero(~starts_run(answered))
+            alike = np.union1d(later - 1, later)
+            places[alike] = places[alike][np.lexsort((entries.key[places[alike]], answered[alike]))]
             columns = {field: vars(entries)[field][places] for field in ("key", *self._defaults)}
-            return replies.pack(shard, np.repeat(asked.sender, sizes), **columns)
+            return replies.pack(shard, asked.sender.take(answered), **columns)
 
         asking = blocks.answer(no_parcels(spark) if parcels is None else parcels, ask)
         return gather_both(shards, asking, reply)
