@@ -107,6 +107,14 @@ def test_rounds_keep_every_shuffle_small_and_change_no_result(spark, monkeypatch
     assert_rows(in_rounds, at_once)
 
 
+def test_uneven_scoring_rounds_judge_every_text_once(spark, monkeypatch):
+    docs = documents(spark, enumerate(made_up_texts(200)[:60]))
+    model = fit_kneser_ney(docs)
+    at_once = assess_quality(docs, model=model)
+    monkeypatch.setattr("txforge.llm.blocks.ROUND_BYTES", 1)
+    assert_rows(assess_quality(docs, model=model), at_once)
+
+
 def test_scratch_removes_its_own_tables_and_nothing_else(spark, own_folder):
     lasting = Scratch(spark).store(spark.range(5))
     folders, tables = set(own_folder.iterdir()), spark.catalog.listTables()
